@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastelink.config import TEXTBOOK, Settings
 from tastelink.functions.hashing import Banding, HashFamily, band_keys, first_shared_band, minhash
 from tastelink.operators.jaccard import SimilarityGraph, prefix_candidates, similarity_graph
-from tastelink.operators.overlap import ITEMS, attach_to_both, on_side
+from tastelink.operators.overlap import ITEMS, attach_to_both, in_id_order, on_side
 from tastelink.operators.reports import total, with_every
 from tastelink.operators.skew import lookup_join, tiled_join
 from tastelink.scratch import materialize
@@ -91,7 +91,7 @@ def _banded_candidates(
         close = prefix_candidates(sets, crowded.distinct(), threshold, min_shared)
         band = first_shared_band(F.col("signature_a"), F.col("signature_b"), banding)
         agreeing = attach_to_both(close, signatures.drop("n")).where(band.isNotNull())
-        candidates = candidates.union(agreeing.select(*candidates.columns))
+        candidates = candidates.union(in_id_order(agreeing.select(*candidates.columns)))
     return candidates.distinct()
 
 
