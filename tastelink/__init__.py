@@ -1 +1,8 @@
 """Item similarity, rating prediction and recommendation on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few numpy helpers travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastelink.functions.numbers import is_finite
+Values = TypeVar("Values", Column, np.ndarray)
 
 # Sums of half-star ratings are exact. On other scales, a difference of two sums that is this
 # small a share of them is rounding residue and counts as zero.
@@ -22,7 +26,7 @@ def jaccard(a: Column, b: Column) -> Column:
     return jaccard_from_counts(F.size(F.array_intersect(a, b)), F.size(a), F.size(b))
 
 
-def moment_terms(a: Column, b: Column) -> dict[str, Column]:
+def moment_terms(a: Values, b: Values) -> dict[str, Values]:
     """What one co-rating adds to each of the sums from which a correlation follows."""
     return {"sum_a": a, "sum_b": b, "sum_aa": a * a, "sum_bb": b * b, "sum_ab": a * b}
 
@@ -33,35 +37,45 @@ def moment_sums(a: Column, b: Column) -> list[Column]:
     return [F.count("*").alias("n_shared"), *sums]
 
 
-def _centered(x: str, y: str) -> Column:
-    """n·Σ(x − x̄)(y − ȳ) for sides `x` and `y`, each "a" or "b"."""
-    return F.col("n_shared") * F.col(f"sum_{x}{y}") - F.col(f"sum_{x}") * F.col(f"sum_{y}")
-
-
-def _is_nonzero(x: str, y: str) -> Column:
-    scale = F.col("n_shared") * F.sqrt(f"sum_{x}{x}") * F.sqrt(f"sum_{y}{y}")
-    return is_finite(scale) & (F.abs(_centered(x, y)) > RESIDUE * scale)
-
-
-def is_correlated() -> Column:
-    """On a row of `moment_sums`: both sides vary and their covariance is not zero."""
-    return _is_nonzero("a", "b") & _is_nonzero("a", "a") & _is_nonzero("b", "b")
+def with_correlations(sums: DataFrame) -> DataFrame:
+    """Add `pearson` and the directed `weight_a` and `weight_b` to rows of `moment_sums`.
 
-
-def correlations() -> dict[str, Column]:
-    """On a row of `moment_sums`: `pearson`, and the directed `weight_ab` and `weight_ba`.
-
-    A directed weight centres both sides on the first side's mean. That leaves the covariance as
-    it is and adds the squared gap between the means to the second side's variance.
+    Rows where a side is constant or the covariance is zero are left out. A directed weight centres
+    both sides on the named side's mean. That leaves the covariance as it is, and adds the squared
+    gap between the means to the other side's variance.
     """
-    variance_a, variance_b = _centered("a", "a"), _centered("b", "b")
-    gap = F.col("sum_a") - F.col("sum_b")
-
-    def normalized(left: Column, right: Column) -> Column:
-        return F.try_divide(_centered("a", "b"), F.sqrt(left * right))
-
-    return {
-        "pearson": normalized(variance_a, variance_b),
-        "weight_ab": normalized(variance_a, variance_b + gap * gap),
-        "weight_ba": normalized(variance_a + gap * gap, variance_b),
-    }
+    return (
+        sums.selectExpr(
+            "*",
+            "n_shared * sum_ab - sum_a * sum_b AS covariance",
+            "n_shared * sum_aa - sum_a * sum_a AS variance_a",
+            "n_shared * sum_bb - sum_b * sum_b AS variance_b",
+            "(sum_a - sum_b) * (sum_a - sum_b) AS squared_gap",
+            f"n_shared * {RESIDUE} AS residue",
+        )
+        .where(
+            "variance_a > residue * sum_aa AND variance_b > residue * sum_bb"
+            " AND abs(covariance) > residue * sqrt(sum_aa * sum_bb)"
+            " AND sum_aa * sum_bb < double('infinity')"
+        )
+        .selectExpr(
+            *sums.columns,
+            "try_divide(covariance, sqrt(variance_a * variance_b)) AS pearson",
+            "try_divide(covariance, sqrt(variance_a * (variance_b + squared_gap))) AS weight_a",
+            "try_divide(covariance, sqrt(variance_b * (variance_a + squared_gap))) AS weight_b",
+        )
+    )
+
+
+def correlation_array(sums: Mapping[str, np.ndarray], directed: bool) -> np.ndarray:
+    """`pearson`, or `weight_a` if directed, for pruning inside a task; NaN where undefined."""
+    n, sum_a, sum_b = sums["n_shared"], sums["sum_a"], sums["sum_b"]
+    sum_aa, sum_bb = sums["sum_aa"], sums["sum_bb"]
+    covariance = n * sums["sum_ab"] - sum_a * sum_b
+    variance_a, variance_b = n * sum_aa - sum_a * sum_a, n * sum_bb - sum_b * sum_b
+    residue = n * RESIDUE
+    defined = (variance_a > residue * sum_aa) & (variance_b > residue * sum_bb)
+    defined &= np.abs(covariance) > residue * np.sqrt(sum_aa * sum_bb)
+    if directed:
+        variance_b += (sum_a - sum_b) ** 2
+    return np.where(defined, covariance / np.sqrt(variance_a * variance_b), np.nan)

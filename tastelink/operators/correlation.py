@@ -2,84 +2,40 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelink.config import LIST_LENGTH, TEXTBOOK, Centering, Settings
 from tastelink.functions.numbers import WEIGHT_DECIMALS, comparable
-from tastelink.functions.similarity import correlations, is_correlated, moment_sums, moment_terms
+from tastelink.functions.similarity import correlation_array, moment_sums, with_correlations
+from tastelink.functions.tiles import Selection, Sums, best_per_group
 from tastelink.operators.overlap import (
     ITEMS,
     USERS,
     Axis,
-    a_comes_first,
     attach_to_both,
-    in_id_order,
-    on_side,
     set_sizes,
     shared_members,
     symmetrize,
 )
-from tastelink.operators.skew import lookup_join, tiled_join, top_k
+from tastelink.operators.products import multiply, with_anchors
+from tastelink.operators.skew import top_k
 from tastelink.scratch import materialize
 
 
-def co_rating_sums(sets: DataFrame) -> DataFrame:
-    """The `moment_sums` of every unordered pair (`a`, `b`) that shares two or more members.
+def rating_similarity(cells: DataFrame, axis: Axis, min_overlap: int = 2) -> DataFrame:
+    """`n_shared`, `pearson`, `weight_ab` and `weight_ba` of every correlated pair on an axis.
 
-    Pairing everybody who rated a blockbuster would be quadratic, and nearly all of those pairs
-    share nothing else. So each owner sets aside its *anchor*, its most common member. Two owners
-    with two shared members still meet on the rarer one. Of their two anchors only the rarer can
-    be shared, and one lookup per pair adds it back, so every member counts in the result.
+    The smaller id comes first, and `weight_ab` is the weight as that side sees it.
     """
-    rest = materialize(_without_anchors(sets))
-    partial = (
-        tiled_join(on_side(rest, "a", "member"), on_side(rest, "b", "member"), "member")
-        .where(a_comes_first("anchor_frequency", "anchor"))
-        .groupBy("a", "b", "anchor_a", "anchor_rating_a")
-        .agg(*moment_sums(F.col("rating_a"), F.col("rating_b")))
-    )
-    of_b = sets.select("owner", "member", "rating").toDF("b", "anchor_a", "anchor_rating_b")
-    anchor_a, anchor_b = F.col("anchor_rating_a"), F.col("anchor_rating_b")
-    terms = {"n_shared": F.lit(1), **moment_terms(anchor_a, anchor_b)}
-    totals = [
-        F.when(anchor_b.isNotNull(), F.col(name) + term).otherwise(F.col(name)).alias(name)
-        for name, term in terms.items()
-    ]
-    sums = partial.join(of_b, ["b", "anchor_a"], "left").select("a", "b", *totals)
-    return sums.where(F.col("n_shared") >= 2)
-
-
-def _without_anchors(sets: DataFrame) -> DataFrame:
-    frequencies = sets.groupBy("member").agg(F.count("*").alias("frequency"))
-    anchors = (
-        lookup_join(sets, frequencies, "member")
-        .groupBy("owner")
-        .agg(F.max(F.struct("frequency", "member", "rating")).alias("top"))
-        .select("owner", "top.*")
-        .toDF("owner", "anchor_frequency", "anchor", "anchor_rating")
-    )
-    return lookup_join(sets, anchors, "owner").where(F.col("member") != F.col("anchor"))
 
+    def each_pair_once(sums: Sums) -> np.ndarray:
+        return np.flatnonzero((sums["a"] < sums["b"]) & (sums["n_shared"] >= min_overlap))
 
-def _correlated(sums: DataFrame, min_overlap: int, *kept: str) -> DataFrame:
-    """The pairs that have a weight, smaller id first. `weight_a` is the weight as `a` sees it."""
-    weights = correlations()
-    pairs = sums.where((F.col("n_shared") >= min_overlap) & is_correlated()).select(
-        "a",
-        "b",
-        *kept,
-        "n_shared",
-        weights["pearson"].alias("pearson"),
-        weights["weight_ab"].alias("weight_a"),
-        weights["weight_ba"].alias("weight_b"),
-    )
-    return in_id_order(pairs).withColumnsRenamed({"weight_a": "weight_ab", "weight_b": "weight_ba"})
-
-
-def rating_similarity(cells: DataFrame, axis: Axis, min_overlap: int = 2) -> DataFrame:
-    """`n_shared`, `pearson`, `weight_ab` and `weight_ba` of every correlated pair on an axis."""
-    return axis.named(_correlated(co_rating_sums(axis.sets(cells, "rating")), min_overlap))
+    sets = with_anchors(axis.sets(cells, "rating"))
+    sums = multiply(sets, sets).pairs(each_pair_once).where("a < b")
+    return _similarity(sums, axis, min_overlap)
 
 
 def user_similarity(cells: DataFrame, min_overlap: int = 2) -> DataFrame:
@@ -93,43 +49,79 @@ def item_similarity(cells: DataFrame, min_overlap: int = 2) -> DataFrame:
 
 
 def co_ratings(cells: DataFrame, axis: Axis, pairs: DataFrame) -> DataFrame:
-    """`rating_a` and `rating_b` side by side, for each member shared by one of the given pairs."""
-    sets = axis.sets(cells, "rating")
-    sized = attach_to_both(axis.unnamed(pairs).drop("n_a", "n_b"), set_sizes(sets))
-    return axis.named(shared_members(materialize(sized), sets).drop("n_a", "n_b"))
+    """`rating_a` and `rating_b` side by side, for each member shared by one of the given pairs.
+
+    The set sizes `n_a` and `n_b` are counted unless the pairs bring them.
+    """
+    sets, sized = axis.sets(cells, "rating"), axis.unnamed(pairs)
+    if "n_a" not in sized.columns:
+        sized = attach_to_both(sized, set_sizes(sets))
+    return axis.named(shared_members(materialize(sized), sets))
 
 
 def pair_similarity(
     cells: DataFrame, axis: Axis, pairs: DataFrame, min_overlap: int = 2
 ) -> DataFrame:
     """`rating_similarity` of the given distinct pairs only. Their other columns are kept."""
-    kept = [name for name in pairs.columns if name not in (axis.a, axis.b)]
+    kept = [name for name in pairs.columns if name not in (axis.a, axis.b, "n_shared")]
     sums = (
         axis.unnamed(co_ratings(cells, axis, pairs))
         .groupBy("a", "b", *kept)
         .agg(*moment_sums(F.col("rating_a"), F.col("rating_b")))
     )
-    return axis.named(_correlated(sums, min_overlap, *kept))
+    return _similarity(sums, axis, min_overlap, *kept)
+
+
+def _similarity(sums: DataFrame, axis: Axis, min_overlap: int, *kept: str) -> DataFrame:
+    return with_correlations(sums.where(f"n_shared >= {min_overlap}")).selectExpr(
+        f"a AS {axis.a}",
+        f"b AS {axis.b}",
+        *kept,
+        "n_shared",
+        "pearson",
+        "weight_a AS weight_ab",
+        "weight_b AS weight_ba",
+    )
 
 
 def neighbor_weights(similarity: DataFrame, axis: Axis, centering: Centering = "own") -> DataFrame:
     """Correlated pairs as an adjacency list, each with the `weight` that its owner gives it."""
     of_a, of_b = ("weight_ab", "weight_ba") if centering == "active" else ("pearson", "pearson")
-    sided = similarity.withColumns({"weight_a": F.col(of_a), "weight_b": F.col(of_b)})
+    sided = similarity.selectExpr("*", f"{of_a} AS weight_a", f"{of_b} AS weight_b")
     adjacency = symmetrize(sided, axis).withColumnRenamed("weight_a", "weight")
     return adjacency.drop("pearson", "weight_ab", "weight_ba", "weight_b")
 
 
+def weigh(sums: DataFrame, axis: Axis, settings: Settings, *kept: str) -> DataFrame:
+    """Directed rows of moment sums as an adjacency list, with the `weight` that `a` gives `b`."""
+    comparable_pairs = sums.where(f"a <> b AND n_shared >= {settings.min_overlap}")
+    weight = "weight_a" if settings.centering == "active" else "pearson"
+    return with_correlations(comparable_pairs).selectExpr(
+        f"a AS {axis.owner}", "b AS neighbor_id", f"{weight} AS weight", "n_shared", *kept
+    )
+
+
 def top_k_neighbors(neighbors: DataFrame, group: list[str], k: int = LIST_LENGTH) -> DataFrame:
     """Each group's `k` best neighbours with their `rank`: by signed weight, then larger id."""
     order = [comparable(F.col("weight"), WEIGHT_DECIMALS).desc(), F.desc("neighbor_id")]
     return top_k(neighbors, group, order, k)
 
 
+def most_positive(settings: Settings) -> Selection:
+    """Inside a task, keep only what `top_k_neighbors` could rank among the positive weights."""
+    directed, min_overlap = settings.centering == "active", settings.min_overlap
+
+    def rank_key(sums: Sums) -> np.ndarray:
+        weights = correlation_array(sums, directed)
+        qualifies = (weights > 0) & (sums["n_shared"] >= min_overlap) & (sums["a"] != sums["b"])
+        return np.where(qualifies, np.rint(weights * 10.0**WEIGHT_DECIMALS), np.nan)
+
+    return best_per_group(rank_key, settings.k)
+
+
 def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK) -> DataFrame:
     """The `settings.k` most positively correlated partners of every user or item."""
-    positive = rating_similarity(cells, axis, settings.min_overlap).where(F.col("pearson") > 0)
-    weights = neighbor_weights(positive, axis, settings.centering)
-    return top_k_neighbors(weights, [axis.owner], settings.k).select(
-        axis.owner, "rank", "neighbor_id", "weight", "n_shared"
-    )
+    sets = with_anchors(axis.sets(cells, "rating"))
+    weights = weigh(multiply(sets, sets).pairs(most_positive(settings)), axis, settings)
+    best = top_k_neighbors(weights.where("weight > 0"), [axis.owner], settings.k)
+    return best.select(axis.owner, "rank", "neighbor_id", "weight", "n_shared")

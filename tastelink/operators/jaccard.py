@@ -10,24 +10,24 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelink.config import LIST_LENGTH, SIMILARITY_THRESHOLD
 from tastelink.functions.similarity import jaccard_from_counts
+from tastelink.functions.tiles import Sums, best_per_group
 from tastelink.operators.copies import group_copies, representatives
-from tastelink.operators.correlation import co_rating_sums
 from tastelink.operators.overlap import (
     ITEMS,
     Axis,
-    a_comes_first,
     attach_to_both,
-    both_directions,
+    count_shared,
     in_id_order,
     on_side,
     set_sizes,
-    shared_members,
 )
+from tastelink.operators.products import multiply, with_anchors
 from tastelink.operators.skew import lookup_join, tiled_join, top_k
 from tastelink.scratch import materialize
 
@@ -103,8 +103,9 @@ def similarity_graph(
     groups = group_copies(sets)
     nodes = representatives(groups).where(F.col("n") >= min_shared)
 
-    candidates = materialize(search(sets, nodes.select("owner", "n")))
-    between = _count_shared(candidates, sets).where(F.col("n_shared") >= min_shared)
+    sizes = nodes.select("owner", "n")
+    between = count_shared(search(sets, sizes), lookup_join(sets, sizes, "owner"))
+    between = between.where(F.col("n_shared") >= min_shared)
     within = nodes.where(F.col("copies") > 1).select("owner", "owner", "n", "n", "n")
     links = filter_similar(_with_jaccard(between.union(within)), threshold)
     return SimilarityGraph(axis, sets, groups, materialize(links))
@@ -122,16 +123,15 @@ def prefix_candidates(
     ordered = _rare_members_first(lookup_join(sets, owners, "owner"), sets)
     share_of_both = threshold / (1 + threshold)
 
-    def can_share(remaining: Column, share: float, size: Column) -> Column:
-        return (remaining >= min_shared) & (remaining >= size * share * (1 - 1e-12))
+    def can_share(remaining: str, share: float, size: str) -> str:
+        return f"{remaining} >= greatest({min_shared}, {size} * {share * (1 - 1e-12)}D)"
 
-    as_larger = materialize(ordered.where(can_share(F.col("remaining"), threshold, F.col("n"))))
-    as_smaller = as_larger.where(can_share(F.col("remaining"), share_of_both, 2 * F.col("n")))
-    remaining = F.least("remaining_a", "remaining_b")
+    as_larger = materialize(ordered.where(can_share("remaining", threshold, "n")))
+    as_smaller = as_larger.where(can_share("remaining", share_of_both, "2 * n"))
     return (
         tiled_join(on_side(as_smaller, "a", "member"), on_side(as_larger, "b", "member"), "member")
-        .where(a_comes_first("n"))
-        .where(can_share(remaining, share_of_both, F.col("n_a") + F.col("n_b")))
+        .where("n_a < n_b OR (n_a = n_b AND a < b)")
+        .where(can_share("least(remaining_a, remaining_b)", share_of_both, "(n_a + n_b)"))
         .select("a", "b", "n_a", "n_b")
         .distinct()
     )
@@ -150,14 +150,6 @@ def _rare_members_first(sized_sets: DataFrame, all_sets: DataFrame) -> DataFrame
     return lookup_join(sized_sets, frequencies, "member").select("owner", "member", "n", remaining)
 
 
-def _count_shared(sized_pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return (
-        shared_members(sized_pairs, sets)
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count("*").alias("n_shared"))
-    )
-
-
 def _with_jaccard(pairs: DataFrame) -> DataFrame:
     counts = F.col("n_shared"), F.col("n_a"), F.col("n_b")
     return pairs.withColumn("jaccard", jaccard_from_counts(*counts))
@@ -176,9 +168,9 @@ def score_pairs(
     An unknown item has an empty audience.
     """
     sets = ITEMS.sets(interactions)
-    sized = attach_to_both(ITEMS.unnamed(pairs), set_sizes(sets), "left")
-    sized = materialize(sized.fillna(0, ["n_a", "n_b"]))
-    counts = _count_shared(sized, sets).select("a", "b", "n_shared")
+    sizes = materialize(set_sizes(sets))
+    sized = attach_to_both(ITEMS.unnamed(pairs), sizes, "left").fillna(0, ["n_a", "n_b"])
+    counts = count_shared(sized, lookup_join(sets, sizes, "owner")).select("a", "b", "n_shared")
     scored = _with_jaccard(sized.join(counts, ["a", "b"], "left").fillna(0, ["n_shared"]))
     is_similar = F.coalesce(F.col("jaccard") >= threshold, F.lit(False))
     return ITEMS.named(scored.withColumn("is_similar", is_similar))
@@ -187,23 +179,34 @@ def score_pairs(
 def nearest_audiences(interactions: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's `k` most similar items by exact Jaccard, however low; larger ids win ties.
 
-    Pairs with two or more shared users are counted in full. Among the items that share just one
-    given user with an item, the smallest audiences score best, so that user's `k` + 1 smallest
-    items stand in for all the others and a prolific user is never paired out.
+    The product leaves out the items that share nothing but one prolific user. Among those, the
+    smallest audiences score best, so that user's `k` + 1 smallest items stand in for all the rest.
     """
     sets = materialize(ITEMS.sets(interactions))
-    sizes = materialize(set_sizes(sets))
-    several = co_rating_sums(sets.withColumn("rating", F.lit(1.0))).select("a", "b", "n_shared")
-
-    smallest_first = [F.col("n"), F.desc("owner")]
-    smallest = top_k(lookup_join(sets, sizes, "owner"), ["member"], smallest_first, k + 1)
-    single = (
-        lookup_join(sets.toDF("a", "member"), on_side(smallest, "b", "member"), "member")
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(1).alias("n_shared"))
+    # Audience sizes take the place of ratings, so that a pair's sums reveal both sizes.
+    sizes = set_sizes(sets).selectExpr("owner", "double(n) AS rating")
+    cells = with_anchors(lookup_join(sets, sizes, "owner"))
+    met = multiply(cells, cells).pairs(best_per_group(_jaccard_array, k))
+    met = met.selectExpr(
+        "a", "b", "rint(sum_a / n_shared) AS n_a", "rint(sum_b / n_shared) AS n_b", "n_shared"
+    )
+
+    anchored = cells.where("member = anchor").selectExpr("owner", "member", "rating AS n")
+    smallest = top_k(anchored, ["member"], [F.col("n"), F.desc("owner")], k + 1)
+    stand_ins = lookup_join(
+        on_side(anchored, "a", "member"), on_side(smallest, "b", "member"), "member"
     )
-    shared = both_directions(several).unionByName(single).groupBy("a", "b")
-    scored = _with_jaccard(attach_to_both(shared.agg(F.max("n_shared").alias("n_shared")), sizes))
-    return top_k(scored, ["a"], [F.desc("jaccard"), F.desc("b")], k).select(
-        F.col("a").alias("item_id"), "rank", F.col("b").alias("neighbor_id"), "n_shared", "jaccard"
+    candidates = (
+        met.union(stand_ins.selectExpr("a", "b", "n_a", "n_b", "1"))
+        .where("a <> b")
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.max("n_shared").alias("n_shared"))
     )
+    best = top_k(_with_jaccard(candidates), ["a"], [F.desc("jaccard"), F.desc("b")], k)
+    return best.selectExpr("a AS item_id", "rank", "b AS neighbor_id", "n_shared", "jaccard")
+
+
+def _jaccard_array(sums: Sums) -> np.ndarray:
+    n_shared = sums["n_shared"]
+    union = np.rint((sums["sum_a"] + sums["sum_b"]) / n_shared) - n_shared
+    return np.where(sums["a"] != sums["b"], n_shared / union, np.nan)

@@ -6,21 +6,26 @@ Every predictor takes the training cells and distinct requests, and returns one
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelink.config import TEXTBOOK, Settings
 from tastelink.functions.numbers import WEIGHT_DECIMALS, clip, comparable
+from tastelink.functions.tiles import Selection, everything
 from tastelink.operators.correlation import (
     item_similarity,
+    most_positive,
     neighbor_weights,
     pair_similarity,
     top_k_neighbors,
-    user_similarity,
+    weigh,
 )
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.minhash import lsh_graph
-from tastelink.operators.overlap import ITEMS, USERS, neighbors_of_both
+from tastelink.operators.overlap import ITEMS, USERS, Axis, neighbors_of_both
+from tastelink.operators.products import Product, multiply, with_anchors
 from tastelink.operators.ratings import PAIR, user_means
 from tastelink.operators.skew import lookup_join
 from tastelink.scratch import materialize
@@ -48,34 +53,63 @@ def fill_cold_start(
     )
 
 
+def request_product(
+    requests: DataFrame, train: DataFrame, axis: Axis, meetings_per_visit: int | None = None
+) -> Product:
+    """The matrix times itself along an axis, for the owners that the requests name."""
+    sets = with_anchors(axis.sets(train, *(name for name in train.columns if name not in PAIR)))
+    return multiply(sets, sets, axis.sets(requests), meetings_per_visit)
+
+
+def tiled_neighbors(
+    product: Product, axis: Axis, settings: Settings, select: Selection
+) -> DataFrame:
+    """The selected neighbours of the requests whose user or item is not heavy."""
+    kept = f"member AS {axis.member}", "rating", *product.carried
+    return weigh(product.answers(select), axis, settings, *kept)
+
+
+def _neighbors(
+    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings, select: Selection
+) -> DataFrame:
+    product = request_product(requests, train, axis)
+    neighbors = tiled_neighbors(product, axis, settings, select)
+    if product.heavy_visits is None:
+        return neighbors
+    lists = {
+        axis.owner: materialize(weigh(product.heavy_pairs(), axis, settings)),
+        axis.member: train.withColumnRenamed(axis.owner, "neighbor_id"),
+    }
+    heavy_requests = axis.named(product.heavy_questions())
+    return neighbors.unionByName(
+        neighbors_of_both(heavy_requests, lists["user_id"], lists["item_id"])
+    )
+
+
 def user_neighbors(
-    requests: DataFrame, train: DataFrame, settings: Settings = TEXTBOOK
+    requests: DataFrame, train: DataFrame, means: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
-    """Per request, every rater of the item who is correlated with the user: `weight`, `rating`."""
-    used = ["pearson"] if settings.centering == "own" else ["weight_ab", "weight_ba"]
-    similarity = user_similarity(train, settings.min_overlap).select(USERS.a, USERS.b, *used)
-    weights = neighbor_weights(materialize(similarity), USERS, settings.centering)
-    return neighbors_of_both(requests, weights, train.withColumnRenamed("user_id", "neighbor_id"))
+    """Per request, every rater of the item who is correlated with the user.
+
+    Rows have the `weight`, and the neighbour's `rating`, `n_ratings` and `mean_rating`.
+    """
+    raters = lookup_join(train.select(*PAIR, "rating"), means, "user_id")
+    return _neighbors(requests, raters, USERS, settings, everything)
 
 
 def score_user_based(
     neighbors: DataFrame, means: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
     """The user's mean plus the weighted mean of how far neighbours rated from their own means."""
-    rating, mean, n = F.col("rating"), F.col("mean_rating"), F.col("n_ratings")
-    deviation = rating - mean
+    deviation = "(rating - mean_rating)"
     if not settings.target_in_neighbor_mean:
-        deviation = F.try_divide(deviation * n, n - 1)
-    shifts = (
-        lookup_join(neighbors, means.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
-        .groupBy(*PAIR)
-        .agg(
-            F.try_divide(F.sum(F.col("weight") * deviation), F.sum(F.abs("weight"))).alias("shift"),
-            F.count("*").alias("n_neighbors"),
-        )
+        deviation = f"try_divide({deviation} * n_ratings, n_ratings - 1)"
+    shifts = neighbors.groupBy(*PAIR).agg(
+        F.expr(f"try_divide(sum(weight * {deviation}), sum(abs(weight))) AS shift"),
+        F.expr("count(*) AS n_neighbors"),
     )
-    score = (mean + F.col("shift")).alias("score")
-    return lookup_join(shifts, means, "user_id").select(*PAIR, score, "n_neighbors")
+    scores = lookup_join(shifts, means, "user_id")
+    return scores.selectExpr(*PAIR, "mean_rating + shift AS score", "n_neighbors")
 
 
 def predict_user_cf(
@@ -83,7 +117,7 @@ def predict_user_cf(
 ) -> DataFrame:
     """Predict from all raters of the item whose ratings are correlated with the user's."""
     means = materialize(user_means(train))
-    scores = score_user_based(user_neighbors(requests, train, settings), means, settings)
+    scores = score_user_based(user_neighbors(requests, train, means, settings), means, settings)
     return fill_cold_start(requests, scores, means, settings)
 
 
@@ -99,8 +133,19 @@ def item_weights(train: DataFrame, settings: Settings = TEXTBOOK) -> DataFrame:
     return usable_neighbors(item_similarity(train, settings.min_overlap), settings)
 
 
-def item_neighbors(requests: DataFrame, train: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per request, the user's own items that `weights` lists for the item, with their `rating`."""
+def item_neighbors(
+    requests: DataFrame,
+    train: DataFrame,
+    settings: Settings = TEXTBOOK,
+    select: Selection = everything,
+) -> DataFrame:
+    """Per request, the user's own items with a usable `weight` to the item, and their `rating`."""
+    neighbors = _neighbors(requests, train.select(*PAIR, "rating"), ITEMS, settings, select)
+    return neighbors if settings.signed_item_weights else neighbors.where("weight > 0")
+
+
+def listed_item_neighbors(requests: DataFrame, train: DataFrame, weights: DataFrame) -> DataFrame:
+    """`item_neighbors` according to `weights`, an adjacency list that was built earlier."""
     return neighbors_of_both(requests, train.withColumnRenamed("item_id", "neighbor_id"), weights)
 
 
@@ -108,9 +153,8 @@ def item_neighbors_lsh(
     requests: DataFrame, train: DataFrame, pairs: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
     """`item_neighbors` among similar-audience `pairs`: `jaccard` selects, correlation weighs."""
-    pairs = pairs.select(ITEMS.a, ITEMS.b, "jaccard")
     similarity = pair_similarity(train, ITEMS, pairs, settings.min_overlap)
-    return item_neighbors(requests, train, usable_neighbors(similarity, settings))
+    return listed_item_neighbors(requests, train, usable_neighbors(similarity, settings))
 
 
 def rank_neighbors(
@@ -153,20 +197,30 @@ def score_item_based(
     )
 
 
+def nearest_items(train: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
+    """The `item_neighbors` that win one of a request's places, with their `rank`."""
+    needs_all = settings.signed_item_weights or settings.unknown_weights_take_places
+    select = everything if needs_all else most_positive(settings)
+    # Every defined weight is ranked, so that a negative one does not count as unknown.
+    neighbors = item_neighbors(requests, train, replace(settings, signed_item_weights=True), select)
+    nearest = rank_neighbors(neighbors, user_means(train), settings)
+    return nearest if settings.signed_item_weights else nearest.where("weight > 0")
+
+
 def predict_item_cf(
-    train: DataFrame,
-    requests: DataFrame,
-    settings: Settings = TEXTBOOK,
-    weights: DataFrame | None = None,
+    train: DataFrame, requests: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
-    """Predict from the user's `settings.k` items that correlate best with the requested one.
+    """Predict from the user's `settings.k` items that correlate best with the requested one."""
+    scores = score_item_based(nearest_items(train, requests, settings), settings)
+    return fill_cold_start(requests, scores, user_means(train), settings)
 
-    `weights` is a model built earlier; by default it is `item_weights` of the training cells.
-    """
-    if weights is None:
-        weights = item_weights(train, settings)
+
+def predict_from_weights(
+    train: DataFrame, requests: DataFrame, weights: DataFrame, settings: Settings = TEXTBOOK
+) -> DataFrame:
+    """`predict_item_cf` with the `weights` of a model that was built earlier."""
     means = user_means(train)
-    nearest = rank_neighbors(item_neighbors(requests, train, weights), means, settings)
+    nearest = rank_neighbors(listed_item_neighbors(requests, train, weights), means, settings)
     return fill_cold_start(requests, score_item_based(nearest, settings), means, settings)
 
 
@@ -174,8 +228,7 @@ def explain_item_cf(
     train: DataFrame, requests: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
     """The neighbours behind each `predict_item_cf` prediction, with their `share` of it."""
-    neighbors = item_neighbors(requests, train, item_weights(train, settings))
-    nearest = rank_neighbors(neighbors, user_means(train), settings)
+    nearest = nearest_items(train, requests, settings)
     share = F.col("weight") / F.sum(F.abs("weight")).over(Window.partitionBy(*PAIR))
     return nearest.select(*PAIR, "rank", "neighbor_id", "weight", "rating", share.alias("share"))
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelink.operators.skew import lookup_join, tiled_join
 from tastelink.scratch import materialize
 
+MEMBERS_PER_PAGE = 256
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -27,9 +29,7 @@ class Axis:
 
     def sets(self, cells: DataFrame, *extra: str) -> DataFrame:
         """The matrix as (`owner`, `member`) rows."""
-        return cells.select(
-            F.col(self.owner).alias("owner"), F.col(self.member).alias("member"), *extra
-        )
+        return cells.selectExpr(f"{self.owner} AS owner", f"{self.member} AS member", *extra)
 
     def unnamed(self, pairs: DataFrame) -> DataFrame:
         """Pairs under the general names `a` and `b`."""
@@ -64,36 +64,28 @@ def set_sizes(sets: DataFrame) -> DataFrame:
     return sets.groupBy("owner").agg(F.count("*").alias("n"))
 
 
-def a_comes_first(*measures: str) -> Column:
-    """Whether side `a` sorts before side `b` by the given measures and then by id."""
-    first = F.col("a") < F.col("b")
-    for measure in reversed(measures):
-        of_a, of_b = F.col(f"{measure}_a"), F.col(f"{measure}_b")
-        first = (of_a < of_b) | ((of_a == of_b) & first)
-    return first
-
-
-def swap_where(pairs: DataFrame, condition: Column) -> DataFrame:
-    """Exchange `a` with `b`, and each `x_a` with its `x_b`, in the rows that meet a condition."""
-    swapped = {}
-    for left in pairs.columns:
-        right = f"{left[:-1]}b"
-        if (left == "a" or left.endswith("_a")) and right in pairs.columns:
-            swapped[left] = F.when(condition, F.col(right)).otherwise(F.col(left))
-            swapped[right] = F.when(condition, F.col(left)).otherwise(F.col(right))
-    return pairs.withColumns(swapped)
+def swap_where(pairs: DataFrame, condition: str) -> DataFrame:
+    """Exchange `a` with `b`, and each `x_a` with its `x_b`, where a SQL condition holds."""
+    columns = pairs.columns
+    opposites = {name: f"{name[:-1]}b" for name in columns if name == "a" or name.endswith("_a")}
+    opposites |= {of_b: of_a for of_a, of_b in opposites.items()}
+    return pairs.selectExpr(
+        *(
+            f"if({condition}, {opposites[name]}, {name}) AS {name}" if name in opposites else name
+            for name in columns
+        )
+    )
 
 
 def in_id_order(pairs: DataFrame) -> DataFrame:
     """Turn pairs so that `a` is the smaller id."""
-    return swap_where(pairs, F.col("a") > F.col("b"))
+    return swap_where(pairs, "a > b")
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and turned, from one pass; a pair of an owner with itself only once."""
-    doubled = pairs.withColumn("_turned", F.explode(F.lit([False, True])))
-    doubled = doubled.where(~F.col("_turned") | (F.col("a") != F.col("b")))
-    return swap_where(doubled, F.col("_turned")).drop("_turned")
+    doubled = pairs.selectExpr("*", "explode(if(a = b, array(false), array(false, true))) AS turn")
+    return swap_where(doubled, "turn").drop("turn")
 
 
 def symmetrize(pairs: DataFrame, axis: Axis = ITEMS) -> DataFrame:
@@ -102,6 +94,33 @@ def symmetrize(pairs: DataFrame, axis: Axis = ITEMS) -> DataFrame:
     return adjacency.withColumnsRenamed({"a": axis.owner, "b": "neighbor_id"})
 
 
+def count_shared(pairs: DataFrame, sized_sets: DataFrame) -> DataFrame:
+    """Add `n_shared` to (`a`, `b`, `n_a`, `n_b`), smaller id first. Disjoint pairs may be absent.
+
+    `sized_sets` carries each set's size `n`. Sets are cut by member hash into a power of two of
+    bounded pages, so each page of the smaller set is intersected with just the pages of the larger
+    one that can hold its members. Most sets are one page, and most pairs one row.
+    """
+
+    def n_pages(size: str) -> str:
+        return f"shiftleft(1L, int(ceil(log2(greatest({size} / {MEMBERS_PER_PAGE}, 1)))))"
+
+    pages = sized_sets.groupBy("owner", F.expr(f"pmod(xxhash64(member), {n_pages('n')}) AS page"))
+    pages = pages.agg(F.collect_list("member").alias("members"))
+    pages_of_b = f"array_distinct(transform(members_a, m -> pmod(xxhash64(m), {n_pages('n_b')})))"
+    walked = swap_where(pairs, "n_a > n_b").selectExpr(
+        "*", f"explode(sequence(0L, {n_pages('n_a')} - 1)) AS page_a"
+    )
+    walked = lookup_join(walked, on_side(pages, "a"), ["a", "page_a"]).selectExpr(
+        "*", f"explode(if(n_b <= {MEMBERS_PER_PAGE}, array(0L), {pages_of_b})) AS page_b"
+    )
+    return in_id_order(
+        lookup_join(walked, on_side(pages, "b"), ["b", "page_b"])
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.expr("sum(size(array_intersect(members_a, members_b))) AS n_shared"))
+    )
+
+
 def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """A row for each member that the sets of a pair share, with the smaller id as `a`.
 
@@ -109,7 +128,7 @@ def shared_members(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     probed, so a blockbuster costs no more than the item it is paired with. Further columns of
     `sets` come out suffixed `_a` and `_b`.
     """
-    smaller_first = swap_where(pairs, F.col("n_a") > F.col("n_b"))
+    smaller_first = swap_where(pairs, "n_a > n_b")
     walked = tiled_join(smaller_first, on_side(sets, "a", "member"), "a")
     return in_id_order(walked.join(on_side(sets, "b", "member"), ["b", "member"]))
 

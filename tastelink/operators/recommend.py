@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelink.config import LIST_LENGTH, TEXTBOOK, Settings
 from tastelink.functions.numbers import SCORE_DECIMALS, comparable
+from tastelink.functions.tiles import Sums, best_per_group
 from tastelink.operators.correlation import best_neighbors
 from tastelink.operators.overlap import ITEMS, USERS
+from tastelink.operators.products import multiply, without_anchors
 from tastelink.operators.ratings import PAIR, user_means
 from tastelink.operators.skew import lookup_join, rows_with_key, tiled_join, top_k, with_position
 from tastelink.scratch import materialize
@@ -16,17 +19,20 @@ from tastelink.scratch import materialize
 CHART_LENGTH = 100
 LONG_HISTORY = 1000
 POSITIONS_PER_BLOCK = 1000
+# Every item that a user has rated gets this vote from them, which voids its score.
+VETO = "double('NaN') AS rating"
 
 
 def recommend_item_cf(
     cells: DataFrame, settings: Settings = TEXTBOOK, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Score the nearest neighbours of a user's items by the user's ratings of those items."""
-    lists = best_neighbors(cells, ITEMS, settings)
-    votes = lookup_join(cells, lists, "item_id").select(
-        "user_id", F.col("neighbor_id").alias("item_id"), "weight", F.col("rating").alias("vote")
+    lists = best_neighbors(cells, ITEMS, settings).selectExpr(
+        "neighbor_id AS owner", "item_id AS member", "weight AS rating"
     )
-    return _best_unrated(votes, cells, n)
+    itself = cells.selectExpr("item_id AS owner", "item_id AS member", VETO).distinct()
+    sums = _weighted_votes(USERS.sets(cells, "rating"), lists.union(itself), "sum_b", n)
+    return _ranked(sums, n)
 
 
 def recommend_user_cf(
@@ -38,14 +44,44 @@ def recommend_user_cf(
     neighbors = lookup_join(best_neighbors(cells, USERS, settings), means, "user_id")
     neighbors = materialize(_with_depth(lookup_join(neighbors, of_neighbor, "neighbor_id"), n))
 
-    histories = cells.select(F.col("user_id").alias("neighbor_id"), "item_id", "rating")
-    rated = tiled_join(neighbors.where(F.col("depth").isNull()), histories, "neighbor_id")
-    prolific = neighbors.where(F.col("depth").isNotNull())
+    histories = lookup_join(cells, means, "user_id").selectExpr(
+        "user_id AS neighbor_id", "item_id", "rating - mean_rating AS rating"
+    )
+    prolific = neighbors.where("depth IS NOT NULL")
+    ordinary = lookup_join(neighbors, prolific, "user_id", "left_anti")
+    visits = ordinary.selectExpr("user_id AS owner", "neighbor_id AS member", "weight AS rating")
+    itself = ordinary.where("rank = 1").selectExpr("user_id", "user_id", VETO)
+    entries = histories.toDF("member", "owner", "rating")
+    shifts = _weighted_votes(visits.union(itself), entries, "sum_a", n)
     if not prolific.isEmpty():
-        rated = materialize(rated)
-        rated = rated.unionByName(_ratings_that_matter(prolific, rated, histories))
-    vote = F.col("mean_rating") + F.col("rating") - F.col("neighbor_mean")
-    return _best_unrated(rated.select(*PAIR, "weight", vote.alias("vote")), cells, n)
+        votes = _votes_that_matter(rows_with_key(neighbors, "user_id", prolific), histories)
+        shifts = shifts.union(votes.join(cells, PAIR, "left_anti"))
+    scores = lookup_join(shifts, means, "user_id")
+    return _ranked(scores.withColumn("score", F.col("mean_rating") + F.col("score")), n)
+
+
+def _weighted_votes(visits: DataFrame, entries: DataFrame, weights: str, n: int) -> DataFrame:
+    """The weighted mean `score` of at least each user's `n` best items that are not vetoed.
+
+    `weights` names the moment sum of the side that holds the weights.
+    """
+
+    def rank_key(sums: Sums) -> np.ndarray:
+        return np.rint(sums["sum_ab"] / sums[weights] * 10.0**SCORE_DECIMALS)
+
+    product = multiply(without_anchors(visits), without_anchors(materialize(entries)))
+    return (
+        product.pairs(best_per_group(rank_key, n))
+        .selectExpr("a", "b", f"sum_ab / {weights}", "n_shared")
+        .toDF(*PAIR, "score", "n_sources")
+        .where("NOT isnan(score)")
+    )
+
+
+def _ranked(scores: DataFrame, n: int) -> DataFrame:
+    order = [comparable(F.col("score"), SCORE_DECIMALS).desc(), F.desc("item_id")]
+    best = top_k(scores, ["user_id"], order, n)
+    return best.select("user_id", "rank", "item_id", "score", "n_sources")
 
 
 def _with_depth(neighbors: DataFrame, n: int) -> DataFrame:
@@ -60,26 +96,27 @@ def _with_depth(neighbors: DataFrame, n: int) -> DataFrame:
     return neighbors.withColumn("depth", F.when((size > depth) & (size > LONG_HISTORY), depth))
 
 
-def _ratings_that_matter(prolific: DataFrame, others: DataFrame, histories: DataFrame) -> DataFrame:
-    """A prolific neighbour's ratings of their favourites and of the other neighbours' items."""
+def _votes_that_matter(neighbors: DataFrame, histories: DataFrame) -> DataFrame:
+    """Scores for users with a prolific neighbour, without unfolding that neighbour's history.
+
+    Its ratings are looked up for its favourites and for the items of the other neighbours.
+    """
+    others = materialize(tiled_join(neighbors.where("depth IS NULL"), histories, "neighbor_id"))
+    prolific = neighbors.where("depth IS NOT NULL")
     histories = rows_with_key(histories, "neighbor_id", prolific)
     best_first = [comparable(F.col("rating"), SCORE_DECIMALS).desc(), F.desc("item_id")]
-    favourites = _first_positions(prolific.select("user_id", "neighbor_id", "depth")).join(
-        with_position(histories, ["neighbor_id"], best_first), ["neighbor_id", "position"]
+    favourites = lookup_join(
+        _first_positions(prolific.select("user_id", "neighbor_id", "depth")),
+        with_position(histories, ["neighbor_id"], best_first),
+        ["neighbor_id", "position"],
     )
-    items = others.select(*PAIR).union(favourites.select(*PAIR))
-    asked = lookup_join(items, prolific, "user_id").distinct()
-    return asked.join(histories, ["neighbor_id", "item_id"])
-
-
-def _best_unrated(votes: DataFrame, cells: DataFrame, n: int) -> DataFrame:
-    scored = votes.groupBy(*PAIR).agg(
-        (F.sum(F.col("weight") * F.col("vote")) / F.sum("weight")).alias("score"),
-        F.count("*").alias("n_sources"),
+    items = others.select(*PAIR).union(favourites.select(*PAIR)).distinct()
+    asked = lookup_join(items, prolific, "user_id")
+    return (
+        others.unionByName(lookup_join(asked, histories, ["neighbor_id", "item_id"]))
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(weight * rating) / sum(weight) AS score"), F.expr("count(*) AS n_sources"))
     )
-    order = [comparable(F.col("score"), SCORE_DECIMALS).desc(), F.desc("item_id")]
-    best = top_k(scored.join(cells, PAIR, "left_anti"), ["user_id"], order, n)
-    return best.select("user_id", "rank", "item_id", "score", "n_sources")
 
 
 def recommend_popular(cells: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

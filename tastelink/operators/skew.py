@@ -16,7 +16,9 @@ ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 500_000
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join on an id that may be hot in `rows`, in the form that adaptive execution can split.
 
     Spark spreads an oversized join partition over many tasks only if both sides arrive through
@@ -24,9 +26,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     the everyday `rows.join(rows.groupBy(key).agg(...), key).groupBy(key, ...)`. Joining on a
     throwaway copy of the key makes both hold. A `table` that proves small is still broadcast.
     """
-    copy = F.col(key).bitwiseXOR(0)
-    keyed_table = table.withColumn("_lookup", copy).drop(key)
-    return rows.withColumn("_lookup", copy).join(keyed_table, "_lookup", how).drop("_lookup")
+    key, *other_keys = [on] if isinstance(on, str) else on
+    copy = f"`{key}` ^ 0 AS _lookup"
+    keyed_table = table.selectExpr(f"* EXCEPT (`{key}`)", copy)
+    joined = rows.selectExpr("*", copy).join(keyed_table, ["_lookup", *other_keys], how)
+    return joined.drop("_lookup")
 
 
 def rows_with_key(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
@@ -40,13 +44,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     The number of tasks follows the size of the result, and the rows of a crowded key are cut
     into a grid of tiles that go to different tasks. Both inputs are read more than once.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = sides.groupBy(key).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    sides = left.selectExpr(key, "1 AS of_left", "0 AS of_right").union(
+        right.selectExpr(key, "0", "1")
     )
-    is_crowded = F.greatest("n_left", "n_right") > TILE_SIDE
-    work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0)
-    total_work, n_crowded = counts.agg(F.sum(work), F.count_if(is_crowded)).first()
+    counts = sides.groupBy(key).sum("of_left", "of_right").toDF(key, "n_left", "n_right")
+    is_crowded = f"greatest(n_left, n_right) > {TILE_SIDE}"
+    total_work, n_crowded = counts.selectExpr(
+        "sum((n_left + 1D) * (n_right + 1D))", f"count_if({is_crowded})"
+    ).first()
 
     keys = [key]
     if n_crowded:

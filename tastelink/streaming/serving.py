@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastelink.files import finished_folders
 from tastelink.functions.errors import abs_error
 from tastelink.operators.evaluation import BUCKET_COLUMNS, accuracy, attach_actuals
-from tastelink.operators.neighborhood import predict_item_cf
+from tastelink.operators.neighborhood import predict_from_weights
 from tastelink.operators.ratings import PAIR, has_ids, is_usable
 from tastelink.operators.skew import rows_with_key
 from tastelink.scratch import materialize
@@ -44,7 +44,7 @@ class ItemModel:
         """Predict distinct requests from just the parts of the model that they touch."""
         cells = rows_with_key(self.cells, "user_id", requests)
         weights = rows_with_key(self.weights, "item_id", requests)
-        return predict_item_cf(materialize(cells), requests, weights=materialize(weights))
+        return predict_from_weights(materialize(cells), requests, materialize(weights))
 
 
 class RequestAnswerer(StreamJob):
