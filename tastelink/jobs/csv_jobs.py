@@ -172,9 +172,9 @@ def _read_split(
 
 
 def _predict(method: str, split: Holdout, options: JobOptions) -> DataFrame:
-    if method == "als":
-        return materialize(predict_als(split.train, split.requests, options.als))
-    return materialize(NEIGHBOR_METHODS[method](split.train, split.requests, options.settings))
+    if method in NEIGHBOR_METHODS:
+        return materialize(NEIGHBOR_METHODS[method](split.train, split.requests, options.settings))
+    return materialize(predict_als(split.train, split.requests, options.als, options.settings.clip))
 
 
 def _seconds_since(started: float) -> float:

@@ -188,10 +188,14 @@ def score_als(model: FactorModel, requests: DataFrame, how: str = "inner") -> Da
 
 
 def predict_als(
-    train: DataFrame, requests: DataFrame, settings: AlsSettings = DEFAULT_ALS
+    train: DataFrame,
+    requests: DataFrame,
+    settings: AlsSettings = DEFAULT_ALS,
+    scale: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Train a model and predict the requests whose user and item it knows."""
-    return score_als(fit_als(train, settings), requests)
+    """Train a model and predict the requests whose user and item it knows, within any `scale`."""
+    scored = score_als(fit_als(train, settings), requests)
+    return scored.withColumn("prediction", clip(F.col("prediction"), *scale)) if scale else scored
 
 
 def predict_als_with_fallback(

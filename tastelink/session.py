@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state has a row per item, request or event, which can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A job has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "tastelink") -> SparkSession:
-    """Start or join a session. Master, memory and folders come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+
+def session_builder(app_name: str = "tastelink") -> SparkSession.Builder:
+    """A builder with the recommended settings. Master, memory and folders are the caller's."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
