@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file named as `DataFrame.inputFiles` names it."""
+    file_system, hadoop_path = locate(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the subfolders of `parent` that Spark has finished writing."""
     file_system, pattern = locate(spark, f"{parent}/*/_SUCCESS")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ class ScrambledHashes:
 
     size: int
     seed: int
+    modulus: ClassVar[int] = 2**64
 
     def hashes(self, user: Column) -> list[Column]:
         draw = random.Random(self.seed).getrandbits
@@ -72,19 +74,27 @@ class Banding:
                 f"{self.bands} bands of {self.rows} do not fit {self.family.size} hashes"
             )
 
+    @property
+    def buckets_per_band(self) -> int:
+        return self.family.modulus**self.rows
+
 
 def minhash(user: Column, family: HashFamily) -> Column:
     """Aggregate: the least value of each hash over a group's users."""
     return F.array(*[F.min(value) for value in family.hashes(user)])
 
 
+def _bands(signature: Column, banding: Banding) -> list[Column]:
+    rows = banding.rows
+    return [F.slice(signature, band * rows + 1, rows) for band in range(banding.bands)]
+
+
 def band_keys(signature: Column, banding: Banding) -> Column:
     """The signature's bands, as an array of arrays."""
-    rows = banding.rows
-    return F.array(*[F.slice(signature, band * rows + 1, rows) for band in range(banding.bands)])
+    return F.array(*_bands(signature, banding))
 
 
 def first_shared_band(left: Column, right: Column, banding: Banding) -> Column:
     """The first band, counted from 1, on which two signatures agree; null if there is none."""
-    agrees = F.zip_with(band_keys(left, banding), band_keys(right, banding), lambda a, b: a == b)
-    return F.nullifzero(F.array_position(agrees, True))
+    bands = zip(_bands(left, banding), _bands(right, banding), strict=True)
+    return F.coalesce(*[F.when(a == b, number) for number, (a, b) in enumerate(bands, start=1)])

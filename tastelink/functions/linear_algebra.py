@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -29,15 +30,48 @@ def symmetric_matrices(triangles: np.ndarray, length: int) -> np.ndarray:
     return triangles[:, source]
 
 
-def solve_ridge(gram: Column, moments: Column, penalty: Column) -> Column:
-    """The vector x with (gram + penalty·I)·x = moments. `gram` is an upper triangle."""
+def condense(equations: pa.Table) -> pa.Table:
+    """Few (`owner`, `n`, `equation`) rows with the same least-squares meaning as one owner's many.
+
+    An equation lists its coefficients and then its target; `n` is how many ratings it stands for.
+    """
+    triangle = np.linalg.qr(to_matrix(equations["equation"]), mode="r")
+    counts = [pc.sum(equations["n"]).as_py()] + [0] * (len(triangle) - 1)
+    owners = equations["owner"][: len(triangle)]
+    return pa.table({"owner": owners, "n": counts, "equation": to_lists(triangle)})
+
+
+def solve_ridge(
+    batches: Iterable[pa.RecordBatch], reg: float, weight: float, shared_gram: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """(`owner`, `n`, `factors`) from equations that arrive sorted by owner.
+
+    For an owner's coefficients X and targets y, the factors solve
+    (weight·XᵀX + shared_gram + reg·n·I)·factors = Xᵀy.
+    """
+    length = len(shared_gram)
+    for owners, sums in _normal_equations(batches):
+        counts, full = sums[:, 0], symmetric_matrices(sums[:, 1:], length + 1)
+        penalty = reg * counts[:, None, None] * np.eye(length)
+        left = weight * full[:, :length, :length] + shared_gram + penalty
+        factors = np.linalg.solve(left, full[:, :length, length:])[:, :, 0]
+        yield pa.record_batch(
+            {"owner": owners, "n": counts.astype(np.int64), "factors": to_lists(factors)}
+        )
 
-    @F.arrow_udf("array<double>")
-    def solve(triangles: pa.Array, targets: pa.Array, penalties: pa.Array) -> pa.Array:
-        right = to_matrix(targets)
-        length = right.shape[1]
-        left = symmetric_matrices(to_matrix(triangles), length)
-        left += penalties.to_numpy()[:, None, None] * np.eye(length)
-        return to_lists(np.linalg.solve(left, right[:, :, None])[:, :, 0])
 
-    return solve(gram, moments, penalty)
+def _normal_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per owner, the sum of `n` followed by the upper triangle of Σ equation·equationᵀ."""
+    unfinished = None
+    for batch in batches:
+        owners, equations = batch["owner"].to_numpy(), to_matrix(batch["equation"])
+        rows, columns = np.triu_indices(equations.shape[1])
+        terms = np.column_stack([batch["n"], equations[:, rows] * equations[:, columns]])
+        if unfinished:
+            owners, terms = np.append(unfinished[0], owners), np.vstack([unfinished[1], terms])
+        owners, starts = np.unique(owners, return_index=True)
+        sums = np.add.reduceat(terms, starts)
+        yield owners[:-1], sums[:-1]
+        unfinished = owners[-1:], sums[-1:]
+    if unfinished:
+        yield unfinished

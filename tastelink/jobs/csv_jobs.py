@@ -22,6 +22,7 @@ from tastelink.operators.minhash import similar_items
 from tastelink.operators.neighborhood import predict_item_cf, predict_item_cf_lsh, predict_user_cf
 from tastelink.operators.pair_lists import pair_precision_recall
 from tastelink.operators.ratings import PAIR, Holdout, holdout
+from tastelink.parallel import run_side_by_side
 from tastelink.scratch import materialize
 from tastelink.sources.csv_files import (
     DEFAULT_CSV,
@@ -123,10 +124,12 @@ def predict_ratings(
     _check_methods([method])
     split = _read_split(spark, ratings_path, requests_path, _quarantined(options.csv, output_dir))
     predictions = _predict(method, split, options)
-    write_predictions(predictions, output_dir)
-
-    answers = split.requests.join(predictions, PAIR, "left")
-    figures = accuracy(attach_actuals(answers, split.test)).first().asDict()
+    errors = attach_actuals(split.requests.join(predictions, PAIR, "left"), split.test)
+    figures, _ = run_side_by_side(
+        spark,
+        lambda: accuracy(errors).first().asDict(),
+        lambda: write_predictions(predictions, output_dir),
+    )
     figures["n_unpredicted"] = figures["n_requests"] - figures["n_predicted"]
     return _finish(predictions, {"method": method, **figures}, started, output_dir)
 
@@ -168,7 +171,12 @@ def _quarantined(csv: CsvOptions, output_dir: str) -> CsvOptions:
 def _read_split(
     spark: SparkSession, ratings_path: str, requests_path: str, csv: CsvOptions
 ) -> Holdout:
-    return holdout(read_ratings(spark, ratings_path, csv), read_requests(spark, requests_path, csv))
+    cells, requests = run_side_by_side(
+        spark,
+        lambda: read_ratings(spark, ratings_path, csv),
+        lambda: read_requests(spark, requests_path, csv),
+    )
+    return holdout(cells, requests)
 
 
 def _predict(method: str, split: Holdout, options: JobOptions) -> DataFrame:

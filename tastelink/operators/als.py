@@ -1,9 +1,8 @@
 """Matrix factorisation by alternating least squares.
 
 MLlib trains the model wherever it can. It needs 32-bit ids and holds all ratings of an item or a
-user in one task, so a matrix beyond those limits is trained by `refit` instead, which minimises
-the same objective with a join and a map-side aggregation per half step. `refit` also serves what
-MLlib has no way to do: adding users to a model, and continuing from one.
+user in one task, so a matrix beyond those limits is trained by `HalfStep` instead, which minimises
+the same objective.
 """
 
 from __future__ import annotations
@@ -14,22 +13,22 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelink.config import AlsSettings
 from tastelink.files import read_json, write_json
-from tastelink.functions.hashing import uniform_hash
-from tastelink.functions.linear_algebra import solve_ridge
 from tastelink.functions.numbers import clip
-from tastelink.functions.vectors import dot, outer_product_sum, vector_sum
+from tastelink.functions.vectors import dot
 from tastelink.operators.evaluation import rmse
-from tastelink.operators.overlap import ITEMS, USERS, Axis
+from tastelink.operators.half_step import HalfStep, starting_vectors
+from tastelink.operators.overlap import ITEMS, USERS
 from tastelink.operators.ratings import PAIR, Holdout, rating_counts, user_means
 from tastelink.operators.reports import labelled_union
 from tastelink.operators.skew import lookup_join, with_position
 from tastelink.parallel import run_side_by_side
 from tastelink.scratch import materialize
+from tastelink.sources.tables import write_table
 
 FACTOR_SCHEMA = "kind string, id long, n_ratings long, factors array<double>"
 DEFAULT_ALS = AlsSettings()
@@ -72,15 +71,15 @@ class FactorModel:
         return labelled_union("kind", {"user": users, "item": items})
 
     def with_users(self, users: DataFrame) -> FactorModel:
-        """The model with further users, as `fold_in_users` gives them."""
-        return replace(self, users=self.users.union(users.select(*self.users.columns)))
+        """A copy with the users from `fold_in_users`, which may be saved over the original."""
+        extended = replace(self, users=self.users.union(users.select(*self.users.columns)))
+        return FactorModel.from_table(materialize(extended.table()), self.settings)
 
     def save(self, folder: str) -> FactorModel:
         """Write factors and settings, replacing an earlier model, and return the stored model."""
-        spark = self.users.sparkSession
-        materialize(self.table()).write.mode("overwrite").parquet(f"{folder}/factors")
-        write_json(spark, f"{folder}/settings.json", asdict(self.settings))
-        return FactorModel.load(spark, folder)
+        table = write_table(self.table(), folder, "factors")
+        write_json(table.sparkSession, f"{folder}/settings.json", asdict(self.settings))
+        return FactorModel.from_table(table, self.settings)
 
 
 def fit_als(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
@@ -90,23 +89,21 @@ def fit_als(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorMode
 
 def fit_als_models(cells: DataFrame, trials: list[AlsSettings]) -> list[FactorModel]:
     """`fit_als` under several settings, with the matrix prepared once."""
-    counts = materialize(rating_counts(cells))
-    n_ids, longest, n_ends = counts.agg(
+    numbered = materialize(with_position(rating_counts(cells), ["kind"], ["id"], "number"))
+    n_ids, longest, n_ends = numbered.agg(
         F.count("*"), F.max("n_ratings"), F.sum("n_ratings")
     ).first()
     if not 0 < n_ids <= MLLIB_MAX_IDS or longest > MLLIB_MAX_RATINGS_PER_ID:
-        users = counts.where(F.col("kind") == "user").select(F.col("id").alias("user_id"))
-        return [_fit_by_refitting(cells, users, settings) for settings in trials]
+        return [fit_by_refitting(cells, settings) for settings in trials]
 
-    numbered = with_position(counts, ["kind"], ["id"], "number")
     indexed = cells
     for kind in ("user", "item"):
         numbers = numbered.where(F.col("kind") == kind).select("id", F.col("number").cast("int"))
         indexed = lookup_join(indexed, numbers.toDF(f"{kind}_id", kind), f"{kind}_id")
     indexed = materialize(indexed.select("user", "item", "rating"))
     blocks = max(MIN_BLOCKS, math.ceil(n_ends / 2 / RATINGS_PER_BLOCK))
-    fit = partial(_fit_with_mllib, indexed, numbered, blocks)
-    return run_side_by_side(cells.sparkSession, fit, trials)
+    fits = [partial(_fit_with_mllib, indexed, numbered, blocks, settings) for settings in trials]
+    return run_side_by_side(cells.sparkSession, *fits)
 
 
 def _fit_with_mllib(
@@ -129,52 +126,16 @@ def _fit_with_mllib(
     return FactorModel.from_table(materialize(table), settings)
 
 
-def _fit_by_refitting(cells: DataFrame, user_ids: DataFrame, settings: AlsSettings) -> FactorModel:
-    users = user_ids.withColumn("factors", starting_vector(settings))
+def fit_by_refitting(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
+    """Train by `HalfStep`, which has no limit on the ids or on the ratings of any one of them."""
+    item_step, user_step = HalfStep(cells, ITEMS, settings), HalfStep(cells, USERS, settings)
+    users = starting_vectors(cells, settings)
     for _ in range(settings.iterations):
-        items = materialize(refit(cells, users, ITEMS, settings))
-        users = materialize(refit(cells, items, USERS, settings))
+        items = item_step.refit(users)
+        users = user_step.refit(items)
     return FactorModel(users, items, settings)
 
 
-def starting_vector(settings: AlsSettings) -> Column:
-    """A user's vector before training: one factor common to all, and seeded noise in the rest.
-
-    The common factor lets the first half step learn each item's mean, which a purely random start
-    takes longer to find the more users there are.
-    """
-    noise = [
-        uniform_hash(settings.seed, "user_id", F.lit(factor)) - 0.5
-        for factor in range(1, settings.rank)
-    ]
-    return F.array(F.lit(2.0), *noise)
-
-
-def refit(cells: DataFrame, fixed: DataFrame, axis: Axis, settings: AlsSettings) -> DataFrame:
-    """The best vector for each owner on `axis`, with the other side's vectors held `fixed`.
-
-    Cells without a fixed vector are left out. Every task sums its own part of an owner's normal
-    equations, so the ratings of a blockbuster are never gathered.
-    """
-    rank = settings.rank
-    target = f"{1 + settings.alpha}D" if settings.implicit else "rating"
-    sums = (
-        lookup_join(cells, fixed.select(axis.member, "factors"), axis.member)
-        .groupBy(axis.owner)
-        .agg(
-            F.count("*").alias("n_ratings"),
-            outer_product_sum("factors", rank).alias("gram"),
-            vector_sum("factors", rank, target).alias("moments"),
-        )
-    )
-    gram = F.col("gram")
-    if settings.implicit:
-        of_all_pairs = F.lit(fixed.agg(outer_product_sum("factors", rank)).first()[0])
-        gram = F.zip_with(gram, of_all_pairs, lambda rated, every: settings.alpha * rated + every)
-    factors = solve_ridge(gram, F.col("moments"), F.col("n_ratings") * float(settings.reg))
-    return sums.select(axis.owner, "n_ratings", factors.alias("factors"))
-
-
 def score_als(model: FactorModel, requests: DataFrame, how: str = "inner") -> DataFrame:
     """Add the dot product as `prediction`.
 
@@ -223,7 +184,7 @@ def fold_in_users(model: FactorModel, cells: DataFrame) -> DataFrame:
     """
     cells = lookup_join(cells.select(*PAIR, "rating"), model.users, "user_id", "left_anti")
     cells = materialize(cells)
-    users = materialize(refit(cells, model.items, USERS, model.settings))
+    users = HalfStep(cells, USERS, model.settings).refit(model.items)
     fits = (
         score_als(replace(model, users=users), cells)
         .groupBy("user_id")

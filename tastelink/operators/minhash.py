@@ -15,7 +15,8 @@ from tastelink.operators.reports import total, with_every
 from tastelink.operators.skew import lookup_join, tiled_join
 from tastelink.scratch import materialize
 
-LARGEST_PAIRED_BUCKET = 32
+LARGEST_PAIRED_BUCKET = 128
+FEWEST_USEFUL_BUCKETS = 2**30
 
 
 def minhash_signatures(interactions: DataFrame, family: HashFamily) -> DataFrame:
@@ -38,6 +39,7 @@ def band_entries(signatures: DataFrame, banding: Banding) -> DataFrame:
 def _bucket_mates(entries: DataFrame) -> DataFrame:
     """Pairs `a` < `b`, once for every band on which they agree."""
     mates = tiled_join(on_side(entries, "a", "bucket"), on_side(entries, "b", "bucket"), "bucket")
+    # Written as one condition so that Spark does not turn the equalities into further join keys.
     differs = (F.col("band_a") != F.col("band_b")) | (F.col("values_a") != F.col("values_b"))
     return mates.where(F.when(differs, False).otherwise(F.col("a") < F.col("b")))
 
@@ -69,17 +71,26 @@ def _banded_candidates(
 ) -> DataFrame:
     """The pairs that share a bucket, less some that cannot reach the threshold.
 
-    Small buckets are paired out. A prolific user or a narrow hash family fills others with a
-    large share of all items; those go through the exact prefix search and are then checked for a
-    shared band. The similar pairs come out the same, at a cost that does not square the bucket.
+    Small buckets are paired out. A prolific user fills others with a large share of all items, and
+    under a narrow hash family every bucket grows with the catalogue. Their items go through the
+    exact prefix search and are then checked for a shared band. The similar pairs come out the
+    same, at a cost that does not square any bucket.
     """
     banding, threshold = settings.banding, settings.threshold
-    signed = sets.groupBy("owner").agg(minhash(F.col("member"), banding.family).alias("signature"))
-    signatures = materialize(owners.join(signed, "owner"))
-    entries = band_entries(signatures, banding)
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    entries = materialize(lookup_join(entries, crowds, "bucket"))
+    signature = minhash(F.col("member"), banding.family).alias("signature")
+    signatures = materialize(sets.groupBy("owner").agg(signature))
+
+    def by_prefix(crowded: DataFrame) -> DataFrame:
+        close = prefix_candidates(sets, crowded, threshold, min_shared)
+        band = first_shared_band(F.col("signature_a"), F.col("signature_b"), banding)
+        return attach_to_both(close, signatures).where(band.isNotNull()).select(*close.columns)
 
+    if banding.buckets_per_band < FEWEST_USEFUL_BUCKETS:
+        return by_prefix(owners)
+
+    entries = band_entries(owners.join(signatures, "owner"), banding)
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    entries = materialize(lookup_join(entries, crowds, "bucket"))
     is_small = F.col("crowd") <= LARGEST_PAIRED_BUCKET
     candidates = (
         _bucket_mates(entries.where(is_small))
@@ -88,10 +99,7 @@ def _banded_candidates(
     )
     crowded = entries.where(~is_small).select("owner", "n")
     if not crowded.isEmpty():
-        close = prefix_candidates(sets, crowded.distinct(), threshold, min_shared)
-        band = first_shared_band(F.col("signature_a"), F.col("signature_b"), banding)
-        agreeing = attach_to_both(close, signatures.drop("n")).where(band.isNotNull())
-        candidates = candidates.union(in_id_order(agreeing.select(*candidates.columns)))
+        candidates = candidates.union(in_id_order(by_prefix(crowded.distinct())))
     return candidates.distinct()
 
 

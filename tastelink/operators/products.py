@@ -121,6 +121,7 @@ class Product:
         )
         met = (
             tiled_join(visits, side(self.entries, "b", "list"), "list")
+            # Not written as an equality, which would become a join key and undo the tiling.
             .where("member_a ^ member_b = 0")
             .groupBy("a", "b", *anchor_ratings)
             .agg(*moment_sums(F.col("rating_a"), F.col("rating_b")))
@@ -195,9 +196,9 @@ def multiply(
     ).first()
     heavy_visits = None
     if n_heavy:
-        heavy = materialize(loads.where("meetings > allowed"))
-        heavy_visits = lookup_join(visits, heavy, "owner", "left_semi")
-        visits = lookup_join(visits, heavy, "owner", "left_anti")
+        heavy = loads.where("meetings > allowed").selectExpr("owner", "true AS heavy")
+        marked = materialize(lookup_join(visits, heavy, "owner", "left"))
+        heavy_visits, visits = marked.where("heavy"), marked.where("heavy IS NULL").drop("heavy")
 
     cores = left.sparkSession.sparkContext.defaultParallelism
     n_tiles = cores * max(1, math.ceil((meetings or 0) / MEETINGS_PER_TILE / cores))

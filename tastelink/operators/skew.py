@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastelink.scratch import materialize
 
+FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 TILE_SIDE = 1024
 MAX_TILES_PER_SIDE = 4096
 ROWS_PER_TASK = 2_000_000
@@ -19,13 +20,20 @@ MAX_TASKS = 500_000
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on an id that may be hot in `rows`, in the form that adaptive execution can split.
+    """Join on an id that may be hot in `rows`, such that a hot key is split over many tasks.
 
-    Spark spreads an oversized join partition over many tasks only if both sides arrive through
-    a shuffle of their own and no later step relies on the join's partitioning. Neither holds for
-    the everyday `rows.join(rows.groupBy(key).agg(...), key).groupBy(key, ...)`. Joining on a
-    throwaway copy of the key makes both hold. A `table` that proves small is still broadcast.
+    Adaptive execution splits an oversized join partition only if both sides arrive through a
+    shuffle of their own, and the split lasts only if no later step reuses the join's partitioning.
+    Neither holds for the everyday `rows.join(rows.groupBy(key).agg(...), key).groupBy(key, ...)`.
+    Joining on a throwaway copy of the key makes both hold. A `table` that Spark measures to be
+    small is still broadcast.
+
+    By default Spark also gives up all splits in a plan if any of them costs another shuffle, so
+    `FORCE_SKEW_SPLITS` is switched on in sessions that have not decided otherwise.
     """
+    conf = rows.sparkSession.conf
+    if conf.get(FORCE_SKEW_SPLITS, None) is None:
+        conf.set(FORCE_SKEW_SPLITS, "true")
     key, *other_keys = [on] if isinstance(on, str) else on
     copy = f"`{key}` ^ 0 AS _lookup"
     keyed_table = table.selectExpr(f"* EXCEPT (`{key}`)", copy)

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Case = TypeVar("Case")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 5
 
 
-def run_side_by_side(
-    spark: SparkSession, job: Callable[[Case], Result], cases: Sequence[Case]
-) -> list[Result]:
-    """`job` for every case, in case order. One case's tasks fill the slots another leaves idle."""
+def run_side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The jobs' results, in order. One job's tasks fill the slots that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), case)
-            for case in cases
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [future.result() for future in futures]

@@ -90,14 +90,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A path that ends in `.parquet` names lines that are already stored in this form.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return use_all_cores(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
     lines = number_runs(text_lines(spark.read, path), [], ["file_name", "split"], "line_id")
     return lines.select("line_id", "file_name", "line")
 
 
 def parse_lines(lines: DataFrame, layout: Layout, header: bool) -> DataFrame:
     """The typed fields of every line but the headers. Rejected lines keep `reason` and `line`."""
-    typed = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
+    split = use_all_cores(lines).withColumn("fields", split_fields(F.col("line")))
+    typed = split.withColumns(
         {field.name: field.parse(F.get("fields", i)) for i, field in enumerate(layout.fields)}
     )
     faults = [F.when(F.col(field.name).isNull(), field.fault) for field in layout.fields]

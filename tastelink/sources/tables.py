@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tastelink.files import file_size
+
 LINE_SCHEMA = "line_id long, file_name string, line string"
 SCHEMAS = {
     "ratings": "user_id long, item_id long, rating double, rated_at timestamp",
@@ -20,6 +22,9 @@ SCHEMAS = {
     "pair_lines": LINE_SCHEMA,
 }
 FILES_PER_BATCH = 1000
+FEW_FILES = 4
+TRIVIAL_BYTES = 2**19
+SMALLEST_SPLIT_BYTES = 2**22
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,9 +38,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than there are cores. A larger one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    """Spread files that are too small for Spark to split well, yet too large for one core."""
+    spark = scan.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if len(files) >= min(cores, FEW_FILES):
+        return scan
+    size = sum(file_size(spark, file) for file in files)
+    if not TRIVIAL_BYTES < size < min(cores, FEW_FILES) * SMALLEST_SPLIT_BYTES:
         return scan
     return scan.repartition(cores, F.xxhash64(*scan.columns[:2]))
 

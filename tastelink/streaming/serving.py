@@ -44,7 +44,7 @@ class ItemModel:
         """Predict distinct requests from just the parts of the model that they touch."""
         cells = rows_with_key(self.cells, "user_id", requests)
         weights = rows_with_key(self.weights, "item_id", requests)
-        return predict_from_weights(materialize(cells), requests, materialize(weights))
+        return predict_from_weights(materialize(cells), requests, weights)
 
 
 class RequestAnswerer(StreamJob):

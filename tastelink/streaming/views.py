@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelink.config import SIMILARITY_THRESHOLD, AlsSettings
-from tastelink.operators.als import FACTOR_SCHEMA, FactorModel, refit, starting_vector
+from tastelink.operators.als import FACTOR_SCHEMA, FactorModel, fit_by_refitting
 from tastelink.operators.correlation import item_similarity
+from tastelink.operators.half_step import HalfStep, starting_vectors
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.overlap import ITEMS, USERS, attach_to_both
 from tastelink.operators.pair_lists import ITEM_PAIR
@@ -41,13 +42,18 @@ class LedgerView(ABC):
         """Work off the ledger's batches that this view has not seen."""
         for batch in range(self.table.last_batch() + 1, ledger.table.last_batch() + 1):
             current = ledger.current(batch).select(*PAIR, "rating")
-            fresh, stale = self.recompute(ledger.changed(batch), current, self.table.read())
-            self.table.upsert(batch, fresh, replacing=stale)
+            if batch == 0:
+                self.table.upsert(batch, self.compute(current))
+            else:
+                fresh, stale = self.recompute(ledger.changed(batch), current)
+                self.table.upsert(batch, fresh, replacing=stale)
 
     @abstractmethod
-    def recompute(
-        self, changed: DataFrame, current: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
+    def compute(self, cells: DataFrame) -> DataFrame:
+        """The view of some cells, from nothing."""
+
+    @abstractmethod
+    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to write, and the distinct keys that no longer hold unless rewritten."""
 
 
@@ -58,11 +64,12 @@ class UserMeans(LedgerView):
     schema = "user_id long, n_ratings long, mean_rating double"
     keys = ["user_id"]
 
-    def recompute(
-        self, changed: DataFrame, current: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
+    def compute(self, cells: DataFrame) -> DataFrame:
+        return user_means(cells)
+
+    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         users = changed.select("user_id").distinct()
-        return user_means(rows_with_key(current, "user_id", users)), users
+        return self.compute(rows_with_key(current, "user_id", users)), users
 
 
 class SimilarPairs(LedgerView):
@@ -78,16 +85,18 @@ class SimilarPairs(LedgerView):
         super().__init__(spark, folder)
         self.threshold = threshold
 
-    def recompute(
-        self, changed: DataFrame, current: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
+    def compute(self, cells: DataFrame) -> DataFrame:
+        return similarity_graph(cells, threshold=self.threshold).pairs()
+
+    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         joined_or_left = F.col("rating").isNull() | F.col("previous_rating").isNull()
         moved = changed.where(joined_or_left).select("item_id", F.lit(True).alias("moved"))
         moved = moved.distinct()
         nearby = rows_with_key(current, "item_id", self._possible_partners(current, moved))
-        marked = attach_to_both(ITEMS.unnamed(stored), moved.toDF("owner", "moved"), "left")
+        stored = ITEMS.unnamed(self.table.read())
+        marked = attach_to_both(stored, moved.toDF("owner", "moved"), "left")
         stale = ITEMS.named(marked.where(F.col("moved_a") | F.col("moved_b")))
-        return similarity_graph(nearby, threshold=self.threshold).pairs(), stale
+        return self.compute(nearby), stale
 
     def _possible_partners(self, current: DataFrame, moved: DataFrame) -> DataFrame:
         """The items with enough users who also rate a moved item that is not far too large."""
@@ -123,15 +132,15 @@ class ItemWeights(LedgerView):
     schema = "item_a long, item_b long, n_shared long, weight double"
     keys = ITEM_PAIR
 
-    def recompute(
-        self, changed: DataFrame, current: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
+    def compute(self, cells: DataFrame) -> DataFrame:
+        return item_similarity(materialize(cells)).withColumnRenamed("pearson", "weight")
+
+    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         # A weight moves only if a user with a change rates, or just stopped rating, both items.
         histories = rows_with_key(current, "user_id", changed).select("item_id")
         items = materialize(histories.union(changed.select("item_id")).distinct())
-        fresh = item_similarity(materialize(rows_with_key(current, "item_id", items)))
-        stale = ITEMS.named(attach_to_both(ITEMS.unnamed(stored), items.toDF("owner")))
-        return fresh.withColumnRenamed("pearson", "weight"), stale
+        stale = attach_to_both(ITEMS.unnamed(self.table.read()), items.toDF("owner"))
+        return self.compute(rows_with_key(current, "item_id", items)), ITEMS.named(stale)
 
 
 class Factors(LedgerView):
@@ -154,22 +163,22 @@ class Factors(LedgerView):
         """The latest published model."""
         return FactorModel.from_table(self.table.read(), self.settings)
 
-    def recompute(
-        self, changed: DataFrame, current: DataFrame, stored: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
+    def compute(self, cells: DataFrame) -> DataFrame:
+        return fit_by_refitting(cells, self.settings).table()
+
+    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
         def overlaid(top: DataFrame, bottom: DataFrame, key: str) -> DataFrame:
             rest = bottom.join(top, key, "left_anti")
             return top.select(key, "factors").union(rest.select(key, "factors"))
 
-        published = FactorModel.from_table(stored, self.settings)
-        of_users = materialize(rows_with_key(current, "user_id", changed))
-        of_items = materialize(rows_with_key(current, "item_id", changed))
-        starts = changed.select("user_id").distinct()
-        starts = starts.withColumn("factors", starting_vector(self.settings))
-        all_users = overlaid(published.users, starts, "user_id")
+        published = self.model()
+        item_step, user_step = (
+            HalfStep(materialize(rows_with_key(current, axis.owner, changed)), axis, self.settings)
+            for axis in (ITEMS, USERS)
+        )
+        all_users = overlaid(published.users, starting_vectors(changed, self.settings), "user_id")
         for _ in range(self.settings.iterations):
-            items = materialize(refit(of_items, all_users, ITEMS, self.settings))
-            all_items = overlaid(items, published.items, "item_id")
-            users = materialize(refit(of_users, all_items, USERS, self.settings))
+            items = item_step.refit(all_users)
+            users = user_step.refit(overlaid(items, published.items, "item_id"))
             all_users = overlaid(users, published.users, "user_id")
         return FactorModel(users, items, self.settings).table(), rating_counts(changed)

@@ -7,18 +7,19 @@ import pandas as pd
 import pytest
 
 from tastelink.config import AlsSettings
-from tastelink.operators import als
+from tastelink.operators import als, half_step, vector_search
 from tastelink.operators.als import FactorModel
 from tastelink.operators.evaluation import ranking_quality
 from tastelink.operators.factor_lists import recommend_from_factors
 from tastelink.operators.overlap import USERS
 from tastelink.operators.recommend import recommend_popular
-from tastelink.operators.vector_search import build_index, search
+from tastelink.operators.vector_search import index_by_direction, index_by_length, search
 from tastelink.plans import exports_sql, inputs, live_sql, matrix_sql
 from tastelink.plans.catalog import named_queries
-from tests.support import frame, keyed, run_all, run_sql
+from tests.support import frame, keyed, run_all, run_sql, session_settings
 
 PAIR = ["user_id", "item_id"]
+EXCLUSIONS = "query_id long, target_id long"
 NAMES = [
     "als_factors",
     "als_fold_in_users",
@@ -111,11 +112,13 @@ def test_both_solvers_take_64_bit_ids_and_repeat_themselves(
     spark, awkward_dir, monkeypatch, longest_for_mllib
 ):
     monkeypatch.setattr(als, "MLLIB_MAX_RATINGS_PER_ID", longest_for_mllib)
+    monkeypatch.setattr(half_step, "RATINGS_PER_SLICE", 20)
     cells, settings = inputs.cells(spark, awkward_dir), AlsSettings(iterations=2)
-    first, second = (
-        als.fit_als(rows, settings).table().orderBy("id").toArrow().to_pandas()
-        for rows in (cells, cells.repartition(3))
-    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        first, second = (
+            als.fit_als(rows, settings).table().orderBy("id").toArrow().to_pandas()
+            for rows in (cells, cells.repartition(3))
+        )
     assert_fits(first, cells.toArrow().to_pandas())
     np.testing.assert_allclose(vectors(first, "item"), vectors(second, "item"), atol=1e-4)
 
@@ -218,12 +221,15 @@ def test_implicit_model_recovers_more_held_out_items_than_popularity(spark, samp
     precision = keyed(ranking_quality(lists, split), "method", "precision")
     assert precision["implicit"] > precision["popular"]
 
-    refitted = als.refit(split.train, model.items, USERS, model.settings)
+    refitted = half_step.HalfStep(split.train, USERS, model.settings).refit(model.items)
     ours, theirs = (keyed(side, "user_id", "factors") for side in (refitted, model.users))
     np.testing.assert_allclose([ours[user] for user in theirs], list(theirs.values()), atol=1e-4)
 
 
-def test_search_fills_every_list_and_is_exact_on_demand(spark):
+@pytest.mark.parametrize("build_index", [index_by_direction, index_by_length])
+def test_search_fills_every_list_and_is_exact_on_demand(spark, monkeypatch, build_index):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_LENGTH_CELL", 50)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_TILE", 20)
     draw = np.random.default_rng(3)
     targets = np.vstack([draw.normal(size=(400, 4)), np.zeros((200, 4))])
     queries = np.vstack([draw.normal(size=(49, 4)), np.zeros((1, 4))])
@@ -241,7 +247,7 @@ def test_search_fills_every_list_and_is_exact_on_demand(spark):
 
     index = build_index(table(targets, "target_id"), 4)
     assert max(keyed(index.entries.groupBy("cell").count(), "cell", "count").values()) < 200
-    arguments = index, table(queries, "query_id"), frame(spark, barred, "query_id long, target_id long")
-    rough, exact = (search(*arguments, k=5, recall=recall) for recall in (0.3, 1))
+    asking, excluded = table(queries, "query_id"), frame(spark, barred, EXCLUSIONS)
+    rough, exact = (search(index, asking, excluded, 5, recall) for recall in (0.3, 1))
     assert keyed(rough, "query_id rank", "score").keys() == best.keys()
     assert keyed(exact, "query_id rank", "score") == pytest.approx(best)

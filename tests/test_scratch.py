@@ -33,7 +33,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
-        tables = run_side_by_side(spark, materialize, [outside, outside])
+        tables = [materialize(outside), *run_side_by_side(spark, lambda: materialize(outside))]
         inside = [folder_of(table) for table in tables]
         assert all(folder.exists() for folder in inside)
     assert not any(folder.exists() for folder in inside)
