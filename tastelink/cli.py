@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
@@ -24,58 +24,58 @@ from tastelink.streaming.ratings import CurrentRatings, RatingFileLoader
 from tastelink.streaming.views import Factors, ItemWeights, SimilarPairs, UserMeans
 
 Report = dict[str, Any]
-Command = Callable[[SparkSession, argparse.Namespace], Report]
+Command = Callable[[SparkSession, Namespace], Report]
 
 VIEWS = {view.name: view for view in (UserMeans, SimilarPairs, ItemWeights, Factors)}
 
 
-def load_ratings(spark: SparkSession, args: argparse.Namespace) -> Report:
+def load_ratings(spark: SparkSession, args: Namespace) -> Report:
     """Store a ratings CSV as a typed table."""
     return csv_jobs.load_ratings(spark, args.ratings, args.output, _options(args)).report
 
 
-def load_requests(spark: SparkSession, args: argparse.Namespace) -> Report:
+def load_requests(spark: SparkSession, args: Namespace) -> Report:
     """Store a requests CSV as a typed table."""
     return csv_jobs.load_requests(spark, args.requests, args.output, _options(args)).report
 
 
-def similar_items(spark: SparkSession, args: argparse.Namespace) -> Report:
+def similar_items(spark: SparkSession, args: Namespace) -> Report:
     """Write the item pairs with nearly the same audience."""
     return csv_jobs.find_similar_items(spark, args.ratings, args.output, _options(args)).report
 
 
-def judge_pairs(spark: SparkSession, args: argparse.Namespace) -> Report:
+def check_pairs(spark: SparkSession, args: Namespace) -> Report:
     """Report the precision and recall of the similar pairs against a list of true ones."""
     paths = args.ratings, args.pairs, args.output
-    return csv_jobs.judge_similar_items(spark, *paths, _options(args)).report
+    return csv_jobs.check_similar_items(spark, *paths, _options(args)).report
 
 
-def predict(spark: SparkSession, args: argparse.Namespace) -> Report:
+def predict(spark: SparkSession, args: Namespace) -> Report:
     """Predict the requested ratings from all others, and report the error."""
     paths = args.ratings, args.requests, args.output
     return csv_jobs.predict_ratings(spark, args.method, *paths, _options(args)).report
 
 
-def compare(spark: SparkSession, args: argparse.Namespace) -> Report:
+def compare(spark: SparkSession, args: Namespace) -> Report:
     """Compare prediction methods on the requests that all of them answer."""
     paths = args.ratings, args.requests, args.output
     return csv_jobs.compare_predictors(spark, args.methods, *paths, _options(args)).report
 
 
-def watch_ratings(spark: SparkSession, args: argparse.Namespace) -> Report:
+def watch_ratings(spark: SparkSession, args: Namespace) -> Report:
     """Load the ratings CSV files that arrive in a folder into a typed log."""
     stream = text_lines(arriving_files(spark), args.folder)
     return _run_stream(RatingFileLoader(spark, args.output), stream, args.interval)
 
 
-def follow_events(spark: SparkSession, args: argparse.Namespace) -> Report:
+def follow_events(spark: SparkSession, args: Namespace) -> Report:
     """Keep ratings, and views of them, current from the event files that arrive in a folder."""
     stream = arriving_files(spark).schema(SCHEMAS["rating_events"]).parquet(args.folder)
     views = [VIEWS[name](spark, args.output) for name in args.views]
     return _run_stream(CurrentRatings(spark, args.output, views), stream, args.interval)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> Report:
+def query(spark: SparkSession, args: Namespace) -> Report:
     """Run a named query over a folder of Parquet tables, and store its result."""
     run = named_queries()[args.name]
     offered = {"output_dir": args.output, "seed": args.seed}
@@ -89,7 +89,7 @@ def _run_stream(job: StreamJob, stream: DataFrame, interval: str | None) -> Repo
     return {"n_rows": job.result().count()}
 
 
-def _options(args: argparse.Namespace) -> csv_jobs.JobOptions:
+def _options(args: Namespace) -> csv_jobs.JobOptions:
     def given(*names: str) -> dict[str, Any]:
         values = {name: getattr(args, name, None) for name in names}
         return {name: value for name, value in values.items() if value is not None}
@@ -103,19 +103,19 @@ def _options(args: argparse.Namespace) -> csv_jobs.JobOptions:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    csv = argparse.ArgumentParser(add_help=False)
+    csv = ArgumentParser(add_help=False)
     csv.add_argument("--no-header", action="store_true", help="the first line is data")
     csv.add_argument("--strict", action="store_true", help="fail on a line that cannot be read")
 
-    search = argparse.ArgumentParser(add_help=False, parents=[csv])
+    search = ArgumentParser(add_help=False, parents=[csv])
     search.add_argument("--preset", choices=PRESETS, default="classic")
     search.add_argument("--threshold", type=float, help="least Jaccard of a similar pair")
     search.add_argument("--bands", type=int, help="signature bands to compare")
     search.add_argument("--rows", type=int, help="signature entries per band")
 
-    models = argparse.ArgumentParser(add_help=False, parents=[search])
+    models = ArgumentParser(add_help=False, parents=[search])
     models.add_argument("--k", type=int, help="neighbourhood size of item_cf_top_k")
     models.add_argument("--clip", type=float, nargs=2, metavar=("LOW", "HIGH"), help="rating scale")
     models.add_argument("--rank", type=int, help="factors per user and item")
@@ -123,13 +123,13 @@ def build_parser() -> argparse.ArgumentParser:
     models.add_argument("--reg", type=float, help="regularisation of the factor model")
     models.add_argument("--seed", type=int, help="seed of the factor model")
 
-    streams = argparse.ArgumentParser(add_help=False)
+    streams = ArgumentParser(add_help=False)
     streams.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
 
-    parser = argparse.ArgumentParser(prog="tastelink", description=__doc__)
+    parser = ArgumentParser(prog="tastelink", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(run: Command, inputs: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(run: Command, inputs: str, *parents: ArgumentParser) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, parents=parents)
         command.set_defaults(run=run)
@@ -141,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_ratings, "ratings", csv)
     add(load_requests, "requests", csv)
     add(similar_items, "ratings", search)
-    add(judge_pairs, "ratings pairs", search)
+    add(check_pairs, "ratings pairs", search)
     add(predict, "ratings requests", models).add_argument(
         "--method", choices=csv_jobs.METHODS, required=True
     )

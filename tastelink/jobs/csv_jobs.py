@@ -95,7 +95,7 @@ def find_similar_items(
     return _finish(pairs, {"n_pairs": pairs.count()}, started, output_dir)
 
 
-def judge_similar_items(
+def check_similar_items(
     spark: SparkSession,
     ratings_path: str,
     pairs_path: str,

@@ -71,7 +71,7 @@ def reachable(graph: SimilarityGraph, max_hops: int = 3) -> DataFrame:
     path of at most `max_hops` links. Paths are merged per pair after every step, and run between
     groups of equal sets, since a detour through a copy improves neither measure.
     """
-    direct = graph.links.select("a", "b", F.lit(1).alias("hops"), F.col("jaccard").alias("strength"))
+    direct = graph.links.selectExpr("a", "b", "1 AS hops", "jaccard AS strength")
     steps = both_directions(graph.links.where(F.col("a") != F.col("b"))).select(
         F.col("a").alias("via"), "b", "jaccard"
     )

@@ -51,9 +51,9 @@ def similar_items_job(
 def pair_precision_recall_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge the pairs of `similar_items_job` against the supplied pair list."""
+    """Give the precision and recall of `similar_items_job` against the supplied pair list."""
     paths = table_path(data_dir, "rating_lines"), table_path(data_dir, "pair_lines")
-    return csv_jobs.judge_similar_items(spark, *paths, output_folder(spark, output_dir)).rows
+    return csv_jobs.check_similar_items(spark, *paths, output_folder(spark, output_dir)).rows
 
 
 def user_cf_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

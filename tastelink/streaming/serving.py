@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastelink.files import finished_folders
 from tastelink.functions.errors import abs_error
-from tastelink.operators.evaluation import BUCKET_COLUMNS, accuracy, attach_actuals
+from tastelink.operators.evaluation import BUCKET_COLUMNS, accuracy
 from tastelink.operators.neighborhood import predict_from_weights
 from tastelink.operators.ratings import PAIR, has_ids, is_usable
 from tastelink.operators.skew import rows_with_key

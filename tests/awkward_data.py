@@ -112,5 +112,5 @@ def _events(pairs: list[tuple[int, int]], draw: random.Random) -> list[tuple]:
 def _lines(first: str, rows: list[tuple]) -> list[tuple]:
     body = [",".join(map(str, row)) for row in rows]
     lines = [first, *body[:20], *BROKEN_LINES, f" {first}\r", *body[20:], *UNTIDY_LINES]
-    numbered = [(3 * index - 4, f"part_{index // 41}.csv", line) for index, line in enumerate(lines)]
+    numbered = [(3 * i - 4, f"part_{i // 41}.csv", line) for i, line in enumerate(lines)]
     return numbered[::-1]

@@ -23,6 +23,10 @@ def spark() -> Iterator[SparkSession]:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.maxPlanStringLength", "64")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "3")
         # Not UTC, to catch code that depends on the session's time zone.

@@ -38,7 +38,8 @@ def run(spark, capsys, monkeypatch):
 
 
 def written_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def expected_lines(statement, data_dir):
@@ -70,8 +71,8 @@ def test_predictions_are_written_and_their_error_reported(run, exports, sample_d
     assert report["n_unpredicted"] == report["n_requests"] - len(expected)
 
 
-def test_pairs_are_judged_against_a_headerless_list(run, exports, sample_dir, tmp_path):
-    report = run("judge-pairs", exports / "rating_lines", exports / "pair_lines", tmp_path)
+def test_pairs_are_checked_against_a_headerless_list(run, exports, sample_dir, tmp_path):
+    report = run("check-pairs", exports / "rating_lines", exports / "pair_lines", tmp_path)
     (figures,) = run_sql(exports_sql.PAIR_PRECISION_RECALL_JOB, sample_dir).to_pylist()
     assert report.items() >= figures.items()
 

@@ -45,7 +45,8 @@ def test_wide_family_stays_the_same_so_that_stored_signatures_do():
 
 def test_jaccard_of_arrays(spark):
     sets = [[1, 2], [1], [3], []]
-    assert evaluate(spark, lambda x: jaccard(x, F.lit([1, 2])), "array<long>", sets) == [1, 0.5, 0, 0]
+    against_first = evaluate(spark, lambda x: jaccard(x, F.lit(sets[0])), "array<long>", sets)
+    assert against_first == [1, 0.5, 0, 0]
     assert evaluate(spark, lambda x: jaccard(x, x), "array<long>", [[]]) == [None]
 
 

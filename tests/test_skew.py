@@ -18,6 +18,7 @@ N_ROWS = 90_000
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "30",
+    "spark.sql.maxPlanStringLength": "100000",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
