@@ -67,20 +67,20 @@ DEFAULT_OPTIONS = JobOptions()
 def load_ratings(
     spark: SparkSession, ratings_path: str, output_dir: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> JobResult:
-    """Store a ratings export as the typed table `ratings`, with one rating per pair."""
+    """Store a ratings export as the table `loaded_ratings`, with one rating per pair."""
     started = time.monotonic()
     cells = read_ratings(spark, ratings_path, _quarantined(options.csv, output_dir))
-    table = write_table(cells, output_dir, "ratings")
+    table = write_table(cells, output_dir, "loaded_ratings")
     return _finish(table, {"n_ratings": table.count()}, started, output_dir)
 
 
 def load_requests(
     spark: SparkSession, requests_path: str, output_dir: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> JobResult:
-    """Store a requests export as the typed table `requests`, with each pair once."""
+    """Store a requests export as the table `loaded_requests`, with each pair once."""
     started = time.monotonic()
     requests = read_requests(spark, requests_path, _quarantined(options.csv, output_dir))
-    table = write_table(requests, output_dir, "requests")
+    table = write_table(requests, output_dir, "loaded_requests")
     return _finish(table, {"n_requests": table.count()}, started, output_dir)
 
 

@@ -20,13 +20,12 @@ from tastelink.operators.correlation import (
     neighbor_weights,
     pair_similarity,
     top_k_neighbors,
-    weigh,
 )
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.minhash import lsh_graph
-from tastelink.operators.overlap import ITEMS, USERS, Axis, neighbors_of_both
-from tastelink.operators.products import Product, multiply, with_anchors
+from tastelink.operators.overlap import ITEMS, USERS, neighbors_of_both
 from tastelink.operators.ratings import PAIR, user_means
+from tastelink.operators.request_neighbors import request_neighbors
 from tastelink.operators.skew import lookup_join
 from tastelink.scratch import materialize
 
@@ -53,39 +52,6 @@ def fill_cold_start(
     )
 
 
-def request_product(
-    requests: DataFrame, train: DataFrame, axis: Axis, meetings_per_visit: int | None = None
-) -> Product:
-    """The matrix times itself along an axis, for the owners that the requests name."""
-    sets = with_anchors(axis.sets(train, *(name for name in train.columns if name not in PAIR)))
-    return multiply(sets, sets, axis.sets(requests), meetings_per_visit)
-
-
-def tiled_neighbors(
-    product: Product, axis: Axis, settings: Settings, select: Selection
-) -> DataFrame:
-    """The selected neighbours of the requests whose user or item is not heavy."""
-    kept = f"member AS {axis.member}", "rating", *product.carried
-    return weigh(product.answers(select), axis, settings, *kept)
-
-
-def _neighbors(
-    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings, select: Selection
-) -> DataFrame:
-    product = request_product(requests, train, axis)
-    neighbors = tiled_neighbors(product, axis, settings, select)
-    if product.heavy_visits is None:
-        return neighbors
-    lists = {
-        axis.owner: materialize(weigh(product.heavy_pairs(), axis, settings)),
-        axis.member: train.withColumnRenamed(axis.owner, "neighbor_id"),
-    }
-    heavy_requests = axis.named(product.heavy_questions())
-    return neighbors.unionByName(
-        neighbors_of_both(heavy_requests, lists["user_id"], lists["item_id"])
-    )
-
-
 def user_neighbors(
     requests: DataFrame, train: DataFrame, means: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
@@ -94,7 +60,7 @@ def user_neighbors(
     Rows have the `weight`, and the neighbour's `rating`, `n_ratings` and `mean_rating`.
     """
     raters = lookup_join(train.select(*PAIR, "rating"), means, "user_id")
-    return _neighbors(requests, raters, USERS, settings, everything)
+    return request_neighbors(requests, raters, USERS, settings)
 
 
 def score_user_based(
@@ -140,7 +106,8 @@ def item_neighbors(
     select: Selection = everything,
 ) -> DataFrame:
     """Per request, the user's own items with a usable `weight` to the item, and their `rating`."""
-    neighbors = _neighbors(requests, train.select(*PAIR, "rating"), ITEMS, settings, select)
+    cells = train.select(*PAIR, "rating")
+    neighbors = request_neighbors(requests, cells, ITEMS, settings, select)
     return neighbors if settings.signed_item_weights else neighbors.where("weight > 0")
 
 

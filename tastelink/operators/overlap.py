@@ -106,7 +106,8 @@ def count_shared(pairs: DataFrame, sized_sets: DataFrame) -> DataFrame:
         return f"shiftleft(1L, int(ceil(log2(greatest({size} / {MEMBERS_PER_PAGE}, 1)))))"
 
     pages = sized_sets.groupBy("owner", F.expr(f"pmod(xxhash64(member), {n_pages('n')}) AS page"))
-    pages = pages.agg(F.collect_list("member").alias("members"))
+    # Spark underestimates exploded rows, so it must not be left to broadcast them.
+    pages = pages.agg(F.collect_list("member").alias("members")).hint("merge")
     pages_of_b = f"array_distinct(transform(members_a, m -> pmod(xxhash64(m), {n_pages('n_b')})))"
     walked = swap_where(pairs, "n_a > n_b").selectExpr(
         "*", f"explode(sequence(0L, {n_pages('n_a')} - 1)) AS page_a"

@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,9 @@ HOT_MEMBER = 1024
 ENTRIES_PER_PAGE = 4096
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
+# What a joined row costs in meetings, and the fewest meetings worth avoiding by such rows.
+MEETINGS_PER_ROW = 10
+FEW_MEETINGS = 10_000
 
 CELL_COLUMNS = ("owner", "member", "rating", "anchor", "anchor_rating")
 SUMS_SCHEMA = (
@@ -44,8 +47,9 @@ SUMS_SCHEMA = (
 )
 # A member's anchored entries are kept under a key of their own, so that a visit that passes them
 # by does not fetch them. Should that key equal another member's, a tile merely gets spare pages.
-_LIST_OF_ENTRY = "if(member <=> anchor, ~member, member) AS list"
-_LISTS_OF_VISIT = "explode(if(meets_anchored, array(member, ~member), array(member))) AS list"
+_LIST_OF_ENTRY = "if(member <=> anchor, xxhash64(member), member) AS list"
+_BOTH_LISTS_IF = "explode(if({}, array(member, xxhash64(member)), array(member))) AS list"
+_LISTS_OF_VISIT = _BOTH_LISTS_IF.format("meets_anchored")
 
 
 def with_anchors(sets: DataFrame) -> DataFrame:
@@ -74,7 +78,9 @@ class Product:
 
     Attributes:
         visits: The visits of the owners that fit a tile.
-        heavy_visits: Those of the other owners, or None if there are none.
+        heavy_visits: Those of the heavy owners, if any.
+        direct_visits: Those of the owners, if any, whose questions concern so few partners that
+            comparing just these is cheaper, as for the raters of two blockbusters.
         entries: The entries, each under its `list` key.
         lengths: The number of entries per list.
         carried: Further columns of the entries, constant per owner, that `answers` passes on.
@@ -82,6 +88,7 @@ class Product:
 
     visits: DataFrame
     heavy_visits: DataFrame | None
+    direct_visits: DataFrame | None
     entries: DataFrame
     lengths: DataFrame
     carried: list[str]
@@ -103,10 +110,6 @@ class Product:
             schema.add(self.entries.schema[name])
         return self._per_tile(lambda tile: tile.answers(select), schema)
 
-    def heavy_questions(self) -> DataFrame:
-        """The (`owner`, `member`) questions that `answers` leaves open."""
-        return self.heavy_visits.where("asks").select("owner", "member")
-
     def heavy_pairs(self) -> DataFrame:
         """The sums of all pairs whose `a` is heavy."""
 
@@ -170,37 +173,75 @@ def multiply(
     left: DataFrame,
     right: DataFrame,
     questions: DataFrame | None = None,
-    meetings_per_visit: int | None = None,
+    holders_asked: int | None = None,
 ) -> Product:
-    """Measure the product of two tables in the form of `with_anchors`, and size its tiles.
+    """Measure the product of two tables in the form of `with_anchors`, and route every owner.
 
     `questions` are (`owner`, `member`) rows for `Product.answers`; with them, only their owners
-    are multiplied. An owner also counts as heavy above `meetings_per_visit` on average.
+    are multiplied. `holders_asked` is how many holders of a member the caller would compare for
+    a question among the `direct_visits`, by default all.
     """
     meets_anchored = "hot_frequency IS NOT NULL AND member <> anchor AS meets_anchored"
     visits = left.selectExpr(*CELL_COLUMNS, meets_anchored, "false AS asks")
     if questions is not None:
         asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
-        visits = rows_with_key(visits, "owner", questions).unionByName(asking, True)
+        rated = rows_with_key(visits, "owner", questions)
+        visits = rated.unionByName(asking, allowMissingColumns=True)
     entries = right.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
     lengths = materialize(entries.groupBy("list").count().toDF("list", "length"))
 
-    limit = f"least({HEAVY_OWNER}, count(*) * {meetings_per_visit or HEAVY_OWNER})"
+    routes = _routes(visits, lengths, holders_asked)
+    meetings = dict(routes.groupBy("route").sum("meetings").collect())
+    by_route = {"tile": visits}
+    if meetings.keys() - {"tile"}:
+        others = routes.where("route <> 'tile'").drop("meetings")
+        marked = materialize(lookup_join(visits, others, "owner", "left").fillna("tile", ["route"]))
+        by_route = {
+            route: marked.where(F.col("route") == route).drop("route")
+            for route in ("tile", *meetings)
+        }
+
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(meetings.get("tile", 0) / MEETINGS_PER_TILE / cores)
+    return Product(
+        visits=by_route["tile"],
+        heavy_visits=by_route.get("heavy"),
+        direct_visits=by_route.get("direct"),
+        entries=entries,
+        lengths=lengths,
+        carried=[name for name in entries.columns if name not in (*CELL_COLUMNS, "list")],
+        n_tiles=cores * max(waves, 1),
+    )
+
+
+def _routes(visits: DataFrame, lengths: DataFrame, holders_asked: int | None) -> DataFrame:
+    """Each owner's number of `meetings`, and its cheapest `route`: tile, heavy or direct."""
+    lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
+    holders = "length" if holders_asked is None else f"least(length, {holders_asked})"
     loads = (
-        lookup_join(visits.selectExpr("owner", _LISTS_OF_VISIT), lengths, "list", "left")
+        lookup_join(lists, lengths, "list", "left")
+        .fillna(0, ["length"])
         .groupBy("owner")
-        .agg(F.expr("sum(coalesce(length, 1)) AS meetings"), F.expr(f"{limit} AS allowed"))
+        .agg(
+            F.expr("sum(if(meets_anchored OR list = member, length + 1, 0)) AS meetings"),
+            F.expr("sum(if(asks, 0, length + 1)) AS rows_if_heavy"),
+            F.expr(f"sum(if(asks, double({holders}), NULL)) AS holders"),
+            F.expr("count_if(NOT asks) AS n_rated"),
+        )
+        .selectExpr("*", "holders * (n_rated + 1) AS rows_if_direct")
     )
-    meetings, n_heavy = loads.selectExpr(
-        "sum(meetings) FILTER (WHERE meetings <= allowed)", "count_if(meetings > allowed)"
-    ).first()
-    heavy_visits = None
-    if n_heavy:
-        heavy = loads.where("meetings > allowed").selectExpr("owner", "true AS heavy")
-        marked = materialize(lookup_join(visits, heavy, "owner", "left"))
-        heavy_visits, visits = marked.where("heavy"), marked.where("heavy IS NULL").drop("heavy")
 
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    n_tiles = cores * max(1, math.ceil((meetings or 0) / MEETINGS_PER_TILE / cores))
-    carried = [name for name in entries.columns if name not in (*CELL_COLUMNS, "list")]
-    return Product(visits, heavy_visits, entries, lengths, carried, n_tiles)
+    def beats_tile(rows: str) -> Column:
+        return F.expr(f"meetings > {FEW_MEETINGS} AND meetings > {rows} * {MEETINGS_PER_ROW}")
+
+    route = (
+        F.when(beats_tile("rows_if_direct"), "direct")
+        .when(beats_tile("rows_if_heavy") | (F.col("meetings") > HEAVY_OWNER), "heavy")
+        .otherwise("tile")
+    )
+    return loads.select("owner", "meetings", route.alias("route"))
+
+
+def questions_of(visits: DataFrame) -> DataFrame:
+    """The (`owner`, `member`) questions among some visits."""
+    return visits.where("asks").select("owner", "member")

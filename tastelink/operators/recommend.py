@@ -128,38 +128,41 @@ def recommend_popular(cells: DataFrame, users: DataFrame, n: int = LIST_LENGTH)
     counts = cells.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
     order = [F.desc("n_ratings"), F.desc("item_id")]
     chart = materialize(top_k(counts, [], order, CHART_LENGTH))
-    chart = chart.select("item_id", "n_ratings", F.col("rank").cast("long").alias("position"))
-    depths = materialize(_depth_needed(users, cells, chart, n))
-
-    lists = _first_unrated(depths.where(F.col("depth") <= CHART_LENGTH), cells, chart, n)
-    well_read = depths.where(F.col("depth") > CHART_LENGTH).select("user_id")
+    chart = chart.selectExpr("item_id", "n_ratings", "bigint(rank) AS position")
+    seen = lookup_join(cells, chart, "item_id").groupBy("user_id")
+    seen = seen.agg(F.collect_list("position").alias("seen"))
+    unseen = f"array_except(sequence(1L, {CHART_LENGTH}), coalesce(seen, array()))"
+    offers = users.join(seen, "user_id", "left")
+    offers = materialize(offers.selectExpr("user_id", f"slice({unseen}, 1, {n}) AS positions"))
+
+    served = offers.where(F.size("positions") == n)
+    served = served.selectExpr("user_id", "posexplode(positions) AS (index, position)")
+    lists = lookup_join(served, chart, "position").withColumn("rank", F.col("index") + 1)
+    lists = lists.select("user_id", "rank", "item_id", "n_ratings")
+    well_read = offers.where(F.size("positions") < n).select("user_id")
     if not well_read.isEmpty():
-        ranking = with_position(counts, [], order)
-        theirs = lookup_join(cells, well_read, "user_id", "left_semi")
-        depths = _depth_needed(well_read, theirs, ranking, n)
-        lists = lists.union(_first_unrated(depths, theirs, ranking, n))
+        theirs = _first_unrated(well_read, cells, with_position(counts, [], order), n)
+        lists = lists.union(theirs.select(*lists.columns))
     return lists
 
 
-def _depth_needed(users: DataFrame, cells: DataFrame, chart: DataFrame, n: int) -> DataFrame:
-    """How far down the chart each user may have to go to meet `n` unrated items."""
-    rated = lookup_join(cells, chart, "item_id", "left_semi").groupBy("user_id").count()
-    depth = (F.zeroifnull("count") + n).alias("depth")
-    return users.join(rated, "user_id", "left").select("user_id", depth)
-
-
-def _first_unrated(depths: DataFrame, cells: DataFrame, chart: DataFrame, n: int) -> DataFrame:
-    offered = lookup_join(_first_positions(depths), chart, "position")
-    unrated = offered.join(lookup_join(cells, chart, "item_id", "left_semi"), PAIR, "left_anti")
-    best = top_k(unrated, ["user_id"], [F.col("position")], n)
-    return best.select("user_id", "rank", "item_id", "n_ratings")
+def _first_unrated(users: DataFrame, cells: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """A user with r ratings finds `n` unrated items within the first r + `n` of a ranking."""
+    rated = rows_with_key(cells, "user_id", users)
+    depths = users.join(rated.groupBy("user_id").count(), "user_id", "left")
+    depths = depths.select("user_id", (F.zeroifnull("count") + n).alias("depth"))
+    offered = lookup_join(_first_positions(depths), ranking, "position")
+    return top_k(offered.join(rated, PAIR, "left_anti"), ["user_id"], [F.col("position")], n)
 
 
 def _first_positions(depths: DataFrame) -> DataFrame:
-    """Repeat each user's row for `position` 1 to `depth`, a long run spread over many tasks."""
+    """Repeat each user's row for `position` 1 to `depth`, a long run spread over many tasks.
+
+    The rows are stored, because Spark would take them to be as few as before and broadcast them.
+    """
     starts = F.sequence(F.lit(1), F.col("depth"), F.lit(POSITIONS_PER_BLOCK))
     end = F.least(F.col("position") + (POSITIONS_PER_BLOCK - 1), F.col("depth"))
-    return (
+    return materialize(
         depths.withColumn("position", F.explode(starts))
         .repartition("user_id", "position")
         .withColumn("position", F.explode(F.sequence("position", end)))

@@ -37,7 +37,8 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
         parsed = csv_files.parse_lines(lines, layout, header=True)
         rejected[layout.name] = csv_files.rejected_lines(parsed)
     folder = output_folder(spark, output_dir)
-    return write_table(labelled_union("source", rejected), folder, "quarantine").drop("line")
+    stored = write_table(labelled_union("source", rejected), folder, "quarantine/rejected_lines")
+    return stored.drop("line")
 
 
 def similar_items_job(

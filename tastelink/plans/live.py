@@ -97,8 +97,8 @@ def stream_predict_requests(
 ) -> DataFrame:
     """Answer arriving requests from each item's ten stored neighbours."""
     folder = inputs.output_folder(spark, output_dir)
-    weigh = partial(best_neighbors, axis=ITEMS)
-    model = ItemModel.load_or_build(inputs.matrix(spark, data_dir), weigh, f"{folder}/model")
+    cells, weigh = inputs.matrix(spark, data_dir), partial(best_neighbors, axis=ITEMS)
+    model = ItemModel.load_or_build(cells, weigh, f"{folder}/serving_model")
     job = RequestAnswerer(spark, folder, model)
     return job.catch_up(stream_table(spark, data_dir, "rating_requests"))
 
@@ -108,7 +108,8 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track by day how well item-based predictions match the ratings that then arrive."""
     folder = inputs.output_folder(spark, output_dir)
-    model = ItemModel.load_or_build(inputs.matrix(spark, data_dir), item_weights, f"{folder}/model")
+    cells = inputs.matrix(spark, data_dir)
+    model = ItemModel.load_or_build(cells, item_weights, f"{folder}/monitored_model")
     job = ErrorMonitor(spark, folder, model)
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 

@@ -18,7 +18,7 @@ def rating_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store each pair's latest usable rating, and quarantine the unusable rows."""
     folder = inputs.output_folder(spark, output_dir)
     ratings = read_table(spark, data_dir, "ratings")
-    write_table(unusable_rows(ratings), folder, "quarantine")
+    write_table(unusable_rows(ratings), folder, "quarantine/ratings")
     return write_table(to_cells(ratings), folder, "matrix")
 
 

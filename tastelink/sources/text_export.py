@@ -37,7 +37,7 @@ def write_predictions(predictions: DataFrame, folder: str) -> str:
 
 
 def write_requests(requests: DataFrame, folder: str) -> str:
-    """Write pairs as CSV with a header to `requests` in `folder`; return that path."""
-    path = f"{folder}/requests"
+    """Write pairs as CSV with a header to `test_requests` in `folder`; return that path."""
+    path = f"{folder}/test_requests"
     requests.select(*PAIR).write.mode("overwrite").csv(path, header=True)
     return path

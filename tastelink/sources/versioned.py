@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered batches, each of which takes effect once or not at all.
 
 A batch is a folder of its own and counts only after Spark has marked it complete. A job that stops
-halfway leaves the table as it was, and writing a finished batch again does nothing. Each table has
+halfway leaves the table as it was, and writing the last batch again does nothing. Each table has
 one writer at a time.
 """
 
@@ -35,9 +35,19 @@ class AppendTable:
         names = finished_folders(self.spark, self.folder)
         return [int(name.removeprefix("batch-")) for name in names]
 
+    def last_batch(self) -> int:
+        """The number of the latest finished batch; -1 if there is none."""
+        return max(self.batches(), default=-1)
+
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store `rows` as the given batch, unless that batch is already finished."""
-        if batch not in self.batches():
+        """Store `rows` as the given batch, unless it is the one that was finished last."""
+        last = self.last_batch()
+        if batch < last:
+            raise ValueError(
+                f"{self.folder} is at batch {last} and cannot take batch {batch}; "
+                "it was written by another job, or the stream's checkpoint is lost"
+            )
+        if batch > last:
             rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -64,7 +74,7 @@ class UpsertTable:
 
     def last_batch(self) -> int:
         """The number of the latest batch; -1 for a table that was never written."""
-        return max(self._changes.batches(), default=-1)
+        return self._changes.last_batch()
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch wrote, and under `deleted` the keys that it removed."""
@@ -96,5 +106,5 @@ class UpsertTable:
             changes = changes.join(replacing.select(*self.keys), self.keys, "full")
         stamped = changes.fillna({"deleted": True}).withColumn("batch", F.lit(batch).cast("long"))
         self._changes.append(batch, stamped)
-        if batch - max(self._snapshots.batches(), default=-1) >= BATCHES_PER_SNAPSHOT:
+        if batch - self._snapshots.last_batch() >= BATCHES_PER_SNAPSHOT:
             self._snapshots.append(batch, self.read(batch))

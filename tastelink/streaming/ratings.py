@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tastelink.config import NARROW_HASHES
 from tastelink.functions.hashing import HashFamily, minhash
 from tastelink.operators.ratings import has_ids
 from tastelink.operators.skew import number_runs
+from tastelink.parallel import run_side_by_side
 from tastelink.sources.csv_files import RATING_LAYOUT, parse_lines, rejected_lines, valid_lines
 from tastelink.sources.versioned import AppendTable, UpsertTable
 from tastelink.streaming.base import StreamJob
@@ -25,6 +28,8 @@ class RatingFileLoader(StreamJob):
     numbered within their file. Headers are simply not valid.
     """
 
+    name = "rating_log"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         origin = "line_id long, file_name string"
@@ -32,7 +37,7 @@ class RatingFileLoader(StreamJob):
             spark, f"{folder}/rating_log", f"{origin}, user_id long, item_id long, rating double"
         )
         self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", f"{origin}, reason string, line string"
+            spark, f"{folder}/quarantine/arriving_lines", f"{origin}, reason string, line string"
         )
 
     def receive(self, rows: DataFrame) -> DataFrame:
@@ -52,15 +57,24 @@ class RatingFileLoader(StreamJob):
 class CurrentRatings(StreamJob):
     """Merges the change feed into a ledger, and keeps any number of views in step with it."""
 
+    name = "ledger"
+
     def __init__(self, spark: SparkSession, folder: str, views: Sequence[LedgerView] = ()) -> None:
         super().__init__(spark, folder)
         self.ledger = RatingLedger(spark, folder)
         self.views = views
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A view that was added since the last run has the ledger's past to work off first.
+        self._update_views()
+        return super().start(stream, interval)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.ledger.merge(rows, batch)
-        for view in self.views:
-            view.follow(self.ledger)
+        self._update_views()
+
+    def _update_views(self) -> None:
+        run_side_by_side(self.spark, *[partial(view.follow, self.ledger) for view in self.views])
 
     def result(self) -> DataFrame:
         return self.ledger.current()
@@ -72,13 +86,15 @@ class SignatureIndex(StreamJob):
     A minimum does not care about order or repeats, so the state is just the signature itself.
     """
 
+    name = "live_signatures"
+
     def __init__(
         self, spark: SparkSession, folder: str, family: HashFamily = NARROW_HASHES
     ) -> None:
         super().__init__(spark, folder)
         self.family = family
         self.table = UpsertTable(
-            spark, f"{folder}/signatures", "item_id long, signature array<long>", ["item_id"]
+            spark, f"{folder}/live_signatures", "item_id long, signature array<long>", ["item_id"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tastelink.sources.versioned import AppendTable, UpsertTable
 from tastelink.streaming.base import StreamJob
 
 MICROSECONDS_PER_DAY = 86_400_000_000
+DAILY_COUNTS = ("n_events", "n_scored", *BUCKET_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,8 @@ class ItemModel:
 class RequestAnswerer(StreamJob):
     """Appends one answer per distinct request."""
 
+    name = "answers"
+
     def __init__(self, spark: SparkSession, folder: str, model: ItemModel) -> None:
         super().__init__(spark, folder)
         self.model = model
@@ -79,12 +82,12 @@ class ErrorMonitor(StreamJob):
     however late it is repeated.
     """
 
-    COUNTS = ("n_events", "n_scored", *BUCKET_COLUMNS)
+    name = "daily_errors"
 
     def __init__(self, spark: SparkSession, folder: str, model: ItemModel) -> None:
         super().__init__(spark, folder)
         self.model = model
-        counts = ", ".join(f"{name} long" for name in self.COUNTS)
+        counts = ", ".join(f"{name} long" for name in DAILY_COUNTS)
         schema = f"day date, {counts}, rmse double"
         self.report = UpsertTable(spark, f"{folder}/daily_errors", schema, ["day"])
 
@@ -104,7 +107,7 @@ class ErrorMonitor(StreamJob):
             earlier.union(added.select(*earlier.columns))
             .groupBy("day")
             .agg(
-                *[F.sum(name).alias(name) for name in self.COUNTS],
+                *[F.sum(name).alias(name) for name in DAILY_COUNTS],
                 F.sqrt(F.try_divide(squared_error, F.sum("n_scored"))).alias("rmse"),
             )
         )

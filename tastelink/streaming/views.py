@@ -36,17 +36,18 @@ class LedgerView(ABC):
     keys: ClassVar[list[str]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = UpsertTable(spark, f"{folder}/{self.name}", self.schema, self.keys)
+        self.table = UpsertTable(spark, f"{folder}/views/{self.name}", self.schema, self.keys)
 
     def follow(self, ledger: RatingLedger) -> None:
-        """Work off the ledger's batches that this view has not seen."""
-        for batch in range(self.table.last_batch() + 1, ledger.table.last_batch() + 1):
+        """Work off the ledger's batches that this view has not seen. A new view starts afresh."""
+        seen, latest = self.table.last_batch(), ledger.table.last_batch()
+        if seen < 0 <= latest:
+            self.table.upsert(latest, self.compute(ledger.current().select(*PAIR, "rating")))
+            return
+        for batch in range(seen + 1, latest + 1):
             current = ledger.current(batch).select(*PAIR, "rating")
-            if batch == 0:
-                self.table.upsert(batch, self.compute(current))
-            else:
-                fresh, stale = self.recompute(ledger.changed(batch), current)
-                self.table.upsert(batch, fresh, replacing=stale)
+            fresh, stale = self.recompute(ledger.changed(batch), current)
+            self.table.upsert(batch, fresh, replacing=stale)
 
     @abstractmethod
     def compute(self, cells: DataFrame) -> DataFrame:

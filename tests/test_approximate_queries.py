@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastelink.operators import panels
+from tastelink.operators import panels, products
 from tastelink.operators.blend import fit_blend
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.ratings import sample_cells
@@ -80,9 +80,9 @@ def test_error_quantiles_have_the_right_rank(spark, sample_dir):
         assert np.abs(positions - len(errors) * row.pct / 100).min() <= 0.001 * len(errors) + 1
 
 
-@pytest.mark.parametrize("budget", [panels.MEETINGS_PER_RATING, 20])
+@pytest.mark.parametrize("budget", [products.HEAVY_OWNER, 100])
 def test_panels_are_nearly_as_accurate_as_all_neighbors(spark, sample_dir, monkeypatch, budget):
-    monkeypatch.setattr(panels, "MEETINGS_PER_RATING", budget)
+    monkeypatch.setattr(products, "HEAVY_OWNER", budget)
     exact = run_sql(neighbors_sql.PREDICT_USER_CF, sample_dir).to_pandas()
     actual = run_sql(matrix_sql.RATING_MATRIX, sample_dir).to_pandas()
     approximate = neighbors.predict_user_cf_approx(spark, sample_dir).toArrow().to_pandas()
@@ -108,7 +108,7 @@ def test_sampled_requests_are_a_fair_fifth_and_read_back(spark, sample_dir, tmp_
     for pairs in strata:
         n_chosen = len(chosen.keys() & pairs)
         assert abs(n_chosen - 0.2 * len(pairs)) <= 2 * math.sqrt(len(pairs)) + 1
-    written = read_requests(spark, str(tmp_path / "requests"))
+    written = read_requests(spark, str(tmp_path / "test_requests"))
     assert keyed(written, PAIR, "n_lines") == dict.fromkeys(chosen, 1)
 
 

@@ -84,7 +84,7 @@ def test_strict_mode_fails_after_quarantining(run, tmp_path, capsys):
     assert "input line 4" in capsys.readouterr().err
     quarantine = pd.read_parquet(tmp_path / "quarantine" / "rating_lines")
     assert quarantine[["reason", "line"]].to_numpy().tolist() == [["bad_item", "1,abc,3.0\r"]]
-    assert not (tmp_path / "ratings").exists()
+    assert not (tmp_path / "loaded_ratings").exists()
     assert run("load-ratings", source, tmp_path)["n_ratings"] == 1
 
 
@@ -103,7 +103,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
 def test_named_query_stores_its_result(run, sample_dir, tmp_path):
     report = run("query", "sample_test_requests", sample_dir, tmp_path, "--seed", 3)
     assert report["n_rows"] == len(pd.read_parquet(tmp_path / "result")) > 0
-    assert (tmp_path / "requests").exists()
+    assert (tmp_path / "test_requests").exists()
 
 
 def test_a_missing_input_is_a_short_message(run, tmp_path, capsys):

@@ -11,7 +11,11 @@ from tastelink.operators.correlation import user_similarity
 from tastelink.operators.graph import clusters, connected_components
 from tastelink.operators.jaccard import nearest_audiences, similarity_graph
 from tastelink.operators.minhash import similar_items
+from tastelink.operators.neighborhood import predict_user_cf
+from tastelink.operators.overlap import USERS
+from tastelink.operators.request_neighbors import request_product
 from tastelink.operators.skew import lookup_join, tiled_join, top_k, with_position
+from tastelink.plans import inputs
 from tests.support import keyed, session_settings
 
 N_ROWS = 90_000
@@ -74,6 +78,31 @@ def test_a_blockbuster_counts_without_pairing_its_billion_pairs(spark):
     assert weights.groupBy("n_shared", "pearson").count().collect() == [(2, 1.0, 25_000)]
 
 
+def test_predictions_do_not_pair_the_raters_of_two_blockbusters(spark):
+    users = spark.range(30_000).toDF("user_id")
+    blockbusters = users.selectExpr("user_id", "stack(2, -1L, 1D, -2L, 5D) AS (item_id, rating)")
+    rated = users.where("user_id % 2 = 0").selectExpr("user_id", "user_id", "4D")
+    requests = users.where("user_id % 2 = 1").selectExpr("user_id", "user_id - 1 AS item_id")
+    train = blockbusters.union(rated)
+    assert request_product(requests, train, USERS).visits.isEmpty()
+    outcomes = predict_user_cf(train, requests).groupBy("prediction", "n_neighbors").count()
+    assert outcomes.collect() == [(pytest.approx(4.0), 1, 15_000)]
+
+
+def test_newcomers_asking_for_a_blockbuster_are_not_matched_with_its_raters(spark):
+    users = spark.range(30_000).toDF("user_id")
+    train = users.selectExpr("user_id", "stack(2, -1L, 1D, -2L, 5D) AS (item_id, rating)")
+    product = request_product(train.selectExpr("-1 - user_id AS user_id", "item_id"), train, USERS)
+    assert product.direct_visits is None and product.visits.isEmpty()
+
+
+def test_the_awkward_data_takes_every_route_of_the_product(spark, awkward_dir, low_limits):
+    split = inputs.split(spark, awkward_dir)
+    product = request_product(split.requests, split.train, USERS)
+    for visits in (product.visits, product.heavy_visits, product.direct_visits):
+        assert not visits.where("NOT asks").isEmpty()
+
+
 def test_a_user_who_rated_everything_is_not_paired_out(spark):
     rated = spark.range(50_000).selectExpr("explode(array(1, id + 2)) AS user_id", "id AS item_id")
     assert similar_items(rated, CLASSIC).isEmpty()

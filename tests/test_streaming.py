@@ -105,8 +105,8 @@ def test_a_batch_rewrites_only_what_it_affects(spark, tmp_path):
     ]
     for batch, events in enumerate(batches):
         ledger.merge(frame(spark, events, SCHEMAS["rating_events"]), batch)
-    for view in views:
-        view.follow(ledger)
+        for view in views:
+            view.follow(ledger)
 
     assert keyed(views[0].table.changes(1), "user_id", "deleted") == {1: True, 2: False}
     for view in views[1:]:
@@ -163,3 +163,5 @@ def test_upsert_table_ignores_repeated_and_unfinished_batches(spark, tmp_path, m
     table.upsert(2, frame(spark, [(1, "d")], schema))
     history = [keyed(table.read(batch), "key", "value") for batch in range(-1, 3)]
     assert history == [{}, {1: "a", 2: "b"}, {2: "c"}, {1: "d", 2: "c"}]
+    with pytest.raises(ValueError, match="cannot take batch 0"):
+        table.upsert(0, table.read())
