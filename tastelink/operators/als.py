@@ -180,7 +180,8 @@ def predict_als_with_fallback(
 def fold_in_users(model: FactorModel, cells: DataFrame) -> DataFrame:
     """`n_ratings`, `factors` and `fit_rmse` for the users in `cells` whom the model lacks.
 
-    Only ratings of items that the model knows count, and the item vectors stay as they are.
+    Only ratings of items that the model knows count, and the item vectors stay as they are. The
+    result does not depend on the model's files, so the model may then be saved over them.
     """
     cells = lookup_join(cells.select(*PAIR, "rating"), model.users, "user_id", "left_anti")
     cells = materialize(cells)
@@ -190,7 +191,7 @@ def fold_in_users(model: FactorModel, cells: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(rmse(F.col("prediction") - F.col("rating")).alias("fit_rmse"))
     )
-    return users.join(fits, "user_id")
+    return materialize(users.join(fits, "user_id"))
 
 
 def tune_regularization(

@@ -7,7 +7,8 @@ members they share. There are far more such pairs than cells, and nearly all are
 So the *visits* of `a` are tiled by owner, and each tile receives once, in bounded pages, the
 *entries* of the members that it visits. The task sums up its owners' pairs and returns only the
 selected ones. An owner who meets too many entries for one task is *heavy*, and is summed up by an
-ordinary partial aggregation over many tasks.
+ordinary partial aggregation over many tasks. A visit may also just *ask* about a member, to learn
+which of the owner's partners hold it; that is how requests find their neighbours.
 
 Meeting everybody who rated a blockbuster would be quadratic, and most of those pairs share nothing
 else. An owner's most common member, if it is hot, is therefore its *anchor*. Two owners with the
@@ -36,6 +37,7 @@ HOT_MEMBER = 1024
 ENTRIES_PER_PAGE = 4096
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
+MANY_TILES = 1024
 # What a joined row costs in meetings, and the fewest meetings worth avoiding by such rows.
 MEETINGS_PER_ROW = 10
 FEW_MEETINGS = 10_000
@@ -155,7 +157,11 @@ class Product:
     def _per_tile(self, work: Callable[[Tile], Iterator[Sums]], schema: StructType) -> DataFrame:
         visits = self.visits.selectExpr("*", f"pmod(hash(owner), {self.n_tiles}) AS tile")
         fetched = visits.selectExpr("tile", _LISTS_OF_VISIT).distinct().toDF("tile", "list")
-        pages = lookup_join(fetched, self._pages(), "list").drop("list")
+        if self.n_tiles > MANY_TILES:
+            # Copying a popular list to all its tiles is then too much for one task.
+            pages = tiled_join(materialize(fetched), materialize(self._pages()), "list")
+        else:
+            pages = lookup_join(fetched, self._pages(), "list")
         carried, names = self.carried, schema.names
 
         def sum_up(visiting: pa.Table, visited: pa.Table) -> pa.Table:
@@ -164,7 +170,7 @@ class Product:
 
         left, right = (
             rows.repartitionById(min(self.n_tiles, MAX_TASKS), "tile").groupBy("tile")
-            for rows in (visits.fillna(0, ["anchor"]), pages)
+            for rows in (visits.fillna(0, ["anchor"]), pages.drop("list"))
         )
         return left.cogroup(right).applyInArrow(sum_up, schema)
 

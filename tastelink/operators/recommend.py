@@ -40,7 +40,7 @@ def recommend_user_cf(
 ) -> DataFrame:
     """Score the items of a user's nearest neighbours by how far above their means they rated."""
     means = materialize(user_means(cells))
-    of_neighbor = means.toDF("neighbor_id", "neighbor_ratings", "neighbor_mean")
+    of_neighbor = means.selectExpr("user_id AS neighbor_id", "n_ratings AS neighbor_ratings")
     neighbors = lookup_join(best_neighbors(cells, USERS, settings), means, "user_id")
     neighbors = materialize(_with_depth(lookup_join(neighbors, of_neighbor, "neighbor_id"), n))
 

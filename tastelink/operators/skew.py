@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastelink.scratch import materialize
@@ -72,12 +72,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         right = _place_on_grid(right, grid, key, pick="_column", repeat="_row")
         keys += ["_row", "_column"]
 
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, math.ceil((total_work or 0) / ROWS_PER_TASK)), MAX_TASKS)
+    tasks = tasks_for(left.sparkSession, total_work or 0)
     right = right.repartition(tasks, *keys).hint("merge")
     return left.repartition(tasks, *keys).join(right, keys).drop("_row", "_column")
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should share a step that produces about `n_rows`."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), MAX_TASKS)
+
+
 def _tiles(count: str) -> Column:
     return F.least(F.floor(F.col(count) / TILE_SIDE) + 1, F.lit(MAX_TILES_PER_SIDE))
 

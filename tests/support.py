@@ -126,6 +126,7 @@ def lower_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
         (products, "ENTRIES_PER_PAGE", 5),
         (products, "HEAVY_OWNER", 150),
         (products, "MEETINGS_PER_TILE", 1500),
+        (products, "MANY_TILES", 2),
         (products, "MEETINGS_PER_ROW", 2),
         (products, "FEW_MEETINGS", 30),
         (tiles, "MEETINGS_PER_CHUNK", 200),
