@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastelink.scratch import materialize
+from tastelink.session import require_skew_splits
 
-FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 TILE_SIDE = 1024
 MAX_TILES_PER_SIDE = 4096
 ROWS_PER_TASK = 2_000_000
@@ -26,14 +26,9 @@ def lookup_join(
     shuffle of their own, and the split lasts only if no later step reuses the join's partitioning.
     Neither holds for the everyday `rows.join(rows.groupBy(key).agg(...), key).groupBy(key, ...)`.
     Joining on a throwaway copy of the key makes both hold. A `table` that Spark measures to be
-    small is still broadcast.
-
-    By default Spark also gives up all splits in a plan if any of them costs another shuffle, so
-    `FORCE_SKEW_SPLITS` is switched on in sessions that have not decided otherwise.
+    small is still broadcast. A session that cannot split joins is refused.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(FORCE_SKEW_SPLITS, None) is None:
-        conf.set(FORCE_SKEW_SPLITS, "true")
+    require_skew_splits(rows.sparkSession)
     key, *other_keys = [on] if isinstance(on, str) else on
     copy = f"`{key}` ^ 0 AS _lookup"
     keyed_table = table.selectExpr(f"* EXCEPT (`{key}`)", copy)

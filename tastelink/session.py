@@ -1,12 +1,15 @@
-"""The Spark session used by the command line."""
+"""Session settings that the operators rely on or run best with."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SKEW_SPLITS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+# Without this, Spark gives up all skew splits in a plan if any of them costs another shuffle.
+FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **dict.fromkeys([*SKEW_SPLITS, FORCE_SKEW_SPLITS], "true"),
     "spark.sql.session.timeZone": "UTC",
     # Streaming state has a row per item, request or event, which can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,3 +25,17 @@ SESSION_SETTINGS = {
 def session_builder(app_name: str = "tastelink") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and folders are the caller's."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Ready a session from elsewhere for a named query. Choices made in it are respected."""
+    if spark.conf.get(FORCE_SKEW_SPLITS, None) is None:
+        spark.conf.set(FORCE_SKEW_SPLITS, "true")
+    return spark
+
+
+def require_skew_splits(spark: SparkSession) -> None:
+    """Refuse a session in which a hot join key would end up in one task."""
+    for setting in SKEW_SPLITS:
+        if spark.conf.get(setting).lower() != "true":
+            raise RuntimeError(f"{setting} must be true, or hot keys cannot be split")

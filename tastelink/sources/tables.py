@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tastelink.files import file_size
+from tastelink.session import prepare
 
 LINE_SCHEMA = "line_id long, file_name string, line string"
 SCHEMAS = {
@@ -34,7 +35,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return use_all_cores(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    reader = prepare(spark).read.schema(SCHEMAS[name])
+    return use_all_cores(reader.parquet(table_path(data_dir, name)))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader that takes up files in the order of their arrival."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_table(
