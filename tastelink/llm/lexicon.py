@@ -13,7 +13,7 @@ HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁԛԝαβεζηικμ
 # Digits and signs that stand in for letters.
 STAND_INS = str.maketrans("0134578@$", "oieastbas")
 # Soft hyphen, loose accents, zero-width and direction marks.
-INVISIBLE = re.compile(r"[­̀-ͯ​-‏⁠﻿]")
+INVISIBLE = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 LOOKALIKES = re.compile(f"[{''.join(map(chr, HOMOGLYPHS))}]+")
 SIGNS = re.compile(r"[0-9@$]+")
 PUNCTUATION = re.compile(r"[^\w ]+")

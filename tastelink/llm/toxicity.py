@@ -70,9 +70,10 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that `score_toxicity` does not flag, unchanged and with all their columns."""
-    return map_texts(
-        documents, lambda chunk: chunk.filter(_scores(chunk, model) < threshold), documents.schema
-    )
+    # Plain names in between, because Spark's Python bridge stumbles over those with dots.
+    rows = documents.toDF(*(n if n == "text" else f"c{i}" for i, n in enumerate(documents.columns)))
+    kept = map_texts(rows, lambda some: some.filter(_scores(some, model) < threshold), rows.schema)
+    return kept.toDF(*documents.columns)
 
 
 def _scores(chunk: pa.RecordBatch, model: ToxicityModel) -> np.ndarray:
@@ -153,7 +154,9 @@ def _words_and_stems(folded: str) -> set[str]:
 
 def _term_weights(sample: DataFrame) -> dict[str, float]:
     """The chance that a term is truly toxic, times the share of its documents that are."""
-    base_rate = min(sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0, 0.5)
+    # By text and not by document, or longer toxic documents would make every word suspect.
+    share = F.try_divide(F.sum(F.when(F.col("toxic"), F.length("text"))), F.sum(F.length("text")))
+    base_rate = min(sample.agg(share).first()[0] or 0, PURITY)
     if not base_rate:
         return {}
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
