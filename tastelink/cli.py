@@ -62,6 +62,12 @@ def compare(spark: SparkSession, args: Namespace) -> Report:
     return csv_jobs.compare_predictors(spark, args.methods, *paths, _options(args)).report
 
 
+def workload(spark: SparkSession, args: Namespace) -> Report:
+    """Count the comparisons that each neighbour method would make for the requests."""
+    paths = args.ratings, args.requests, args.output
+    return csv_jobs.estimate_workload(spark, *paths, _options(args)).report
+
+
 def watch_ratings(spark: SparkSession, args: Namespace) -> Report:
     """Load the ratings CSV files that arrive in a folder into a typed log."""
     stream = text_lines(arriving_files(spark), args.folder)
@@ -148,6 +154,7 @@ def build_parser() -> ArgumentParser:
     add(compare, "ratings requests", models).add_argument(
         "--methods", choices=csv_jobs.METHODS, nargs="+", default=csv_jobs.METHODS
     )
+    add(workload, "ratings requests", search)
     add(watch_ratings, "folder", streams)
     add(follow_events, "folder", streams).add_argument(
         "--views", choices=VIEWS, nargs="+", default=[]

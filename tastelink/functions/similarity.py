@@ -26,6 +26,14 @@ def jaccard(a: Column, b: Column) -> Column:
     return jaccard_from_counts(F.size(F.array_intersect(a, b)), F.size(a), F.size(b))
 
 
+def rating_origin() -> Column:
+    """Aggregate: the point in the range of an owner's ratings that is nearest to zero.
+
+    Sums are taken of the ratings less this origin, so an offset in the scale costs no precision.
+    """
+    return F.greatest(F.min("rating"), F.least(F.max("rating"), F.lit(0.0)))
+
+
 def moment_terms(a: Values, b: Values) -> dict[str, Values]:
     """What one co-rating adds to each of the sums from which a correlation follows."""
     return {"sum_a": a, "sum_b": b, "sum_aa": a * a, "sum_bb": b * b, "sum_ab": a * b}
@@ -40,9 +48,10 @@ def moment_sums(a: Column, b: Column) -> list[Column]:
 def with_correlations(sums: DataFrame) -> DataFrame:
     """Add `pearson` and the directed `weight_a` and `weight_b` to rows of `moment_sums`.
 
-    Rows where a side is constant or the covariance is zero are left out. A directed weight centres
-    both sides on the named side's mean. That leaves the covariance as it is, and adds the squared
-    gap between the means to the other side's variance.
+    `origin_gap` is the origin of side `a` less that of `b`. Rows where a side is constant or the
+    covariance is zero are left out. A directed weight centres both sides on the named side's mean.
+    That leaves the covariance as it is, and adds the squared gap between the means to the other
+    side's variance.
     """
     return (
         sums.selectExpr(
@@ -50,23 +59,29 @@ def with_correlations(sums: DataFrame) -> DataFrame:
             "n_shared * sum_ab - sum_a * sum_b AS covariance",
             "n_shared * sum_aa - sum_a * sum_a AS variance_a",
             "n_shared * sum_bb - sum_b * sum_b AS variance_b",
-            "(sum_a - sum_b) * (sum_a - sum_b) AS squared_gap",
+            "pow(sum_a - sum_b + n_shared * origin_gap, 2) AS squared_gap",
             f"n_shared * {RESIDUE} AS residue",
         )
         .where(
             "variance_a > residue * sum_aa AND variance_b > residue * sum_bb"
-            " AND abs(covariance) > residue * sqrt(sum_aa * sum_bb)"
-            " AND sum_aa * sum_bb < double('infinity')"
+            " AND abs(covariance) > residue * sqrt(sum_aa) * sqrt(sum_bb)"
+            " AND NOT isnan(variance_a + variance_b + covariance)"
         )
         .selectExpr(
             *sums.columns,
-            "try_divide(covariance, sqrt(variance_a * variance_b)) AS pearson",
-            "try_divide(covariance, sqrt(variance_a * (variance_b + squared_gap))) AS weight_a",
-            "try_divide(covariance, sqrt(variance_b * (variance_a + squared_gap))) AS weight_b",
+            f"{_quotient('variance_a', 'variance_b')} AS pearson",
+            f"{_quotient('variance_a', '(variance_b + squared_gap)')} AS weight_a",
+            f"{_quotient('variance_b', '(variance_a + squared_gap)')} AS weight_b",
         )
     )
 
 
+def _quotient(x: str, y: str) -> str:
+    """One root gives exactly 1 for a perfect correlation. Two serve where x * y is out of range."""
+    in_range = f"{x} * {y} BETWEEN 1e-300 AND 1e300"
+    return f"try_divide(covariance, if({in_range}, sqrt({x} * {y}), sqrt({x}) * sqrt({y})))"
+
+
 def correlation_array(sums: Mapping[str, np.ndarray], directed: bool) -> np.ndarray:
     """`pearson`, or `weight_a` if directed, for pruning inside a task; NaN where undefined."""
     n, sum_a, sum_b = sums["n_shared"], sums["sum_a"], sums["sum_b"]
@@ -75,7 +90,7 @@ def correlation_array(sums: Mapping[str, np.ndarray], directed: bool) -> np.ndar
     variance_a, variance_b = n * sum_aa - sum_a * sum_a, n * sum_bb - sum_b * sum_b
     residue = n * RESIDUE
     defined = (variance_a > residue * sum_aa) & (variance_b > residue * sum_bb)
-    defined &= np.abs(covariance) > residue * np.sqrt(sum_aa * sum_bb)
+    defined &= np.abs(covariance) > residue * np.sqrt(sum_aa) * np.sqrt(sum_bb)
     if directed:
-        variance_b += (sum_a - sum_b) ** 2
-    return np.where(defined, covariance / np.sqrt(variance_a * variance_b), np.nan)
+        variance_b += (sum_a - sum_b + n * sums["origin_gap"]) ** 2
+    return np.where(defined, covariance / np.sqrt(variance_a) / np.sqrt(variance_b), np.nan)

@@ -13,8 +13,8 @@ from tastelink.functions.similarity import moment_terms
 
 MEETINGS_PER_CHUNK = 100_000
 
-# Equally long columns with a row per pair: `a`, `b`, `n_shared`, the moment sums, and the `group`
-# within which pairs compete. Rows are in order of `group`, then `b`.
+# Equally long columns with a row per pair: `a`, `b`, `n_shared`, the moment sums, `origin_gap`,
+# and the `group` within which pairs compete. Rows are in order of `group`, then `b`.
 Sums = dict[str, np.ndarray]
 # Picks the rows that are worth sending back to Spark, by position.
 Selection = Callable[[Sums], np.ndarray]
@@ -61,10 +61,11 @@ class Tile:
         visits = visits.sort_by([("owner", "ascending"), ("member", "ascending")])
         pages = pages.sort_by([("member", "ascending"), ("anchored", "ascending")])
         self.carried = carried
+        self.riders = [name for name in carried if name in visits.column_names]
         self.visits = {name: visits[name].to_numpy() for name in visits.column_names}
         self.entries = {
             name: pc.list_flatten(pages[name]).to_numpy()
-            for name in ("owner", "rating", "anchor_rating", *carried)
+            for name in ("owner", "rating", "origin", "anchor_rating", *carried)
         }
         page_sizes = pc.list_value_length(pages["owner"]).to_numpy()
         self.entries["anchor"] = pages["anchor"].to_numpy().repeat(page_sizes)
@@ -93,10 +94,10 @@ class Tile:
             sums = self._sums(visits)
             yield _take(sums, select(sums))
 
-    def answers(self, select: Selection) -> Iterator[Sums]:
+    def answers(self, select: Selection, counted: Selection | None) -> Iterator[Sums]:
         """The selected pairs whose `b` has a `rating` of a `member` that `a` asks about.
 
-        They are grouped by question.
+        They are grouped by question. `n_counted` is how many pairs of the question `counted` picks.
         """
         for visits in self._chunks():
             asks = self.visits["asks"][visits]
@@ -108,6 +109,9 @@ class Tile:
             rows = _take(sums, pair[order]) | {"group": question[order], "rating": rating[order]}
             rows["member"] = self.visits["member"][rows["group"]]
             rows |= {name: self.entries[name][rows["entry"]] for name in self.carried}
+            if counted:
+                counts = np.bincount(rows["group"][counted(rows)], minlength=len(self.walker))
+                rows["n_counted"] = counts[rows["group"]]
             yield _take(rows, select(rows))
 
     def _chunks(self) -> list[np.ndarray]:
@@ -132,23 +136,33 @@ class Tile:
         firsts = _run_starts(key)
         n_met = np.diff(firsts, append=len(key))
         pair = np.arange(len(firsts)).repeat(n_met)
-        met = moment_terms(self.visits["rating"][visit], self.entries["rating"][entry])
+        met = moment_terms(*self._centred("rating", visit, entry))
+        totals = {name: np.bincount(pair, terms) for name, terms in met.items()}
+        totals["n_shared"] = n_met
 
         visit, entry = visit[firsts], entry[firsts]
-        of_a, of_b = self.visits["anchor_rating"][visit], self.entries["anchor_rating"][entry]
         same_anchor = self.visits["anchor"][visit] == self.entries["anchor"][entry]
-        same_anchor &= ~(np.isnan(of_a) | np.isnan(of_b))
-        anchored = moment_terms(np.where(same_anchor, of_a, 0), np.where(same_anchor, of_b, 0))
+        travelling = {"anchor_rating": same_anchor, **dict.fromkeys(self.riders, True)}
+        for name, same_member in travelling.items():
+            of_a, of_b = self._centred(name, visit, entry)
+            shared = same_member & ~(np.isnan(of_a) | np.isnan(of_b))
+            terms = moment_terms(np.where(shared, of_a, 0), np.where(shared, of_b, 0))
+            terms["n_shared"] = shared
+            totals = {sum_name: totals[sum_name] + term for sum_name, term in terms.items()}
         return {
             "a": self.visits["owner"][visit],
             "b": self.entries["owner"][entry],
-            "n_shared": n_met + same_anchor,
-            **{name: np.bincount(pair, terms) + anchored[name] for name, terms in met.items()},
+            **totals,
+            "origin_gap": self.visits["origin"][visit] - self.entries["origin"][entry],
             "group": self.walker[visit],
             "key": key[firsts],
             "entry": entry,
         }
 
+    def _centred(self, name: str, visit: np.ndarray, entry: np.ndarray) -> list[np.ndarray]:
+        sides = (self.visits, visit), (self.entries, entry)
+        return [side[name][rows] - side["origin"][rows] for side, rows in sides]
+
     def _listed_holders(self, sums: Sums, questions: np.ndarray) -> tuple[np.ndarray, ...]:
         question, entry, key = self._meetings(questions)
         found, pair = _find(key, sums["key"])

@@ -18,9 +18,10 @@ from tastelink.config import CLASSIC, AlsSettings, Settings
 from tastelink.files import write_json
 from tastelink.operators.als import DEFAULT_ALS, predict_als
 from tastelink.operators.evaluation import accuracy, attach_actuals, compare_methods
-from tastelink.operators.minhash import similar_items
+from tastelink.operators.experiments import comparison_workload
+from tastelink.operators.minhash import lsh_graph, similar_items
 from tastelink.operators.neighborhood import predict_item_cf, predict_item_cf_lsh, predict_user_cf
-from tastelink.operators.pair_lists import pair_precision_recall
+from tastelink.operators.pair_lists import graph_precision_recall
 from tastelink.operators.ratings import PAIR, Holdout, holdout
 from tastelink.parallel import run_side_by_side
 from tastelink.scratch import materialize
@@ -106,8 +107,8 @@ def check_similar_items(
     started = time.monotonic()
     csv = _quarantined(options.csv, output_dir)
     listed = read_truth_pairs(spark, pairs_path, csv)
-    found = similar_items(read_ratings(spark, ratings_path, csv), options.settings)
-    scores = write_table(pair_precision_recall(found, listed), output_dir, "pair_quality")
+    found = lsh_graph(read_ratings(spark, ratings_path, csv), options.settings)
+    scores = write_table(graph_precision_recall(found, listed), output_dir, "pair_quality")
     return _finish(scores, scores.first().asDict(), started, output_dir)
 
 
@@ -159,6 +160,21 @@ def compare_predictors(
     return _finish(table, report, started, output_dir)
 
 
+def estimate_workload(
+    spark: SparkSession,
+    ratings_path: str,
+    requests_path: str,
+    output_dir: str,
+    options: JobOptions = DEFAULT_OPTIONS,
+) -> JobResult:
+    """Count, before a run, the comparisons that each neighbour method would make."""
+    started = time.monotonic()
+    split = _read_split(spark, ratings_path, requests_path, _quarantined(options.csv, output_dir))
+    table = write_table(comparison_workload(split, options.settings), output_dir, "workload")
+    report = {"methods": [row.asDict() for row in sorted(table.collect())]}
+    return _finish(table, report, started, output_dir)
+
+
 def _check_methods(methods: Sequence[str]) -> None:
     if not methods or not set(methods) <= set(METHODS):
         raise ValueError(f"methods must be among {', '.join(METHODS)}, not {list(methods)}")

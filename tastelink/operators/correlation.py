@@ -6,21 +6,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelink.config import LIST_LENGTH, TEXTBOOK, Centering, Settings
+from tastelink.config import LIST_LENGTH, Centering, Settings
 from tastelink.functions.numbers import WEIGHT_DECIMALS, comparable
-from tastelink.functions.similarity import correlation_array, moment_sums, with_correlations
+from tastelink.functions.similarity import (
+    correlation_array,
+    moment_sums,
+    rating_origin,
+    with_correlations,
+)
 from tastelink.functions.tiles import Selection, Sums, best_per_group
 from tastelink.operators.overlap import (
     ITEMS,
     USERS,
     Axis,
+    adjacency,
     attach_to_both,
     set_sizes,
     shared_members,
-    symmetrize,
 )
 from tastelink.operators.products import multiply, with_anchors
-from tastelink.operators.skew import top_k
+from tastelink.operators.skew import lookup_join, top_k
 from tastelink.scratch import materialize
 
 
@@ -33,7 +38,7 @@ def rating_similarity(cells: DataFrame, axis: Axis, min_overlap: int = 2) -> Dat
     def each_pair_once(sums: Sums) -> np.ndarray:
         return np.flatnonzero((sums["a"] < sums["b"]) & (sums["n_shared"] >= min_overlap))
 
-    sets = with_anchors(axis.sets(cells, "rating"))
+    sets = with_anchors(axis.sets(cells, "rating"), rating_origin())
     sums = multiply(sets, sets).pairs(each_pair_once).where("a < b")
     return _similarity(sums, axis, min_overlap)
 
@@ -62,21 +67,22 @@ def co_ratings(cells: DataFrame, axis: Axis, pairs: DataFrame) -> DataFrame:
 def pair_similarity(
     cells: DataFrame, axis: Axis, pairs: DataFrame, min_overlap: int = 2
 ) -> DataFrame:
-    """`rating_similarity` of the given distinct pairs only. Their other columns are kept."""
-    kept = [name for name in pairs.columns if name not in (axis.a, axis.b, "n_shared")]
+    """`rating_similarity` of the given distinct pairs only."""
+    owners = axis.sets(cells, "rating").groupBy("owner")
+    owners = owners.agg(F.count("*").alias("n"), rating_origin().alias("origin"))
+    measured = attach_to_both(axis.unnamed(pairs).select("a", "b"), owners)
     sums = (
-        axis.unnamed(co_ratings(cells, axis, pairs))
-        .groupBy("a", "b", *kept)
-        .agg(*moment_sums(F.col("rating_a"), F.col("rating_b")))
+        axis.unnamed(co_ratings(cells, axis, measured))
+        .groupBy("a", "b", F.expr("origin_a - origin_b AS origin_gap"))
+        .agg(*moment_sums(F.expr("rating_a - origin_a"), F.expr("rating_b - origin_b")))
     )
-    return _similarity(sums, axis, min_overlap, *kept)
+    return _similarity(sums, axis, min_overlap)
 
 
-def _similarity(sums: DataFrame, axis: Axis, min_overlap: int, *kept: str) -> DataFrame:
+def _similarity(sums: DataFrame, axis: Axis, min_overlap: int) -> DataFrame:
     return with_correlations(sums.where(f"n_shared >= {min_overlap}")).selectExpr(
         f"a AS {axis.a}",
         f"b AS {axis.b}",
-        *kept,
         "n_shared",
         "pearson",
         "weight_a AS weight_ab",
@@ -88,8 +94,8 @@ def neighbor_weights(similarity: DataFrame, axis: Axis, centering: Centering = "
     """Correlated pairs as an adjacency list, each with the `weight` that its owner gives it."""
     of_a, of_b = ("weight_ab", "weight_ba") if centering == "active" else ("pearson", "pearson")
     sided = similarity.selectExpr("*", f"{of_a} AS weight_a", f"{of_b} AS weight_b")
-    adjacency = symmetrize(sided, axis).withColumnRenamed("weight_a", "weight")
-    return adjacency.drop("pearson", "weight_ab", "weight_ba", "weight_b")
+    weights = adjacency(sided, axis).withColumnRenamed("weight_a", "weight")
+    return weights.drop("pearson", "weight_ab", "weight_ba", "weight_b")
 
 
 def weigh(sums: DataFrame, axis: Axis, settings: Settings, *kept: str) -> DataFrame:
@@ -107,21 +113,36 @@ def top_k_neighbors(neighbors: DataFrame, group: list[str], k: int = LIST_LENGTH
     return top_k(neighbors, group, order, k)
 
 
-def most_positive(settings: Settings) -> Selection:
-    """Inside a task, keep only what `top_k_neighbors` could rank among the positive weights."""
-    directed, min_overlap = settings.centering == "active", settings.min_overlap
+def weigh_asked(asked: DataFrame, cells: DataFrame, axis: Axis, settings: Settings) -> DataFrame:
+    """Add `n_shared` and `weight` to the rows whose owner and `neighbor_id` are correlated.
 
-    def rank_key(sums: Sums) -> np.ndarray:
-        weights = correlation_array(sums, directed)
-        qualifies = (weights > 0) & (sums["n_shared"] >= min_overlap) & (sums["a"] != sums["b"])
-        return np.where(qualifies, np.rint(weights * 10.0**WEIGHT_DECIMALS), np.nan)
+    Only the pairs in `asked` are compared, each of them once.
+    """
+    ends = [axis.owner, "neighbor_id"]
+    asked = materialize(asked.where(f"{axis.owner} <> neighbor_id"))
+    pairs = asked.select(F.least(*ends).alias(axis.a), F.greatest(*ends).alias(axis.b)).distinct()
+    similarity = pair_similarity(cells, axis, pairs, settings.min_overlap)
+    return lookup_join(asked, neighbor_weights(similarity, axis, settings.centering), ends)
 
-    return best_per_group(rank_key, settings.k)
+
+def _weights_in_task(sums: Sums, settings: Settings) -> np.ndarray:
+    """What `weigh` gives for each row; NaN where it gives no row."""
+    with np.errstate(all="ignore"):
+        weights = correlation_array(sums, directed=settings.centering == "active")
+    qualifies = (sums["n_shared"] >= settings.min_overlap) & (sums["a"] != sums["b"])
+    return np.where(qualifies, weights, np.nan)
 
 
-def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK) -> DataFrame:
-    """The `settings.k` most positively correlated partners of every user or item."""
-    sets = with_anchors(axis.sets(cells, "rating"))
-    weights = weigh(multiply(sets, sets).pairs(most_positive(settings)), axis, settings)
-    best = top_k_neighbors(weights.where("weight > 0"), [axis.owner], settings.k)
-    return best.select(axis.owner, "rank", "neighbor_id", "weight", "n_shared")
+def correlated(settings: Settings) -> Selection:
+    """Inside a task, pick the pairs that have a weight."""
+    return lambda sums: np.flatnonzero(~np.isnan(_weights_in_task(sums, settings)))
+
+
+def strongest(settings: Settings, signed: bool) -> Selection:
+    """Inside a task, keep what `top_k_neighbors` could rank, among all or the positive weights."""
+
+    def rank_key(sums: Sums) -> np.ndarray:
+        weights = _weights_in_task(sums, settings)
+        return np.where(signed | (weights > 0), np.rint(weights * 10.0**WEIGHT_DECIMALS), np.nan)
+
+    return best_per_group(rank_key, settings.k)

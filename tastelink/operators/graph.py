@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelink.operators.jaccard import SimilarityGraph
-from tastelink.operators.overlap import both_directions, symmetrize
+from tastelink.operators.overlap import adjacency, both_directions
 from tastelink.operators.skew import lookup_join, tiled_join
 from tastelink.scratch import materialize
 
@@ -88,4 +88,4 @@ def reachable(graph: SimilarityGraph, max_hops: int = 3) -> DataFrame:
             .groupBy("a", "b")
             .agg(F.min("hops").alias("hops"), F.max("strength").alias("strength"))
         )
-    return symmetrize(graph.expand(paths), graph.axis)
+    return adjacency(graph.expand(paths), graph.axis)

@@ -10,13 +10,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastelink.config import LIST_LENGTH, SIMILARITY_THRESHOLD
+from tastelink.config import SIMILARITY_THRESHOLD
 from tastelink.functions.similarity import jaccard_from_counts
-from tastelink.functions.tiles import Sums, best_per_group
 from tastelink.operators.copies import group_copies, representatives
 from tastelink.operators.overlap import (
     ITEMS,
@@ -27,11 +25,10 @@ from tastelink.operators.overlap import (
     on_side,
     set_sizes,
 )
-from tastelink.operators.products import multiply, with_anchors
-from tastelink.operators.skew import lookup_join, tiled_join, top_k
+from tastelink.operators.skew import lookup_join, tiled_join, with_position
 from tastelink.scratch import materialize
 
-LARGEST_SORTED_SET = 20_000
+LARGEST_SORTED_SET = 200_000
 
 CandidateSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -74,6 +71,16 @@ class SimilarityGraph:
         )
         return in_id_order(pairs.select(*links.columns))
 
+    def among(self, pairs: DataFrame) -> DataFrame:
+        """The given pairs that `pairs()` would list as they are, looked up through their groups."""
+        ordered = self.axis.unnamed(pairs).where("a < b")
+        grouped = attach_to_both(ordered, self.groups.select("owner", "group_id")).selectExpr(
+            "*", "least(group_id_a, group_id_b) AS low", "greatest(group_id_a, group_id_b) AS high"
+        )
+        links = self.links.selectExpr("a AS low", "b AS high")
+        linked = lookup_join(grouped, links, ["low", "high"], "left_semi")
+        return self.axis.named(linked).select(*pairs.columns)
+
     def counted_links(self) -> DataFrame:
         """The links with `copies_a`, `copies_b` and the number `n_pairs` they stand for."""
         copies_a, copies_b = F.col("copies_a"), F.col("copies_b")
@@ -120,7 +127,7 @@ def prefix_candidates(
     their first few members. Only those are joined, which leaves out the common members that
     would pair everything with everything.
     """
-    ordered = _rare_members_first(lookup_join(sets, owners, "owner"), sets)
+    ordered = _rare_members_first(sets, owners)
     share_of_both = threshold / (1 + threshold)
 
     def can_share(remaining: str, share: float, size: str) -> str:
@@ -137,17 +144,20 @@ def prefix_candidates(
     )
 
 
-def _rare_members_first(sized_sets: DataFrame, all_sets: DataFrame) -> DataFrame:
-    """Add `remaining`: at most how many of a set's members are this one or more common.
+def _rare_members_first(sets: DataFrame, owners: DataFrame) -> DataFrame:
+    """The owners' members with `remaining`: how many of the set are this one or more common.
 
-    A set too large to sort in one task is scattered instead, and each of its members reports the
-    whole size. That bound is looser, and still loses no pair.
+    A set too large to sort in one task is numbered across several.
     """
-    frequencies = all_sets.groupBy("member").agg(F.count("*").alias("frequency"))
-    scatter = F.when(F.col("n") > LARGEST_SORTED_SET, F.col("member"))
-    order = Window.partitionBy("owner", scatter).orderBy("frequency", "member")
-    remaining = (F.col("n") - F.row_number().over(order) + 1).alias("remaining")
-    return lookup_join(sized_sets, frequencies, "member").select("owner", "member", "n", remaining)
+    frequencies = sets.groupBy("member").agg(F.count("*").alias("frequency"))
+    members = lookup_join(lookup_join(sets, owners, "owner"), frequencies, "member")
+    order, is_large = ["frequency", "member"], F.col("n") > LARGEST_SORTED_SET
+    position = F.row_number().over(Window.partitionBy("owner").orderBy(*order))
+    numbered = members.where(~is_large).withColumn("position", position)
+    if not owners.where(is_large).isEmpty():
+        large = materialize(members.where(is_large))
+        numbered = numbered.unionByName(with_position(large, ["owner"], order))
+    return numbered.selectExpr("owner", "member", "n", "n - position + 1 AS remaining")
 
 
 def _with_jaccard(pairs: DataFrame) -> DataFrame:
@@ -174,39 +184,3 @@ def score_pairs(
     scored = _with_jaccard(sized.join(counts, ["a", "b"], "left").fillna(0, ["n_shared"]))
     is_similar = F.coalesce(F.col("jaccard") >= threshold, F.lit(False))
     return ITEMS.named(scored.withColumn("is_similar", is_similar))
-
-
-def nearest_audiences(interactions: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each item's `k` most similar items by exact Jaccard, however low; larger ids win ties.
-
-    The product leaves out the items that share nothing but one prolific user. Among those, the
-    smallest audiences score best, so that user's `k` + 1 smallest items stand in for all the rest.
-    """
-    sets = materialize(ITEMS.sets(interactions))
-    # Audience sizes take the place of ratings, so that a pair's sums reveal both sizes.
-    sizes = set_sizes(sets).selectExpr("owner", "double(n) AS rating")
-    cells = with_anchors(lookup_join(sets, sizes, "owner"))
-    met = multiply(cells, cells).pairs(best_per_group(_jaccard_array, k))
-    met = met.selectExpr(
-        "a", "b", "rint(sum_a / n_shared) AS n_a", "rint(sum_b / n_shared) AS n_b", "n_shared"
-    )
-
-    anchored = cells.where("member = anchor").selectExpr("owner", "member", "rating AS n")
-    smallest = top_k(anchored, ["member"], [F.col("n"), F.desc("owner")], k + 1)
-    stand_ins = lookup_join(
-        on_side(anchored, "a", "member"), on_side(smallest, "b", "member"), "member"
-    )
-    candidates = (
-        met.union(stand_ins.selectExpr("a", "b", "n_a", "n_b", "1"))
-        .where("a <> b")
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
-    best = top_k(_with_jaccard(candidates), ["a"], [F.desc("jaccard"), F.desc("b")], k)
-    return best.selectExpr("a AS item_id", "rank", "b AS neighbor_id", "n_shared", "jaccard")
-
-
-def _jaccard_array(sums: Sums) -> np.ndarray:
-    n_shared = sums["n_shared"]
-    union = np.rint((sums["sum_a"] + sums["sum_b"]) / n_shared) - n_shared
-    return np.where(sums["a"] != sums["b"], n_shared / union, np.nan)

@@ -6,26 +6,21 @@ Every predictor takes the training cells and distinct requests, and returns one
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelink.config import TEXTBOOK, Settings
 from tastelink.functions.numbers import WEIGHT_DECIMALS, clip, comparable
-from tastelink.functions.tiles import Selection, everything
-from tastelink.operators.correlation import (
-    item_similarity,
-    most_positive,
-    neighbor_weights,
-    pair_similarity,
-    top_k_neighbors,
-)
-from tastelink.operators.jaccard import similarity_graph
+from tastelink.operators.correlation import top_k_neighbors, weigh_asked
+from tastelink.operators.jaccard import SimilarityGraph, similarity_graph
 from tastelink.operators.minhash import lsh_graph
-from tastelink.operators.overlap import ITEMS, USERS, neighbors_of_both
+from tastelink.operators.overlap import ITEMS, USERS, adjacency, neighbors_of_both
 from tastelink.operators.ratings import PAIR, user_means
-from tastelink.operators.request_neighbors import request_neighbors
+from tastelink.operators.request_neighbors import (
+    count_and_cut,
+    request_neighbors,
+    strongest_neighbors,
+)
 from tastelink.operators.skew import lookup_join
 from tastelink.scratch import materialize
 
@@ -87,28 +82,18 @@ def predict_user_cf(
     return fill_cold_start(requests, scores, means, settings)
 
 
-def usable_neighbors(similarity: DataFrame, settings: Settings = TEXTBOOK) -> DataFrame:
-    """The correlated item pairs that may contribute to a prediction, as an adjacency list."""
-    if not settings.signed_item_weights:
-        similarity = similarity.where(F.col("pearson") > 0)
-    return neighbor_weights(materialize(similarity), ITEMS, settings.centering)
-
-
-def item_weights(train: DataFrame, settings: Settings = TEXTBOOK) -> DataFrame:
-    """Every item's usable neighbours: `item_id`, `neighbor_id`, `n_shared` and `weight`."""
-    return usable_neighbors(item_similarity(train, settings.min_overlap), settings)
+def usable_neighbors(neighbors: DataFrame, settings: Settings = TEXTBOOK) -> DataFrame:
+    """The item neighbours that may contribute: other items with a weight of an allowed sign."""
+    allowed = "weight IS NOT NULL" if settings.signed_item_weights else "weight > 0"
+    return neighbors.where(f"item_id <> neighbor_id AND {allowed}")
 
 
 def item_neighbors(
-    requests: DataFrame,
-    train: DataFrame,
-    settings: Settings = TEXTBOOK,
-    select: Selection = everything,
+    requests: DataFrame, train: DataFrame, settings: Settings = TEXTBOOK
 ) -> DataFrame:
     """Per request, the user's own items with a usable `weight` to the item, and their `rating`."""
     cells = train.select(*PAIR, "rating")
-    neighbors = request_neighbors(requests, cells, ITEMS, settings, select)
-    return neighbors if settings.signed_item_weights else neighbors.where("weight > 0")
+    return usable_neighbors(request_neighbors(requests, cells, ITEMS, settings), settings)
 
 
 def listed_item_neighbors(requests: DataFrame, train: DataFrame, weights: DataFrame) -> DataFrame:
@@ -117,11 +102,27 @@ def listed_item_neighbors(requests: DataFrame, train: DataFrame, weights: DataFr
 
 
 def item_neighbors_lsh(
-    requests: DataFrame, train: DataFrame, pairs: DataFrame, settings: Settings = TEXTBOOK
+    requests: DataFrame, train: DataFrame, graph: SimilarityGraph, settings: Settings = TEXTBOOK
 ) -> DataFrame:
-    """`item_neighbors` among similar-audience `pairs`: `jaccard` selects, correlation weighs."""
-    similarity = pair_similarity(train, ITEMS, pairs, settings.min_overlap)
-    return listed_item_neighbors(requests, train, usable_neighbors(similarity, settings))
+    """`item_neighbors` among the links of a `graph`: `jaccard` selects, correlation weighs.
+
+    Requests and histories meet on the groups of equal audiences, so a group is never paired out,
+    and only the item pairs that some request needs are correlated.
+    """
+    groups = graph.groups.selectExpr("owner AS item_id", "group_id")
+    asking = lookup_join(requests, groups, "item_id")
+    histories = lookup_join(train, groups, "item_id")
+    met = neighbors_of_both(
+        asking.selectExpr("user_id", "group_id AS item_id", "item_id AS requested"),
+        materialize(
+            histories.selectExpr("user_id", "group_id AS neighbor_id", "item_id AS rated", "rating")
+        ),
+        adjacency(graph.links.select("a", "b", "jaccard"), ITEMS),
+    )
+    asked = met.selectExpr(
+        "user_id", "requested AS item_id", "rated AS neighbor_id", "rating", "jaccard"
+    )
+    return usable_neighbors(weigh_asked(asked, train, ITEMS, settings), settings)
 
 
 def rank_neighbors(
@@ -131,23 +132,21 @@ def rank_neighbors(
 
     Where unknown weights take places, they are counted instead of listed. They rank as weight 1
     under the requested item's id, which moves every neighbour behind them down by their number.
+    Neighbours that are already cut must bring the count `n_known` of all.
     """
     if not settings.unknown_weights_take_places:
         return top_k_neighbors(neighbors, PAIR, settings.k)
-    neighbors = materialize(neighbors)
-    known = neighbors.groupBy(*PAIR).agg(F.count("*").alias("n_known"))
-    unknown = lookup_join(known, means, "user_id").select(
-        *PAIR, (F.col("n_ratings") - F.col("n_known")).alias("n_unknown")
-    )
+    if "n_known" not in neighbors.columns:
+        neighbors = count_and_cut(neighbors, settings.k)
+    best = top_k_neighbors(neighbors, PAIR, settings.k)
     is_perfect = comparable(F.col("weight"), WEIGHT_DECIMALS) >= 10.0**WEIGHT_DECIMALS
     outranks_unknown = is_perfect & (F.col("neighbor_id") > F.col("item_id"))
-    places_lost = F.when(outranks_unknown, 0).otherwise(F.col("n_unknown"))
+    places_lost = F.when(outranks_unknown, 0).otherwise(F.col("n_ratings") - F.col("n_known"))
     return (
-        top_k_neighbors(neighbors, PAIR, settings.k)
-        .join(unknown, PAIR)
+        lookup_join(best, means.select("user_id", "n_ratings"), "user_id")
         .where(F.col("rank") + places_lost <= settings.k)
         .withColumn("rank", (F.col("rank") + places_lost).cast("int"))
-        .drop("n_unknown")
+        .drop("n_known", "n_ratings")
     )
 
 
@@ -166,12 +165,8 @@ def score_item_based(
 
 def nearest_items(train: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """The `item_neighbors` that win one of a request's places, with their `rank`."""
-    needs_all = settings.signed_item_weights or settings.unknown_weights_take_places
-    select = everything if needs_all else most_positive(settings)
-    # Every defined weight is ranked, so that a negative one does not count as unknown.
-    neighbors = item_neighbors(requests, train, replace(settings, signed_item_weights=True), select)
-    nearest = rank_neighbors(neighbors, user_means(train), settings)
-    return nearest if settings.signed_item_weights else nearest.where("weight > 0")
+    neighbors = strongest_neighbors(requests, train.select(*PAIR, "rating"), ITEMS, settings)
+    return usable_neighbors(rank_neighbors(neighbors, user_means(train), settings), settings)
 
 
 def predict_item_cf(
@@ -205,7 +200,7 @@ def predict_item_cf_lsh(
 ) -> DataFrame:
     """Predict from all the user's items that the signature search pairs with the requested one."""
     graph = lsh_graph(train, settings, min_shared=settings.min_overlap)
-    return _predict_from_pairs(train, requests, graph.pairs(), settings)
+    return _predict_from_graph(train, requests, graph, settings)
 
 
 def predict_item_cf_similar(
@@ -213,11 +208,11 @@ def predict_item_cf_similar(
 ) -> DataFrame:
     """Like `predict_item_cf_lsh`, over the exact similar pairs."""
     graph = similarity_graph(train, ITEMS, settings.threshold, min_shared=settings.min_overlap)
-    return _predict_from_pairs(train, requests, graph.pairs(), settings)
+    return _predict_from_graph(train, requests, graph, settings)
 
 
-def _predict_from_pairs(
-    train: DataFrame, requests: DataFrame, pairs: DataFrame, settings: Settings
+def _predict_from_graph(
+    train: DataFrame, requests: DataFrame, graph: SimilarityGraph, settings: Settings
 ) -> DataFrame:
-    scores = score_item_based(item_neighbors_lsh(requests, train, pairs, settings), settings)
+    scores = score_item_based(item_neighbors_lsh(requests, train, graph, settings), settings)
     return fill_cold_start(requests, scores, user_means(train), settings)

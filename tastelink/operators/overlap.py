@@ -88,10 +88,15 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return swap_where(doubled, "turn").drop("turn")
 
 
+def adjacency(pairs: DataFrame, axis: Axis) -> DataFrame:
+    """`symmetrize` for pairs that are known to be listed once, which needs no shuffle."""
+    ends = both_directions(axis.unnamed(pairs))
+    return ends.withColumnsRenamed({"a": axis.owner, "b": "neighbor_id"})
+
+
 def symmetrize(pairs: DataFrame, axis: Axis = ITEMS) -> DataFrame:
-    """Unordered pairs as an adjacency list: a row for each end, with the other as `neighbor_id`."""
-    adjacency = both_directions(axis.unnamed(pairs))
-    return adjacency.withColumnsRenamed({"a": axis.owner, "b": "neighbor_id"})
+    """Unordered pairs as an adjacency list: one row per end, with the other as `neighbor_id`."""
+    return adjacency(in_id_order(axis.unnamed(pairs)).distinct(), axis)
 
 
 def count_shared(pairs: DataFrame, sized_sets: DataFrame) -> DataFrame:
@@ -138,13 +143,13 @@ def neighbors_of_both(requests: DataFrame, of_user: DataFrame, of_item: DataFram
     """For each request, every `neighbor_id` listed both under its user and under its item.
 
     Each request walks whichever of its two lists is shorter and probes the other, so neither a
-    prolific user nor a blockbuster is unfolded once per request.
+    prolific user nor a blockbuster is unfolded once per request. Further columns are kept.
     """
-    sized = requests.select("user_id", "item_id")
+    sized = requests
     for key, lists in (("user_id", of_user), ("item_id", of_item)):
         sized = lookup_join(sized, lists.groupBy(key).agg(F.count("*").alias(f"n_{key}")), key)
     by_user = (F.col("n_user_id") <= F.col("n_item_id")).alias("by_user")
-    routed = materialize(sized.select("user_id", "item_id", by_user))
+    routed = materialize(sized.select(*requests.columns, by_user))
 
     via_user = tiled_join(routed.where("by_user"), of_user, "user_id")
     via_item = tiled_join(routed.where("not by_user"), of_item, "item_id")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelink.operators.jaccard import SimilarityGraph
+from tastelink.operators.reports import labelled_union, total
+
 ITEM_PAIR = ["item_a", "item_b"]
 
 
@@ -42,12 +45,26 @@ def reconcile_pairs(found: DataFrame, listed: DataFrame) -> DataFrame:
 
 def pair_precision_recall(found: DataFrame, listed: DataFrame) -> DataFrame:
     """One row of `tp`, `fp`, `fn`, `precision` and `recall`, taking the list as the truth."""
-    status, tp = F.col("status"), F.col("tp")
+    status = F.col("status")
     counts = reconcile_pairs(found, listed).agg(
         F.count_if(status == "both").alias("tp"),
         F.count_if(status == "found_only").alias("fp"),
         F.count_if(status == "listed_only").alias("fn"),
     )
+    return _with_rates(counts)
+
+
+def graph_precision_recall(graph: SimilarityGraph, listed: DataFrame) -> DataFrame:
+    """`pair_precision_recall` of a graph's pairs, which are counted and never spelled out."""
+    listed = listed.select(*ITEM_PAIR).distinct().withColumn("n_pairs", F.lit(1))
+    sides = {"found": graph.counted_links(), "listed": listed, "both": graph.among(listed)}
+    found, given, both = (total(F.when(F.col("side") == side, F.col("n_pairs"))) for side in sides)
+    pairs = labelled_union("side", {side: rows.select("n_pairs") for side, rows in sides.items()})
+    return _with_rates(pairs.agg(both, found - both, given - both).toDF("tp", "fp", "fn"))
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    tp = F.col("tp")
     return counts.select(
         "*",
         F.try_divide(tp, tp + F.col("fp")).alias("precision"),

@@ -20,7 +20,7 @@ but their common anchor are absent.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,9 +42,9 @@ MANY_TILES = 1024
 MEETINGS_PER_ROW = 10
 FEW_MEETINGS = 10_000
 
-CELL_COLUMNS = ("owner", "member", "rating", "anchor", "anchor_rating")
+CELL_COLUMNS = ("owner", "member", "rating", "origin", "anchor", "anchor_rating")
 SUMS_SCHEMA = (
-    "a long, b long, n_shared long,"
+    "a long, b long, n_shared long, origin_gap double,"
     " sum_a double, sum_b double, sum_aa double, sum_bb double, sum_ab double"
 )
 # A member's anchored entries are kept under a key of their own, so that a visit that passes them
@@ -54,23 +54,27 @@ _BOTH_LISTS_IF = "explode(if({}, array(member, xxhash64(member)), array(member))
 _LISTS_OF_VISIT = _BOTH_LISTS_IF.format("meets_anchored")
 
 
-def with_anchors(sets: DataFrame) -> DataFrame:
-    """Store the cells with their owner's `anchor` and `anchor_rating`; null if it has none."""
+def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
+    """Store the cells with their owner's `anchor` and `anchor_rating`, null if it has none.
+
+    `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
+    """
     frequencies = sets.groupBy("member").count().where(f"count > {HOT_MEMBER}")
     marked = lookup_join(sets, frequencies, "member", "left")
-    anchors = (
-        lookup_join(sets, frequencies, "member")
-        .groupBy("owner")
-        .agg(F.expr("max(struct(count, member, rating)) AS top"))
-        .selectExpr("owner", "top.member AS anchor", "top.rating AS anchor_rating")
+    top = F.expr("max(struct(count, member, rating)) FILTER (WHERE count > 0) AS top")
+    owners = (
+        marked.groupBy("owner")
+        .agg(origin.alias("origin"), top)
+        .selectExpr("owner", "origin", "top.member AS anchor", "top.rating AS anchor_rating")
     )
-    anchored = lookup_join(marked, anchors, "owner", "left")
+    anchored = lookup_join(marked, owners, "owner")
     return materialize(anchored.withColumnRenamed("count", "hot_frequency"))
 
 
 def without_anchors(sets: DataFrame) -> DataFrame:
     """The cells in the form of `with_anchors`, for a product in which no pair may be absent."""
     blanks = {"hot_frequency": "long", "anchor": "long", "anchor_rating": "double"}
+    sets = sets if "origin" in sets.columns else sets.withColumn("origin", F.lit(0.0))
     return sets.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
 
 
@@ -86,6 +90,7 @@ class Product:
         entries: The entries, each under its `list` key.
         lengths: The number of entries per list.
         carried: Further columns of the entries, constant per owner, that `answers` passes on.
+        riders: Those of them that hold ratings of members outside both tables, and count too.
     """
 
     visits: DataFrame
@@ -94,6 +99,7 @@ class Product:
     entries: DataFrame
     lengths: DataFrame
     carried: list[str]
+    riders: Sequence[str]
     n_tiles: int
 
     def pairs(self, select: Selection) -> DataFrame:
@@ -101,44 +107,53 @@ class Product:
         pairs = self._per_tile(lambda tile: tile.pairs(select), StructType.fromDDL(SUMS_SCHEMA))
         return pairs if self.heavy_visits is None else pairs.unionByName(self.heavy_pairs())
 
-    def answers(self, select: Selection) -> DataFrame:
+    def answers(self, select: Selection, counted: Selection | None = None) -> DataFrame:
         """For each `member` that a tiled owner `a` asks about, the selected `b` that hold it.
 
         Rows have the pair's sums, `b`'s `rating` of the member and its carried columns. Only pairs
-        that share two or more members are considered.
+        that share two or more members are considered. With `counted`, `n_counted` tells how many
+        of the question's pairs that selection picks.
         """
         schema = StructType.fromDDL(f"{SUMS_SCHEMA}, member long, rating double")
         for name in self.carried:
             schema.add(self.entries.schema[name])
-        return self._per_tile(lambda tile: tile.answers(select), schema)
+        if counted:
+            schema.add("n_counted", "long")
+        return self._per_tile(lambda tile: tile.answers(select, counted), schema)
 
     def heavy_pairs(self) -> DataFrame:
         """The sums of all pairs whose `a` is heavy."""
 
         def side(cells: DataFrame, name: str, lists: str) -> DataFrame:
-            sided = (f"{column} AS {column}_{name}" for column in CELL_COLUMNS[1:])
+            columns = *CELL_COLUMNS[1:], *self.riders
+            sided = (f"{column} AS {column}_{name}" for column in columns)
             return cells.selectExpr(f"owner AS {name}", *sided, lists)
 
+        def centred(name: str) -> list[Column]:
+            return [F.col(f"{name}_{end}") - F.col(f"origin_{end}") for end in "ab"]
+
         visits = side(self.heavy_visits.where("NOT asks"), "a", _LISTS_OF_VISIT)
-        anchor_ratings = (
-            F.expr(f"if(anchor_a = anchor_b, anchor_rating_{name}, NULL) AS of_{name}")
-            for name in "ab"
-        )
-        met = (
+        travelling = {"anchor_rating": "same_anchor", **dict.fromkeys(self.riders, "true")}
+        per_owner = [f"{name}_{end}" for name in ("origin", *travelling) for end in "ab"]
+        sums = (
             tiled_join(visits, side(self.entries, "b", "list"), "list")
             # Not written as an equality, which would become a join key and undo the tiling.
             .where("member_a ^ member_b = 0")
-            .groupBy("a", "b", *anchor_ratings)
-            .agg(*moment_sums(F.col("rating_a"), F.col("rating_b")))
+            .groupBy("a", "b", F.expr("anchor_a = anchor_b AS same_anchor"), *per_owner)
+            .agg(*moment_sums(*centred("rating")))
         )
-        on_anchor = moment_terms(F.col("of_a"), F.col("of_b"))
-        on_anchor["n_shared"] = F.col("of_a").isNotNull().cast("long")
-        totals = {name: F.col(name) + F.zeroifnull(term) for name, term in on_anchor.items()}
-        return met.withColumns(totals).drop("of_a", "of_b")
+        for name, same_member in travelling.items():
+            shared = F.expr(f"{same_member} AND {name}_a IS NOT NULL AND {name}_b IS NOT NULL")
+            terms = moment_terms(*centred(name)) | {"n_shared": F.lit(1)}
+            sums = sums.withColumns(
+                {key: F.col(key) + F.when(shared, term).otherwise(0) for key, term in terms.items()}
+            )
+        gap = F.expr("origin_a - origin_b")
+        return sums.withColumn("origin_gap", gap).drop("same_anchor", *per_owner)
 
     def _pages(self) -> DataFrame:
         """Each list in rows of about `ENTRIES_PER_PAGE` entries, one array per column."""
-        columns = ["owner", "rating", "anchor_rating", *self.carried]
+        columns = ["owner", "rating", "origin", "anchor_rating", *self.carried]
         long_lists = self.lengths.where(f"length > {ENTRIES_PER_PAGE}")
         page = F.expr(f"pmod(xxhash64(owner), ceil(length / {ENTRIES_PER_PAGE}))")
         return (
@@ -179,16 +194,15 @@ def multiply(
     left: DataFrame,
     right: DataFrame,
     questions: DataFrame | None = None,
-    holders_asked: int | None = None,
+    riders: Sequence[str] = (),
 ) -> Product:
     """Measure the product of two tables in the form of `with_anchors`, and route every owner.
 
     `questions` are (`owner`, `member`) rows for `Product.answers`; with them, only their owners
-    are multiplied. `holders_asked` is how many holders of a member the caller would compare for
-    a question among the `direct_visits`, by default all.
+    are multiplied. `riders` names the columns of both tables that `Product.riders` describes.
     """
     meets_anchored = "hot_frequency IS NOT NULL AND member <> anchor AS meets_anchored"
-    visits = left.selectExpr(*CELL_COLUMNS, meets_anchored, "false AS asks")
+    visits = left.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks")
     if questions is not None:
         asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
         rated = rows_with_key(visits, "owner", questions)
@@ -196,7 +210,7 @@ def multiply(
     entries = right.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
     lengths = materialize(entries.groupBy("list").count().toDF("list", "length"))
 
-    routes = _routes(visits, lengths, holders_asked)
+    routes = _routes(visits, lengths)
     meetings = dict(routes.groupBy("route").sum("meetings").collect())
     by_route = {"tile": visits}
     if meetings.keys() - {"tile"}:
@@ -216,14 +230,14 @@ def multiply(
         entries=entries,
         lengths=lengths,
         carried=[name for name in entries.columns if name not in (*CELL_COLUMNS, "list")],
+        riders=riders,
         n_tiles=cores * max(waves, 1),
     )
 
 
-def _routes(visits: DataFrame, lengths: DataFrame, holders_asked: int | None) -> DataFrame:
+def _routes(visits: DataFrame, lengths: DataFrame) -> DataFrame:
     """Each owner's number of `meetings`, and its cheapest `route`: tile, heavy or direct."""
     lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
-    holders = "length" if holders_asked is None else f"least(length, {holders_asked})"
     loads = (
         lookup_join(lists, lengths, "list", "left")
         .fillna(0, ["length"])
@@ -231,7 +245,7 @@ def _routes(visits: DataFrame, lengths: DataFrame, holders_asked: int | None) ->
         .agg(
             F.expr("sum(if(meets_anchored OR list = member, length + 1, 0)) AS meetings"),
             F.expr("sum(if(asks, 0, length + 1)) AS rows_if_heavy"),
-            F.expr(f"sum(if(asks, double({holders}), NULL)) AS holders"),
+            F.expr("sum(if(asks, double(length), NULL)) AS holders"),
             F.expr("count_if(NOT asks) AS n_rated"),
         )
         .selectExpr("*", "holders * (n_rated + 1) AS rows_if_direct")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastelink.config import LIST_LENGTH, TEXTBOOK, Settings
 from tastelink.functions.numbers import SCORE_DECIMALS, comparable
 from tastelink.functions.tiles import Sums, best_per_group
-from tastelink.operators.correlation import best_neighbors
+from tastelink.operators.neighbor_lists import best_neighbors
 from tastelink.operators.overlap import ITEMS, USERS
 from tastelink.operators.products import multiply, without_anchors
 from tastelink.operators.ratings import PAIR, user_means

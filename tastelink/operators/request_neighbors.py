@@ -7,14 +7,22 @@ the request's member that have a weight with its owner.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelink.config import Settings
-from tastelink.functions.tiles import Selection, everything
-from tastelink.operators.correlation import neighbor_weights, pair_similarity, weigh
+from tastelink.functions.similarity import rating_origin
+from tastelink.functions.tiles import everything
+from tastelink.operators.correlation import (
+    correlated,
+    strongest,
+    top_k_neighbors,
+    weigh,
+    weigh_asked,
+)
 from tastelink.operators.overlap import Axis, neighbors_of_both
 from tastelink.operators.products import Product, multiply, questions_of, with_anchors
 from tastelink.operators.ratings import PAIR
@@ -23,53 +31,61 @@ from tastelink.scratch import materialize
 
 
 def request_neighbors(
-    requests: DataFrame,
-    train: DataFrame,
-    axis: Axis,
-    settings: Settings,
-    select: Selection = everything,
+    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings
 ) -> DataFrame:
     """A row per request and `neighbor_id`, with `weight`, `n_shared` and the neighbour's `rating`.
 
-    Further columns of `train` must be constant per owner, and come out as the neighbour's. At
-    least the neighbours that `select` picks are returned.
+    Further columns of `train` must be constant per owner, and come out as the neighbour's.
     """
     product = request_product(requests, train, axis)
-    parts = [tiled_neighbors(product, axis, settings, select)]
-    if product.direct_visits is not None:
-        parts.append(direct_neighbors(product.direct_visits, train, train, axis, settings))
-    if product.heavy_visits is not None:
-        parts.append(_heavy_neighbors(product, train, axis, settings))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def request_product(
-    requests: DataFrame, train: DataFrame, axis: Axis, holders_asked: int | None = None
-) -> Product:
-    """The matrix times itself along an axis, for the owners that the requests name."""
-    sets = with_anchors(axis.sets(train, *(name for name in train.columns if name not in PAIR)))
-    return multiply(sets, sets, axis.sets(requests), holders_asked)
+    kept = f"member AS {axis.member}", "rating", *product.carried
+    tiled = weigh(product.answers(everything), axis, settings, *kept)
+    return reduce(DataFrame.unionByName, _untiled_neighbors(product, train, axis, settings), tiled)
 
 
-def tiled_neighbors(
-    product: Product, axis: Axis, settings: Settings, select: Selection
+def strongest_neighbors(
+    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings
 ) -> DataFrame:
-    """The selected neighbours of the requests whose owner fits a tile."""
+    """At least those `request_neighbors` that can win one of a request's `settings.k` places.
+
+    The others are dropped in the task that finds them. Where unknown weights take places, rows
+    also have `n_known`, the number of the request's neighbours before that cut.
+    """
+    product = request_product(requests, train, axis)
+    select = strongest(settings, settings.signed_item_weights)
     kept = f"member AS {axis.member}", "rating", *product.carried
-    return weigh(product.answers(select), axis, settings, *kept)
+    others = _untiled_neighbors(product, train, axis, settings)
+    if settings.unknown_weights_take_places:
+        answers = product.answers(select, counted=correlated(settings))
+        tiled = weigh(answers, axis, settings, *kept, "n_counted AS n_known")
+        others = [count_and_cut(rows, settings.k) for rows in others]
+    else:
+        tiled = weigh(product.answers(select), axis, settings, *kept)
+    return reduce(DataFrame.unionByName, others, tiled)
 
 
-def direct_neighbors(
-    visits: DataFrame, holders: DataFrame, train: DataFrame, axis: Axis, settings: Settings
-) -> DataFrame:
-    """Neighbours among the cells `holders`, found by comparing just the pairs in question."""
-    ends = [axis.owner, "neighbor_id"]
-    holders = holders.withColumnRenamed(axis.owner, "neighbor_id")
-    asked = materialize(tiled_join(axis.named(questions_of(visits)), holders, axis.member))
-    pairs = asked.select(F.least(*ends).alias(axis.a), F.greatest(*ends).alias(axis.b)).distinct()
-    pairs = pairs.where(F.col(axis.a) != F.col(axis.b))
-    similarity = pair_similarity(train, axis, pairs, settings.min_overlap)
-    return asked.join(neighbor_weights(similarity, axis, settings.centering), ends)
+def count_and_cut(neighbors: DataFrame, k: int) -> DataFrame:
+    """Each request's `k` best neighbours, with the number `n_known` of all."""
+    known = neighbors.groupBy(*PAIR).agg(F.count("*").alias("n_known"))
+    return top_k_neighbors(neighbors, PAIR, k).drop("rank").join(known, PAIR)
+
+
+def request_product(requests: DataFrame, train: DataFrame, axis: Axis) -> Product:
+    """The matrix times itself along an axis, for the owners that the requests name."""
+    sets = axis.sets(train, *(name for name in train.columns if name not in PAIR))
+    sets = with_anchors(sets, rating_origin())
+    return multiply(sets, sets, axis.sets(requests))
+
+
+def _untiled_neighbors(
+    product: Product, train: DataFrame, axis: Axis, settings: Settings
+) -> Iterator[DataFrame]:
+    if product.direct_visits is not None:
+        holders = train.withColumnRenamed(axis.owner, "neighbor_id")
+        asked = tiled_join(axis.named(questions_of(product.direct_visits)), holders, axis.member)
+        yield weigh_asked(asked, train, axis, settings)
+    if product.heavy_visits is not None:
+        yield _heavy_neighbors(product, train, axis, settings)
 
 
 def _heavy_neighbors(

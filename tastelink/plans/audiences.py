@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastelink.config import CLASSIC, DEFAULT_SEED, NARROW_HASHES, TEXTBOOK, high_recall_banding
 from tastelink.operators import graph, jaccard, minhash, sketches
 from tastelink.operators.copies import group_copies
+from tastelink.operators.neighbor_lists import nearest_audiences
 from tastelink.operators.overlap import ITEMS, USERS
 from tastelink.operators.pair_lists import ITEM_PAIR, reconcile_pairs
 from tastelink.operators.ratings import has_ids
@@ -50,7 +51,7 @@ def similar_pairs_export(
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every item the ten items with the most similar audience, however low that is."""
-    return jaccard.nearest_audiences(inputs.interactions(spark, data_dir))
+    return nearest_audiences(inputs.interactions(spark, data_dir))
 
 
 def identical_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

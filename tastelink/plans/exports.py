@@ -93,6 +93,12 @@ def compare_methods_job(
     return report.select("method", "n_scored", *BUCKET_COLUMNS, "rmse", "mae")
 
 
+def cf_workload_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the comparisons of each neighbourhood job, to show what the signature search saves."""
+    folder = output_folder(spark, output_dir)
+    return csv_jobs.estimate_workload(spark, *_export_paths(data_dir), folder).rows
+
+
 def _export_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "rating_lines"), table_path(data_dir, "request_lines")
 

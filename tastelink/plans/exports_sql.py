@@ -152,3 +152,22 @@ WITH {_ERRORS},
 warm AS (SELECT * FROM errors WHERE item_id IN (SELECT item_id FROM train))
 SELECT method, count(error) AS n_scored, {ERROR_BUCKETS}, {RMSE}, avg(error) AS mae
 FROM methods LEFT JOIN warm USING (method) GROUP BY method"""
+
+CF_WORKLOAD_JOB = f"""
+WITH {_SPLIT}, {_banded("train")},
+loads AS (
+    SELECT (SELECT count(*) FROM train t WHERE t.item_id = r.item_id) AS n_raters,
+           (SELECT count(*) FROM train t WHERE t.user_id = r.user_id) AS n_rated,
+           (SELECT count(*) FROM banded WHERE item_a = r.item_id) AS n_similar
+    FROM requests r
+),
+counted AS (
+    SELECT method, if(n_raters = 0 OR n_rated = 0, 0,
+        CASE method WHEN 'user_cf' THEN n_raters WHEN 'item_cf_top_k' THEN n_rated
+                    ELSE n_similar END) AS n
+    FROM (VALUES ('user_cf'), ('item_cf_top_k'), ('item_cf_lsh')) methods(method)
+    LEFT JOIN loads ON true
+)
+SELECT method, count(n) AS n_requests, count(*) FILTER (n = 0) AS n_without,
+       coalesce(sum(n), 0)::BIGINT AS n_comparisons, coalesce(max(n), 0) AS max_comparisons
+FROM counted GROUP BY method"""

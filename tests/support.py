@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tastelink.functions import tiles
-from tastelink.operators import jaccard, minhash, overlap, products, recommend, skew
+from tastelink.operators import blockbusters, jaccard, minhash, overlap, products, recommend, skew
 from tastelink.sources.tables import SCHEMAS, table_path
 
 PAIRS = "user_id long, item_id long"
@@ -105,14 +105,17 @@ def run_all(task: Callable[[str], Any], names: Iterable[str]) -> dict[str, Futur
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def lower_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
@@ -122,6 +125,7 @@ def lower_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
         (overlap, "MEMBERS_PER_PAGE", 3),
         (jaccard, "LARGEST_SORTED_SET", 12),
         (minhash, "LARGEST_PAIRED_BUCKET", 3),
+        (blockbusters, "PAIRS_PER_CELL", 1),
         (products, "HOT_MEMBER", 10),
         (products, "ENTRIES_PER_PAGE", 5),
         (products, "HEAVY_OWNER", 150),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastelink.operators import panels, products
+from tastelink.operators import correlation, panels, products
 from tastelink.operators.blend import fit_blend
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.ratings import sample_cells
@@ -17,6 +17,7 @@ from tastelink.operators.sketches import audience_sketches, estimate_jaccard, ne
 from tastelink.plans import (
     audiences,
     audiences_sql,
+    inputs,
     matrix,
     matrix_sql,
     neighbors,
@@ -25,7 +26,7 @@ from tastelink.plans import (
     quality_sql,
 )
 from tastelink.sources.csv_files import read_requests
-from tests.support import CELLS, assert_same_table, frame, keyed, run_sql
+from tests.support import CELLS, assert_same_table, frame, keyed, lower_size_limits, run_sql
 
 PAIR = "user_id item_id"
 
@@ -48,7 +49,7 @@ def test_jaccard_estimates_cover_the_known_pairs(spark, data_dir, tmp_path):
     exact = keyed(run_sql(known, data_dir), "item_a item_b", "jaccard")
     estimates = audiences.jaccard_estimates(spark, data_dir, str(tmp_path))
     assert keyed(estimates, "item_a item_b", "estimate") == pytest.approx(exact)
-    assert (tmp_path / "sketches" / "_SUCCESS").exists()
+    assert not spark.read.parquet(str(tmp_path / "sketches")).isEmpty()
 
 
 def test_reach_is_exact_for_small_audiences(spark, awkward_dir):
@@ -98,6 +99,21 @@ def test_panels_are_nearly_as_accurate_as_all_neighbors(spark, sample_dir, monke
     assert math.sqrt(squared / squared_exact) <= 1.01
 
 
+def test_panels_bound_the_comparisons_and_ignore_size_limits(spark, awkward_dir, monkeypatch):
+    split, compared = inputs.split(spark, awkward_dir), []
+    pair_similarity = correlation.pair_similarity
+
+    def counted(cells, axis, pairs, min_overlap):
+        compared.append(pairs.count())
+        return pair_similarity(cells, axis, pairs, min_overlap)
+
+    monkeypatch.setattr(correlation, "pair_similarity", counted)
+    usual = panels.predict_from_panels(split.train, split.requests, panel_size=3).toArrow()
+    assert 0 < sum(compared) <= 3 * len(usual)
+    lower_size_limits(monkeypatch)
+    assert_same_table(panels.predict_from_panels(split.train, split.requests, panel_size=3), usual)
+
+
 def test_sampled_requests_are_a_fair_fifth_and_read_back(spark, sample_dir, tmp_path):
     cells = keyed(run_sql(matrix_sql.RATING_MATRIX, sample_dir), PAIR, "rating")
     chosen = keyed(matrix.sample_test_requests(spark, sample_dir, str(tmp_path)), PAIR, "rating")

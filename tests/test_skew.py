@@ -9,14 +9,17 @@ from tastelink.config import CLASSIC
 from tastelink.operators import copies
 from tastelink.operators.correlation import user_similarity
 from tastelink.operators.graph import clusters, connected_components
-from tastelink.operators.jaccard import nearest_audiences, similarity_graph
+from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.minhash import similar_items
-from tastelink.operators.neighborhood import predict_user_cf
-from tastelink.operators.overlap import USERS
-from tastelink.operators.request_neighbors import request_product
+from tastelink.operators.neighbor_lists import nearest_audiences
+from tastelink.operators.neighborhood import predict_item_cf_lsh, predict_user_cf
+from tastelink.operators.overlap import ITEMS, USERS
+from tastelink.operators.pair_lists import graph_precision_recall
+from tastelink.operators.request_neighbors import request_product, strongest_neighbors
 from tastelink.operators.skew import lookup_join, tiled_join, top_k, with_position
 from tastelink.plans import inputs
-from tests.support import keyed, session_settings
+from tastelink.session import FORCE_SKEW_SPLITS
+from tests.support import PAIRS, frame, keyed, session_settings
 
 N_ROWS = 90_000
 AS_IF_LARGE = {
@@ -47,6 +50,16 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(rows):
     assert sum(loads) == N_ROWS and max(loads) < N_ROWS / 10
 
 
+def test_lookup_leaves_the_session_alone_and_refuses_one_that_cannot_split(spark):
+    session = spark.newSession()
+    session.conf.unset(FORCE_SKEW_SPLITS)
+    lookup_join(session.range(1), session.range(1), "id")
+    assert session.conf.get(FORCE_SKEW_SPLITS, None) is None
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with pytest.raises(RuntimeError, match="adaptive.enabled must be true"):
+        lookup_join(session.range(1), session.range(1), "id")
+
+
 def test_tiled_join_spreads_the_output_of_one_key(spark):
     left = spark.range(6000).selectExpr("id", "id DIV 6000 AS key")
     loads = task_loads(tiled_join(left, left.toDF("other", "key"), "key"))
@@ -117,6 +130,31 @@ def test_a_crowd_of_copies_is_counted_and_clustered_as_one(spark):
     assert clusters(graph).drop("item_id").distinct().collect() == [(0, 50_000)]
 
 
+def test_a_crowd_of_copies_is_not_paired_out_for_a_few_requests(spark):
+    train = spark.range(50_000).selectExpr(
+        "stack(2, 1L, 1D, 2L, 5D) AS (user_id, rating)", "id AS item_id"
+    )
+    train = train.union(frame(spark, [(3, 2, 0), (3, 4, 1)], "user long, rating double, item long"))
+    answers = predict_item_cf_lsh(train, frame(spark, [(3, 7), (9, 7)], PAIRS))
+    assert sorted(answers.collect()) == [(3, 7, 3.0, 2, False), (9, 7, None, 0, True)]
+
+    listed = frame(spark, [(0, 5), (5, 6), (6, 5), (5, 50_000)], "item_a long, item_b long")
+    scores = graph_precision_recall(similarity_graph(train), listed).first()
+    assert scores[:3] == (2, 50_000 * 49_999 // 2 - 2, 2)
+
+
+def test_classic_neighbors_are_counted_and_cut_where_they_are_found(spark):
+    train = spark.range(300).selectExpr(
+        "stack(3, 1L, 1D, 2L, 5D, 3L, 2D) AS (user_id, rating)", "id AS item_id"
+    )
+    requests = frame(spark, [(3, 0), (3, 1)], PAIRS)
+    found = strongest_neighbors(requests, train.where("user_id < 3 OR item_id > 1"), ITEMS, CLASSIC)
+    assert keyed(found.groupBy("item_id", "n_known").count(), "item_id n_known", "count") == {
+        (0, 298): 10,
+        (1, 298): 10,
+    }
+
+
 def test_a_long_chain_becomes_one_component(spark):
     chain = spark.range(498).selectExpr("id * 77 % 499 AS a", "(id + 1) * 77 % 499 AS b")
     assert keyed(connected_components(chain), "node", "root") == dict.fromkeys(range(1, 499), 0)

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from tastelink.config import CLASSIC, NARROW_HASHES, TEXTBOOK
-from tastelink.operators import neighborhood
+from tastelink.operators import experiments, neighborhood, recommend
 from tastelink.operators.als import predict_als
-from tastelink.operators.correlation import co_ratings, item_similarity, user_similarity
-from tastelink.operators.evaluation import accuracy, attach_actuals, error_histogram
+from tastelink.operators.baselines import predict_biases
+from tastelink.operators.correlation import (
+    co_ratings,
+    item_similarity,
+    pair_similarity,
+    user_similarity,
+)
+from tastelink.operators.evaluation import (
+    accuracy,
+    attach_actuals,
+    error_histogram,
+    ranking_quality,
+)
+from tastelink.operators.graph import reachable
+from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.minhash import lsh_candidates, minhash_signatures, similar_items
 from tastelink.operators.overlap import USERS, symmetrize
 from tastelink.operators.pair_lists import matched_pairs, pair_precision_recall, unmatched_pairs
 from tastelink.operators.ratings import holdout
+from tastelink.plans.quality import latest_rating_backtest
 from tastelink.scratch import materialize
-from tests.support import CELLS, PAIRS, frame, keyed, rounded
+from tests.awkward_data import START
+from tests.support import CELLS, PAIRS, assert_same_table, frame, keyed, rounded, write_tables
 
 RATINGS = {
     1: {10: 5, 20: 3, 30: 4, 40: 4},
@@ -29,6 +46,8 @@ RATINGS = {
 }
 REQUESTS = [(1, 40), (4, 30), (5, 60), (6, 10), (7, 40)]
 ITEM_PAIRS = "item_a long, item_b long"
+# Among the training ratings, S correlates users 1 and 3, and items 10 and 30; T items 10 and 40.
+S, T = math.sqrt(3 / 4), math.sqrt(27 / 28)
 
 
 def as_cells(spark, ratings):
@@ -114,6 +133,96 @@ def test_rounding_residue_makes_no_weight(spark):
     assert rounded(weights) == {(1, 4): 0.866025, (2, 4): 0.5}
 
 
+@pytest.mark.parametrize("scale", ["rating + 1e9", "-1e12 - rating", "rating * 1e100"])
+def test_another_scale_changes_no_weight(spark, split, scale):
+    expected = user_similarity(split.train)
+    moved = split.train.selectExpr("user_id", "item_id", f"{scale} AS rating")
+    everybody = frame(spark, [(a, b) for b in RATINGS for a in range(b)], "user_a long, user_b long")
+    for found in (user_similarity(moved), pair_similarity(moved, USERS, everybody)):
+        assert_same_table(found, expected.toArrow())
+
+
+@pytest.mark.parametrize(
+    ("predictor", "expected"),
+    [
+        (
+            "predict_user_cf",
+            [4 + (1 + 1.75 * S + 2) / (2 + S), 7 / 3 + (1 / 3 - S / 2) / (2 + S), 4.5, None, 4.75],
+        ),
+        ("predict_item_cf", [(5 * T + 4) / (T + 1), (S + 5 + 1) / (S + 2), 4.5, None, 3]),
+        ("predict_item_cf_similar", [(5 * T + 4) / (T + 1), (S + 5 + 1) / (S + 2), 4.5, None, 3]),
+    ],
+)
+def test_textbook_predictions(split, predictor, expected):
+    found = getattr(neighborhood, predictor)(split.train, split.requests)
+    assert [row.prediction for row in sorted(found.collect())] == pytest.approx(expected)
+
+
+def test_recommendations_and_their_quality(split):
+    lists = {
+        "item_cf": materialize(recommend.recommend_item_cf(split.train)),
+        "popular": recommend.recommend_popular(split.train, split.requests.select("user_id")),
+    }
+    assert keyed(lists["item_cf"], "user_id rank item_id", "score") == pytest.approx(
+        {(1, 1, 40): (5 * T + 4) / (T + 1), (4, 1, 30): (S + 6) / (S + 2), (7, 1, 30): 4}
+    )
+    by_users = recommend.recommend_user_cf(split.train)
+    assert keyed(by_users, "user_id rank item_id", "score") == pytest.approx(
+        {(1, 1, 40): 4 + (0.75 + 1.4 * S) / (1 + S), (1, 2, 50): 4 - 1.6, (2, 1, 50): 2.25 - 1.6}
+        | {(7, 1, 40): 3 + 1.4, (7, 2, 30): 3 + 0.4, (7, 3, 10): 3 + 0.4}
+    )
+    charts = lists["popular"].toPandas().sort_values("rank").groupby("user_id").item_id.agg(list)
+    assert [charts[user] for user in (1, 6, 7)] == [[50, 40], [20, 10, 50, 40, 30], [10, 40, 30]]
+
+    # Of the users 1, 4, 5 and 7, two find their item first by item_cf, and three second by popular.
+    item_cf, popular = sorted(ranking_quality(lists, split).collect())
+    assert item_cf[1:] == pytest.approx((4, 0.05, 0.5, 0.5))
+    assert popular[1:] == pytest.approx((4, 0.075, 0.75, 0.75 / math.log2(3)))
+
+
+def test_sweeps(split):
+    def rmse(error_of_user_1, error_of_user_4):
+        return math.hypot(error_of_user_1, error_of_user_4, 4.5 - 0.5, 3 - 1) / 2
+
+    by_size = keyed(experiments.sweep_neighborhood_size(split, [1, 2]), "k", "rmse")
+    assert by_size == pytest.approx({1: rmse(0, 1), 2: rmse(T / (T + 1), 1)})
+    by_threshold = experiments.sweep_threshold(split, [60, 70]).toArrow()
+    assert keyed(by_threshold, "threshold_pct n_pairs", "rmse") == pytest.approx(
+        {(60, 5): rmse(1, (S + 5) / (S + 1) - 2), (70, 3): rmse(1, 1)}
+    )
+
+
+def test_workload(split):
+    pairs = similar_items(split.train, CLASSIC).collect()
+    partners = [sum(item in pair[:2] for pair in pairs) for item in (40, 30, 40)]
+    assert sorted(experiments.comparison_workload(split, CLASSIC).collect()) == [
+        ("item_cf_lsh", 5, 2 + partners.count(0), sum(partners), max(partners)),
+        ("item_cf_top_k", 5, 2, 3 + 3 + 2, 3),
+        ("user_cf", 5, 2, 3 + 3 + 3, 3),
+    ]
+
+
+def test_offsets_approach_their_fixed_point_from_both_sides(spark):
+    requests = frame(spark, [(1, 99), (99, 20), (99, 99)], PAIRS)
+    found = predict_biases(as_cells(spark, {1: {10: 5}, 2: {20: 1}}), requests)
+    expected = [3 + 2 / 2.1 * (1 - 1.1**-14), 3 - 2 / 2.1 * (1 + 1.1**-13), 3]
+    assert [row.prediction for row in sorted(found.collect())] == pytest.approx(expected)
+
+
+def test_hops_along_a_chain(spark):
+    chain = frame(spark, [(item + step, item) for item in range(5) for step in range(3)], PAIRS)
+    from_the_end = reachable(similarity_graph(chain)).where("item_id = 0")
+    assert sorted(from_the_end.collect()) == [(0, 1, 1, 0.5), (0, 2, 2, 0.25), (0, 3, 3, 0.125)]
+
+
+def test_backtest_holds_out_the_latest_rating_then_the_larger_item(spark, tmp_path):
+    early = {1: {10: 1, 20: 2}, 2: {10: 4, 20: 5}, 3: {10: 2, 11: 5, 20: 3}, 4: {10: 1}}
+    ratings = [(user, *rated, START) for user in early for rated in early[user].items()]
+    ratings += [(user, 5, 5, START + timedelta(1)) for user in (1, 2)]
+    found = latest_rating_backtest(spark, write_tables(tmp_path, {"ratings": ratings}))
+    assert sorted(found.collect()) == [(1, 5, 5, 1.5, 0), (2, 5, 5, 4.5, 0), (3, 20, 3, 2, 1)]
+
+
 @pytest.mark.parametrize(
     ("predictor", "expected", "rmse", "buckets"),
     [
@@ -159,4 +268,5 @@ def test_pair_lists_are_compared_as_written(spark):
     assert unmatched_pairs(found, listed).collect() == [(3, 4)]
     assert sorted(unmatched_pairs(listed, found).collect()) == [(4, 3), (5, 6)]
     assert pair_precision_recall(found, listed).collect() == [(1, 1, 2, 1 / 2, 1 / 3)]
-    assert sorted(symmetrize(found).collect()) == [(1, 2), (2, 1), (3, 4), (4, 3)]
+    both_ways = found.union(found).union(found.select("item_b", "item_a"))
+    assert sorted(symmetrize(both_ways).collect()) == [(1, 2), (2, 1), (3, 4), (4, 3)]
