@@ -8,6 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark's own `_SUCCESS` will not do, because clusters may turn it off.
+FINISHED_MARKER = "_FINISHED"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for `path`, under the session's configuration."""
@@ -21,9 +24,15 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare that everything in `folder` has been written."""
+    file_system, marker = locate(spark, f"{folder}/{FINISHED_MARKER}")
+    file_system.create(marker, True).close()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the subfolders of `parent` that Spark has finished writing."""
-    file_system, pattern = locate(spark, f"{parent}/*/_SUCCESS")
+    """Names of the subfolders of `parent` that are marked finished."""
+    file_system, pattern = locate(spark, f"{parent}/*/{FINISHED_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

@@ -6,18 +6,13 @@ goes on from where it stopped.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tastelink.jobs import refresh
-from tastelink.operators.correlation import best_neighbors
-from tastelink.operators.neighborhood import item_weights
-from tastelink.operators.overlap import ITEMS
 from tastelink.plans import inputs
 from tastelink.sources.tables import read_table, stream_table
 from tastelink.streaming.ratings import CurrentRatings, RatingFileLoader, SignatureIndex
-from tastelink.streaming.serving import ErrorMonitor, ItemModel, RequestAnswerer
+from tastelink.streaming.serving import ErrorMonitor, ItemModel, RequestAnswerer, StoredMatrix
 from tastelink.streaming.views import Factors, ItemWeights, LedgerView, SimilarPairs, UserMeans
 
 
@@ -97,8 +92,7 @@ def stream_predict_requests(
 ) -> DataFrame:
     """Answer arriving requests from each item's ten stored neighbours."""
     folder = inputs.output_folder(spark, output_dir)
-    cells, weigh = inputs.matrix(spark, data_dir), partial(best_neighbors, axis=ITEMS)
-    model = ItemModel.load_or_build(cells, weigh, f"{folder}/serving_model")
+    model = ItemModel(inputs.matrix(spark, data_dir), f"{folder}/serving_model")
     job = RequestAnswerer(spark, folder, model)
     return job.catch_up(stream_table(spark, data_dir, "rating_requests"))
 
@@ -108,8 +102,7 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track by day how well item-based predictions match the ratings that then arrive."""
     folder = inputs.output_folder(spark, output_dir)
-    cells = inputs.matrix(spark, data_dir)
-    model = ItemModel.load_or_build(cells, item_weights, f"{folder}/monitored_model")
+    model = StoredMatrix(inputs.matrix(spark, data_dir), f"{folder}/monitored_model")
     job = ErrorMonitor(spark, folder, model)
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 

@@ -23,6 +23,8 @@ SCHEMAS = {
     "pair_lines": LINE_SCHEMA,
 }
 FILES_PER_BATCH = 1000
+# By default Spark silently skips a file that is dated a week before the newest one.
+MAX_FILE_AGE = "36500d"
 FEW_FILES = 4
 TRIVIAL_BYTES = 2**19
 SMALLEST_SPLIT_BYTES = 2**22
@@ -52,8 +54,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader that takes up files in the order of their arrival."""
-    return prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    """A reader that takes up files in the order of their arrival, however old they are."""
+    reader = prepare(spark).readStream
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
 def stream_table(

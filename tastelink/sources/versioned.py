@@ -1,31 +1,42 @@
 """Parquet tables that grow by numbered batches, each of which takes effect once or not at all.
 
-A batch is a folder of its own and counts only after Spark has marked it complete. A job that stops
-halfway leaves the table as it was, and writing the last batch again does nothing. Each table has
-one writer at a time.
+A batch is a folder of its own and counts only once it is marked finished. A job that stops halfway
+leaves the table as it was, and writing the last batch again does nothing. Each table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastelink.files import finished_folders
-from tastelink.operators.skew import top_k
+from tastelink.files import finished_folders, locate, mark_finished
+from tastelink.operators.skew import lookup_join, top_k
+from tastelink.scratch import materialize
 
 BATCHES_PER_SNAPSHOT = 8
+KEY_BUCKETS = 2**20
+MOST_LISTED_BUCKETS = 20_000
 
 
 class AppendTable:
-    """The rows of all finished batches."""
+    """The rows of all finished batches.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    With a `key`, rows are stored in the order of its hash bucket. Parquet's row-group dictionaries
+    then let a `lookup` skip all but the few row groups that can hold the wanted keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
+        self.key = key
+        self._written: set[int] = set()
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch-{batch:09d}"
@@ -47,57 +58,84 @@ class AppendTable:
                 f"{self.folder} is at batch {last} and cannot take batch {batch}; "
                 "it was written by another job, or the stream's checkpoint is lost"
             )
-        if batch > last:
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        if batch == last:
+            return
+        rows = rows.select(*self.schema.names)
+        if self.key:
+            rows = rows.withColumn("key_bucket", _bucket(self.key))
+            rows = rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket")
+        rows.write.mode("overwrite").parquet(self._path(batch))
+        mark_finished(self.spark, self._path(batch))
+        self._written.add(batch)
+
+    def read(self, batches: Sequence[int] | None = None, where: str = "true") -> DataFrame:
         """The rows of the given batches, by default of all."""
         paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = StructType([*self.schema]).add("key_bucket", "integer")
+        return self.spark.read.schema(stored).parquet(*paths).where(where).drop("key_bucket")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose `key` occurs in `wanted`."""
+        return _lookup(lambda where: self.read(where=where), self.key, wanted)
+
+    def expire(self, before: int) -> None:
+        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
+        for batch in sorted(batch for batch in self._written if batch < before):
+            file_system, path = locate(self.spark, self._path(batch))
+            file_system.delete(path, True)
+            self._written.remove(batch)
 
 
 class UpsertTable:
     """One row per key, kept as batches of changes with a full snapshot now and then.
 
     A batch writes only the rows that it changes. A read lays the few batches since the latest
-    snapshot over that snapshot.
+    snapshot over that snapshot. History reaches back to the snapshot before the latest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self._changes = AppendTable(
-            spark, f"{folder}/changes", f"{schema}, deleted boolean, batch long"
+            spark, f"{folder}/changes", f"{schema}, deleted boolean, batch long", keys[0]
         )
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema, keys[0])
 
     def last_batch(self) -> int:
         """The number of the latest batch; -1 for a table that was never written."""
         return self._changes.last_batch()
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that a batch wrote, and under `deleted` the keys that it removed."""
-        return self._changes.read([batch]).drop("batch")
+    def oldest_batch(self) -> int:
+        """The earliest state that can still be read, with all the changes since."""
+        return max(self._snapshots.batches()[:-1], default=-1)
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows written after batch `since`, and under `deleted` the keys removed."""
+        self._require(since)
+        later = [batch for batch in self._changes.batches() if batch > since]
+        return self._changes.read(later).drop("batch")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after batch `as_of`, by default as it is now."""
+    def read(self, as_of: int | None = None, where: str = "true") -> DataFrame:
+        """The table after batch `as_of`, by default as it is now. `where` may test only keys."""
         as_of = self.last_batch() if as_of is None else as_of
+        self._require(as_of)
         snapshots = [batch for batch in self._snapshots.batches() if batch <= as_of]
         batches = [batch for batch in self._changes.batches() if batch <= as_of]
         if snapshots:
-            base = self._snapshots.read(snapshots[-1:])
+            base = self._snapshots.read(snapshots[-1:], where)
             since = [batch for batch in batches if batch > snapshots[-1]]
         else:
-            base, since = self._kept(self._changes.read(batches[:1])), batches[1:]
+            base, since = self._kept(self._changes.read(batches[:1], where)), batches[1:]
         if not since:
             return base
-        changes = self._changes.read(since)
+        changes = self._changes.read(since, where)
         latest = top_k(changes, self.keys, [F.desc("batch")], 1)
         return self._kept(latest).unionByName(base.join(changes, self.keys, "left_anti"))
 
-    def _kept(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("deleted")).select(*self._snapshots.schema.names)
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows whose first key occurs in `wanted`."""
+        return _lookup(lambda where: self.read(as_of, where), self.keys[0], wanted)
 
     def upsert(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update `rows`, and delete those keys of `replacing` that `rows` lacks."""
@@ -108,3 +146,26 @@ class UpsertTable:
         self._changes.append(batch, stamped)
         if batch - self._snapshots.last_batch() >= BATCHES_PER_SNAPSHOT:
             self._snapshots.append(batch, self.read(batch))
+            oldest = self.oldest_batch()
+            self._snapshots.expire(before=oldest)
+            self._changes.expire(before=oldest + 1)
+
+    def _kept(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("deleted")).select(*self._snapshots.schema.names)
+
+    def _require(self, batch: int) -> None:
+        if batch < self.oldest_batch():
+            raise ValueError(f"the history of {self._changes.folder} no longer has batch {batch}")
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), KEY_BUCKETS).cast("int")
+
+
+def _lookup(read: Callable[[str], DataFrame], key: str, wanted: DataFrame) -> DataFrame:
+    """Push the buckets of the wanted keys into the scan, unless they are too many to list."""
+    keys = materialize(wanted.select(key).distinct())
+    buckets = [row[0] for row in keys.select(_bucket(key)).take(MOST_LISTED_BUCKETS + 1)]
+    listed = f"key_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+    rows = read(listed if len(buckets) <= MOST_LISTED_BUCKETS else "true")
+    return lookup_join(rows, keys, key, "left_semi")

@@ -2,50 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastelink.files import finished_folders
 from tastelink.functions.errors import abs_error
 from tastelink.operators.evaluation import BUCKET_COLUMNS, accuracy
-from tastelink.operators.neighborhood import predict_from_weights
+from tastelink.operators.neighbor_lists import best_neighbors
+from tastelink.operators.neighborhood import predict_from_weights, predict_item_cf
+from tastelink.operators.overlap import ITEMS
 from tastelink.operators.ratings import PAIR, has_ids, is_usable
-from tastelink.operators.skew import rows_with_key
 from tastelink.scratch import materialize
-from tastelink.sources.tables import write_table
+from tastelink.sources.tables import use_all_cores
 from tastelink.sources.versioned import AppendTable, UpsertTable
 from tastelink.streaming.base import StreamJob
+from tastelink.streaming.ledger import CELL_SCHEMA
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 DAILY_COUNTS = ("n_events", "n_scored", *BUCKET_COLUMNS)
 
 
-@dataclass(frozen=True)
 class ItemModel:
-    """Stored cells and item weights, from which item-based predictions are served."""
-
-    cells: DataFrame
-    weights: DataFrame
-
-    @classmethod
-    def load_or_build(
-        cls, cells: DataFrame, weigh: Callable[[DataFrame], DataFrame], folder: str
-    ) -> ItemModel:
-        """Store the cells and `weigh(cells)`. A finished model is reused, as a restart needs."""
-        spark = cells.sparkSession
-        if "weights" not in finished_folders(spark, folder):
-            stored = write_table(cells.select(*PAIR, "rating"), folder, "cells")
-            write_table(weigh(stored).select("item_id", "neighbor_id", "weight"), folder, "weights")
-        return cls(spark.read.parquet(f"{folder}/cells"), spark.read.parquet(f"{folder}/weights"))
+    """Stored cells and each item's best neighbours, from which predictions are served.
+
+    It is built from `cells` unless the folder has it already, as after a restart.
+    """
+
+    def __init__(self, cells: DataFrame, folder: str) -> None:
+        self.by_user = _stored_once(cells, f"{folder}/by_user", "user_id")
+        schema = "item_id long, neighbor_id long, weight double"
+        self.weights = AppendTable(cells.sparkSession, f"{folder}/weights", schema, "item_id")
+        if not self.weights.batches():
+            self.weights.append(0, best_neighbors(use_all_cores(self.by_user.read()), ITEMS))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Predict distinct requests from just the parts of the model that they touch."""
-        cells = rows_with_key(self.cells, "user_id", requests)
-        weights = rows_with_key(self.weights, "item_id", requests)
-        return predict_from_weights(materialize(cells), requests, weights)
+        histories = materialize(self.by_user.lookup(requests))
+        return predict_from_weights(histories, requests, self.weights.lookup(requests))
+
+
+class StoredMatrix:
+    """Stored cells alone, from which `predict_item_cf` works out the weights that requests need."""
+
+    def __init__(self, cells: DataFrame, folder: str) -> None:
+        self.by_user = _stored_once(cells, f"{folder}/by_user", "user_id")
+        self.by_item = _stored_once(self.by_user.read(), f"{folder}/by_item", "item_id")
+
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Predict distinct requests from the cells of their items and of their users' items."""
+        items = self.by_user.lookup(requests).select("item_id").union(requests.select("item_id"))
+        return predict_item_cf(use_all_cores(materialize(self.by_item.lookup(items))), requests)
+
+
+def _stored_once(cells: DataFrame, folder: str, key: str) -> AppendTable:
+    table = AppendTable(cells.sparkSession, folder, CELL_SCHEMA, key)
+    table.append(0, cells)
+    return table
 
 
 class RequestAnswerer(StreamJob):
@@ -84,7 +95,7 @@ class ErrorMonitor(StreamJob):
 
     name = "daily_errors"
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemModel) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: StoredMatrix) -> None:
         super().__init__(spark, folder)
         self.model = model
         counts = ", ".join(f"{name} long" for name in DAILY_COUNTS)
@@ -97,7 +108,7 @@ class ErrorMonitor(StreamJob):
         return dated.dropDuplicates(["event_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        predictions = self.model.predict(rows.select(*PAIR).distinct())
+        predictions = self.model.predict(materialize(rows.select(*PAIR).distinct()))
         error = abs_error(F.col("prediction"), F.col("rating"))
         added = accuracy(rows.join(predictions, PAIR).withColumn("error", error), "day")
         added = added.withColumnRenamed("n_requests", "n_events")

@@ -7,25 +7,28 @@ adding and subtracting, so replaced and withdrawn ratings leave no rounding resi
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelink.config import SIMILARITY_THRESHOLD, AlsSettings
-from tastelink.operators.als import FACTOR_SCHEMA, FactorModel, fit_by_refitting
-from tastelink.operators.correlation import item_similarity
-from tastelink.operators.half_step import HalfStep, starting_vectors
+from tastelink.operators.als import FACTOR_SCHEMA, FactorModel, fit_als
+from tastelink.operators.correlation import item_similarity, pair_similarity
+from tastelink.operators.half_step import RatingBlocks, starting_vectors
 from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.overlap import ITEMS, USERS, attach_to_both
 from tastelink.operators.pair_lists import ITEM_PAIR
 from tastelink.operators.ratings import PAIR, rating_counts, user_means
-from tastelink.operators.skew import lookup_join, rows_with_key
+from tastelink.operators.skew import lookup_join, rows_with_key, tiled_join
 from tastelink.scratch import materialize
 from tastelink.sources.versioned import UpsertTable
-from tastelink.streaming.ledger import RatingLedger
+from tastelink.streaming.ledger import RatingLedger, Revision
 
 REFRESH_SETTINGS = AlsSettings(iterations=2)
+# Beyond this audience, an item's possible partners are found by their size and not by its users.
+POPULAR_ITEM = 10_000
 
 
 class LedgerView(ABC):
@@ -40,22 +43,15 @@ class LedgerView(ABC):
 
     def follow(self, ledger: RatingLedger) -> None:
         """Work off the ledger's batches that this view has not seen. A new view starts afresh."""
-        seen, latest = self.table.last_batch(), ledger.table.last_batch()
-        if seen < 0 <= latest:
-            self.table.upsert(latest, self.compute(ledger.current().select(*PAIR, "rating")))
-            return
-        for batch in range(seen + 1, latest + 1):
-            current = ledger.current(batch).select(*PAIR, "rating")
-            fresh, stale = self.recompute(ledger.changed(batch), current)
-            self.table.upsert(batch, fresh, replacing=stale)
+        ledger.update(self.table, self.compute, partial(self.recompute, ledger))
 
     @abstractmethod
     def compute(self, cells: DataFrame) -> DataFrame:
         """The view of some cells, from nothing."""
 
     @abstractmethod
-    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows to write, and the distinct keys that no longer hold unless rewritten."""
+    def recompute(self, ledger: RatingLedger, changed: DataFrame) -> Revision:
+        """What some changed ratings mean for the view."""
 
 
 class UserMeans(LedgerView):
@@ -68,9 +64,9 @@ class UserMeans(LedgerView):
     def compute(self, cells: DataFrame) -> DataFrame:
         return user_means(cells)
 
-    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, ledger: RatingLedger, changed: DataFrame) -> Revision:
         users = changed.select("user_id").distinct()
-        return self.compute(rows_with_key(current, "user_id", users)), users
+        return self.compute(ledger.of_users(users)), users
 
 
 class SimilarPairs(LedgerView):
@@ -89,20 +85,36 @@ class SimilarPairs(LedgerView):
     def compute(self, cells: DataFrame) -> DataFrame:
         return similarity_graph(cells, threshold=self.threshold).pairs()
 
-    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-        joined_or_left = F.col("rating").isNull() | F.col("previous_rating").isNull()
-        moved = changed.where(joined_or_left).select("item_id", F.lit(True).alias("moved"))
-        moved = moved.distinct()
-        nearby = rows_with_key(current, "item_id", self._possible_partners(current, moved))
-        stored = ITEMS.unnamed(self.table.read())
-        marked = attach_to_both(stored, moved.toDF("owner", "moved"), "left")
-        stale = ITEMS.named(marked.where(F.col("moved_a") | F.col("moved_b")))
-        return self.compute(nearby), stale
-
-    def _possible_partners(self, current: DataFrame, moved: DataFrame) -> DataFrame:
+    def recompute(self, ledger: RatingLedger, changed: DataFrame) -> Revision:
+        moves = changed.where("rating IS NULL OR previous_rating IS NULL")
+        sizes = ledger.item_sizes()
+        moved = materialize(
+            moves.groupBy("item_id")
+            .agg(F.count("rating").alias("n_joined"))
+            .join(sizes.lookup(moves), "item_id", "left")
+            .selectExpr("item_id", "zeroifnull(n) - n_joined AS n_stayed")
+        )
+        ordinary = moved.where(f"n_stayed <= {POPULAR_ITEM}")
+        users = ledger.of_items(ordinary).select("user_id").union(moves.select("user_id"))
+        histories = materialize(ledger.of_users(users))
+        sized = lookup_join(histories, sizes.lookup(histories), "item_id")
+        partners = self._possible_partners(sized, ordinary).select("item_id")
+        related = histories.select("item_id").union(moved.select("item_id"))
+
+        least_popular = moved.where(f"n_stayed > {POPULAR_ITEM}").agg(F.min("n_stayed")).first()[0]
+        if least_popular:
+            large = sizes.read().where(F.col("n") / least_popular >= self.threshold).drop("n")
+            partners, related = partners.union(large), related.union(large)
+
+        def with_moved_end(pairs: DataFrame) -> DataFrame:
+            marked = attach_to_both(ITEMS.unnamed(pairs), moved.toDF("owner", "moved"), "left")
+            return ITEMS.named(marked.where("coalesce(moved_a, moved_b) IS NOT NULL"))
+
+        stored = self.table.lookup(related.toDF("item_a"))
+        return with_moved_end(self.compute(ledger.of_items(partners))), with_moved_end(stored)
+
+    def _possible_partners(self, sized: DataFrame, moved: DataFrame) -> DataFrame:
         """The items with enough users who also rate a moved item that is not far too large."""
-        sizes = current.groupBy("item_id").agg(F.count("*").alias("n"))
-        sized = lookup_join(current, sizes, "item_id")
         of_moved = rows_with_key(sized, "item_id", moved)
         smallest = of_moved.groupBy("user_id").agg(F.min("n").alias("least"))
         return (
@@ -113,11 +125,12 @@ class SimilarPairs(LedgerView):
             .where(F.col("count") / F.col("n") >= self.threshold)
         )
 
-    def differences(self, batch: int) -> DataFrame:
-        """The pairs that a batch added, removed or rescored, with the Jaccard before and after."""
+    def differences(self) -> DataFrame:
+        """The pairs that the last batch added, removed or rescored, with both Jaccard values."""
+        previous = self.table.last_batch() - 1
         before, after = F.col("jaccard_before"), F.col("jaccard_after")
-        earlier = self.table.read(batch - 1).withColumnRenamed("jaccard", "jaccard_before")
-        written = self.table.changes(batch).withColumnRenamed("jaccard", "jaccard_after")
+        earlier = self.table.read(previous).withColumnRenamed("jaccard", "jaccard_before")
+        written = self.table.changes(previous).withColumnRenamed("jaccard", "jaccard_after")
         change = F.when(before.isNull(), "added").when(after.isNull(), "removed")
         return (
             written.join(earlier, ITEM_PAIR, "left")
@@ -136,12 +149,19 @@ class ItemWeights(LedgerView):
     def compute(self, cells: DataFrame) -> DataFrame:
         return item_similarity(materialize(cells)).withColumnRenamed("pearson", "weight")
 
-    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, ledger: RatingLedger, changed: DataFrame) -> Revision:
         # A weight moves only if a user with a change rates, or just stopped rating, both items.
-        histories = rows_with_key(current, "user_id", changed).select("item_id")
-        items = materialize(histories.union(changed.select("item_id")).distinct())
-        stale = attach_to_both(ITEMS.unnamed(self.table.read()), items.toDF("owner"))
-        return self.compute(rows_with_key(current, "item_id", items)), ITEMS.named(stale)
+        touched = changed.select(*PAIR).distinct()
+        histories = materialize(ledger.of_users(changed).select(*PAIR).union(touched).distinct())
+        pairs = materialize(
+            tiled_join(touched, histories.toDF("user_id", "other"), "user_id")
+            .where("item_id <> other")
+            .selectExpr("least(item_id, other) AS item_a", "greatest(item_id, other) AS item_b")
+            .distinct()
+        )
+        weights = pair_similarity(materialize(ledger.of_items(histories)), ITEMS, pairs)
+        stale = self.table.lookup(pairs).join(pairs, ITEM_PAIR, "left_semi")
+        return weights.withColumnRenamed("pearson", "weight"), stale
 
 
 class Factors(LedgerView):
@@ -152,7 +172,7 @@ class Factors(LedgerView):
 
     name = "factors"
     schema = FACTOR_SCHEMA
-    keys = ["kind", "id"]
+    keys = ["id", "kind"]
 
     def __init__(
         self, spark: SparkSession, folder: str, settings: AlsSettings = REFRESH_SETTINGS
@@ -165,21 +185,21 @@ class Factors(LedgerView):
         return FactorModel.from_table(self.table.read(), self.settings)
 
     def compute(self, cells: DataFrame) -> DataFrame:
-        return fit_by_refitting(cells, self.settings).table()
+        return fit_als(cells, self.settings).table()
 
-    def recompute(self, changed: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, ledger: RatingLedger, changed: DataFrame) -> Revision:
         def overlaid(top: DataFrame, bottom: DataFrame, key: str) -> DataFrame:
             rest = bottom.join(top, key, "left_anti")
             return top.select(key, "factors").union(rest.select(key, "factors"))
 
-        published = self.model()
-        item_step, user_step = (
-            HalfStep(materialize(rows_with_key(current, axis.owner, changed)), axis, self.settings)
-            for axis in (ITEMS, USERS)
-        )
+        of_items = materialize(ledger.of_items(changed))
+        of_users = materialize(ledger.of_users(changed))
+        needed = of_items.select("user_id").union(of_users.select("item_id")).toDF("id")
+        published = FactorModel.from_table(materialize(self.table.lookup(needed)), self.settings)
+        by_item, by_user = RatingBlocks(of_items, (ITEMS,)), RatingBlocks(of_users, (USERS,))
         all_users = overlaid(published.users, starting_vectors(changed, self.settings), "user_id")
         for _ in range(self.settings.iterations):
-            items = item_step.refit(all_users)
-            users = user_step.refit(overlaid(items, published.items, "item_id"))
+            items = by_item.refit(ITEMS, all_users, self.settings)
+            users = by_user.refit(USERS, overlaid(items, published.items, "item_id"), self.settings)
             all_users = overlaid(users, published.users, "user_id")
         return FactorModel(users, items, self.settings).table(), rating_counts(changed)

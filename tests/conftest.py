@@ -31,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "3")
         # Not UTC, to catch code that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # As on clusters that write to object stores; nothing may depend on `_SUCCESS` files.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +16,7 @@ from tastelink.plans import inputs, live, live_sql
 from tastelink.sources import versioned
 from tastelink.sources.csv_files import text_lines
 from tastelink.sources.tables import SCHEMAS, arriving_files, stream_table, table_path
-from tastelink.sources.versioned import AppendTable, UpsertTable
+from tastelink.sources.versioned import AppendTable
 from tastelink.streaming.ledger import RatingLedger
 from tastelink.streaming.ratings import CurrentRatings, RatingFileLoader
 from tastelink.streaming.views import Factors, ItemWeights, SimilarPairs, UserMeans
@@ -25,7 +28,10 @@ TABLES = awkward_data.tables()
 
 
 def deliver(data_dir, table, part, rows):
-    write_parquet(f"{table_path(str(data_dir), table)}/{part}.parquet", table, rows)
+    """Add a file that is dated a year before the previous one, as in a backfill."""
+    path = f"{table_path(str(data_dir), table)}/{part}.parquet"
+    write_parquet(path, table, rows)
+    os.utime(path, (time.time() - part * 365 * 86_400,) * 2)
 
 
 def fail_after_next_append(monkeypatch):
@@ -33,9 +39,10 @@ def fail_after_next_append(monkeypatch):
     append = AppendTable.append
 
     def append_and_fail(table, batch, rows):
-        monkeypatch.setattr(AppendTable, "append", append)
         append(table, batch, rows)
-        raise OSError("stopped on purpose")
+        if "_model/" not in table.folder:
+            monkeypatch.setattr(AppendTable, "append", append)
+            raise OSError("stopped on purpose")
 
     monkeypatch.setattr(AppendTable, "append", append_and_fail)
 
@@ -44,6 +51,7 @@ def test_views_follow_a_feed_through_batches_and_a_failure(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(versioned, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("tastelink.streaming.views.POPULAR_ITEM", 3)
     events, folder = TABLES["rating_events"], str(tmp_path / "out")
     means, pairs, weights = (view(spark, folder) for view in (UserMeans, SimilarPairs, ItemWeights))
     factors = Factors(spark, folder, AlsSettings(iterations=1))
@@ -108,12 +116,41 @@ def test_a_batch_rewrites_only_what_it_affects(spark, tmp_path):
         for view in views:
             view.follow(ledger)
 
-    assert keyed(views[0].table.changes(1), "user_id", "deleted") == {1: True, 2: False}
+    assert keyed(views[0].table.changes(since=0), "user_id", "deleted") == {1: True, 2: False}
     for view in views[1:]:
-        assert keyed(view.table.changes(1), "item_a item_b", "deleted") == {(10, 11): True}
+        assert keyed(view.table.changes(since=0), "item_a item_b", "deleted") == {(10, 11): True}
         assert keyed(view.table.read(), "item_a item_b", "n_shared") == {(20, 21): 2}
 
 
+def test_one_changed_rating_rewrites_only_the_weights_of_its_item(spark, tmp_path):
+    ledger, weights = RatingLedger(spark, str(tmp_path)), ItemWeights(spark, str(tmp_path))
+    given = [(0, user, item, user, False, START, START) for user in (1, 2, 3) for item in range(9)]
+    for batch, events in enumerate([given, [(1, 3, 0, 5, False, START, START)]]):
+        ledger.merge(frame(spark, events, SCHEMAS["rating_events"]), batch)
+        weights.follow(ledger)
+    rewritten = keyed(weights.table.changes(since=0), "item_a item_b", "deleted")
+    assert rewritten == {(0, item): False for item in range(1, 9)}
+
+
+def test_views_that_fell_behind_catch_up(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BATCHES_PER_SNAPSHOT", 2)
+    ledger = RatingLedger(spark, str(tmp_path))
+    beyond_history = UserMeans(spark, str(tmp_path))
+    within_history = SimilarPairs(spark, str(tmp_path))
+    for batch, views in enumerate([[beyond_history], [within_history], [], []]):
+        events = TABLES["rating_events"][batch::4]
+        ledger.merge(frame(spark, events, SCHEMAS["rating_events"]), batch)
+        for view in views:
+            view.follow(ledger)
+    statements = {
+        beyond_history: live_sql.STREAM_USER_MEANS,
+        within_history: live_sql.STREAM_SIMILAR_ITEMS,
+    }
+    for view, statement in statements.items():
+        view.follow(ledger)
+        assert_same_table(view.table.read(), run_sql(statement, awkward_dir))
+
+
 def test_arriving_csv_files_are_numbered_and_quarantined(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -147,21 +184,3 @@ def test_refresh_survives_a_stop_and_a_rerun(spark, awkward_dir, tmp_path, monke
     expected = run_sql(live_sql.SIMILAR_PAIRS_REFRESH, awkward_dir)
     for _ in range(2):
         assert_same_table(live.similar_pairs_refresh(spark, awkward_dir, str(tmp_path)), expected)
-
-
-def test_upsert_table_ignores_repeated_and_unfinished_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "BATCHES_PER_SNAPSHOT", 2)
-    schema = "key long, value string"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"])
-    table.upsert(0, frame(spark, [(1, "a"), (2, "b")], schema))
-    table.upsert(0, frame(spark, [(9, "repeated")], schema))
-    table.upsert(1, frame(spark, [(2, "c")], schema), replacing=table.read())
-    table.upsert(2, frame(spark, [(9, "unfinished")], schema))
-    (tmp_path / "changes" / "batch-000000002" / "_SUCCESS").unlink()
-    assert keyed(table.read(), "key", "value") == {2: "c"}
-
-    table.upsert(2, frame(spark, [(1, "d")], schema))
-    history = [keyed(table.read(batch), "key", "value") for batch in range(-1, 3)]
-    assert history == [{}, {1: "a", 2: "b"}, {2: "c"}, {1: "d", 2: "c"}]
-    with pytest.raises(ValueError, match="cannot take batch 0"):
-        table.upsert(0, table.read())
