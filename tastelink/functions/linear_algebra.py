@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+
+RATINGS_PER_PAGE = 2048
+OWNERS_PER_SOLVE = 4096
+# `reader` is the block that holds the same rating for the other side.
+PACKED_RATING = np.dtype(
+    [("owner", "<i8"), ("member", "<i8"), ("rating", "<f8"), ("reader", "<i4"), ("sliced", "?")]
+)
+FIT = pa.schema(
+    {
+        "owner": pa.int64(),
+        "n": pa.int64(),
+        "factors": pa.list_(pa.float64()),
+        "sums": pa.list_(pa.float64()),
+        "blocks": pa.list_(pa.int32()),
+    }
+)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -16,10 +35,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """A matrix as an Arrow column with one list per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(matrix: np.ndarray, kept: np.ndarray | bool = True) -> pa.Array:
+    """A matrix as an Arrow column with one list per row, of the entries that are `kept`."""
+    kept = np.broadcast_to(kept, matrix.shape)
+    return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()), matrix[kept])
 
 
 def symmetric_matrices(triangles: np.ndarray, length: int) -> np.ndarray:
@@ -30,48 +49,74 @@ def symmetric_matrices(triangles: np.ndarray, length: int) -> np.ndarray:
     return triangles[:, source]
 
 
-def condense(equations: pa.Table) -> pa.Table:
-    """Few (`owner`, `n`, `equation`) rows with the same least-squares meaning as one owner's many.
-
-    An equation lists its coefficients and then its target; `n` is how many ratings it stands for.
-    """
-    triangle = np.linalg.qr(to_matrix(equations["equation"]), mode="r")
-    counts = [pc.sum(equations["n"]).as_py()] + [0] * (len(triangle) - 1)
-    owners = equations["owner"][: len(triangle)]
-    return pa.table({"owner": owners, "n": counts, "equation": to_lists(triangle)})
+def pack_ratings(block: pa.Table) -> pa.Table:
+    """The ratings of one block as pages of `PACKED_RATING`, in the order of their owners."""
+    ordered = block.sort_by([("owner", "ascending"), ("member", "ascending")])
+    ratings = np.rec.fromarrays([ordered[name] for name in PACKED_RATING.names], PACKED_RATING)
+    pages = np.split(ratings, range(RATINGS_PER_PAGE, len(ratings), RATINGS_PER_PAGE))
+    packed = [page.tobytes() for page in pages]
+    return pa.table({"block": block["block"][: len(pages)], "ratings": packed})
 
 
-def solve_ridge(
-    batches: Iterable[pa.RecordBatch], reg: float, weight: float, shared_gram: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """(`owner`, `n`, `factors`) from equations that arrive sorted by owner.
+@dataclass(frozen=True)
+class Ridge:
+    """Solves (XᵀX + reg·n·I)·factors = Xᵀy for an owner's n fixed vectors X and ratings y.
 
-    For an owner's coefficients X and targets y, the factors solve
-    (weight·XᵀX + shared_gram + reg·n·I)·factors = Xᵀy.
+    With `alpha`, ratings are implicit: every pair pulls towards 0 with weight 1, which is the
+    `shared_gram` of all fixed vectors, and a rated pair towards 1 with a further weight `alpha`.
     """
-    length = len(shared_gram)
-    for owners, sums in _normal_equations(batches):
-        counts, full = sums[:, 0], symmetric_matrices(sums[:, 1:], length + 1)
-        penalty = reg * counts[:, None, None] * np.eye(length)
-        left = weight * full[:, :length, :length] + shared_gram + penalty
-        factors = np.linalg.solve(left, full[:, :length, length:])[:, :, 0]
-        yield pa.record_batch(
-            {"owner": owners, "n": counts.astype(np.int64), "factors": to_lists(factors)}
-        )
-
-
-def _normal_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per owner, the sum of `n` followed by the upper triangle of Σ equation·equationᵀ."""
-    unfinished = None
-    for batch in batches:
-        owners, equations = batch["owner"].to_numpy(), to_matrix(batch["equation"])
-        rows, columns = np.triu_indices(equations.shape[1])
-        terms = np.column_stack([batch["n"], equations[:, rows] * equations[:, columns]])
-        if unfinished:
-            owners, terms = np.append(unfinished[0], owners), np.vstack([unfinished[1], terms])
-        owners, starts = np.unique(owners, return_index=True)
-        sums = np.add.reduceat(terms, starts)
-        yield owners[:-1], sums[:-1]
-        unfinished = owners[-1:], sums[-1:]
-    if unfinished:
-        yield unfinished
+
+    reg: float
+    shared_gram: np.ndarray
+    alpha: float | None = None
+
+    def fit_block(self, pages: pa.Table, fixed: pa.Table) -> pa.Table:
+        """Each owner's `n`, `factors` and the `blocks` that read them; for a slice, its `sums`."""
+        if not (len(pages) and len(fixed)):
+            return FIT.empty_table()
+        ratings = np.frombuffer(b"".join(pages["ratings"].to_numpy()), PACKED_RATING)
+        places = pd.Index(fixed["owner"].to_numpy()).get_indexer(ratings["member"])
+        order = np.argsort(ratings["owner"], kind="stable")
+        order = order[places[order] >= 0]
+        _, starts = np.unique(ratings["owner"][order], return_index=True)
+        vectors = to_matrix(fixed["factors"]).T.copy()
+        parts = np.split(order, starts[::OWNERS_PER_SOLVE])[1:]
+        fits = [self._fit_owners(ratings[part], vectors.take(places[part], 1)) for part in parts]
+        return pa.Table.from_batches(fits, FIT)
+
+    def join_slices(
+        self, batches: Iterator[pa.RecordBatch], n_blocks: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Pass whole owners on, and fit sliced ones, which all blocks read, to their added sums."""
+        totals = defaultdict(float)
+        for batch in batches:
+            is_slice = batch["sums"].value_lengths().to_numpy() > 0
+            yield batch.filter(~is_slice).cast(FIT)
+            for row in batch.filter(is_slice).to_pylist():
+                totals[row["owner"]] += np.append(row["n"], row["sums"])
+        for owner, total in totals.items():
+            factors = to_lists(self._solve(total[:1], total[None, 1:]))
+            yield pa.record_batch([[owner], [int(total[0])], factors, [[]], [range(n_blocks)]], FIT)
+
+    def _fit_owners(self, ratings: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        owners, starts, counts = np.unique(ratings["owner"], return_index=True, return_counts=True)
+        targets = ratings["rating"].copy() if self.alpha is None else np.ones(len(ratings))
+        columns = [*vectors, targets]
+        products = (left * right for left, right in combinations_with_replacement(columns, 2))
+        sums = np.column_stack([np.add.reduceat(product, starts) for product in products])
+
+        reads = np.arange(len(owners)).repeat(counts) << 32 | ratings["reader"]
+        reads = np.sort(pd.unique(reads[~ratings["sliced"]]))
+        bounds = np.searchsorted(reads, np.arange(len(owners) + 1) << 32)
+        blocks = pa.ListArray.from_arrays(bounds, reads.astype(np.int32))
+        factors, is_slice = to_lists(self._solve(counts, sums)), ratings["sliced"][starts, None]
+        return pa.record_batch([owners, counts, factors, to_lists(sums, is_slice), blocks], FIT)
+
+    def _solve(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        length = len(self.shared_gram)
+        full = symmetric_matrices(sums, length + 1)
+        gram, pull = full[:, :length, :length], full[:, :length, length:]
+        if self.alpha is not None:
+            gram, pull = self.alpha * gram + self.shared_gram, (1 + self.alpha) * pull
+        penalty = self.reg * counts[:, None, None] * np.eye(length)
+        return np.linalg.solve(gram + penalty, pull)[:, :, 0]

@@ -1,18 +1,16 @@
 """Matrix factorisation by alternating least squares.
 
-MLlib trains the model wherever it can. It needs 32-bit ids and holds all ratings of an item or a
-user in one task, so a matrix beyond those limits is trained by `HalfStep` instead, which minimises
-the same objective.
+The objective is the squared error plus a penalty on each vector that grows with its number of
+ratings (Zhou et al., 2008), or its form for implicit feedback (Hu, Koren and Volinsky, 2008). One
+trainer serves every size, 64-bit ids, and items with more ratings than a task can hold.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,23 +19,18 @@ from tastelink.files import read_json, write_json
 from tastelink.functions.numbers import clip
 from tastelink.functions.vectors import dot
 from tastelink.operators.evaluation import rmse
-from tastelink.operators.half_step import HalfStep, starting_vectors
-from tastelink.operators.overlap import ITEMS, USERS
-from tastelink.operators.ratings import PAIR, Holdout, rating_counts, user_means
+from tastelink.operators.half_step import RatingBlocks
+from tastelink.operators.overlap import USERS
+from tastelink.operators.ratings import PAIR, Holdout, user_means
 from tastelink.operators.reports import labelled_union
-from tastelink.operators.skew import lookup_join, with_position
+from tastelink.operators.skew import lookup_join
 from tastelink.parallel import run_side_by_side
 from tastelink.scratch import materialize
-from tastelink.sources.tables import write_table
+from tastelink.sources.versioned import AppendTable
 
 FACTOR_SCHEMA = "kind string, id long, n_ratings long, factors array<double>"
 DEFAULT_ALS = AlsSettings()
 
-MLLIB_MAX_IDS = 2**31 - 1
-MLLIB_MAX_RATINGS_PER_ID = 500_000
-RATINGS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 8
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -59,9 +52,13 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
-        """Read a model written by `save`."""
-        settings = AlsSettings(**read_json(spark, f"{folder}/settings.json"))
-        table = spark.read.schema(FACTOR_SCHEMA).parquet(f"{folder}/factors")
+        """Read the model that was saved last, with the users who were added to it."""
+        versions = _versions(spark, folder)
+        version = versions.last_batch()
+        if version < 0:
+            raise FileNotFoundError(f"{folder} holds no finished model")
+        settings = AlsSettings(**read_json(spark, f"{folder}/settings/{version}.json"))
+        table = versions.read([version]).union(_newcomers(spark, folder, version).read())
         return cls.from_table(table, settings)
 
     def table(self) -> DataFrame:
@@ -70,16 +67,30 @@ class FactorModel:
         items = self.items.withColumnRenamed("item_id", "id")
         return labelled_union("kind", {"user": users, "item": items})
 
-    def with_users(self, users: DataFrame) -> FactorModel:
-        """A copy with the users from `fold_in_users`, which may be saved over the original."""
-        extended = replace(self, users=self.users.union(users.select(*self.users.columns)))
-        return FactorModel.from_table(materialize(extended.table()), self.settings)
-
     def save(self, folder: str) -> FactorModel:
-        """Write factors and settings, replacing an earlier model, and return the stored model."""
-        table = write_table(self.table(), folder, "factors")
-        write_json(table.sparkSession, f"{folder}/settings.json", asdict(self.settings))
-        return FactorModel.from_table(table, self.settings)
+        """Write a new version and return it as stored. Until it is whole, the last one counts."""
+        spark = self.users.sparkSession
+        versions = _versions(spark, folder)
+        version = versions.last_batch() + 1
+        write_json(spark, f"{folder}/settings/{version}.json", asdict(self.settings))
+        versions.append(version, self.table())
+        return FactorModel.from_table(versions.read([version]), self.settings)
+
+
+def _versions(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/factors", FACTOR_SCHEMA)
+
+
+def _newcomers(spark: SparkSession, folder: str, version: int) -> AppendTable:
+    return AppendTable(spark, f"{folder}/newcomers/{version}", FACTOR_SCHEMA)
+
+
+def add_saved_users(users: DataFrame, folder: str) -> None:
+    """Add users from `fold_in_users` to the saved model, all or none, rewriting no other vector."""
+    spark = users.sparkSession
+    newcomers = _newcomers(spark, folder, _versions(spark, folder).last_batch())
+    rows = users.withColumns({"kind": F.lit("user"), "id": F.col("user_id")})
+    newcomers.append(newcomers.last_batch() + 1, rows)
 
 
 def fit_als(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
@@ -89,51 +100,12 @@ def fit_als(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorMode
 
 def fit_als_models(cells: DataFrame, trials: list[AlsSettings]) -> list[FactorModel]:
     """`fit_als` under several settings, with the matrix prepared once."""
-    numbered = materialize(with_position(rating_counts(cells), ["kind"], ["id"], "number"))
-    n_ids, longest, n_ends = numbered.agg(
-        F.count("*"), F.max("n_ratings"), F.sum("n_ratings")
-    ).first()
-    if not 0 < n_ids <= MLLIB_MAX_IDS or longest > MLLIB_MAX_RATINGS_PER_ID:
-        return [fit_by_refitting(cells, settings) for settings in trials]
-
-    indexed = cells
-    for kind in ("user", "item"):
-        numbers = numbered.where(F.col("kind") == kind).select("id", F.col("number").cast("int"))
-        indexed = lookup_join(indexed, numbers.toDF(f"{kind}_id", kind), f"{kind}_id")
-    indexed = materialize(indexed.select("user", "item", "rating"))
-    blocks = max(MIN_BLOCKS, math.ceil(n_ends / 2 / RATINGS_PER_BLOCK))
-    fits = [partial(_fit_with_mllib, indexed, numbered, blocks, settings) for settings in trials]
-    return run_side_by_side(cells.sparkSession, *fits)
-
-
-def _fit_with_mllib(
-    indexed: DataFrame, numbered: DataFrame, blocks: int, settings: AlsSettings
-) -> FactorModel:
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(indexed.withColumn("rating", F.lit(1.0)) if settings.implicit else indexed)
-    vectors = labelled_union("kind", {"user": fitted.userFactors, "item": fitted.itemFactors})
-    table = numbered.join(vectors.withColumnRenamed("id", "number"), ["kind", "number"]).select(
-        "kind", "id", "n_ratings", F.col("features").cast("array<double>").alias("factors")
-    )
-    return FactorModel.from_table(materialize(table), settings)
+    blocks = RatingBlocks(cells)
 
+    def fit(settings: AlsSettings) -> FactorModel:
+        return FactorModel(*blocks.train(settings), settings)
 
-def fit_by_refitting(cells: DataFrame, settings: AlsSettings = DEFAULT_ALS) -> FactorModel:
-    """Train by `HalfStep`, which has no limit on the ids or on the ratings of any one of them."""
-    item_step, user_step = HalfStep(cells, ITEMS, settings), HalfStep(cells, USERS, settings)
-    users = starting_vectors(cells, settings)
-    for _ in range(settings.iterations):
-        items = item_step.refit(users)
-        users = user_step.refit(items)
-    return FactorModel(users, items, settings)
+    return run_side_by_side(cells.sparkSession, *(partial(fit, settings) for settings in trials))
 
 
 def score_als(model: FactorModel, requests: DataFrame, how: str = "inner") -> DataFrame:
@@ -180,12 +152,11 @@ def predict_als_with_fallback(
 def fold_in_users(model: FactorModel, cells: DataFrame) -> DataFrame:
     """`n_ratings`, `factors` and `fit_rmse` for the users in `cells` whom the model lacks.
 
-    Only ratings of items that the model knows count, and the item vectors stay as they are. The
-    result does not depend on the model's files, so the model may then be saved over them.
+    Only ratings of items that the model knows count, and the item vectors stay as they are.
     """
     cells = lookup_join(cells.select(*PAIR, "rating"), model.users, "user_id", "left_anti")
     cells = materialize(cells)
-    users = HalfStep(cells, USERS, model.settings).refit(model.items)
+    users = RatingBlocks(cells, (USERS,)).refit(USERS, model.items, model.settings)
     fits = (
         score_als(replace(model, users=users), cells)
         .groupBy("user_id")

@@ -7,15 +7,16 @@ import pandas as pd
 import pytest
 
 from tastelink.config import AlsSettings
+from tastelink.functions import linear_algebra
 from tastelink.operators import als, half_step, vector_search
 from tastelink.operators.als import FactorModel
 from tastelink.operators.evaluation import ranking_quality
 from tastelink.operators.factor_lists import recommend_from_factors
-from tastelink.operators.overlap import USERS
 from tastelink.operators.recommend import recommend_popular
-from tastelink.operators.vector_search import index_by_direction, index_by_length, search
+from tastelink.operators.vector_search import build_index, search
 from tastelink.plans import exports_sql, inputs, live_sql, matrix_sql
 from tastelink.plans.catalog import named_queries
+from tastelink.sources import versioned
 from tests.support import frame, keyed, run_all, run_sql, session_settings
 
 PAIR = ["user_id", "item_id"]
@@ -26,6 +27,7 @@ NAMES = [
     "als_job",
     "als_predict_with_fallback",
     "als_recommend",
+    "als_retrain_job",
     "als_similar_items",
     "als_tuning",
     "compare_methods_job",
@@ -59,9 +61,13 @@ def vectors(table, kind):
     return pd.DataFrame(np.stack(side.factors.to_numpy()), index=side.id)
 
 
-def saved(folder):
-    table = pd.read_parquet(folder / "factors")
-    return vectors(table, "user"), vectors(table, "item")
+@pytest.fixture
+def saved(spark, output):
+    def load(name):
+        table = FactorModel.load(spark, str(output / name)).table().toArrow().to_pandas()
+        return vectors(table, "user"), vectors(table, "item")
+
+    return load
 
 
 def residuals(users, items, cells):
@@ -100,27 +106,28 @@ def assert_top_ten(lists, scores):
         assert listed.choice.is_unique and listed.score.is_monotonic_decreasing
         np.testing.assert_allclose(listed.score, scores.loc[owner, listed.choice], atol=1e-9)
         n_among_best += (listed.score >= scores.loc[owner].nlargest(10).min() - 1e-9).sum()
-    assert n_among_best >= 0.95 * len(lists)
+    assert n_among_best == len(lists)
 
 
 def test_stored_factors_minimise_the_objective(result, expected):
     assert_fits(result("als_factors"), expected(matrix_sql.RATING_MATRIX))
 
 
-@pytest.mark.parametrize("longest_for_mllib", [als.MLLIB_MAX_RATINGS_PER_ID, 10])
-def test_both_solvers_take_64_bit_ids_and_repeat_themselves(
-    spark, awkward_dir, monkeypatch, longest_for_mllib
-):
-    monkeypatch.setattr(als, "MLLIB_MAX_RATINGS_PER_ID", longest_for_mllib)
-    monkeypatch.setattr(half_step, "RATINGS_PER_SLICE", 20)
-    cells, settings = inputs.cells(spark, awkward_dir), AlsSettings(iterations=2)
+def test_a_model_of_64_bit_ids_is_the_same_however_it_is_cut(spark, awkward_dir, monkeypatch):
+    def fit(rows):
+        return als.fit_als(rows, AlsSettings(iterations=3)).table().orderBy("id").toPandas()
+
+    cells = inputs.cells(spark, awkward_dir)
+    whole = fit(cells)
+    limits = {"RATINGS_PER_SLICE": 20, "RATINGS_PER_BLOCK": 100, "STEPS_PER_JOB": 3}
+    for name, value in limits.items():
+        monkeypatch.setattr(half_step, name, value)
+    monkeypatch.setattr(linear_algebra, "RATINGS_PER_PAGE", 9)
+    monkeypatch.setattr(linear_algebra, "OWNERS_PER_SOLVE", 5)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        first, second = (
-            als.fit_als(rows, settings).table().orderBy("id").toArrow().to_pandas()
-            for rows in (cells, cells.repartition(3))
-        )
-    assert_fits(first, cells.toArrow().to_pandas())
-    np.testing.assert_allclose(vectors(first, "item"), vectors(second, "item"), atol=1e-4)
+        sliced = fit(cells.repartition(3))
+    assert_fits(sliced, cells.toArrow().to_pandas())
+    np.testing.assert_allclose(vectors(whole, "item"), vectors(sliced, "item"), atol=1e-9)
 
 
 def test_job_predicts_warm_requests_better_than_the_mean(result, expected):
@@ -156,14 +163,14 @@ def test_fallback_answers_every_request(result, expected):
     assert error < (train.rating.mean() - modelled.rating).abs().mean()
 
 
-def test_tuning_stores_the_trial_with_the_least_held_out_error(spark, result, expected, output):
+def test_tuning_stores_the_trial_of_least_held_out_error(spark, result, expected, output, saved):
     trials = result("als_tuning").set_index("reg")
     (best,) = trials.index[trials.is_best]
     assert best == trials.test_rmse.idxmin()
     assert trials.train_rmse.sort_index().is_monotonic_increasing
     assert FactorModel.load(spark, str(output / "als_tuning")).settings == AlsSettings(reg=best)
 
-    users, items = saved(output / "als_tuning")
+    users, items = saved("als_tuning")
     test = expected(matrix_sql.HOLDOUT_SPLIT).query("role == 'test'")
     test = test[test.user_id.isin(users.index) & test.item_id.isin(items.index)]
     assert set(trials.n_scored) == {len(test)}
@@ -179,25 +186,25 @@ def test_tuning_stores_the_trial_with_the_least_held_out_error(spark, result, ex
     ],
     ids=["explicit", "implicit"],
 )
-def test_recommendations_are_the_best_unrated_items(result, expected, output, name, rated):
-    users, items = saved(output / name)
+def test_recommendations_are_the_best_unrated_items(result, expected, saved, name, rated):
+    users, items = saved(name)
     scores = users @ items.T
     for user, item in expected(rated)[PAIR].itertuples(index=False):
         scores.at[user, item] = -np.inf
     assert_top_ten(result(name), scores)
 
 
-def test_similar_items_are_the_closest_by_cosine(result, output):
-    _, items = saved(output / "als_similar_items")
+def test_similar_items_are_the_closest_by_cosine(result, saved):
+    _, items = saved("als_similar_items")
     directions = items.div(np.linalg.norm(items, axis=1), axis=0)
     cosines = (directions @ directions.T).mask(np.eye(len(items), dtype=bool), -np.inf)
     assert_top_ten(result("als_similar_items"), cosines)
 
 
-def test_newcomers_get_their_best_vector_and_join_the_model(result, expected, output):
+def test_newcomers_get_their_best_vector_and_join_the_model(result, expected, saved):
     cells, fresh = expected(matrix_sql.RATING_MATRIX), expected(live_sql.STREAM_CURRENT_RATINGS)
     fresh = fresh[~fresh.user_id.isin(cells.user_id) & fresh.item_id.isin(cells.item_id)]
-    users, items = saved(output / "als_fold_in_users")
+    users, items = saved("als_fold_in_users")
     assert_users_are_optimal(users, items, pd.concat([cells, fresh]))
 
     newcomers = result("als_fold_in_users").set_index("user_id")
@@ -207,6 +214,40 @@ def test_newcomers_get_their_best_vector_and_join_the_model(result, expected, ou
         assert newcomers.fit_rmse[user] == pytest.approx(rms(residuals(users, items, rated)))
 
 
+def test_a_stopped_write_leaves_the_saved_model_as_it_was(spark, tmp_path, monkeypatch):
+    rows = [("user", 1, 1, [1.0]), ("item", 2, 1, [2.0])]
+    model = FactorModel.from_table(frame(spark, rows, als.FACTOR_SCHEMA), AlsSettings(rank=1))
+    model.save(str(tmp_path))
+    monkeypatch.setattr(versioned, "mark_finished", lambda *_: None)
+    als.add_saved_users(model.users, str(tmp_path))
+    FactorModel(model.users, model.items.limit(0), AlsSettings()).save(str(tmp_path))
+    loaded = FactorModel.load(spark, str(tmp_path))
+    assert (loaded.table().collect(), loaded.settings) == (rows, model.settings)
+
+
+def test_retraining_publishes_the_model_with_the_lower_error(result, expected, saved):
+    requests = expected("SELECT DISTINCT * FROM rating_requests WHERE columns(*) IS NOT NULL")
+    cells = {"old": matrix_sql.RATING_MATRIX, "new": live_sql.MERGE_RATING_EVENTS}
+    cells = {n: expected(s).merge(requests, how="left", indicator="held") for n, s in cells.items()}
+    report = result("als_retrain_job").set_index("model")
+    test = cells["new"].query("held == 'both'")
+    models = {name: saved(f"als_retrain_job/{name}") for name in cells}
+    covers = {
+        name: test.user_id.isin(users.index) & test.item_id.isin(items.index)
+        for name, (users, items) in models.items()
+    }
+    for name, model in models.items():
+        train = cells[name].query("held != 'both'")
+        assert_users_are_optimal(*model, train)
+        errors = residuals(*model, test[covers["old"] & covers["new"]])
+        counts = [len(train), covers[name].sum(), len(errors)]
+        figures = [*counts, rms(residuals(*model, train)), rms(errors), np.abs(errors).mean()]
+        assert list(report.loc[name])[:-1] == pytest.approx(figures)
+    (chosen,) = report.index[report.is_published]
+    assert chosen == report.rmse.idxmin()
+    assert saved("als_retrain_job/published")[0].sort_index().equals(models[chosen][0].sort_index())
+
+
 def test_streamed_model_fits_the_current_ratings(result, expected):
     assert_fits(result("stream_als_refresh"), expected(live_sql.STREAM_CURRENT_RATINGS))
 
@@ -221,18 +262,24 @@ def test_implicit_model_recovers_more_held_out_items_than_popularity(spark, samp
     precision = keyed(ranking_quality(lists, split), "method", "precision")
     assert precision["implicit"] > precision["popular"]
 
-    refitted = half_step.HalfStep(split.train, USERS, model.settings).refit(model.items)
-    ours, theirs = (keyed(side, "user_id", "factors") for side in (refitted, model.users))
-    np.testing.assert_allclose([ours[user] for user in theirs], list(theirs.values()), atol=1e-4)
+    table = model.table().toArrow().to_pandas()
+    users, items = vectors(table, "user"), vectors(table, "item")
+    for user, rated in split.train.toArrow().to_pandas().groupby("user_id"):
+        liked = items.index.isin(rated.item_id)
+        weighted = items.to_numpy().T * (1 + model.settings.alpha * liked)
+        gram = weighted @ items.to_numpy() + 0.1 * len(rated) * np.eye(10)
+        best = np.linalg.solve(gram, weighted @ liked)
+        np.testing.assert_allclose(users.loc[user], best, atol=1e-9)
 
 
-@pytest.mark.parametrize("build_index", [index_by_direction, index_by_length])
-def test_search_fills_every_list_and_is_exact_on_demand(spark, monkeypatch, build_index):
-    monkeypatch.setattr(vector_search, "TARGETS_PER_LENGTH_CELL", 50)
+def test_search_is_exact_while_it_skips_most_cells(spark, monkeypatch, caplog):
+    monkeypatch.setattr(vector_search, "WIDENING", 5)
     monkeypatch.setattr(vector_search, "QUERIES_PER_TILE", 20)
     draw = np.random.default_rng(3)
     targets = np.vstack([draw.normal(size=(400, 4)), np.zeros((200, 4))])
     queries = np.vstack([draw.normal(size=(49, 4)), np.zeros((1, 4))])
+    # Only a very short vector pleases the third query.
+    targets[:, 0], targets[7], queries[2] = -np.abs(targets[:, 0]), [1e-3, 0, 0, 0], [1, 0, 0, 0]
     barred = [(0, target) for target in range(3, 600)] + [(1, target) for target in range(600)]
     scores = queries @ targets.T
     scores[tuple(zip(*barred, strict=True))] = -np.inf
@@ -248,6 +295,8 @@ def test_search_fills_every_list_and_is_exact_on_demand(spark, monkeypatch, buil
     index = build_index(table(targets, "target_id"), 4)
     assert max(keyed(index.entries.groupBy("cell").count(), "cell", "count").values()) < 200
     asking, excluded = table(queries, "query_id"), frame(spark, barred, EXCLUSIONS)
-    rough, exact = (search(index, asking, excluded, 5, recall) for recall in (0.3, 1))
-    assert keyed(rough, "query_id rank", "score").keys() == best.keys()
-    assert keyed(exact, "query_id rank", "score") == pytest.approx(best)
+    with caplog.at_level("INFO", vector_search.logger.name):
+        found = search(index, asking, excluded, 5)
+    assert keyed(found, "query_id rank", "score") == pytest.approx(best)
+    assert keyed(found, "query_id rank", "target_id")[2, 1] == 7
+    assert 0 < sum(record.args[0] for record in caplog.records) < len(queries) * index.n_cells / 2
