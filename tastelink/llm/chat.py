@@ -48,9 +48,9 @@ DIGESTS = pa.schema(
 class ChatTemplate:
     r"""How turns are marked, which orders are valid, and what the model is trained on.
 
-    A turn reads `opening`, role, `role_end`, text, `closing`. Inside a text, the n-th of the
-    `controls` is written `\n`, counting from 1, and a backslash before a digit is written `\0`.
-    So no text can forge a marker, and every text can be recovered.
+    A turn reads `opening`, role, `role_end`, text, `closing`. Inside a text, the `controls` are
+    written `\1`, `\2` and so on, and a backslash before a digit is written `\0`. So no text can
+    forge a marker, and every text can be recovered.
     """
 
     opening: str = "### "
@@ -135,15 +135,13 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     if not long.isEmpty():
         # A stored serial number lets even identical rows spread over several ranges.
-        rows = attach(turns, long, ["conv_id"]).withColumn("serial", F.monotonically_increasing_id())
-        rows = with_position(
-            materialize(rows).withColumn("key", F.struct("conv_id")), ["key"], [*TURN_ORDER, "serial"]
-        ).withColumn("part", F.expr(f"(position - 1) DIV {turns_per_part}"))
-        handed_on = rows.where(f"position % {turns_per_part} = 0 AND part + 1 < n_parts").selectExpr(
-            "conv_id", "part + 1", "n_parts", "NULL", "role"
-        )
+        serial = F.monotonically_increasing_id().alias("serial")
+        rows = attach(turns, long, ["conv_id"]).select("*", F.struct("conv_id").alias("id"), serial)
+        rows = with_position(materialize(rows), ["id"], [*TURN_ORDER, "serial"])
+        rows = rows.withColumn("part", F.expr(f"(position - 1) DIV {turns_per_part}"))
+        at_a_cut = rows.where(f"position % {turns_per_part} = 0 AND part + 1 < n_parts")
         placed = placed.union(rows.select("conv_id", "part", "n_parts", turn, F.lit(None)))
-        placed = placed.union(handed_on)
+        placed = placed.union(at_a_cut.selectExpr("conv_id", "part + 1", "n_parts", "NULL", "role"))
     return placed.groupBy("conv_id", "part", "n_parts").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"),
         F.max("role_before").alias("role_before"),
@@ -170,7 +168,6 @@ def _escape(text: Column, controls: tuple[str, ...]) -> Column:
 
 def _problems(template: ChatTemplate, turns_before: Column) -> Column:
     """Run the machine over a part. After a wrong step it goes on from the role that spoke."""
-    states = F.concat(F.array("role_before"), F.col("turns.role"))
 
     def step(turn: Column, index: Column) -> Column:
         state = F.coalesce(F.get("turns", index - 1)["role"], F.col("role_before"))
@@ -182,7 +179,7 @@ def _problems(template: ChatTemplate, turns_before: Column) -> Column:
         )
         return F.when(~is_allowed.otherwise(False), problem)
 
-    last = F.element_at(states, -1)
+    last = F.element_at("turns", -1)["role"]
     ends_badly = (F.col("part") + 1 == F.col("n_parts")) & ~last.isin(*template.last_roles)
     ending = F.when(ends_badly, F.concat(F.lit("end after "), last))
     return F.array_compact(F.array_append(F.transform("turns", step), ending))

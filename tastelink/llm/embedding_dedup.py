@@ -72,7 +72,7 @@ def embedding_groups(
     is_usable = F.expr(
         "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
-    digest = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
+    digest = F.expr("struct(xxhash64(embedding) AS low, xxhash64(1, embedding) AS high)")
     rank = F.struct(F.isnull("vec_id").alias("unnamed"), "vec_id")
     rows = vectors.select("vec_id", "embedding", F.when(is_usable, digest).alias("digest"))
     distinct = materialize(
@@ -130,7 +130,7 @@ def _fit_index(
     anchors = (
         listed.mapInArrow(with_list, listed.schema)
         .groupBy("list")
-        .agg(F.count("*").alias("size"), F.min_by("embedding", F.xxhash64("embedding")).alias("one"))
+        .agg(F.count("*").alias("size"), F.expr("min_by(embedding, xxhash64(embedding)) AS one"))
         .where(F.col("size") > max(CROWDED_LIST, 2 * count / len(lists)))
         .orderBy(F.desc("size"), "list")
         .limit(MOST_ANCHORS)
@@ -140,7 +140,7 @@ def _fit_index(
 
 
 def _index_entries(vectors: DataFrame, index: Index) -> DataFrame:
-    """Add each vector's `probes`, residual `code` and its `error`, and its `crowd` if it has one."""
+    """Add each vector's `probes`, residual `code` and its `error`, and its `crowd`, if any."""
     half_angle_cosine = math.sqrt((1 + index.threshold) / 2) + SLACK
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

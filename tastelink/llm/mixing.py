@@ -91,7 +91,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
         given = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
         rows, weight = attach(sources, given, ["source"], "left"), F.col("weight")
     else:
-        rows = with_position(sources.withColumn("all", F.lit(0)), ["all"], [F.asc_nulls_last("source")])
+        rows = with_position(sources, [], [F.asc_nulls_last("source")])
         weight = F.lit([float(w) for w in weights])[(F.col("position") - 1) % len(weights)]
     return rows.select(*sources.columns, F.greatest(weight, F.lit(0.0)).alias("weight"))
 

@@ -118,12 +118,16 @@ def _with_spans(rows: DataFrame, model: SpanModel) -> DataFrame:
     return proposed.select(*rows.columns, let(spans, _outermost).alias("spans"))
 
 
+def _before(reach: Column, i: Column) -> Column:
+    """How far the spans before the i-th reach into the text."""
+    return F.nvl(F.get(reach, i - 1), F.lit(0))
+
+
 def _outermost(spans: Column) -> Column:
+    """Drop the added spans that lie within an earlier one, and put the rest in reading order."""
+
     def keep(reach: Column) -> Column:
-        return F.filter(
-            spans,
-            lambda span, i: ~span.is_added | (-span.minus_end > F.nvl(F.get(reach, i - 1), F.lit(0))),
-        )
+        return F.filter(spans, lambda one, i: ~one.is_added | (-one.minus_end > _before(reach, i)))
 
     def keyed(span: Column) -> Column:
         shown = F.struct(
@@ -133,7 +137,8 @@ def _outermost(spans: Column) -> Column:
             (~span.is_added).alias("certain"),
             (1 - span.doubt).alias("probability"),
         )
-        return F.struct(span.start, F.array_position(F.lit([*KINDS]), span.kind), shown.alias("span"))
+        kind_order = F.array_position(F.lit([*KINDS]), span.kind)
+        return F.struct(span.start, kind_order, shown.alias("span"))
 
     kept = let(running(F.transform(spans, lambda span: -span.minus_end), F.greatest), keep)
     return F.sort_array(F.transform(kept, keyed))["span"]
@@ -149,7 +154,7 @@ def _masked(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
-            done = F.nvl(F.get(reach, i - 1), F.lit(0))
+            done = _before(reach, i)
             mark = F.format_string("[%s]", F.upper(span.kind))
             return F.when(span.start >= done, F.concat(between(done, span.start), mark))
 

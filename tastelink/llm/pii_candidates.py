@@ -34,7 +34,10 @@ GENERATORS = (
     ),
     ("ip", r"(?<![\w:])(?=[A-Fa-f:]{0,38}\d)\p{XDigit}{0,4}(?::\p{XDigit}{0,4}){2,7}(?![\w:])"),
     ("card", r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ .-]\d{4,6}){2,3})(?!\w)"),
-    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\w)"),
+    (
+        "phone",
+        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\w)",
+    ),
     ("phone", r"(?<![\w+])\+?\(?\d(?:[ ()./-]{0,2}\d){6,14}(?!\w)"),
     ("ssn", r"(?<!\w)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\w)"),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
@@ -139,7 +142,7 @@ def _features(span: Column) -> Column:
     of_format = [
         *(kind == name for name in KINDS),
         F.length(value),
-        *(F.regexp_count(value, F.lit(sign)) for sign in (r"\d", r"\p{L}", " ", "-", r"\.", ":", "/")),
+        *(F.regexp_count(value, F.lit(sign)) for sign in (r"\d", r"\p{L}", r"\.", *" -:/")),
         F.length(F.regexp_extract(value, r"\d+", 0)),
         F.length(F.regexp_extract(value, r"\d*$", 0)),
         value.rlike(r"[+(\[]"),

@@ -82,12 +82,13 @@ DECOYS = [
     "^^##########^^",
     "^^## ^^^^ ^^^^",
 ]
+CASES_TYPE = "array<struct<kind: string, cues: string, format: string>>"
 SURROUNDINGS = ["{}", "{}.", "~~~~ ~~ {} ~~~~~", "~~~~~~,\n{}, ~~~", "~~ ~~~~~~~ ~~~ {}. ~~~~"]
 
 
 def made_up_examples(spark: SparkSession, n_examples: int, seed: int = 0) -> DataFrame:
-    """Rows of `text` and its true `spans` (`kind`, `start`, `end`), of which there is one or none."""
-    cases = F.from_json(F.lit(_cases_json()), "array<struct<kind:string,cues:string,format:string>>")
+    """Rows of `text` and its true `spans` (`kind`, `start`, `end`), at most one per text."""
+    cases = F.from_json(F.lit(_cases_json()), CASES_TYPE)
 
     def pick(choices: Column, purpose: str) -> Column:
         return choices[F.pmod(F.xxhash64("id", F.lit(f"{purpose} {seed}")), F.size(choices))]

@@ -93,7 +93,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the certain ones."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), span_model(spark))
     return found.withColumn("base", F.filter("spans", lambda span: span.certain)).select(

@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (-2, ""),
         (-3, " \t\r\n\v\f "),
         (-4, "one"),
-        (-5, "\n É e\N{COMBINING ACUTE ACCENT} ΟΔΟΣ 😀x a\xa0b\x1c \x00 \x01 it's <|endoftext|> 12 "),
+        (-5, "\n É e\N{COMBINING ACUTE ACCENT} ΟΔΟΣ 😀x a\xa0b\x1c \x00 \x01 <|endoftext|>'s 1 "),
         (-6, "w" * 30_000),
         (2**63 - 1, prose(draw, 60_000)),
         (-(2**63), "again " * 70),

@@ -53,7 +53,8 @@ def test_crowds_chains_and_copies_are_counted_exactly_across_tiles(spark, monkey
     centre = np.tile(draw.normal(size=10), (200, 1))
     crowd = at_cosine(centre, draw.uniform(0.995, 1, 200), draw)
     halo = at_cosine(centre[:60], draw.uniform(0.8, 0.99, 60), draw)
-    vectors = np.vstack([draw.normal(size=(400, 10)), crowd, halo, crowd[:9], halo[:9], 3 * halo[:5]])
+    copies = crowd[:9], halo[:9], 3 * halo[:5]
+    vectors = np.vstack([draw.normal(size=(400, 10)), crowd, halo, *copies])
     n_links, roots = brute_force(vectors)
     found = groups_of(spark, vectors, recall=1)
     assert list(found.n_links) == list(n_links) and list(found.component_id) == list(roots)
@@ -71,7 +72,7 @@ def test_a_crowd_of_near_copies_is_counted_without_its_billion_pairs(spark):
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(lonely), (20, [1.0, 1.0, 0.0])]
-    alike = [(21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (22, [1e-300, 1e-300]), (None, [1.0, 1.1])]
+    alike = [(21, [1e300, 1e300]), *[(22, [1e-300, 1e-300])] * 2, (None, [1.0, 1.1])]
     expected = [(n, 0, n, True) for n, _ in rows] + [(n, 3, 21, n == 21) for n, _ in alike]
     assert in_order(embedding_groups(table(spark, rows + alike, VECTORS))) == in_order(expected)
 

@@ -32,7 +32,7 @@ def test_excess_is_shared_again_until_no_source_is_over(spark):
     targets = keyed(source_targets(sources, (5, 2, 1), 1.5, 2), "source", "target")
     assert targets == pytest.approx({"B": 20, "b": 200, "c": 0, "é": 1000, None: 1195})
 
-    weights = table(spark, [("é", 1.0), (None, 3.0), ("absent", 9.0)], "source string, weight double")
+    weights = table(spark, [("é", 1.0), (None, 3.0), ("z", 9.0)], "source string, weight double")
     targets = keyed(source_targets(sources, weights, 0.4, 2), "source", "target")
     assert targets == pytest.approx({"B": 0, "b": 0, "c": 0, "é": 161, None: 483})
 
@@ -46,7 +46,8 @@ def test_a_deep_tree_meets_every_target_whatever_the_layout(spark, monkeypatch):
     documents = table(spark, rows, SOURCED)
     plan = mixing_plan(documents, (5, 2, 1), budget=1.2).collect()
 
-    assert in_order(row[:3] for row in plan) == in_order((n, s, len(words_of(t))) for n, t, s in rows)
+    sized = [(doc_id, source, len(words_of(text))) for doc_id, text, source in rows]
+    assert in_order(row[:3] for row in plan) == in_order(sized)
     assert {row.copies for row in plan} == {0, 1, 2}
     targets, taken = {row.source: row.target for row in plan}, Counter()
     for row in plan:

@@ -51,7 +51,8 @@ def model(spark):
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
     draw = random.Random(13)
-    bits = [*"@.+-_ ()7😀é\n", "ann", "b.org", "10.0.0.1", "0255", "256", "4111111111111111", "+1 555"]
+    bits = [*"@.+-_ ()7😀é\n", "ann", "b.org", "10.0.0.1", "0255", "256"]
+    bits += ["4111111111111111", "+1 555"]
     rows = [(n, "".join(draw.choices(bits, k=draw.randrange(40)))) for n in range(600)]
     rows += [(600, "a@b.c_d@e.f"), *(row for row in odd_rows() if row[0] != -6)]
     found = [
@@ -67,7 +68,7 @@ def test_context_and_format_decide_the_other_spans(spark, model):
         "Call me on (415) 555-0132 tonight": "Call me on [PHONE] tonight",
         "my phone is 4155550132.": "my phone is [PHONE].",
         "write to jo.doe [at] example [dot] com soon": "write to [EMAIL] soon",
-        "😀 renée.x@example.org\N{ZERO WIDTH NO-BREAK SPACE}!": "😀 [EMAIL]\N{ZERO WIDTH NO-BREAK SPACE}!",
+        "😀 renée.x@example.org\N{BYTE ORDER MARK}!": "😀 [EMAIL]\N{BYTE ORDER MARK}!",
         "SSN 219-09-9999 on file": "SSN [SSN] on file",
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "from 2001:db8::8a2e:370:7334 again": "from [IP] again",
@@ -93,7 +94,7 @@ def test_context_and_format_decide_the_other_spans(spark, model):
 def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     examples = made_up_examples(spark, 1500, seed=99).collect()
     documents = table(spark, [(n, example.text) for n, example in enumerate(examples)])
-    found = [(r.doc_id, span) for r in find_personal_data(documents, model).collect() for span in r.spans]
+    found = find_personal_data(documents, model).select("doc_id", F.explode("spans")).collect()
     true = {(n, *span[1:]) for n, example in enumerate(examples) for span in example.spans}
     added = {(n, span.start, span.end) for n, span in found if not span.certain}
     assert len(added & true) >= 0.95 * len(added)
@@ -101,7 +102,8 @@ def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
 
 
 def test_very_long_texts_neither_overflow_nor_stall(spark, model):
-    texts = ["7" * 200_000, "1 " * 50_000, "w" * 300_000 + " @", "a@" + "b." * 50_000, "é a@b.org " * 10_000]
+    texts = ["7" * 200_000, "1 " * 50_000, "w" * 300_000 + " @", "a@" + "b." * 50_000]
+    texts.append("é a@b.org " * 10_000)
     found = keyed(redact(table(spark, list(enumerate(texts))), model), "doc_id", "text")
     assert found == dict(enumerate([*texts[:3], "[EMAIL].", "é [EMAIL] " * 10_000]))
 

@@ -1,4 +1,4 @@
-"""Rule measures against plain Python, and the likelihood ratio on documents that it never trusted."""
+"""Rule measures against plain Python, and the likelihood ratio on unseen documents."""
 
 from __future__ import annotations
 

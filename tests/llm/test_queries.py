@@ -96,7 +96,8 @@ def test_held_out_toxicity_is_predicted_without_its_labels(spark, result, given,
     held_out = labels.doc_id.map(lambda n: zlib.crc32(str(n).encode()) % 4 == 2)
     scored = result("document_toxicity").merge(labels[held_out])
     assert scored.held_out.all()
-    assert 2 * (scored.predicted & scored.toxic).sum() > 0.7 * (scored.predicted + scored.toxic).sum()
+    f1 = 2 * (scored.predicted & scored.toxic).sum() / (scored.predicted + scored.toxic).sum()
+    assert f1 > 0.7
 
     labels.assign(toxic=labels.toxic ^ held_out).to_parquet(tmp_path / "labels.parquet")
     given("documents").to_parquet(tmp_path / "documents.parquet")
@@ -120,7 +121,8 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, data_dir, given,
     texts = [row.text for row in after["simhash_near_dedup"]]
     assert 0.85 * len(after["toxicity"]) < len(texts) == len(set(texts)) < len(after["toxicity"])
     assert ids["pii"] == ids["simhash_near_dedup"]
-    assert all(not re.search(r"@|\d{12}", r.text) and r.n_chars == len(r.text) for r in after["pii"])
+    for row in after["pii"]:
+        assert not re.search(r"@|\d{12}", row.text) and row.n_chars == len(row.text)
     assert set(ids["mixing"].values()) == {1, 2} and set(ids["mixing"]) < set(ids["pii"])
     assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == ids["mixing"]
 

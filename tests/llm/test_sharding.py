@@ -23,7 +23,8 @@ def published_jump(key, n_shards):
 def test_columns_equal_the_published_algorithm(spark, n_shards):
     draw = random.Random(15)
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *(draw.getrandbits(64) - 2**63 for _ in range(500))]
-    found = table(spark, [(k,) for k in keys], "k long").select("k", jump_hash(F.col("k"), n_shards))
+    rows = table(spark, [(key,) for key in keys], "key long")
+    found = rows.select("key", jump_hash(F.col("key"), n_shards))
     assert dict(found.collect()) == {key: published_jump(key, n_shards) for key in keys}
 
 

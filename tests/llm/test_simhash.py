@@ -25,7 +25,8 @@ def fingerprint(text):
     words = [word.encode().lower() for word in words_of(text)]
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = [sum(one >> bit & 1 for one in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def drifting_copies():
@@ -51,7 +52,8 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
 
     documents = table(spark, rows)
     found = simhash_groups(documents).select("doc_id", "fingerprint", "component_id")
-    assert in_order(found) == in_order((rows[n][0], prints[n], rows[f][0]) for n, f in enumerate(firsts))
+    expected = [(rows[n][0], prints[n], rows[first][0]) for n, first in enumerate(firsts)]
+    assert in_order(found) == in_order(expected)
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert in_order(kept.select("doc_id", "text")) == in_order(rows[n] for n in set(firsts))
@@ -65,7 +67,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch, max
     flips = [draw.sample(loose, draw.randrange(6)) for _ in range(300)]
     prints = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     distinct = table(spark, [(bits,) for bits in prints], "fingerprint long")
-    found = {frozenset(pair) for pair in near_fingerprints(distinct, max_distance).distinct().collect()}
+    found = set(map(frozenset, near_fingerprints(distinct, max_distance).distinct().collect()))
     assert found == {frozenset(p) for p in combinations(prints, 2) if distance(*p) <= max_distance}
 
 

@@ -40,12 +40,15 @@ def patchwork():
     return [(n * 37 % 101, draw.choice([" ", "\n", " \t"]).join(t)) for n, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(20, 30_000), (20, 2**22), (5, 50_000), (2, 90_000)])
+@pytest.mark.parametrize(
+    ("window", "shard_bytes"), [(20, 30_000), (20, 2**22), (5, 50_000), (2, 90_000)]
+)
 def test_removal_equals_brute_force(spark, window, shard_bytes):
     rows = patchwork() + odd_rows()
+    results = remove_repeated_passages(table(spark, rows), window, shard_bytes).collect()
     found = [
-        (r.doc_id, words_of(r.text), r.n_words, r.n_removed, [p for s in r.removed for p in range(*s)])
-        for r in remove_repeated_passages(table(spark, rows), window, shard_bytes).collect()
+        (doc_id, words_of(text), n_words, n_removed, [p for span in removed for p in range(*span)])
+        for doc_id, text, n_words, n_removed, removed in results
     ]
     assert in_order(found) == in_order(brute_force(rows, window))
 
@@ -58,7 +61,8 @@ def test_white_space_outside_the_cuts_stays(spark):
 
 def test_an_equal_hash_over_other_words_cuts_nothing():
     shard = Shard(pa.table({"doc_id": [1, 2], "text": ["a b c d", "a b c e"]}), window=3)
-    path = {"edge": shard.edges()[:1].view(np.int64), "source_shard": [9], "place": [0], "length": [4]}
+    path = {"source_shard": [9], "place": [0], "length": [4]}
+    path["edge"] = shard.edges()[:1].view(np.int64)
     path["digest"] = shard.digests(np.array([0]), np.array([4]))
     assert cut_paths(0, shard, pa.table(path))["n_removed"].to_pylist() == [4, 0]
 

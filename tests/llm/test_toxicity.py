@@ -54,7 +54,8 @@ def test_terms_stems_and_exceptions_are_learned_and_carry_to_unseen_texts(spark)
     # Copies of one toxic text must not make its ordinary words toxic.
     copies = [(n, rows[0][1]) for n in range(1000, 2000, 5)]
     documents = table(spark, rows + copies + odd_rows())
-    labels = [(n, int(n % 5 == 0)) for n, _ in rows[:600] + copies] + [(None, 1), (-1, 1), (-2, None)]
+    labels = [(n, int(n % 5 == 0)) for n, _ in rows[:600] + copies]
+    labels += [(None, 1), (-1, 1), (-2, None)]
     model = fit_toxicity(documents, table(spark, labels, LABELS))
     assert "snark hunt" in model.lexicon.exceptions
     unseen = score_toxicity(documents.where("doc_id BETWEEN 600 AND 899"), model)
