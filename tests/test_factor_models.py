@@ -13,7 +13,7 @@ from tastelink.operators.als import FactorModel
 from tastelink.operators.evaluation import ranking_quality
 from tastelink.operators.factor_lists import recommend_from_factors
 from tastelink.operators.recommend import recommend_popular
-from tastelink.operators.vector_search import build_index, search
+from tastelink.operators.vector_search import index_by_direction, index_by_length, search
 from tastelink.plans import exports_sql, inputs, live_sql, matrix_sql
 from tastelink.plans.catalog import named_queries
 from tastelink.sources import versioned
@@ -47,7 +47,9 @@ def result(spark, sample_dir, output):
         stores = {} if name == "als_predict_with_fallback" else {"output_dir": str(output / name)}
         return named_queries()[name](spark, sample_dir, **stores).toArrow().to_pandas()
 
-    results = run_all(run, NAMES)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 8)
+        results = run_all(run, NAMES)
     return lambda name: results[name].result()
 
 
@@ -272,7 +274,9 @@ def test_implicit_model_recovers_more_held_out_items_than_popularity(spark, samp
         np.testing.assert_allclose(users.loc[user], best, atol=1e-9)
 
 
-def test_search_is_exact_while_it_skips_most_cells(spark, monkeypatch, caplog):
+@pytest.mark.parametrize("build_index", [index_by_direction, index_by_length])
+def test_search_is_exact_while_it_skips_most_cells(spark, monkeypatch, caplog, build_index):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 12)
     monkeypatch.setattr(vector_search, "WIDENING", 5)
     monkeypatch.setattr(vector_search, "QUERIES_PER_TILE", 20)
     draw = np.random.default_rng(3)

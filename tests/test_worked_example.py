@@ -137,8 +137,8 @@ def test_rounding_residue_makes_no_weight(spark):
 def test_another_scale_changes_no_weight(spark, split, scale):
     expected = user_similarity(split.train)
     moved = split.train.selectExpr("user_id", "item_id", f"{scale} AS rating")
-    everybody = frame(spark, [(a, b) for b in RATINGS for a in range(b)], "user_a long, user_b long")
-    for found in (user_similarity(moved), pair_similarity(moved, USERS, everybody)):
+    pairs = frame(spark, [(a, b) for b in RATINGS for a in range(b)], "user_a long, user_b long")
+    for found in (user_similarity(moved), pair_similarity(moved, USERS, pairs)):
         assert_same_table(found, expected.toArrow())
 
 
