@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,8 +126,8 @@ def _training_texts(documents: DataFrame, labels: DataFrame, sample_size: int) -
     return texts.groupBy("sketch", "toxic").agg(F.min("text").alias("text")).drop("sketch")
 
 
-def _document_counts(sample: DataFrame, terms_of: Callable[[str], set[str]]) -> DataFrame:
-    """In how many toxic and how many clean documents each `term` occurs."""
+def _term_counts(sample: DataFrame, terms_of: Callable[[str], Collection[str]]) -> DataFrame:
+    """How often `terms_of` names each `term` for toxic and for clean documents."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         total, toxic = Counter(), Counter()
@@ -147,13 +147,20 @@ def _document_counts(sample: DataFrame, terms_of: Callable[[str], set[str]]) ->
     )
 
 
-def _words_and_stems(folded: str) -> set[str]:
-    words = set(folded.split())
-    return words.union(*({f"{w[:n]}*" for w in words if len(w) >= n} for n in STEM_LENGTHS))
+def _words_and_stems(folded: str) -> list[str]:
+    """A repeated term counts twice, since few labels must go far, but no text can insist more."""
+    words = _at_most_twice(folded.split())
+    stems = [f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n]
+    return words + _at_most_twice(stems)
+
+
+def _at_most_twice(terms: list[str]) -> list[str]:
+    counts = Counter(terms)
+    return [*counts, *(term for term, count in counts.items() if count > 1)]
 
 
 def _term_weights(sample: DataFrame) -> dict[str, float]:
-    """The chance that a term is truly toxic, times the share of its documents that are."""
+    """The chance that a term is truly toxic, times its share of toxic uses."""
     # By text and not by document, or longer toxic documents would make every word suspect.
     share = F.try_divide(F.sum(F.when(F.col("toxic"), F.length("text"))), F.sum(F.length("text")))
     base_rate = min(sample.agg(share).first()[0] or 0, PURITY)
@@ -166,7 +173,7 @@ def _term_weights(sample: DataFrame) -> dict[str, float]:
         + n_clean * math.log((1 - PURITY) / (1 - base_rate))
     )
     terms = (
-        _document_counts(sample, _words_and_stems)
+        _term_counts(sample, _words_and_stems)
         .where(n_toxic >= 3 * n_clean)
         .select("term", (n_toxic / (n_toxic + n_clean) / (1 + F.exp(-log_odds))).alias("weight"))
         .where(F.col("weight") >= LEAST_WEIGHT)
@@ -185,7 +192,7 @@ def _exception_phrases(sample: DataFrame, lexicon: Lexicon) -> list[str]:
             phrases |= {folded[start:end], folded[before + 1 : end], folded[start:after]}
         return {phrase.strip() for phrase in phrases}
 
-    harmless = _document_counts(sample, surroundings).where(
+    harmless = _term_counts(sample, surroundings).where(
         f"n_clean >= {FEWEST_EXCUSING_DOCUMENTS} * (n_toxic + 1)"
     )
     chosen = harmless.orderBy(F.desc("n_clean"), "term").limit(MOST_TERMS)
