@@ -88,13 +88,15 @@ def token_pieces(
     as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Repeated
     rows and rows with a null id are documents like any other. Further columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    definition = read_tokenizer(tokenizer_file)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for chunk in text_chunks(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, counts = encoder.encode(chunk["text"])
+            ids, counts = shared.value["encoder"].encode(chunk["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             yield _pieces(chunk["doc_id"], ids, counts + 1, longest)
 

@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tastelink.llm.batches import offsets_of
-from tastelink.llm.words import WHITE_SPACE, Words
+from tastelink.llm.words import WHITE_SPACE, Words, string_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 2**27
 WORDS_PER_CALL = 512
 # Stands between words that are encoded in one call.
 DIVIDER = "\x01"
@@ -31,7 +31,7 @@ class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens around them.
 
     A tokenizer that drops white space gives each word the same ids wherever it stands, so each
-    distinct word is encoded once per task. Any other tokenizer is given whole texts.
+    distinct word is encoded once and remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,24 +57,35 @@ class Encoder:
         return per_word.flatten().to_numpy(), words.totals(per_word.value_lengths())
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        # A first entry of the greatest hash lets every search end on some word.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._word_ids = pa.array([[]], pa.large_list(pa.uint32()))
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
+        """The ids of distinct words. Hashes only tell where to look; the words are compared."""
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
+        hashes = string_hashes(words)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new = words.filter(is_new)
-        calls = batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+        self._learn(words.filter(is_new))
+        return self._word_ids.take(places[np.argsort(order)])
+
+    def _learn(self, words: pa.Array) -> None:
+        calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
         encoded = [
             pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
             for ids, lengths in map(self._encode_words, calls)
         ]
-        self._words = pa.concat_arrays([self._words, new])
+        self._words = pa.concat_arrays([self._words, words])
         self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(places)
 
     def _encode_words(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids(f" {DIVIDER} ".join([*words, ""])), np.uint32)

@@ -35,7 +35,7 @@ def ids_by(definition):
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_the_tokenizer(file, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 2000)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 80_000)
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
     encoder, ids_of = Encoder(definition), ids_by(definition)
     for rows in (ROWS[:20], ROWS[-30:], ROWS[10:40], odd_rows()[:3]):
