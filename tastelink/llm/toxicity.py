@@ -90,7 +90,8 @@ def fit_toxicity(
     """Learn a model from at most `sample_size` of the documents that `labels` marks `toxic` or not.
 
     Null labels are ignored, and a document with both labels is toxic. Copies and most near copies
-    count once. Without toxic examples the lexicon is empty, and every text scores 0.
+    count once. The lexicon keeps the `MOST_TERMS` heaviest terms. Without toxic examples it is
+    empty, and every text scores 0.
     """
     sample = materialize(_training_texts(documents, labels, sample_size))
     weights = _term_weights(sample)

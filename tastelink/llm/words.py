@@ -67,7 +67,7 @@ class Words:
             pa.LargeListArray.from_arrays([0, len(words)], words), pa.scalar(b" ", words.type)
         )[0].as_py()
         places = offsets_of(pc.binary_length(words).to_numpy() + 1)
-        slices = map(slice, places[starts].tolist(), (places[ends] - 1).tolist())
+        slices = map(slice, memoryview(places[starts]), memoryview(places[ends] - 1))
         return map(line.__getitem__, slices)
 
     def texts_without(self, removed: np.ndarray) -> pa.Array:
