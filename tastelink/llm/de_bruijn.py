@@ -14,19 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastelink.llm.batches import covered, is_repeated, offsets_of, runs
-from tastelink.llm.words import Words, slide
+from tastelink.llm.words import Words, pair_hashes, slide
 
 PARCEL_SCHEMA = "receiver int, sender int, records binary"
-EDGE_SCHEMA = "source_shard int, source_doc long, place long, edge long, shard int"
-# The way of a text through a node. `before` and `after` are its edges there, `place` is the first
-# word's number in its shard, and `twice` tells whether the shard has this passage again.
-PASSAGE = np.dtype(
-    {
-        "names": ["node", "before", "after", "place", "doc_id", "twice"],
-        "formats": ["<u8", "<u8", "<u8", "<u4", "<i8", "?"],
-    }
-)
-NO_EDGE = 0
+EDGE_SCHEMA = "node long, edge long, shard int, doc_id long, place long, n long, role byte"
+# A node, and a hash of the edges by which a shard's texts enter and leave it.
+NODE = np.dtype([("node", "<u8"), ("way", "<u8")])
+NO_EDGE = NO_SINGLE_WAY = 0
+# The bits of an edge's role: it leaves a branching node, or it enters one.
+OPENS, CLOSES = 1, 2
 MINIMIZER_SHARE = 0.4
 
 
@@ -51,6 +47,10 @@ class Shard:
         phrases = slide(self.words.hashes, length)
         return slide(phrases, self.window - length, np.minimum)[self.node_places]
 
+    def nodes(self) -> np.ndarray:
+        """The hash of the node at each word, as far as the stream has room for one."""
+        return slide(self.words.hashes, self.window - 1)
+
     def edges(self) -> np.ndarray:
         """The hash of the window at each word, independent of the hashes of its nodes."""
         edges = np.full(len(self.words), NO_EDGE, np.uint64)
@@ -79,65 +79,63 @@ def shared_minimizers(number: int, parcels: pa.Table) -> pa.Table:
     return _pack(minimizers[shared], senders[shared], number)
 
 
-def offer_passages(number: int, shard: Shard, parcels: pa.Table, n_buckets: int) -> pa.Table:
-    """Send each distinct passage through a node that may occur again to the node's bucket."""
-    shared, _ = _unpack(parcels, np.dtype("<u8"))
-    nodes = slide(shard.words.hashes, shard.window - 1)[shard.node_places]
-    elsewhere = pc.is_in(shard.minimizers(), pa.array(shared)).to_numpy(zero_copy_only=False)
-    suspect = elsewhere | is_repeated(nodes)
-    places, edges = shard.node_places[suspect], shard.edges()
+def offer_nodes(number: int, shard: Shard, parcels: pa.Table, n_buckets: int) -> pa.Table:
+    """Send each distinct node that may occur twice to its bucket, with the way through it."""
+    nodes, edges = shard.nodes()[shard.node_places], shard.edges()
+    suspects = np.flatnonzero(_is_listed(shard.minimizers(), parcels) | is_repeated(nodes))
+    suspects = suspects[np.argsort(nodes[suspects])]
+    nodes, places = nodes[suspects], shard.node_places[suspects]
     # The last word of a text starts no window, so no edge leads into the next text.
-    keys = np.array([nodes[suspect], edges[places - 1], edges[places]])
-    order = np.lexsort(keys)
-    starts, lengths = runs(*keys[:, order])
-    firsts = order[starts]
-
-    doc_ids = shard.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-    passages = np.empty(len(firsts), PASSAGE)
-    passages["node"], passages["before"], passages["after"] = keys[:, firsts]
-    passages["place"], passages["twice"] = places[firsts], lengths > 1
-    passages["doc_id"] = doc_ids[shard.words.owners()[places[firsts]]]
-    return _pack(passages, passages["node"] % np.uint64(n_buckets), number)
-
-
-def junction_edges(parcels: pa.Table, side: str) -> pa.Table:
-    """The repeated edges `before` or `after` the branching nodes of a bucket.
-
-    A node branches if its passages differ, or a text starts or ends there. An edge is listed once
-    for each `shard` that has it, with the coordinates of the node at its earliest occurrence.
-    """
-    passages, shards = _unpack(parcels, PASSAGE)
-    order = np.argsort(passages["node"])
-    before, after = passages["before"][order], passages["after"][order]
-    starts, lengths = runs(passages["node"][order])
-    leader = np.repeat(starts, lengths)
-    deviates = (before != before[leader]) | (after != after[leader])
-    deviates |= (before == NO_EDGE) | (after == NO_EDGE)
-    branches = np.bincount(leader[deviates], minlength=len(leader))[leader] > 0
-    chosen = order[branches & (passages[side][order] != NO_EDGE)]
-
-    keys = [passages[name][chosen] for name in ("place", "doc_id", side, "node")]
-    chosen = chosen[np.lexsort(keys)]
-    passages, shards = passages[chosen], shards[chosen]
-    starts, lengths = runs(passages["node"], passages[side])
-    repeats = np.repeat(lengths > 1, lengths) | passages["twice"]
-    earliest = np.repeat(starts, lengths)[repeats]
-    edges = pa.table(
+    before, after = edges[places - 1], edges[places]
+    is_end = (before == NO_EDGE) | (after == NO_EDGE)
+    ways = np.where(is_end, NO_SINGLE_WAY, pair_hashes(before, after))
+    ways[_branches(nodes, ways)] = NO_SINGLE_WAY
+    distinct = np.rec.fromarrays([nodes, ways], NODE)[runs(nodes)[0]]
+    return _pack(distinct, distinct["node"] % np.uint64(n_buckets), number)
+
+
+def branching_nodes(number: int, parcels: pa.Table) -> pa.Table:
+    """Tell each shard at which of its nodes the texts of the corpus part, meet, start or end."""
+    offered, senders = _unpack(parcels, NODE)
+    order = np.argsort(offered["node"])
+    branching = order[_branches(offered["node"][order], offered["way"][order])]
+    return _pack(offered["node"][branching], senders[branching], number)
+
+
+def _branches(nodes: np.ndarray, ways: np.ndarray) -> np.ndarray:
+    """Which of the sorted `nodes` are not always passed in one and the same way."""
+    leaders = np.repeat(*runs(nodes))
+    deviates = (ways != ways[leaders]) | (ways == NO_SINGLE_WAY)
+    return np.bincount(leaders[deviates], minlength=len(nodes))[leaders] > 0
+
+
+def junction_edges(number: int, shard: Shard, parcels: pa.Table) -> pa.Table:
+    """A shard's distinct edges at branching nodes, with their first place and their number `n`."""
+    nodes, edges = shard.nodes(), shard.edges()
+    branches = _is_listed(nodes, parcels)
+    places = np.flatnonzero(shard.room >= shard.window)
+    places = places[branches[places] | branches[places + 1]]
+    places = places[np.lexsort((edges[places], nodes[places]))]
+    starts, counts = runs(nodes[places], edges[places])
+    places = places[starts]
+    return pa.table(
         {
-            "source_shard": shards[earliest],
-            "source_doc": passages["doc_id"][earliest],
-            "place": passages["place"][earliest].astype(np.int64),
-            "edge": passages[side][earliest].view(np.int64),
-            "shard": shards[repeats],
+            "node": nodes[places].view(np.int64),
+            "edge": edges[places].view(np.int64),
+            "shard": np.full(len(places), number, np.int32),
+            "doc_id": shard.doc_ids.take(shard.words.owners()[places]),
+            "place": places,
+            "n": counts,
+            "role": (OPENS * branches[places] + CLOSES * branches[places + 1]).astype(np.int8),
         }
     )
-    return edges.group_by(edges.column_names, use_threads=False).aggregate([])
 
 
-def spell_paths(shard: Shard, paths: pa.Table) -> pa.Table:
+def spell_paths(number: int, shard: Shard, paths: pa.Table) -> pa.Table:
     """Add the `digest` of each path's words, read at its source coordinates."""
     digests = shard.digests(paths["place"].to_numpy(), paths["length"].to_numpy())
-    return paths.append_column("digest", digests)
+    source = np.full(len(paths), number, np.int32)
+    return paths.set_column(0, "source_shard", [source]).append_column("digest", digests)
 
 
 def cut_paths(number: int, shard: Shard, paths: pa.Table) -> pa.Table:
@@ -187,6 +185,11 @@ def _pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     )
 
 
+def _is_listed(hashes: np.ndarray, parcels: pa.Table) -> np.ndarray:
+    listed, _ = _unpack(parcels, hashes.dtype)
+    return pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels, and the sender of each."""
     lengths = pc.binary_length(parcels["records"]).to_numpy() // kind.itemsize

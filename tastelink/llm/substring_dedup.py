@@ -6,24 +6,28 @@ not at all. So a path's earliest occurrence holds the earliest occurrence of eac
 and all its other occurrences can go.
 
 1. Minimizers rule out, without loss, most nodes that occur once.
-2. The other nodes meet in hash buckets, which report only the edges at branching nodes (as in
-   Minkin et al., "TwoPaCo", 2017). A shard reports a passage once, however often it has it.
+2. The other nodes meet in hash buckets, which find the branching ones (as in Minkin et al.,
+   "TwoPaCo", 2017). Only the edges at these become rows.
 3. A join of first edges with last edges compacts each path to one row, whatever its length.
 4. Each path is read at its source coordinates, and joined to the shards that have its first edge.
    These compare the words before they cut.
 
-The text is shuffled once, and that shuffle is read by all four passes over it.
+A shard reports each minimizer, node and edge once, however often its texts have it. The text is
+shuffled once, and that shuffle is read by every pass over it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastelink.llm import de_bruijn
-from tastelink.llm.de_bruijn import EDGE_SCHEMA, PARCEL_SCHEMA, Shard
+from tastelink.llm.de_bruijn import CLOSES, EDGE_SCHEMA, OPENS, PARCEL_SCHEMA, Shard
 from tastelink.operators.skew import lookup_join
 
 SHARD_BYTES = 2**22
@@ -62,46 +66,56 @@ def remove_repeated_passages(
     number = F.pmod(F.xxhash64("doc_id"), n_shards).cast("int")
     shards = grouped(texts.withColumn("home", number), "home")
 
+    def in_buckets(step: Callable[..., pa.Table], parcels: DataFrame) -> DataFrame:
+        return grouped(parcels, "receiver").applyInArrow(
+            lambda key, rows: step(key[0].as_py(), rows), PARCEL_SCHEMA
+        )
+
+    def in_shards(step: Callable[..., pa.Table], mail: DataFrame, schema: str) -> DataFrame:
+        return shards.cogroup(grouped(mail, "receiver")).applyInArrow(
+            lambda key, own, rows: step(key[0].as_py(), Shard(own, window), rows), schema
+        )
+
     minimizers = shards.applyInArrow(
-        lambda key, rows: de_bruijn.offer_minimizers(key[0].as_py(), Shard(rows, window), n_shards),
+        lambda key, own: de_bruijn.offer_minimizers(key[0].as_py(), Shard(own, window), n_shards),
         PARCEL_SCHEMA,
     )
-    shared = grouped(minimizers, "receiver").applyInArrow(
-        lambda key, parcels: de_bruijn.shared_minimizers(key[0].as_py(), parcels), PARCEL_SCHEMA
-    )
-    passages = shards.cogroup(grouped(shared, "receiver")).applyInArrow(
-        lambda key, rows, parcels: de_bruijn.offer_passages(
-            key[0].as_py(), Shard(rows, window), parcels, n_shards
-        ),
-        PARCEL_SCHEMA,
-    )
-
-    nodes = grouped(passages, "receiver")
-    first_edges = nodes.applyInArrow(lambda p: de_bruijn.junction_edges(p, "after"), EDGE_SCHEMA)
-    last_edges = nodes.applyInArrow(lambda p: de_bruijn.junction_edges(p, "before"), EDGE_SCHEMA)
-    paths = _compact(first_edges, last_edges, window)
-    spelled = shards.cogroup(grouped(paths, "source_shard")).applyInArrow(
-        lambda rows, own: de_bruijn.spell_paths(Shard(rows, window), own), PATH_SCHEMA
-    )
-    visits = lookup_join(first_edges.drop("source_doc"), spelled, ["place", "source_shard"])
-    return shards.cogroup(grouped(visits, "shard")).applyInArrow(
-        lambda key, rows, met: de_bruijn.cut_paths(key[0].as_py(), Shard(rows, window), met),
-        RESULT_SCHEMA,
+    shared = in_buckets(de_bruijn.shared_minimizers, minimizers)
+    nodes = in_shards(partial(de_bruijn.offer_nodes, n_buckets=n_shards), shared, PARCEL_SCHEMA)
+    branching = in_buckets(de_bruijn.branching_nodes, nodes)
+    edges = _repeated(in_shards(de_bruijn.junction_edges, branching, EDGE_SCHEMA))
+    paths = in_shards(de_bruijn.spell_paths, _compact(edges, window), PATH_SCHEMA)
+    first_edges = edges.where(f"role & {OPENS} > 0").drop("source_doc", "role")
+    visits = lookup_join(first_edges, paths, ["place", "source_shard"])
+    return in_shards(de_bruijn.cut_paths, visits, RESULT_SCHEMA)
+
+
+def _repeated(edges: DataFrame) -> DataFrame:
+    """The edges that occur twice, at their earliest coordinates, for each shard that has them."""
+    same_edge = Window.partitionBy("node", "edge")
+    earliest = F.min(F.struct(F.isnull("doc_id"), "doc_id", "place", "shard")).over(same_edge)
+    return (
+        edges.withColumns({"source": earliest, "n": F.sum("n").over(same_edge)})
+        .where("n > 1")
+        .selectExpr(
+            "source.shard AS source_shard",
+            "source.doc_id AS source_doc",
+            "source.place",
+            "edge",
+            "role",
+            "shard AS receiver",
+        )
     )
 
 
-def _compact(first_edges: DataFrame, last_edges: DataFrame, window: int) -> DataFrame:
+def _compact(edges: DataFrame, window: int) -> DataFrame:
     """The source coordinates and the `length` in words of each nonbranching repeated path.
 
-    Paths share no edge, so in their source document the n-th to begin is the n-th to end.
+    Paths share no edge, so in their source document the n-th to open is the n-th to close.
     """
-    source = ["source_shard", "source_doc"]
-    ordinal = F.row_number().over(Window.partitionBy(*source).orderBy("place"))
-
-    def numbered(edges: DataFrame) -> DataFrame:
-        return edges.where("shard = source_shard").select(*source, "place", ordinal.alias("nth"))
-
-    ends = numbered(last_edges).withColumnRenamed("place", "last_node")
-    paths = numbered(first_edges).join(ends, [*source, "nth"])
-    length = F.col("last_node") - F.col("place") + (window - 1)
-    return paths.select("source_shard", "place", length.alias("length"))
+    sources = edges.where("receiver = source_shard").withColumn("document", F.struct("source_doc"))
+    nth = F.row_number().over(Window.partitionBy("document").orderBy("place")).alias("nth")
+    firsts = sources.where(f"role & {OPENS} > 0").select("document", nth, "receiver", "place")
+    lasts = sources.where(f"role & {CLOSES} > 0").select("document", nth, F.expr("place AS last"))
+    paths = firsts.join(lasts, ["document", "nth"])
+    return paths.selectExpr("receiver", "place", f"last - place + {window} AS length")
