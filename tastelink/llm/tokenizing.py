@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,11 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tastelink.llm.batches import offsets_of
 from tastelink.llm.words import WHITE_SPACE, Words, string_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_BYTES = 2**27
+REMEMBERED_BYTES = 2**26
+HASH_SLOTS = 2**22
 WORDS_PER_CALL = 512
 # Stands between words that are encoded in one call.
 DIVIDER = "\x01"
@@ -30,8 +32,8 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens around them.
 
-    A tokenizer that drops white space gives each word the same ids wherever it stands, so each
-    distinct word is encoded once and remembered. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space gives each word the same ids wherever it stands, so words
+    are encoded once and remembered, up to `REMEMBERED_BYTES`. Any other is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,51 +55,64 @@ class Encoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         words = Words(texts)
         distinct, codes = words.vocabulary
-        per_word = self._recall(distinct).take(codes)
-        return per_word.flatten().to_numpy(), words.totals(per_word.value_lengths())
+        places = self._recall(distinct)
+        per_word = self._word_ids.take(places[codes])
+        counts = words.totals(pc.binary_length(per_word)) // 4
+        return np.frombuffer(per_word.buffers()[2], np.uint32, counts.sum()), counts
 
     def _forget(self) -> None:
-        # A first entry of the greatest hash lets every search end on some word.
-        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._words = pa.array([""], pa.large_string())
-        self._word_ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._places = np.zeros(HASH_SLOTS, np.int32)
+        self._words, self._word_ids = _Shelf(), _Shelf()
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Hashes only tell where to look; the words are compared."""
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are shelved. A hash only tells where to look."""
         if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        hashes = string_hashes(words)
-        order = np.argsort(hashes)
-        hashes, words = hashes[order], words.take(order)
-        slots = np.searchsorted(self._hashes, hashes)
+        slots = string_hashes(words) % np.uint64(HASH_SLOTS)
         places = self._places[slots]
         is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         places[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
-        self._places = np.insert(self._places, slots[is_new], places[is_new])
-        self._learn(words.filter(is_new))
-        return self._word_ids.take(places[np.argsort(order)])
-
-    def _learn(self, words: pa.Array) -> None:
-        calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        encoded = [
-            pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
-            for ids, lengths in map(self._encode_words, calls)
-        ]
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-
-    def _encode_words(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        new = words.filter(is_new)
+        spelled = new.to_numpy(zero_copy_only=False)
+        self._words.extend("".join(spelled).encode(), pc.binary_length(new).to_numpy())
+        for ids, lengths in map(self._encode_words, batched(spelled, WORDS_PER_CALL)):
+            self._word_ids.extend(ids.tobytes(), 4 * lengths)
+        self._places[slots] = places
+        return places
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids(f" {DIVIDER} ".join([*words, ""])), np.uint32)
         ends = np.flatnonzero(ids == self._divider[0])
         if len(ends) != len(words):
-            return self._encode_each(list(words))
+            return self._encode_each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._ids(text) for text in texts]
         lengths = np.fromiter(map(len, encoded), np.int64)
         return np.fromiter(chain.from_iterable(encoded), np.uint32), lengths
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _Shelf:
+    """Byte strings in one buffer that grows in place. The first of them is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + 8 * len(self)
+
+    def extend(self, data: bytes, lengths: np.ndarray) -> None:
+        self._offsets.frombytes((len(self._data) + lengths.cumsum(dtype=np.int64)).tobytes())
+        self._data += data
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
