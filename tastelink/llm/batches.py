@@ -7,19 +7,34 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tastelink.session import prepare
+
 CHUNK_BYTES = 2**21
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """`prepare` a session, and unless it says otherwise, have it hand over texts chunk by chunk.
+
+    Spark's default batch is 32 times as large, and is held on both sides of the Python bridge.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+    return prepare(spark)
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `CHUNK_BYTES` of `text`. No text is ever cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0), dtype=np.int64)
-        starts, lengths = runs(ends // CHUNK_BYTES)
+        places = offsets_of(pc.binary_length(batch["text"]).fill_null(0))[:-1]
+        starts, lengths = runs(places // CHUNK_BYTES)
         for start, length in zip(starts, lengths, strict=True):
             yield batch.slice(start, length)
+    # The worker outlives its task, and the next one may need the memory in another form.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

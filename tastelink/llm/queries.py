@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastelink.llm.batches import prepare_for_texts
 from tastelink.llm.embedding_dedup import embedding_groups
 from tastelink.llm.mixing import mixing_plan
 from tastelink.llm.packing import pack, token_pieces
@@ -19,7 +20,6 @@ from tastelink.llm.sharding import assign_shards, shard_of
 from tastelink.llm.simhash import simhash_groups
 from tastelink.llm.substring_dedup import remove_repeated_passages
 from tastelink.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tastelink.session import prepare
 from tastelink.sources.tables import table_path, use_all_cores
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
@@ -30,7 +30,7 @@ PLACEMENT = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `embeddings` or `conversations`."""
-    return use_all_cores(prepare(spark).read.parquet(table_path(data_dir, name)))
+    return use_all_cores(prepare_for_texts(spark).read.parquet(table_path(data_dir, name)))
 
 
 def is_held_out() -> Column:
