@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelink.llm import queries
+from tastelink.llm.batches import prepare_for_texts
 from tastelink.llm.mixing import mix_sources
 from tastelink.llm.packing import pack_documents
 from tastelink.llm.pii import redact
 from tastelink.llm.simhash import drop_near_duplicates
 from tastelink.llm.toxicity import drop_toxic
 from tastelink.scratch import materialize
-from tastelink.session import prepare
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that of least id. Texts without words are one group."""
-    prepare(spark)
+    prepare_for_texts(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -42,12 +42,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat rows until each source has its weight. A repeat keeps its `doc_id`."""
-    prepare(spark)
+    prepare_for_texts(spark)
     return mix_sources(docs, **queries.MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, repeats included: its place in a sequence, and its tokens."""
+    prepare_for_texts(spark)
     packed = pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
     return packed.select(*queries.PLACEMENT, "token_ids")
 
