@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tastelink.llm.batches import covered, offsets_of
+from tastelink.llm.batches import offsets_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 # Odd multipliers of the SplitMix64 generator.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
+LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class Words:
@@ -57,8 +58,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, codes = self.vocabulary
-        return string_hashes(distinct)[codes]
+        return string_hashes(self.values)
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words [start, end) of each range, joined by single spaces, as UTF-8."""
@@ -72,32 +72,53 @@ class Words:
 
     def texts_without(self, removed: np.ndarray) -> pa.Array:
         """The texts without the marked words and the white space that follows each of these."""
-        whole = pa.LargeListArray.from_arrays([0, len(self.texts)], self.texts)
-        data = pc.binary_join(whole, pa.scalar("", self.texts.type))[0].as_buffer()
-        data = np.frombuffer(data, np.uint8)
-        text_bounds = offsets_of(pc.binary_length(self.texts))
-        in_word = np.flatnonzero(~np.isin(data, list(WHITE_SPACE.encode()), kind="table"))
-        starts = in_word[offsets_of(pc.binary_length(self.values))[:-1]]
+        data, text_bounds = _utf8(self.texts)
+        is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        follows_space = np.append(True, is_space)
+        follows_space[text_bounds] = True
+        starts = np.flatnonzero(follows_space[:-1] & ~is_space)
         ends = np.minimum(np.append(starts, len(data))[1:], np.repeat(text_bounds[1:], self.counts))
-        kept = data[~covered(starts[removed], ends[removed], len(data))]
+        cuts = np.column_stack([starts[removed], ends[removed]]).ravel()
+        stretches = np.diff(cuts, prepend=0, append=len(data))
+        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         kept_bounds = text_bounds - offsets_of(self.totals((ends - starts) * removed))
         return pa.LargeStringArray.from_buffers(
             len(self.texts), pa.py_buffer(kept_bounds), pa.py_buffer(kept)
         )
 
 
+def _utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings without nulls, end to end, and the offsets between them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    if not (len(strings) and data):
+        return np.empty(0, np.uint8), np.zeros(len(strings) + 1, np.int64)
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same in every process."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    """A 64-bit hash of each string. Short ones are read as two integers, without a Python loop."""
+    data, offsets = _utf8(strings)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    hashes = lengths.view(np.uint64)
+    for skipped in (0, 8):
+        block = eight_bytes_at[starts + skipped] & LOW_BYTES.take(lengths - skipped, mode="clip")
+        hashes = pair_hashes(hashes, block)
+    long = np.flatnonzero(lengths > 16)
+    hashes[long] = [xxhash.xxh3_64_intdigest(data[offsets[i] : offsets[i + 1]]) for i in long]
+    return hashes
 
 
 def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of hashes."""
-    mixed = left * SPREAD + right
+    mixed = left * SPREAD
+    mixed += right
     mixed ^= mixed >> np.uint64(32)
     mixed *= SCRAMBLE
-    return mixed ^ (mixed >> np.uint64(29))
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def slide(
