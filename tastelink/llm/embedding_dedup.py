@@ -3,6 +3,7 @@
 Every distinct vector is a member of its nearest list and visits as many lists as the wanted recall
 needs. There, table lookups bound its distance to each member, and the exact cosine decides on those
 that the bound cannot exclude. A pair is lost only if neither vector visits the other's list.
+The lookups first run on codes alone, so whole vectors meet only where there is something to rerank.
 
 Pairs never leave a task: a tile of bounded size returns link counts and a spanning forest. Vectors
 within half the threshold's angle of one anchor are all linked with each other, so such a crowd of
@@ -13,17 +14,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelink.llm.batches import offsets_of
+from tastelink.llm.code_screening import VISITORS_PER_STEP, screen
 from tastelink.llm.frames import attach, bounded_sample, least_in_component
-from tastelink.llm.product_quantizer import SLACK, CoarseLists, Codebooks, scaled, unit_vectors
+from tastelink.llm.product_quantizer import (
+    SLACK,
+    CoarseLists,
+    Codebooks,
+    Index,
+    code_matrix,
+    matrix,
+    scaled,
+    unit_vectors,
+)
 from tastelink.operators.skew import lookup_join
 from tastelink.scratch import materialize
 
@@ -31,7 +41,6 @@ TRAINING_VECTORS = 16_384
 CALIBRATION_VECTORS = 4096
 TILE_MEMBERS = 8192
 TILE_VISITORS = 16_384
-VISITORS_PER_STEP = 128
 ROWS_PER_TASK = 100_000
 CROWDED_LIST = 128
 MOST_ANCHORS = 1024
@@ -39,17 +48,6 @@ NO_CROWD = -1
 TALLY_SCHEMA = "node long, n_links long, root long"
 
 
-@dataclass(frozen=True)
-class Index:
-    """All that a task needs to place and compare vectors. Its size does not grow with the data."""
-
-    lists: CoarseLists
-    codebooks: Codebooks
-    n_probes: int
-    threshold: float
-    anchors: np.ndarray
-
-
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -87,7 +85,7 @@ def embedding_groups(
     for width, count in distinct.groupBy("width").count().where("count > 1").collect():
         alike = distinct.where(F.col("width") == width)
         index = _fit_index(alike, count, threshold, recall, sample_size, seed)
-        entries = materialize(_index_entries(alike, index))
+        entries = materialize(_index_entries(alike, index, _anchors(alike, count, index)))
         tallies += [_search(entries, count, index), _link_crowds(entries)]
     tally = materialize(reduce(DataFrame.union, tallies))
 
@@ -104,26 +102,26 @@ def embedding_groups(
     )
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _fit_index(
     vectors: DataFrame, count: int, threshold: float, recall: float, sample_size: int, seed: int
 ) -> Index:
     random = np.random.default_rng(seed)
     drawn = bounded_sample(vectors, "digest", sample_size).select("embedding").toArrow()
-    sample = unit_vectors(_matrix(drawn["embedding"]))
+    sample = unit_vectors(matrix(drawn["embedding"]))
     lists = CoarseLists.fit(sample, math.sqrt(count), random)
     sample = sample[:CALIBRATION_VECTORS]
     codebooks = Codebooks.fit(lists.residuals(sample, lists.nearest(sample, 1)[:, 0]), random)
     n_probes = lists.sufficient_probes(sample, threshold, recall, random)
-    index = Index(lists, codebooks, n_probes, threshold, anchors=sample[:0])
+    return Index(lists, codebooks, n_probes, threshold)
+
+
+def _anchors(vectors: DataFrame, count: int, index: Index) -> np.ndarray:
+    """A random member of each overfull list, likely to belong to the crowd that fills it."""
+    lists = index.lists
 
-    # A random member of an overfull list is likely to belong to the crowd that fills it.
     def with_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = lists.nearest(unit_vectors(_matrix(batch["embedding"])), 1)[:, 0]
+            own = lists.nearest(unit_vectors(matrix(batch["embedding"])), 1)[:, 0]
             yield batch.set_column(1, "list", pa.array(own))
 
     listed = vectors.select("embedding", F.lit(None).cast("int").alias("list"))
@@ -136,30 +134,42 @@ def _fit_index(
         .limit(MOST_ANCHORS)
         .toArrow()["one"]
     )
-    return replace(index, anchors=unit_vectors(_matrix(anchors))) if len(anchors) else index
+    if not len(anchors):
+        return np.empty((0, 2 * lists.halves.shape[2]), np.float32)
+    return unit_vectors(matrix(anchors))
 
 
-def _index_entries(vectors: DataFrame, index: Index) -> DataFrame:
-    """Add each vector's `probes`, residual `code` and its `error`, and its `crowd`, if any."""
-    half_angle_cosine = math.sqrt((1 + index.threshold) / 2) + SLACK
+def _index_entries(vectors: DataFrame, index: Index, anchors: np.ndarray) -> DataFrame:
+    """Add each vector's `probes`, residual `code` and its `error`, and its `crowd`, if any.
+
+    `near_crowds` are the other crowds that the triangle inequality lets it link with.
+    """
+    angle = math.acos(index.threshold)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_vectors(_matrix(batch["embedding"]))
+            units = unit_vectors(matrix(batch["embedding"]))
             probes = index.lists.nearest(units, index.n_probes)
             codes, errors = index.codebooks.encode(index.lists.residuals(units, probes[:, 0]))
-            is_near = np.pad(units @ index.anchors.T >= half_angle_cosine, [(0, 0), (1, 0)])
+            cosines = units @ anchors.T
+            is_within = np.pad(cosines >= math.cos(angle / 2) + SLACK, [(0, 0), (1, 0)])
+            crowds = (is_within.argmax(axis=1) + NO_CROWD).astype(np.int32)
+            is_near = cosines >= math.cos(1.5 * angle) - SLACK
+            is_near &= crowds[:, None] != np.arange(len(anchors))
             added = {
                 "probes": pa.array(list(probes)),
                 "code": pa.array(map(bytes, codes), pa.binary()),
                 "error": errors,
-                "crowd": (is_near.argmax(axis=1) + NO_CROWD).astype(np.int32),
+                "crowd": crowds,
+                "near_crowds": pa.ListArray.from_arrays(
+                    offsets_of(is_near.sum(axis=1)), is_near.nonzero()[1].astype(np.int32)
+                ),
             }
             yield pa.record_batch([*batch.columns, *added.values()], [*batch.schema.names, *added])
 
     rows = vectors.select("node", "copies", "embedding")
-    schema = f"{rows.schema.toDDL()}, probes array<int>, code binary, error float, crowd int"
-    return rows.mapInArrow(encode, schema)
+    columns = "probes array<int>, code binary, error float, crowd int, near_crowds array<int>"
+    return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, {columns}")
 
 
 def _link_crowds(entries: DataFrame) -> DataFrame:
@@ -168,43 +178,57 @@ def _link_crowds(entries: DataFrame) -> DataFrame:
     return lookup_join(members, crowds, "crowd").selectExpr("node", "`all` - copies", "root")
 
 
-def _search(entries: DataFrame, count: int, index: Index) -> DataFrame:
-    """Cut each list's members and visitors into blocks, and let every two blocks meet in a tile.
+def _homes_and_visits(entries: DataFrame, count: int, index: Index) -> tuple[DataFrame, DataFrame]:
+    """The members and the visitors of each `list` and `part` that may have a link there.
 
-    The members of a crowd form a `part` of their own, which their crowd does not visit.
+    The members of a crowd form a `part` of their own, which only vectors near the crowd visit. All
+    other members and visits must pass the screening by codes.
     """
-    visits = entries.select(
-        F.expr("* EXCEPT (probes)"),
-        F.col("probes")[0].alias("home"),
-        F.explode("probes").alias("list"),
-    ).drop("code", "error")
-    strangers = F.sum("n_visitors").over(Window.partitionBy("list")) - F.expr(
-        f"IF(part = {NO_CROWD}, 0, n_visitors)"
+    found = screen(entries.withColumn("is_member", F.col("crowd") == NO_CROWD), count, index)
+    suspects = materialize(
+        entries.join(materialize(found), "node", "left").where(
+            f"visits IS NOT NULL OR crowd != {NO_CROWD} OR size(near_crowds) > 0"
+        )
+    )
+    vector = ["node", "copies", "embedding"]
+    homes = suspects.where(f"is_sought OR crowd != {NO_CROWD}").selectExpr(
+        *vector, "probes", "code", "error", "probes[0] AS list", "crowd AS part"
+    )
+    visitors = suspects.withColumn("home", F.col("probes")[0])
+    to_lists = visitors.selectExpr(*vector, "home", f"{NO_CROWD} AS part", "visits")
+    crowds = homes.where(F.col("part") != NO_CROWD).groupBy("part")
+    lists_of_crowds = materialize(crowds.agg(F.collect_set("list").alias("lists")))
+    neighbors = visitors.select(*vector, "home", "probes", F.explode("near_crowds").alias("part"))
+    to_crowds = lookup_join(neighbors, lists_of_crowds, "part").select(
+        *vector, "home", "part", F.array_intersect("probes", "lists")
     )
+    return homes, to_lists.union(to_crowds).withColumn("list", F.explode("visits")).drop("visits")
+
+
+def _search(entries: DataFrame, count: int, index: Index) -> DataFrame:
+    """Cut each list's members and visitors into blocks, and let every two blocks meet in a tile."""
+    homes, visits = _homes_and_visits(entries, count, index)
     grid = materialize(
-        visits.groupBy("list", F.col("crowd").alias("part"))
-        .agg(F.count("*").alias("n_visitors"), F.expr("count_if(home = list)").alias("n_members"))
-        .select(
-            "list",
-            "part",
-            F.ceil(F.col("n_members") / TILE_MEMBERS).alias("row"),
-            F.ceil(strangers / TILE_VISITORS).alias("column"),
-        )
-        .where("row > 0 AND column > 0")
+        homes.unionByName(visits, True)
+        .groupBy("list", "part")
+        .agg(F.count("error").alias("n_members"), F.count("home").alias("n_visitors"))
+        .where("n_members > 0 AND n_visitors > 0")
+        .withColumn("row", F.ceil(F.col("n_members") / TILE_MEMBERS))
+        .withColumn("column", F.ceil(F.col("n_visitors") / TILE_VISITORS))
     )
+    n_rows = grid.agg(F.expr("sum(n_members * column + n_visitors * row)")).first()[0] or 0
+    grid = grid.drop("n_members", "n_visitors")
 
     def tiled(rows: DataFrame, pick: str, repeat: str) -> DataFrame:
         return rows.withColumn(pick, F.pmod(F.xxhash64("node"), F.col(pick))).withColumn(
             repeat, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1))
         )
 
-    homes = entries.withColumns({"list": F.col("probes")[0], "part": F.col("crowd")})
-    members = lookup_join(homes, grid, ["list", "part"])
-    visitors = lookup_join(visits, grid, "list").where(f"part = {NO_CROWD} OR part != crowd")
+    members, visitors = (lookup_join(side, grid, ["list", "part"]) for side in (homes, visits))
     rows = tiled(members, "row", "column").unionByName(tiled(visitors, "column", "row"), True)
     tile = ["list", "part", "row", "column"]
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(count * (index.n_probes + 1) / ROWS_PER_TASK))
+    tasks = max(cores, math.ceil(n_rows / ROWS_PER_TASK))
     tiles = rows.repartition(tasks, *tile).groupBy(*tile)
     return tiles.applyInArrow(lambda table: _tally_tile(table, index), TALLY_SCHEMA)
 
@@ -231,17 +255,16 @@ def _tile_links(
     """The row numbers of linked members and visitors. Of two visits, only one reports a pair."""
     if not (len(members) and len(visitors)):
         return
-    codes = np.frombuffer(b"".join(members["code"].to_numpy()), np.uint8).reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * index.threshold) + members["error"].to_numpy()[:, None] + SLACK
-    ours, theirs = scaled(_matrix(members["embedding"])), scaled(_matrix(visitors["embedding"]))
-    residuals = index.lists.residuals(unit_vectors(theirs), members["list"][0].as_py())
-    probes, homes = _matrix(members["probes"]), visitors["home"].to_numpy()
+    codes, errors = code_matrix(members["code"]), members["error"].to_numpy()
+    ours, theirs = scaled(matrix(members["embedding"])), scaled(matrix(visitors["embedding"]))
+    units, list_number = unit_vectors(theirs), members["list"][0].as_py()
+    probes, homes = matrix(members["probes"]), visitors["home"].to_numpy()
     our_nodes, their_nodes = members["node"].to_numpy(), visitors["node"].to_numpy()
     pairs_per_step = 2**21 // ours.shape[1] + 1
 
     for start in range(0, len(visitors), VISITORS_PER_STEP):
-        some = residuals[:, start : start + VISITORS_PER_STEP]
-        near = np.argwhere(index.codebooks.squared_distances(codes, some) <= reach**2) + [0, start]
+        some = units[start : start + VISITORS_PER_STEP]
+        near = np.argwhere(index.may_link(codes, errors, some, list_number)) + [0, start]
         for first in range(0, len(near), pairs_per_step):
             m, v = near[first : first + pairs_per_step].T
             is_ours = (their_nodes[v] < our_nodes[m]) | (probes[m] != homes[v, None]).all(axis=1)

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SUBSPACE_WIDTH = 4
 CODEWORDS = 256
@@ -21,6 +24,16 @@ SEEDING_POINTS = 4096
 SLACK = 1e-3
 
 
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def code_matrix(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Byte strings of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+
+
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles scaled by a power of two each, which keeps cosines and rules out overflow."""
     vectors = vectors.astype(np.float64)
@@ -105,12 +118,35 @@ class Codebooks:
 
     def squared_distances(self, codes: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """From each coded vector to each exact residual, by table lookup."""
-        total = np.tile((residuals**2).sum(axis=(0, 2)), (len(codes), 1))
-        for part, codewords, column in zip(residuals, self.codewords, codes.T, strict=True):
-            table = (codewords**2).sum(axis=1, keepdims=True) - 2 * codewords @ part.T
-            total += table[column]
+        lengths = np.take_along_axis(self._squared_lengths, codes.T, axis=1).sum(axis=0)
+        total = lengths[:, None] + np.einsum("svw,svw->v", residuals, residuals)
+        for part, codewords, column in zip(-2 * residuals, self.codewords, codes.T, strict=True):
+            table = codewords @ part.T
+            total += table.take(column, axis=0)
         return total
 
+    @cached_property
+    def _squared_lengths(self) -> np.ndarray:
+        return (self.codewords**2).sum(axis=2)
+
+
+@dataclass(frozen=True)
+class Index:
+    """All that a task needs to place and compare vectors. Its size does not grow with the data."""
+
+    lists: CoarseLists
+    codebooks: Codebooks
+    n_probes: int
+    threshold: float
+
+    def may_link(
+        self, codes: np.ndarray, errors: np.ndarray, units: np.ndarray, list_number: int
+    ) -> np.ndarray:
+        """Members x visitors of one list: false where the cosine must be below the threshold."""
+        reach = math.sqrt(2 - 2 * self.threshold) + errors[:, None] + SLACK
+        residuals = self.lists.residuals(units, list_number)
+        return self.codebooks.squared_distances(codes, residuals) <= reach**2
+
 
 def _relative_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from tastelink.llm import embedding_dedup
+from tastelink.llm import code_screening, embedding_dedup
 from tastelink.llm.embedding_dedup import embedding_groups
 from tests.llm.corpus import in_order, table
 
@@ -49,6 +49,8 @@ def test_most_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 def test_crowds_chains_and_copies_are_counted_exactly_across_tiles(spark, monkeypatch):
     for name, value in {"TILE_MEMBERS": 16, "TILE_VISITORS": 400, "CROWDED_LIST": 20}.items():
         monkeypatch.setattr(embedding_dedup, name, value)
+    for name, value in {"SHARD_BYTES": 2000, "VISITOR_BYTES": 60_000}.items():
+        monkeypatch.setattr(code_screening, name, value)
     draw = np.random.default_rng(6)
     centre = np.tile(draw.normal(size=10), (200, 1))
     crowd = at_cosine(centre, draw.uniform(0.995, 1, 200), draw)
@@ -61,6 +63,21 @@ def test_crowds_chains_and_copies_are_counted_exactly_across_tiles(spark, monkey
     assert list(found.kept) == list(roots == np.arange(len(roots)))
 
 
+def test_only_vectors_with_a_candidate_reach_the_rerank(spark, monkeypatch):
+    passed = []
+
+    def watched_screen(*arguments):
+        passed.append(code_screening.screen(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(embedding_dedup, "screen", watched_screen)
+    draw = np.random.default_rng(7)
+    strangers = draw.normal(size=(1500, 64))
+    vectors = np.vstack([strangers, at_cosine(strangers[:20], np.full(20, 0.99), draw)])
+    assert list(groups_of(spark, vectors).n_links) == list(brute_force(vectors)[0])
+    assert passed[0].count() <= 50
+
+
 def test_a_crowd_of_near_copies_is_counted_without_its_billion_pairs(spark):
     crowd = spark.range(45_000).selectExpr(
         "id AS vec_id", "array(100D, sin(id), cos(id), sin(7 * id)) AS embedding"
