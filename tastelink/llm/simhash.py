@@ -131,7 +131,7 @@ def near_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     left = members.selectExpr("bucket", "side AS side_a", "fingerprint AS a")
     right = members.selectExpr("bucket", "side AS side_b", "fingerprint AS b")
     is_link = f"side_a < side_b AND bit_count(a ^ b) <= {max_distance}"
-    return left.join(right, "bucket").where(is_link).select("a", "b")
+    return left.join(right.hint("merge"), "bucket").where(is_link).select("a", "b")
 
 
 def _bucket_members(distinct: DataFrame, n_segments: int) -> DataFrame:
@@ -160,16 +160,17 @@ def _bucket_members(distinct: DataFrame, n_segments: int) -> DataFrame:
             "low", "bit", "value & ~shiftleft(1L, bit) AS rest", "bit_get(value, bit) AS deleted"
         )
     )
+    # Spark takes exploded rows to be as few as the fingerprints, and would broadcast them.
     shared = (
         variants.where("deleted = 0")
-        .join(variants.where("deleted = 1"), ["rest", "low", "bit"], "left_semi")
+        .join(variants.where("deleted = 1").hint("merge"), ["rest", "low", "bit"], "left_semi")
         .selectExpr(
             "low",
             "explode(array(rest, rest | shiftleft(1L, bit))) AS value",
             "xxhash64(low, rest, bit) AS bucket",
         )
     )
-    by_variant = lookup_join(cut, shared, ["value", "low"]).selectExpr(
+    by_variant = lookup_join(cut, shared.hint("merge"), ["value", "low"]).selectExpr(
         "bucket", "value AS side", "fingerprint"
     )
     return by_variant.union(cut.selectExpr("xxhash64(low, value)", "fingerprint", "fingerprint"))

@@ -10,7 +10,9 @@ import xxhash
 
 from tastelink.llm import simhash
 from tastelink.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_groups
+from tastelink.scratch import materialize
 from tests.llm.corpus import in_order, odd_rows, prose, table, words_of
+from tests.support import session_settings
 
 
 def signed(bits):
@@ -78,3 +80,11 @@ def test_a_crowd_of_copies_is_not_paired(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(table(spark, [])).isEmpty()
+
+
+def test_variants_of_a_small_file_are_not_broadcast(spark, capsys):
+    distinct = materialize(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": "100000"}):
+        simhash._bucket_members(distinct, 2).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
