@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from tastelink import scratch
 from tastelink.parallel import run_side_by_side
 from tastelink.scratch import materialize, scratch_scope, shared_folder
 
@@ -39,3 +41,39 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert not any(folder.exists() for folder in inside)
     assert outside.count() == 3
     assert folder_of(outside).is_relative_to(urlparse(shared_folder(spark)).path)
+
+
+def test_only_tables_that_were_made_here_are_discarded(spark):
+    table = materialize(spark.range(3))
+    folder = folder_of(table)
+    scratch.discard(spark.read.parquet(str(folder)), table.select("id"))
+    assert folder.exists()
+    scratch.discard(table)
+    assert not folder.exists()
+
+
+def test_distilling_keeps_the_result_alone(spark):
+    steps = []
+
+    def compute():
+        step = materialize(spark.range(3))
+        steps.append(folder_of(step))
+        return step.where("id > 0")
+
+    assert scratch.distill(spark, compute).count() == 2
+    assert not steps[0].exists()
+
+
+def test_a_stored_table_leaves_no_shuffle_files_and_no_setting(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in blocks.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before, shuffled = shuffle_files(), spark.range(1000).repartition(3)
+    materialize(shuffled)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(scratch.DROP_SHUFFLES, None) is None
