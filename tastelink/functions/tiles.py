@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from tastelink.functions.pages import unpack
 from tastelink.functions.similarity import moment_terms
 
 MEETINGS_PER_CHUNK = 100_000
@@ -47,6 +47,11 @@ def _take(sums: Sums, rows: np.ndarray) -> Sums:
     return {name: column[rows] for name, column in sums.items()}
 
 
+def _values(column: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows of a column, as doubles again if it is held narrower."""
+    return column[rows].astype(float) if column.dtype == np.float32 else column[rows]
+
+
 def _find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions, on either side, of the wanted keys that occur among the ordered ones."""
     places = np.searchsorted(ordered, wanted)
@@ -64,10 +69,10 @@ class Tile:
         self.riders = [name for name in carried if name in visits.column_names]
         self.visits = {name: visits[name].to_numpy() for name in visits.column_names}
         self.entries = {
-            name: pc.list_flatten(pages[name]).to_numpy()
+            name: unpack(pages, name)
             for name in ("owner", "rating", "origin", "anchor_rating", *carried)
         }
-        page_sizes = pc.list_value_length(pages["owner"]).to_numpy()
+        page_sizes = pages["_size"].to_numpy()
         self.entries["anchor"] = pages["anchor"].to_numpy().repeat(page_sizes)
 
         # Dense codes let one integer stand for a pair, in the order of its ids.
@@ -88,10 +93,10 @@ class Tile:
             unanchored[last] - unanchored[first],
         )
 
-    def pairs(self, select: Selection) -> Iterator[Sums]:
-        """The selected pairs, grouped by their visiting owner."""
+    def pairs(self, select: Selection, min_shared: int) -> Iterator[Sums]:
+        """The selected pairs among those that share enough, grouped by their visiting owner."""
         for visits in self._chunks():
-            sums = self._sums(visits)
+            sums = self._sums(visits, min_shared)
             yield _take(sums, select(sums))
 
     def answers(self, select: Selection, counted: Selection | None) -> Iterator[Sums]:
@@ -101,14 +106,13 @@ class Tile:
         """
         for visits in self._chunks():
             asks = self.visits["asks"][visits]
-            sums, questions = self._sums(visits[~asks]), visits[asks]
-            sums = _take(sums, np.flatnonzero(sums["n_shared"] > 1))
+            sums, questions = self._sums(visits[~asks], min_shared=2), visits[asks]
             found = self._listed_holders(sums, questions), self._anchored_holders(sums, questions)
             question, pair, rating = map(np.concatenate, zip(*found, strict=True))
             order = np.argsort(question * len(sums["key"]) + pair)
             rows = _take(sums, pair[order]) | {"group": question[order], "rating": rating[order]}
             rows["member"] = self.visits["member"][rows["group"]]
-            rows |= {name: self.entries[name][rows["entry"]] for name in self.carried}
+            rows |= {name: _values(self.entries[name], rows["entry"]) for name in self.carried}
             if counted:
                 counts = np.bincount(rows["group"][counted(rows)], minlength=len(self.walker))
                 rows["n_counted"] = counts[rows["group"]]
@@ -129,26 +133,25 @@ class Tile:
         entry = np.arange(len(visit)) + shift.repeat(lengths)
         return visit, entry, self.walker[visit] * self.n_partners + self.partner[entry]
 
-    def _sums(self, visits: np.ndarray) -> Sums:
+    def _sums(self, visits: np.ndarray, min_shared: int) -> Sums:
         visit, entry, key = self._meetings(visits)
         order = np.argsort(key)
-        visit, entry, key = visit[order], entry[order], key[order]
-        firsts = _run_starts(key)
-        n_met = np.diff(firsts, append=len(key))
+        firsts = _run_starts(key[order])
+        n_met, firsts = np.diff(firsts, append=len(key)), order[firsts]
+        travelling = self._shared_travellers(visit[firsts], entry[firsts])
+        n_shared = n_met + sum(travelling.values())
+        kept = n_shared >= min_shared
+        order, firsts, n_met = order[kept.repeat(n_met)], firsts[kept], n_met[kept]
+
         pair = np.arange(len(firsts)).repeat(n_met)
-        met = moment_terms(*self._centred("rating", visit, entry))
+        met = moment_terms(*self._centred("rating", visit[order], entry[order]))
         totals = {name: np.bincount(pair, terms) for name, terms in met.items()}
-        totals["n_shared"] = n_met
-
         visit, entry = visit[firsts], entry[firsts]
-        same_anchor = self.visits["anchor"][visit] == self.entries["anchor"][entry]
-        travelling = {"anchor_rating": same_anchor, **dict.fromkeys(self.riders, True)}
-        for name, same_member in travelling.items():
-            of_a, of_b = self._centred(name, visit, entry)
-            shared = same_member & ~(np.isnan(of_a) | np.isnan(of_b))
-            terms = moment_terms(np.where(shared, of_a, 0), np.where(shared, of_b, 0))
-            terms["n_shared"] = shared
+        for name, shared in travelling.items():
+            sides = (np.where(shared[kept], side, 0) for side in self._centred(name, visit, entry))
+            terms = moment_terms(*sides)
             totals = {sum_name: totals[sum_name] + term for sum_name, term in terms.items()}
+        totals["n_shared"] = n_shared[kept]
         return {
             "a": self.visits["owner"][visit],
             "b": self.entries["owner"][entry],
@@ -159,18 +162,27 @@ class Tile:
             "entry": entry,
         }
 
+    def _shared_travellers(self, visit: np.ndarray, entry: np.ndarray) -> dict[str, np.ndarray]:
+        """For the anchor and for each rider, which pairs have a rating of it on both sides."""
+        shared = {
+            name: ~(np.isnan(self.visits[name][visit]) | np.isnan(self.entries[name][entry]))
+            for name in ("anchor_rating", *self.riders)
+        }
+        shared["anchor_rating"] &= self.visits["anchor"][visit] == self.entries["anchor"][entry]
+        return shared
+
     def _centred(self, name: str, visit: np.ndarray, entry: np.ndarray) -> list[np.ndarray]:
         sides = (self.visits, visit), (self.entries, entry)
-        return [side[name][rows] - side["origin"][rows] for side, rows in sides]
+        return [_values(side[name], rows) - _values(side["origin"], rows) for side, rows in sides]
 
     def _listed_holders(self, sums: Sums, questions: np.ndarray) -> tuple[np.ndarray, ...]:
         question, entry, key = self._meetings(questions)
         found, pair = _find(key, sums["key"])
-        return question[found], pair, self.entries["rating"][entry[found]]
+        return question[found], pair, _values(self.entries["rating"], entry[found])
 
     def _anchored_holders(self, sums: Sums, questions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Partners who hold the member as their anchor, and so bring its rating with them."""
-        ratings = self.entries["anchor_rating"][sums["entry"]]
+        ratings = _values(self.entries["anchor_rating"], sums["entry"])
         pairs = np.flatnonzero(~np.isnan(ratings))
         members, asked = np.unique(self.visits["member"][questions], return_inverse=True)
         found, anchor = _find(self.entries["anchor"][sums["entry"][pairs]], members)

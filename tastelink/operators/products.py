@@ -10,6 +10,9 @@ selected ones. An owner who meets too many entries for one task is *heavy*, and
 ordinary partial aggregation over many tasks. A visit may also just *ask* about a member, to learn
 which of the owner's partners hold it; that is how requests find their neighbours.
 
+Among many tiles, nearly every visit needs its own copy of a page. Pages therefore travel packed,
+and a large product works through its tiles in *passes*, of which only one is on disk at a time.
+
 Meeting everybody who rated a blockbuster would be quadratic, and most of those pairs share nothing
 else. An owner's most common member, if it is hot, is therefore its *anchor*. Two owners with the
 same anchor do not meet on it. If they meet on any other member, the anchor's ratings, which travel
@@ -21,23 +24,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tastelink.functions.pages import pack_pages
 from tastelink.functions.similarity import moment_sums, moment_terms
 from tastelink.functions.tiles import Selection, Sums, Tile
 from tastelink.operators.skew import MAX_TASKS, lookup_join, rows_with_key, tiled_join
-from tastelink.scratch import materialize
+from tastelink.scratch import discard, distill, materialize
 
 HOT_MEMBER = 1024
 ENTRIES_PER_PAGE = 4096
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
 MANY_TILES = 1024
+# A pass copies each entry about this often, unless that would leave it very few meetings.
+COPIES_PER_PASS = 16
+FEWEST_MEETINGS_PER_PASS = 64_000_000
 # What a joined row costs in meetings, and the fewest meetings worth avoiding by such rows.
 MEETINGS_PER_ROW = 10
 FEW_MEETINGS = 10_000
@@ -91,6 +99,8 @@ class Product:
         lengths: The number of entries per list.
         carried: Further columns of the entries, constant per owner, that `answers` passes on.
         riders: Those of them that hold ratings of members outside both tables, and count too.
+        tiles: Those of the `n_tiles` that `pairs` and `answers` work on.
+        pages: The packed entries, once they are stored for several passes.
     """
 
     visits: DataFrame
@@ -101,10 +111,30 @@ class Product:
     carried: list[str]
     riders: Sequence[str]
     n_tiles: int
-
-    def pairs(self, select: Selection) -> DataFrame:
-        """`a`, `b`, `n_shared` and the moment sums of the selected pairs, and of all heavy ones."""
-        pairs = self._per_tile(lambda tile: tile.pairs(select), StructType.fromDDL(SUMS_SCHEMA))
+    tiles_per_pass: int
+    tiles: range
+    pages: DataFrame | None = None
+
+    def in_passes(self, work: Callable[[Product], DataFrame]) -> DataFrame:
+        """`work(self)`, for work that treats each owner `a` apart and leaves few rows to store."""
+        if len(self.tiles) <= self.tiles_per_pass:
+            return work(self)
+        pages, heavy_visits, results = materialize(self._pages()), self.heavy_visits, []
+        for first in range(0, len(self.tiles), self.tiles_per_pass):
+            tiles = self.tiles[first : first + self.tiles_per_pass]
+            part = replace(self, tiles=tiles, pages=pages, heavy_visits=heavy_visits)
+            results.append(distill(pages.sparkSession, partial(work, part)))
+            heavy_visits = None
+        discard(pages)
+        return reduce(DataFrame.union, results)
+
+    def pairs(self, select: Selection, min_shared: int = 1) -> DataFrame:
+        """`a`, `b`, `n_shared` and the moment sums of the selected pairs, and of all heavy ones.
+
+        Only pairs that share `min_shared` or more members are offered for selection.
+        """
+        schema = StructType.fromDDL(SUMS_SCHEMA)
+        pairs = self._per_tile(lambda tile: tile.pairs(select, min_shared), schema)
         return pairs if self.heavy_visits is None else pairs.unionByName(self.heavy_pairs())
 
     def answers(self, select: Selection, counted: Selection | None = None) -> DataFrame:
@@ -152,14 +182,14 @@ class Product:
         return sums.withColumn("origin_gap", gap).drop("same_anchor", *per_owner)
 
     def _pages(self) -> DataFrame:
-        """Each list in rows of about `ENTRIES_PER_PAGE` entries, one array per column."""
+        """Each list in rows of about `ENTRIES_PER_PAGE` entries, in the form of `pack_pages`."""
         columns = ["owner", "rating", "origin", "anchor_rating", *self.carried]
         long_lists = self.lengths.where(f"length > {ENTRIES_PER_PAGE}")
         page = F.expr(f"pmod(xxhash64(owner), ceil(length / {ENTRIES_PER_PAGE}))")
-        return (
+        pages = (
             lookup_join(self.entries, long_lists, "list", "left")
             .groupBy("list", "member", "anchor", page)
-            .agg(F.collect_list(F.struct(*columns)).alias("entries"))
+            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
             .selectExpr(
                 "list",
                 "member",
@@ -168,15 +198,24 @@ class Product:
                 *(f"entries.{name}" for name in columns),
             )
         )
+        packed = {"owner", *(name for name, kind in pages.dtypes if kind == "array<double>")}
+        fields = [
+            StructField(field.name, BinaryType()) if field.name in packed else field
+            for field in pages.schema
+        ]
+        return pages.mapInArrow(pack_pages, StructType(fields).add("_size", "integer"))
 
     def _per_tile(self, work: Callable[[Tile], Iterator[Sums]], schema: StructType) -> DataFrame:
-        visits = self.visits.selectExpr("*", f"pmod(hash(owner), {self.n_tiles}) AS tile")
+        tile = F.pmod(F.hash("owner"), self.n_tiles) - self.tiles.start
+        visits = self.visits.withColumn("tile", tile)
+        visits = visits.where(F.col("tile").between(0, len(self.tiles) - 1))
         fetched = visits.selectExpr("tile", _LISTS_OF_VISIT).distinct().toDF("tile", "list")
-        if self.n_tiles > MANY_TILES:
+        if len(self.tiles) > MANY_TILES:
             # Copying a popular list to all its tiles is then too much for one task.
-            pages = tiled_join(materialize(fetched), materialize(self._pages()), "list")
+            stored = self.pages or materialize(self._pages())
+            pages = tiled_join(materialize(fetched), stored, "list")
         else:
-            pages = lookup_join(fetched, self._pages(), "list")
+            pages = lookup_join(fetched, self.pages or self._pages(), "list")
         carried, names = self.carried, schema.names
 
         def sum_up(visiting: pa.Table, visited: pa.Table) -> pa.Table:
@@ -184,7 +223,7 @@ class Product:
             return pa.concat_tables(pa.table({n: chunk[n] for n in names}) for chunk in chunks)
 
         left, right = (
-            rows.repartitionById(min(self.n_tiles, MAX_TASKS), "tile").groupBy("tile")
+            rows.repartitionById(min(len(self.tiles), MAX_TASKS), "tile").groupBy("tile")
             for rows in (visits.fillna(0, ["anchor"]), pages.drop("list"))
         )
         return left.cogroup(right).applyInArrow(sum_up, schema)
@@ -210,7 +249,7 @@ def multiply(
     entries = right.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
     lengths = materialize(entries.groupBy("list").count().toDF("list", "length"))
 
-    routes = _routes(visits, lengths)
+    routes = materialize(_routes(visits, lengths))
     meetings = dict(routes.groupBy("route").sum("meetings").collect())
     by_route = {"tile": visits}
     if meetings.keys() - {"tile"}:
@@ -222,7 +261,7 @@ def multiply(
         }
 
     cores = left.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(meetings.get("tile", 0) / MEETINGS_PER_TILE / cores)
+    waves = max(math.ceil(meetings.get("tile", 0) / MEETINGS_PER_TILE / cores), 1)
     return Product(
         visits=by_route["tile"],
         heavy_visits=by_route.get("heavy"),
@@ -231,10 +270,20 @@ def multiply(
         lengths=lengths,
         carried=[name for name in entries.columns if name not in (*CELL_COLUMNS, "list")],
         riders=riders,
-        n_tiles=cores * max(waves, 1),
+        n_tiles=cores * waves,
+        tiles_per_pass=cores * math.ceil(waves / _n_passes(meetings.get("tile", 0), lengths)),
+        tiles=range(cores * waves),
     )
 
 
+def _n_passes(n_meetings: int, lengths: DataFrame) -> int:
+    if n_meetings <= FEWEST_MEETINGS_PER_PASS:
+        return 1
+    (n_entries,) = lengths.agg(F.sum("length")).first()
+    per_pass = max(COPIES_PER_PASS * (n_entries or 0), FEWEST_MEETINGS_PER_PASS)
+    return math.ceil(n_meetings / per_pass)
+
+
 def _routes(visits: DataFrame, lengths: DataFrame) -> DataFrame:
     """Each owner's number of `meetings`, and its cheapest `route`: tile, heavy or direct."""
     lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
