@@ -38,8 +38,11 @@ def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK)
 
 
 def _positive_weights(product: Product, axis: Axis, settings: Settings) -> DataFrame:
-    sums = product.pairs(strongest(settings, signed=False))
-    return weigh(sums, axis, settings).where("weight > 0")
+    def weights(part: Product) -> DataFrame:
+        sums = part.pairs(strongest(settings, signed=False), settings.min_overlap)
+        return weigh(sums, axis, settings).where("weight > 0")
+
+    return product.in_passes(weights)
 
 
 def _partners_by_pattern(
@@ -96,7 +99,7 @@ def nearest_audiences(interactions: DataFrame, k: int = LIST_LENGTH) -> DataFram
     else:
         cells = with_anchors(sized, F.lit(0.0))
         product, stand_ins = multiply(cells, cells), _smallest_by_anchor(cells, k + 1)
-    met = product.pairs(best_per_group(_jaccard_array, k)).selectExpr(
+    met = product.in_passes(lambda part: part.pairs(best_per_group(_jaccard_array, k))).selectExpr(
         "a", "b", "rint(sum_a / n_shared) AS n_a", "rint(sum_b / n_shared) AS n_b", "n_shared"
     )
     candidates = (
