@@ -7,7 +7,7 @@ the request's member that have a weight with its owner.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,16 +31,29 @@ from tastelink.scratch import materialize
 
 
 def request_neighbors(
-    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings
+    requests: DataFrame,
+    train: DataFrame,
+    axis: Axis,
+    settings: Settings,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A row per request and `neighbor_id`, with `weight`, `n_shared` and the neighbour's `rating`.
 
-    Further columns of `train` must be constant per owner, and come out as the neighbour's.
+    Further columns of `train` must be constant per owner, and come out as the neighbour's. With
+    `summarize`, which reduces the rows of whole requests, its result is returned instead. That
+    takes far less disk, because the work can then be done in passes.
     """
     product = request_product(requests, train, axis)
     kept = f"member AS {axis.member}", "rating", *product.carried
-    tiled = weigh(product.answers(everything), axis, settings, *kept)
-    return reduce(DataFrame.unionByName, _untiled_neighbors(product, train, axis, settings), tiled)
+
+    def tiled(part: Product) -> DataFrame:
+        return weigh(part.answers(everything), axis, settings, *kept)
+
+    others = _untiled_neighbors(product, train, axis, settings)
+    if summarize is None:
+        return reduce(DataFrame.unionByName, others, tiled(product))
+    summary = product.in_passes(lambda part: summarize(tiled(part)))
+    return reduce(DataFrame.unionByName, map(summarize, others), summary)
 
 
 def strongest_neighbors(
@@ -55,13 +68,15 @@ def strongest_neighbors(
     select = strongest(settings, settings.signed_item_weights)
     kept = f"member AS {axis.member}", "rating", *product.carried
     others = _untiled_neighbors(product, train, axis, settings)
+    counted = None
     if settings.unknown_weights_take_places:
-        answers = product.answers(select, counted=correlated(settings))
-        tiled = weigh(answers, axis, settings, *kept, "n_counted AS n_known")
+        counted, kept = correlated(settings), (*kept, "n_counted AS n_known")
         others = [count_and_cut(rows, settings.k) for rows in others]
-    else:
-        tiled = weigh(product.answers(select), axis, settings, *kept)
-    return reduce(DataFrame.unionByName, others, tiled)
+
+    def tiled(part: Product) -> DataFrame:
+        return weigh(part.answers(select, counted), axis, settings, *kept)
+
+    return reduce(DataFrame.unionByName, others, product.in_passes(tiled))
 
 
 def count_and_cut(neighbors: DataFrame, k: int) -> DataFrame:
