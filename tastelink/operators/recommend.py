@@ -11,7 +11,7 @@ from tastelink.functions.numbers import SCORE_DECIMALS, comparable
 from tastelink.functions.tiles import Sums, best_per_group
 from tastelink.operators.neighbor_lists import best_neighbors
 from tastelink.operators.overlap import ITEMS, USERS
-from tastelink.operators.products import multiply, without_anchors
+from tastelink.operators.products import Product, multiply, without_anchors
 from tastelink.operators.ratings import PAIR, user_means
 from tastelink.operators.skew import lookup_join, rows_with_key, tiled_join, top_k, with_position
 from tastelink.scratch import materialize
@@ -52,7 +52,7 @@ def recommend_user_cf(
     visits = ordinary.selectExpr("user_id AS owner", "neighbor_id AS member", "weight AS rating")
     itself = ordinary.where("rank = 1").selectExpr("user_id", "user_id", VETO)
     entries = histories.toDF("member", "owner", "rating")
-    shifts = _weighted_votes(visits.union(itself), entries, "sum_a", n)
+    shifts = _weighted_votes(materialize(visits.union(itself)), entries, "sum_a", n)
     if not prolific.isEmpty():
         votes = _votes_that_matter(rows_with_key(neighbors, "user_id", prolific), histories)
         shifts = shifts.union(votes.join(cells, PAIR, "left_anti"))
@@ -69,13 +69,16 @@ def _weighted_votes(visits: DataFrame, entries: DataFrame, weights: str, n: int)
     def rank_key(sums: Sums) -> np.ndarray:
         return np.rint(sums["sum_ab"] / sums[weights] * 10.0**SCORE_DECIMALS)
 
+    def scores(part: Product) -> DataFrame:
+        return (
+            part.pairs(best_per_group(rank_key, n))
+            .selectExpr("a", "b", f"sum_ab / {weights}", "n_shared")
+            .toDF(*PAIR, "score", "n_sources")
+            .where("NOT isnan(score)")
+        )
+
     product = multiply(without_anchors(visits), without_anchors(materialize(entries)))
-    return (
-        product.pairs(best_per_group(rank_key, n))
-        .selectExpr("a", "b", f"sum_ab / {weights}", "n_shared")
-        .toDF(*PAIR, "score", "n_sources")
-        .where("NOT isnan(score)")
-    )
+    return product.in_passes(scores)
 
 
 def _ranked(scores: DataFrame, n: int) -> DataFrame:
