@@ -4,18 +4,15 @@ from __future__ import annotations
 
 import threading
 import time
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
-from tastelink import parallel
+from tastelink import parallel, scratch
 from tastelink.config import AlsSettings
 from tastelink.functions.tiles import everything
 from tastelink.operators import als, half_step, panels, products
 from tastelink.plans import neighbors_sql
 from tastelink.plans.catalog import named_queries
-from tastelink.scratch import shared_folder
 from tests.support import assert_same_table, run_all, run_sql
 
 STATEMENTS = {
@@ -32,10 +29,6 @@ def cells(spark):
     )
 
 
-def scratch_tables(spark):
-    return set(Path(urlparse(shared_folder(spark)).path).glob("tastelink/scratch-*"))
-
-
 def test_each_pass_takes_a_share_of_the_owners(spark, monkeypatch):
     monkeypatch.setattr(products, "MEETINGS_PER_TILE", 500)
     monkeypatch.setattr(products, "FEWEST_MEETINGS_PER_PASS", 500)
@@ -61,18 +54,19 @@ def test_queries_in_passes_match_their_sql(spark, awkward_dir, monkeypatch):
         assert_same_table(results[name].result(), run_sql(statement, awkward_dir))
 
 
-def test_training_keeps_only_the_vectors_of_its_latest_step(spark, cells, monkeypatch):
+def test_training_keeps_only_the_vectors_of_its_latest_step(spark, cells, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(half_step, "VECTORS_PER_JOB", 100)
-    before, held, step = scratch_tables(spark), [], half_step.RatingBlocks._step
+    held, step = [], half_step.RatingBlocks._step
 
     def watched(*arguments):
-        held.append(len(scratch_tables(spark) - before))
+        held.append(len(list(tmp_path.glob("*/scratch-*"))))
         return step(*arguments)
 
     monkeypatch.setattr(half_step.RatingBlocks, "_step", watched)
     model = als.fit_als(cells, AlsSettings(iterations=2))
     assert held == [2, 3, 3, 3]
-    assert len(scratch_tables(spark) - before) == 2 and model.table().count() == 27
+    assert len(list(tmp_path.glob("*/scratch-*"))) == 2 and model.table().count() == 27
 
 
 def test_large_jobs_take_turns(spark):
