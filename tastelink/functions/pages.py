@@ -6,7 +6,7 @@ fewest bytes per value that hold all of the page's values exactly. Missing value
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,24 @@ WIDTHS = (8, 4, 2, 1)
 MISSING_HALVES = -128
 
 
+def cut_pages(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], page_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Fold runs of up to `page_size` rows with equal `keys` into one, with lists of the rest."""
+    for batch in filter(len, batches):
+        is_start = np.arange(len(batch)) % page_size == 0
+        for key in keys:
+            values = batch[key].to_numpy(zero_copy_only=False)
+            is_start[1:] |= values[1:] != values[:-1]
+        starts = np.flatnonzero(is_start)
+        bounds = np.append(starts, len(batch))
+        columns = [
+            column.take(starts) if name in keys else pa.ListArray.from_arrays(bounds, column)
+            for name, column in zip(batch.column_names, batch.columns, strict=True)
+        ]
+        yield pa.record_batch(columns, batch.column_names)
+
+
 def pack_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the lists of `owner` and of doubles into binary, and add each page's `_size`."""
     for batch in filter(len, batches):

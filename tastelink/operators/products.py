@@ -10,8 +10,9 @@ selected ones. An owner who meets too many entries for one task is *heavy*, and
 ordinary partial aggregation over many tasks. A visit may also just *ask* about a member, to learn
 which of the owner's partners hold it; that is how requests find their neighbours.
 
-Among many tiles, nearly every visit needs its own copy of a page. Pages therefore travel packed,
-and a large product works through its tiles in *passes*, of which only one is on disk at a time.
+If owners were dealt out at random, nearly every visit would need its own copy of a page. Owners
+therefore share a tile with those that have the same *home*, the longest list that they visit. Pages
+travel packed, and a large product works through its tiles in *passes*, one on disk at a time.
 
 Meeting everybody who rated a blockbuster would be quadratic, and most of those pairs share nothing
 else. An owner's most common member, if it is hot, is therefore its *anchor*. Two owners with the
@@ -30,12 +31,12 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
-from tastelink.functions.pages import pack_pages
+from tastelink.functions.pages import cut_pages, pack_pages
 from tastelink.functions.similarity import moment_sums, moment_terms
 from tastelink.functions.tiles import Selection, Sums, Tile
-from tastelink.operators.skew import MAX_TASKS, lookup_join, rows_with_key, tiled_join
+from tastelink.operators.skew import MAX_TASKS, clustered, lookup_join, tiled_join
 from tastelink.scratch import discard, distill, materialize
 
 HOT_MEMBER = 1024
@@ -43,6 +44,8 @@ ENTRIES_PER_PAGE = 4096
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
 MANY_TILES = 1024
+# The owners of one home are split into parties, of which a tile has room for at least this many.
+PARTIES_PER_TILE = 6
 # A pass copies each entry about this often, unless that would leave it very few meetings.
 COPIES_PER_PASS = 16
 FEWEST_MEETINGS_PER_PASS = 64_000_000
@@ -67,7 +70,7 @@ def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
 
     `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
     """
-    frequencies = sets.groupBy("member").count().where(f"count > {HOT_MEMBER}")
+    frequencies = materialize(sets.groupBy("member").count().where(f"count > {HOT_MEMBER}"))
     marked = lookup_join(sets, frequencies, "member", "left")
     top = F.expr("max(struct(count, member, rating)) FILTER (WHERE count > 0) AS top")
     owners = (
@@ -91,41 +94,43 @@ class Product:
     """Visits and entries, measured and ready to be multiplied. Made by `multiply`.
 
     Attributes:
-        visits: The visits of the owners that fit a tile.
+        visits: The visits of the owners that fit a tile, with that `tile`.
         heavy_visits: Those of the heavy owners, if any.
         direct_visits: Those of the owners, if any, whose questions concern so few partners that
             comparing just these is cheaper, as for the raters of two blockbusters.
         entries: The entries, each under its `list` key.
-        lengths: The number of entries per list.
         carried: Further columns of the entries, constant per owner, that `answers` passes on.
         riders: Those of them that hold ratings of members outside both tables, and count too.
         tiles: Those of the `n_tiles` that `pairs` and `answers` work on.
-        pages: The packed entries, once they are stored for several passes.
+        pages: The entries in packed pages.
+        addressed: The pages with the `tiles` that need them, once stored for several passes.
     """
 
     visits: DataFrame
     heavy_visits: DataFrame | None
     direct_visits: DataFrame | None
     entries: DataFrame
-    lengths: DataFrame
     carried: list[str]
     riders: Sequence[str]
     n_tiles: int
     tiles_per_pass: int
     tiles: range
-    pages: DataFrame | None = None
+    pages: DataFrame
+    addressed: DataFrame | None = None
 
     def in_passes(self, work: Callable[[Product], DataFrame]) -> DataFrame:
         """`work(self)`, for work that treats each owner `a` apart and leaves few rows to store."""
         if len(self.tiles) <= self.tiles_per_pass:
             return work(self)
-        pages, heavy_visits, results = materialize(self._pages()), self.heavy_visits, []
+        addressed = materialize(self._pages()) if self.tiles_per_pass <= MANY_TILES else None
+        heavy_visits, results = self.heavy_visits, []
         for first in range(0, len(self.tiles), self.tiles_per_pass):
             tiles = self.tiles[first : first + self.tiles_per_pass]
-            part = replace(self, tiles=tiles, pages=pages, heavy_visits=heavy_visits)
-            results.append(distill(pages.sparkSession, partial(work, part)))
+            part = replace(self, tiles=tiles, addressed=addressed, heavy_visits=heavy_visits)
+            results.append(distill(self.pages.sparkSession, partial(work, part)))
             heavy_visits = None
-        discard(pages)
+        if addressed is not None:
+            discard(addressed)
         return reduce(DataFrame.union, results)
 
     def pairs(self, select: Selection, min_shared: int = 1) -> DataFrame:
@@ -182,40 +187,23 @@ class Product:
         return sums.withColumn("origin_gap", gap).drop("same_anchor", *per_owner)
 
     def _pages(self) -> DataFrame:
-        """Each list in rows of about `ENTRIES_PER_PAGE` entries, in the form of `pack_pages`."""
-        columns = ["owner", "rating", "origin", "anchor_rating", *self.carried]
-        long_lists = self.lengths.where(f"length > {ENTRIES_PER_PAGE}")
-        page = F.expr(f"pmod(xxhash64(owner), ceil(length / {ENTRIES_PER_PAGE}))")
-        pages = (
-            lookup_join(self.entries, long_lists, "list", "left")
-            .groupBy("list", "member", "anchor", page)
-            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
-            .selectExpr(
-                "list",
-                "member",
-                "member <=> anchor AS anchored",
-                "coalesce(anchor, 0) AS anchor",
-                *(f"entries.{name}" for name in columns),
-            )
-        )
-        packed = {"owner", *(name for name, kind in pages.dtypes if kind == "array<double>")}
-        fields = [
-            StructField(field.name, BinaryType()) if field.name in packed else field
-            for field in pages.schema
-        ]
-        return pages.mapInArrow(pack_pages, StructType(fields).add("_size", "integer"))
+        """The visited pages, each with the `tiles` that need a copy."""
+        fetched = self._in_range(self.visits).selectExpr("tile", _LISTS_OF_VISIT)
+        readers = fetched.groupBy("list").agg(F.collect_set("tile").alias("tiles"))
+        return lookup_join(self.pages, readers, "list")
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("tile").between(self.tiles.start, self.tiles.stop - 1))
 
     def _per_tile(self, work: Callable[[Tile], Iterator[Sums]], schema: StructType) -> DataFrame:
-        tile = F.pmod(F.hash("owner"), self.n_tiles) - self.tiles.start
-        visits = self.visits.withColumn("tile", tile)
-        visits = visits.where(F.col("tile").between(0, len(self.tiles) - 1))
-        fetched = visits.selectExpr("tile", _LISTS_OF_VISIT).distinct().toDF("tile", "list")
+        visits = self._in_range(self.visits)
         if len(self.tiles) > MANY_TILES:
             # Copying a popular list to all its tiles is then too much for one task.
-            stored = self.pages or materialize(self._pages())
-            pages = tiled_join(materialize(fetched), stored, "list")
+            fetched = visits.selectExpr("tile", _LISTS_OF_VISIT).distinct()
+            pages = tiled_join(materialize(fetched), self.pages, "list")
         else:
-            pages = lookup_join(fetched, self.pages or self._pages(), "list")
+            addressed = self.addressed or self._pages()
+            pages = self._in_range(addressed.withColumn("tile", F.explode("tiles")))
         carried, names = self.carried, schema.names
 
         def sum_up(visiting: pa.Table, visited: pa.Table) -> pa.Table:
@@ -224,7 +212,7 @@ class Product:
 
         left, right = (
             rows.repartitionById(min(len(self.tiles), MAX_TASKS), "tile").groupBy("tile")
-            for rows in (visits.fillna(0, ["anchor"]), pages.drop("list"))
+            for rows in (visits.fillna(0, ["anchor"]), pages.drop("list", "tiles"))
         )
         return left.cogroup(right).applyInArrow(sum_up, schema)
 
@@ -244,35 +232,56 @@ def multiply(
     visits = left.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks")
     if questions is not None:
         asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
-        rated = rows_with_key(visits, "owner", questions)
-        visits = rated.unionByName(asking, allowMissingColumns=True)
+        visits = visits.unionByName(asking, allowMissingColumns=True)
     entries = right.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
-    lengths = materialize(entries.groupBy("list").count().toDF("list", "length"))
+    carried = [name for name in entries.columns if name not in (*CELL_COLUMNS, "list")]
+    pages = materialize(_paged(entries, carried))
+    lengths = materialize(pages.groupBy("list").agg(F.sum("_size").alias("length")))
 
-    routes = materialize(_routes(visits, lengths))
+    routes = materialize(_routes(visits, lengths, questions is not None))
     meetings = dict(routes.groupBy("route").sum("meetings").collect())
-    by_route = {"tile": visits}
-    if meetings.keys() - {"tile"}:
-        others = routes.where("route <> 'tile'").drop("meetings")
-        marked = materialize(lookup_join(visits, others, "owner", "left").fillna("tile", ["route"]))
-        by_route = {
-            route: marked.where(F.col("route") == route).drop("route")
-            for route in ("tile", *meetings)
-        }
-
+    n_tiled = meetings.get("tile", 0)
     cores = left.sparkSession.sparkContext.defaultParallelism
-    waves = max(math.ceil(meetings.get("tile", 0) / MEETINGS_PER_TILE / cores), 1)
+    waves = max(math.ceil(n_tiled / MEETINGS_PER_TILE / cores), 1)
+    n_tiles, n_passes = cores * waves, _n_passes(n_tiled, lengths)
+    placed = materialize(lookup_join(visits, _places(routes, n_tiled, n_tiles), "owner"))
+    discard(lengths, routes)
+    by_route = {
+        route: placed.where(F.col("route") == route).drop("route") for route in ("tile", *meetings)
+    }
     return Product(
         visits=by_route["tile"],
         heavy_visits=by_route.get("heavy"),
         direct_visits=by_route.get("direct"),
         entries=entries,
-        lengths=lengths,
-        carried=[name for name in entries.columns if name not in (*CELL_COLUMNS, "list")],
+        carried=carried,
         riders=riders,
-        n_tiles=cores * waves,
-        tiles_per_pass=cores * math.ceil(waves / _n_passes(meetings.get("tile", 0), lengths)),
-        tiles=range(cores * waves),
+        n_tiles=n_tiles,
+        tiles_per_pass=cores * math.ceil(waves / n_passes),
+        tiles=range(n_tiles),
+        pages=pages,
+    )
+
+
+def _paged(entries: DataFrame, carried: list[str]) -> DataFrame:
+    """Each list in rows of at most `ENTRIES_PER_PAGE` entries, in the form of `pack_pages`."""
+    keys, page_size = ["list", "member", "anchored", "anchor"], ENTRIES_PER_PAGE
+    listed = ["owner", "rating", "origin", "anchor_rating", *carried]
+    rows = clustered(entries.drop("list"), "member").selectExpr(
+        _LIST_OF_ENTRY,
+        "member",
+        "member <=> anchor AS anchored",
+        "coalesce(anchor, 0) AS anchor",
+        *listed,
+    )
+    schema = StructType([rows.schema[name] for name in keys])
+    for name in listed:
+        kind = rows.schema[name].dataType
+        is_packed = name == "owner" or kind == DoubleType()
+        schema.add(name, BinaryType() if is_packed else ArrayType(kind))
+    return rows.sortWithinPartitions(*keys, "owner").mapInArrow(
+        lambda batches: pack_pages(cut_pages(batches, keys, page_size)),
+        schema.add("_size", "integer"),
     )
 
 
@@ -284,19 +293,25 @@ def _n_passes(n_meetings: int, lengths: DataFrame) -> int:
     return math.ceil(n_meetings / per_pass)
 
 
-def _routes(visits: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Each owner's number of `meetings`, and its cheapest `route`: tile, heavy or direct."""
-    lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
+def _routes(visits: DataFrame, lengths: DataFrame, only_askers: bool) -> DataFrame:
+    """Each owner's `home`, number of `meetings` and cheapest `route`: tile, heavy or direct."""
+    lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks")).selectExpr(
+        "list", "owner", "asks", "meets_anchored OR list = member AS meets"
+    )
+    # The hash makes all owners choose alike among lists of one length.
+    home = "shiftleft(length, 32) + hash(list)"
     loads = (
         lookup_join(lists, lengths, "list", "left")
         .fillna(0, ["length"])
         .groupBy("owner")
         .agg(
-            F.expr("sum(if(meets_anchored OR list = member, length + 1, 0)) AS meetings"),
+            F.expr("sum(if(meets, length + 1, 0)) AS meetings"),
             F.expr("sum(if(asks, 0, length + 1)) AS rows_if_heavy"),
             F.expr("sum(if(asks, double(length), NULL)) AS holders"),
             F.expr("count_if(NOT asks) AS n_rated"),
+            F.expr(f"max(if(meets, {home}, 0)) AS home"),
         )
+        .where("holders IS NOT NULL" if only_askers else "true")
         .selectExpr("*", "holders * (n_rated + 1) AS rows_if_direct")
     )
 
@@ -308,7 +323,17 @@ def _routes(visits: DataFrame, lengths: DataFrame) -> DataFrame:
         .when(beats_tile("rows_if_heavy") | (F.col("meetings") > HEAVY_OWNER), "heavy")
         .otherwise("tile")
     )
-    return loads.select("owner", "meetings", route.alias("route"))
+    return loads.select("owner", "home", "meetings", route.alias("route"))
+
+
+def _places(routes: DataFrame, n_meetings: int, n_tiles: int) -> DataFrame:
+    """Each owner's `route` and `tile`. A home gets as many tiles as its meetings call for."""
+    party_size = max(n_meetings // (n_tiles * PARTIES_PER_TILE), 1)
+    n_parties = f"sum(if(route = 'tile', meetings, 0)) DIV {party_size} + 1 AS n_parties"
+    homes = routes.groupBy("home").agg(F.expr(n_parties)).where("n_parties > 1")
+    party = "pmod(xxhash64(owner), coalesce(n_parties, 1))"
+    tile = f"int(pmod(hash(home) + {party}, {n_tiles})) AS tile"
+    return lookup_join(routes, homes, "home", "left").selectExpr("owner", "route", tile)
 
 
 def questions_of(visits: DataFrame) -> DataFrame:
