@@ -190,7 +190,8 @@ class Product:
         """The visited pages, each with the `tiles` that need a copy."""
         fetched = self._in_range(self.visits).selectExpr("tile", _LISTS_OF_VISIT)
         readers = fetched.groupBy("list").agg(F.collect_set("tile").alias("tiles"))
-        return lookup_join(self.pages, readers, "list")
+        # Both sides come from files far smaller than their rows, which Spark would broadcast.
+        return lookup_join(self.pages, readers.hint("merge"), "list")
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("tile").between(self.tiles.start, self.tiles.stop - 1))
