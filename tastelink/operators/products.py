@@ -40,6 +40,8 @@ from tastelink.operators.skew import MAX_TASKS, clustered, lookup_join, tiled_jo
 from tastelink.scratch import discard, distill, materialize
 
 HOT_MEMBER = 1024
+# Halves up to this size add up exactly, with no origin taken off.
+LARGEST_PLAIN_RATING = 10
 ENTRIES_PER_PAGE = 4096
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
@@ -69,8 +71,16 @@ def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
     """Store the cells with their owner's `anchor` and `anchor_rating`, null if it has none.
 
     `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
+    Cells that need neither an anchor nor an origin are spared the join with their owners.
     """
-    frequencies = materialize(sets.groupBy("member").count().where(f"count > {HOT_MEMBER}"))
+    is_plain = f"abs(rating) <= {LARGEST_PLAIN_RATING} AND 2 * rating = rint(2 * rating)"
+    members = sets.groupBy("member").agg(
+        F.count("*").alias("count"), F.expr(f"bool_and({is_plain}) AS is_plain")
+    )
+    notable = materialize(members.where(f"count > {HOT_MEMBER} OR NOT is_plain"))
+    if notable.isEmpty():
+        return without_anchors(materialize(sets))
+    frequencies = notable.where(f"count > {HOT_MEMBER}").drop("is_plain")
     marked = lookup_join(sets, frequencies, "member", "left")
     top = F.expr("max(struct(count, member, rating)) FILTER (WHERE count > 0) AS top")
     owners = (

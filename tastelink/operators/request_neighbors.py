@@ -26,7 +26,7 @@ from tastelink.operators.correlation import (
 from tastelink.operators.overlap import Axis, neighbors_of_both
 from tastelink.operators.products import Product, multiply, questions_of, with_anchors
 from tastelink.operators.ratings import PAIR
-from tastelink.operators.skew import tiled_join
+from tastelink.operators.skew import rows_with_key, tiled_join
 from tastelink.scratch import materialize
 
 
@@ -57,12 +57,17 @@ def request_neighbors(
 
 
 def strongest_neighbors(
-    requests: DataFrame, train: DataFrame, axis: Axis, settings: Settings
+    requests: DataFrame,
+    train: DataFrame,
+    axis: Axis,
+    settings: Settings,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """At least those `request_neighbors` that can win one of a request's `settings.k` places.
+    """Each request's at most `settings.k` `request_neighbors` that can win one of its places.
 
     The others are dropped in the task that finds them. Where unknown weights take places, rows
-    also have `n_known`, the number of the request's neighbours before that cut.
+    also have `n_known`, the number of the request's neighbours before that cut. See
+    `request_neighbors` for `summarize`.
     """
     product = request_product(requests, train, axis)
     select = strongest(settings, settings.signed_item_weights)
@@ -72,11 +77,13 @@ def strongest_neighbors(
     if settings.unknown_weights_take_places:
         counted, kept = correlated(settings), (*kept, "n_counted AS n_known")
         others = [count_and_cut(rows, settings.k) for rows in others]
+    else:
+        others = [top_k_neighbors(rows, PAIR, settings.k).drop("rank") for rows in others]
 
     def tiled(part: Product) -> DataFrame:
-        return weigh(part.answers(select, counted), axis, settings, *kept)
+        return summarize(weigh(part.answers(select, counted), axis, settings, *kept))
 
-    return reduce(DataFrame.unionByName, others, product.in_passes(tiled))
+    return reduce(DataFrame.unionByName, map(summarize, others), product.in_passes(tiled))
 
 
 def count_and_cut(neighbors: DataFrame, k: int) -> DataFrame:
@@ -106,9 +113,10 @@ def _untiled_neighbors(
 def _heavy_neighbors(
     product: Product, train: DataFrame, axis: Axis, settings: Settings
 ) -> DataFrame:
+    requests = axis.named(questions_of(product.heavy_visits))
+    holders = materialize(rows_with_key(train, axis.member, requests))
     lists = {
         axis.owner: materialize(weigh(product.heavy_pairs(), axis, settings)),
-        axis.member: train.withColumnRenamed(axis.owner, "neighbor_id"),
+        axis.member: holders.withColumnRenamed(axis.owner, "neighbor_id"),
     }
-    requests = axis.named(questions_of(product.heavy_visits))
     return neighbors_of_both(requests, lists["user_id"], lists["item_id"])
