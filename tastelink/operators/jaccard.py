@@ -25,7 +25,7 @@ from tastelink.operators.overlap import (
     on_side,
     set_sizes,
 )
-from tastelink.operators.skew import lookup_join, tiled_join, with_position
+from tastelink.operators.skew import clustered, lookup_join, tiled_join, with_position
 from tastelink.scratch import materialize
 
 LARGEST_SORTED_SET = 200_000
@@ -106,7 +106,8 @@ def similarity_graph(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
     search = search or partial(prefix_candidates, threshold=threshold, min_shared=min_shared)
-    sets = materialize(axis.sets(interactions))
+    # Stored set by set, an aggregate per set shuffles a row for each set instead of each member.
+    sets = materialize(clustered(axis.sets(interactions), "owner").sortWithinPartitions("owner"))
     groups = group_copies(sets)
     nodes = representatives(groups).where(F.col("n") >= min_shared)
 

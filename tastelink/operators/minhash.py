@@ -78,22 +78,26 @@ def _banded_candidates(
     """
     banding, threshold = settings.banding, settings.threshold
     signature = minhash(F.col("member"), banding.family).alias("signature")
-    signatures = materialize(sets.groupBy("owner").agg(signature))
+    signatures = sets.groupBy("owner").agg(signature)
 
     def by_prefix(crowded: DataFrame) -> DataFrame:
         close = prefix_candidates(sets, crowded, threshold, min_shared)
         band = first_shared_band(F.col("signature_a"), F.col("signature_b"), banding)
-        return attach_to_both(close, signatures).where(band.isNotNull()).select(*close.columns)
+        signed = attach_to_both(close, materialize(signatures.join(crowded, "owner", "left_semi")))
+        return signed.where(band.isNotNull()).select(*close.columns)
 
     if banding.buckets_per_band < FEWEST_USEFUL_BUCKETS:
         return by_prefix(owners)
 
-    entries = band_entries(owners.join(signatures, "owner"), banding)
+    # A bucket's id stands for its band and values, which need not travel with it.
+    entries = band_entries(owners.join(signatures, "owner"), banding).select("owner", "n", "bucket")
+    entries = materialize(entries)
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    entries = materialize(lookup_join(entries, crowds, "bucket"))
+    entries = materialize(lookup_join(entries, crowds.hint("merge"), "bucket"))
     is_small = F.col("crowd") <= LARGEST_PAIRED_BUCKET
     candidates = (
-        _bucket_mates(entries.where(is_small))
+        tiled_join(*(on_side(entries.where(is_small), side, "bucket") for side in "ab"), "bucket")
+        .where("a < b")
         .where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold)
         .select("a", "b", "n_a", "n_b")
     )
