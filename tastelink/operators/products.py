@@ -79,6 +79,8 @@ def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
     notable = materialize(members.where(f"count > {HOT_MEMBER} OR NOT is_plain"))
     if notable.isEmpty():
         return without_anchors(materialize(sets))
+    if notable.where("NOT is_plain").isEmpty():
+        origin = F.lit(0.0)
     frequencies = notable.where(f"count > {HOT_MEMBER}").drop("is_plain")
     marked = lookup_join(sets, frequencies, "member", "left")
     top = F.expr("max(struct(count, member, rating)) FILTER (WHERE count > 0) AS top")
@@ -200,7 +202,9 @@ class Product:
         fetched = self._in_range(self.visits).selectExpr("tile", _LISTS_OF_VISIT)
         readers = fetched.groupBy("list").agg(F.collect_set("tile").alias("tiles"))
         # Both sides come from files far smaller than their rows, which Spark would broadcast.
-        return lookup_join(self.pages, readers.hint("merge"), "list")
+        addressed = lookup_join(self.pages, readers.hint("merge"), "list")
+        # Copies of equally long pages compress far better side by side.
+        return addressed.sortWithinPartitions("_size", F.length("owner"), "member")
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("tile").between(self.tiles.start, self.tiles.stop - 1))

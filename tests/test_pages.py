@@ -32,3 +32,16 @@ def test_an_entry_of_half_stars_takes_four_bytes_instead_of_thirty_two(spark):
     sets = with_anchors(sets, rating_origin())
     packed = multiply(sets, sets)._pages().select("owner", "rating", "origin", "anchor_rating")
     assert packed.toArrow().nbytes < 4.2 * 2000
+
+
+def test_pages_leave_in_order_of_length(spark):
+    sets = spark.range(400).selectExpr("id AS owner", "hash(int(sqrt(id))) * 1L AS member")
+    sets = with_anchors(sets.selectExpr("*", "1D AS rating"), rating_origin())
+    sizes = multiply(sets, sets)._pages().selectExpr("spark_partition_id()", "_size").collect()
+    assert len(sizes) == 20 and sizes == sorted(sizes)
+
+
+def test_half_stars_carry_no_origin_beside_a_blockbuster(spark):
+    sets = spark.range(2000).selectExpr("id AS owner", "0L AS member", "id % 9 / 2 + 0.5 AS rating")
+    anchored = with_anchors(sets, rating_origin())
+    assert anchored.select("anchor", "origin").distinct().collect() == [(0, 0)]
