@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tastelink import scratch
+from tastelink.operators.neighborhood import user_neighbors
+from tastelink.operators.ratings import user_means
 from tastelink.plans import quality, quality_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import PAIRS, assert_same_table, frame, run_sql
 
 
 @pytest.fixture
@@ -15,7 +17,33 @@ def n_tables(monkeypatch, tmp_path):
     return lambda: len(list(tmp_path.glob("*/scratch-*")))
 
 
+@pytest.fixture
+def cells(spark):
+    return spark.range(2, 120).selectExpr(
+        "id DIV 20 AS user_id", "id % 20 AS item_id", "pmod(hash(id), 10) / 2 AS rating"
+    )
+
+
+def watched(rows):
+    """The same rows, and a counter of how many of them have been computed so far."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def test_compared_predictors_keep_only_the_split_and_their_answers(spark, awkward_dir, n_tables):
     report = quality.accuracy_by_user_activity(spark, awkward_dir)
     assert n_tables() == 3
     assert_same_table(report, run_sql(quality_sql.ACCURACY_BY_USER_ACTIVITY, awkward_dir))
+
+
+def test_raters_are_joined_with_their_means_once(spark, cells):
+    train, n_read = watched(cells)
+    neighbors = user_neighbors(frame(spark, [(0, 0)], PAIRS), train, user_means(cells))
+    assert sorted(row.neighbor_id for row in neighbors.collect()) == [1, 2, 3, 4, 5]
+    assert n_read.value == 118
