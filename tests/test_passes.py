@@ -10,7 +10,7 @@ import pytest
 from tastelink import parallel, scratch
 from tastelink.config import AlsSettings
 from tastelink.functions.tiles import everything
-from tastelink.operators import als, half_step, panels, products
+from tastelink.operators import als, half_step, panels, products, vector_search
 from tastelink.plans import neighbors_sql
 from tastelink.plans.catalog import named_queries
 from tests.support import assert_same_table, run_all, run_sql
@@ -94,3 +94,22 @@ def test_panels_compare_a_share_of_the_requests_at_a_time(spark, cells, monkeypa
     monkeypatch.setattr(panels, "FEWEST_COMPARISONS_PER_PASS", 1)
     assert_same_table(panels.predict_from_panels(cells, requests, panel_size=10), whole)
     assert len(asked) == 2 and sum(asked) == 200 > max(asked)
+
+
+def test_a_search_copies_a_share_of_the_queries_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TARGETS_PER_CELL", 10)
+    vector = "transform(sequence(1, 10), axis -> hash(id, axis) / 2e9) AS vector"
+    targets = spark.range(80).selectExpr("id AS target_id", vector)
+    itself = spark.range(80).selectExpr("id AS query_id", "id AS target_id")
+    task = vector_search.index_by_length(targets, 10), targets.toDF("query_id", "vector"), itself
+    whole = vector_search.search(*task, k=3).toArrow()
+    shares, visit = [], vector_search._visit
+
+    def counted(index, routed, *others):
+        shares.append(routed.count())
+        return visit(index, routed, *others)
+
+    monkeypatch.setattr(vector_search, "_visit", counted)
+    monkeypatch.setattr(vector_search, "FEWEST_VISITS_PER_PASS", 1)
+    assert_same_table(vector_search.search(*task, k=3), whole)
+    assert len(shares) == 3 and shares[0] == sum(shares[1:]) == 80 > max(shares[1:])
