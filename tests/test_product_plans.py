@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from tastelink.functions.similarity import rating_origin
 from tastelink.functions.tiles import everything
 from tastelink.operators.products import multiply, with_anchors
+from tastelink.operators.skew import lookup_join
 from tests.support import session_settings
 
 
@@ -15,3 +18,14 @@ def test_neither_visits_nor_pages_are_broadcast(spark, capsys):
         multiply(sets, sets).pairs(everything).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_a_lookup_shuffles_its_key_once(spark, capsys):
+    rows = spark.range(3).selectExpr("smallint(nullif(id, 2)) AS owner", "id + 5 AS member")
+    table = spark.range(1).selectExpr("id AS owner", "id + 7 AS tile")
+    joined = lookup_join(rows, table.hint("merge"), "owner", "left")
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": "100000"}):
+        joined.explain("formatted")
+    assert re.findall(r"Exchange\s+Input \[(\d+)\]", capsys.readouterr().out) == ["2", "2"]
+    assert joined.dtypes[:2] == rows.dtypes
+    assert set(joined.collect()) == {(0, 5, 7), (1, 6, None), (None, 7, None)}
