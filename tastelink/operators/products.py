@@ -62,6 +62,7 @@ SUMS_SCHEMA = (
 # A member's anchored entries are kept under a key of their own, so that a visit that passes them
 # by does not fetch them. Should that key equal another member's, a tile merely gets spare pages.
 _LIST_OF_ENTRY = "if(member <=> anchor, xxhash64(member), member) AS list"
+_PAGE_KEYS = {"member": "member", "anchored": "member <=> anchor", "anchor": "coalesce(anchor, 0)"}
 _BOTH_LISTS_IF = "explode(if({}, array(member, xxhash64(member)), array(member))) AS list"
 _LISTS_OF_VISIT = _BOTH_LISTS_IF.format("meets_anchored")
 
@@ -70,7 +71,7 @@ def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
     """Store the cells with their owner's `anchor` and `anchor_rating`, null if it has none.
 
     `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
-    Cells that need neither an anchor nor an origin are spared the join with their owners.
+    Cells that need neither an anchor nor an origin are neither joined nor stored again.
     """
     is_plain = f"abs(rating) <= {LARGEST_PLAIN_RATING} AND 2 * rating = rint(2 * rating)"
     members = sets.groupBy("member").agg(
@@ -78,7 +79,7 @@ def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
     )
     notable = materialize(members.where(f"count > {HOT_MEMBER} OR NOT is_plain"))
     if notable.isEmpty():
-        return without_anchors(materialize(sets))
+        return without_anchors(sets)
     if notable.where("NOT is_plain").isEmpty():
         origin = F.lit(0.0)
     frequencies = notable.where(f"count > {HOT_MEMBER}").drop("is_plain")
@@ -109,7 +110,7 @@ class Product:
         heavy_visits: Those of the heavy owners, if any.
         direct_visits: Those of the owners, if any, whose questions concern so few partners that
             comparing just these is cheaper, as for the raters of two blockbusters.
-        entries: The entries, each under its `list` key.
+        entries: The entries, each under its `list` key, stored in the order of their pages.
         carried: Further columns of the entries, constant per owner, that `answers` passes on.
         riders: Those of them that hold ratings of members outside both tables, and count too.
         tiles: Those of the `n_tiles` that `pairs` and `answers` work on.
@@ -242,17 +243,17 @@ def multiply(
     `questions` are (`owner`, `member`) rows for `Product.answers`; with them, only their owners
     are multiplied. `riders` names the columns of both tables that `Product.riders` describes.
     """
-    meets_anchored = "hot_frequency IS NOT NULL AND member <> anchor AS meets_anchored"
-    visits = left.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks")
-    if questions is not None:
-        asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
-        visits = visits.unionByName(asking, allowMissingColumns=True)
-    entries = right.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
-    carried = [name for name in entries.columns if name not in (*CELL_COLUMNS, "list")]
-    pages = materialize(_paged(entries, carried))
-    lengths = materialize(pages.groupBy("list").agg(F.sum("_size").alias("length")))
-
-    routes = materialize(_routes(visits, lengths, questions is not None))
+    carried = [name for name in right.columns if name not in (*CELL_COLUMNS, "hot_frequency")]
+    # In this order lists are counted and paged where they lie, and compress well in a join.
+    order = *map(F.expr, _PAGE_KEYS.values()), "owner"
+    stored = materialize(clustered(right, "member").sortWithinPartitions(*order))
+    entries = stored.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
+    counts = "count_if(list = member) AS n_unanchored", "count_if(list <> member) AS n_anchored"
+    lengths = materialize(entries.groupBy("member").agg(*map(F.expr, counts)))
+
+    visits = _visits(left, questions, riders)
+    by_member = _visits(stored, questions, riders) if left is right else visits
+    routes = materialize(_routes(by_member, lengths, questions is not None))
     meetings = dict(routes.groupBy("route").sum("meetings").collect())
     n_tiled = meetings.get("tile", 0)
     cores = left.sparkSession.sparkContext.defaultParallelism
@@ -273,27 +274,31 @@ def multiply(
         n_tiles=n_tiles,
         tiles_per_pass=cores * math.ceil(waves / n_passes),
         tiles=range(n_tiles),
-        pages=pages,
+        pages=_paged(entries, carried),
     )
 
 
+def _visits(cells: DataFrame, questions: DataFrame | None, riders: Sequence[str]) -> DataFrame:
+    meets_anchored = "hot_frequency IS NOT NULL AND member <> anchor AS meets_anchored"
+    visits = cells.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks")
+    if questions is None:
+        return visits
+    asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
+    return visits.unionByName(asking, allowMissingColumns=True)
+
+
 def _paged(entries: DataFrame, carried: list[str]) -> DataFrame:
     """Each list in rows of at most `ENTRIES_PER_PAGE` entries, in the form of `pack_pages`."""
-    keys, page_size = ["list", "member", "anchored", "anchor"], ENTRIES_PER_PAGE
+    keys, page_size = ["list", *_PAGE_KEYS], ENTRIES_PER_PAGE
     listed = ["owner", "rating", "origin", "anchor_rating", *carried]
-    rows = clustered(entries.drop("list"), "member").selectExpr(
-        _LIST_OF_ENTRY,
-        "member",
-        "member <=> anchor AS anchored",
-        "coalesce(anchor, 0) AS anchor",
-        *listed,
-    )
+    named_keys = (f"{value} AS {name}" for name, value in _PAGE_KEYS.items())
+    rows = entries.selectExpr("list", *named_keys, *listed)
     schema = StructType([rows.schema[name] for name in keys])
     for name in listed:
         kind = rows.schema[name].dataType
         is_packed = name == "owner" or kind == DoubleType()
         schema.add(name, BinaryType() if is_packed else ArrayType(kind))
-    return rows.sortWithinPartitions(*keys, "owner").mapInArrow(
+    return rows.mapInArrow(
         lambda batches: pack_pages(cut_pages(batches, keys, page_size)),
         schema.add("_size", "integer"),
     )
@@ -309,15 +314,16 @@ def _n_passes(n_meetings: int, lengths: DataFrame) -> int:
 
 def _routes(visits: DataFrame, lengths: DataFrame, only_askers: bool) -> DataFrame:
     """Each owner's `home`, number of `meetings` and cheapest `route`: tile, heavy or direct."""
-    lists = visits.selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks")).selectExpr(
-        "list", "owner", "asks", "meets_anchored OR list = member AS meets"
+    lists = (
+        lookup_join(visits, lengths, "member", "left")
+        .selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
+        .withColumn("meets", F.expr("meets_anchored OR list = member"))
+        .withColumn("length", F.expr("zeroifnull(if(list = member, n_unanchored, n_anchored))"))
     )
     # The hash makes all owners choose alike among lists of one length.
     home = "shiftleft(length, 32) + hash(list)"
     loads = (
-        lookup_join(lists, lengths, "list", "left")
-        .fillna(0, ["length"])
-        .groupBy("owner")
+        lists.groupBy("owner")
         .agg(
             F.expr("sum(if(meets, length + 1, 0)) AS meetings"),
             F.expr("sum(if(asks, 0, length + 1)) AS rows_if_heavy"),

@@ -77,7 +77,7 @@ def _weighted_votes(visits: DataFrame, entries: DataFrame, weights: str, n: int)
             .where("NOT isnan(score)")
         )
 
-    product = multiply(without_anchors(visits), without_anchors(materialize(entries)))
+    product = multiply(without_anchors(visits), without_anchors(entries))
     return product.in_passes(scores)
 
 

@@ -45,3 +45,11 @@ def test_half_stars_carry_no_origin_beside_a_blockbuster(spark):
     sets = spark.range(2000).selectExpr("id AS owner", "0L AS member", "id % 9 / 2 + 0.5 AS rating")
     anchored = with_anchors(sets, rating_origin())
     assert anchored.select("anchor", "origin").distinct().collect() == [(0, 0)]
+
+
+def test_entries_are_stored_list_by_list(spark):
+    sets = spark.range(300).selectExpr("-id AS owner", "id % 30 AS member", "1D AS rating")
+    sets = with_anchors(sets, rating_origin())
+    entries = multiply(sets, sets).entries.toArrow()
+    members, owners = (entries[name].to_numpy().reshape(30, 10) for name in ("member", "owner"))
+    assert (np.diff(members) == 0).all() and (np.diff(owners) == 30).all()
