@@ -17,7 +17,7 @@ from tastelink.operators.correlation import strongest, top_k_neighbors, weigh, w
 from tastelink.operators.overlap import ITEMS, Axis, on_side, set_sizes
 from tastelink.operators.products import Product, multiply, with_anchors
 from tastelink.operators.skew import lookup_join, rows_with_key, tiled_join, top_k
-from tastelink.scratch import materialize
+from tastelink.scratch import discard, materialize
 
 
 def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK) -> DataFrame:
@@ -94,22 +94,28 @@ def nearest_audiences(interactions: DataFrame, k: int = LIST_LENGTH) -> DataFram
     sets = materialize(ITEMS.sets(interactions))
     # Audience sizes take the place of ratings, so that a pair's sums reveal both sizes.
     sized = lookup_join(sets, set_sizes(sets).selectExpr("owner", "double(n) AS rating"), "owner")
+    sized = materialize(sized)
+    discard(sets)
     if riders := Riders.find(sized, F.lit(0.0)):
         product, stand_ins = riders.product(), _smallest_by_pattern(riders, k + 1)
     else:
-        cells = with_anchors(sized, F.lit(0.0))
+        cells = with_anchors(sized)
         product, stand_ins = multiply(cells, cells), _smallest_by_anchor(cells, k + 1)
-    met = product.in_passes(lambda part: part.pairs(best_per_group(_jaccard_array, k))).selectExpr(
-        "a", "b", "rint(sum_a / n_shared) AS n_a", "rint(sum_b / n_shared) AS n_b", "n_shared"
-    )
+
+    def nearest(part: Product) -> DataFrame:
+        sizes = (f"rint(sum_{side} / n_shared) AS n_{side}" for side in "ab")
+        return part.pairs(best_per_group(_jaccard_array, k)).selectExpr(*"ab", *sizes, "n_shared")
+
+    met = product.in_passes(nearest)
+    jaccard = jaccard_from_counts(F.col("n_shared"), F.col("n_a"), F.col("n_b"))
+    order = [jaccard.desc(), F.desc("b")]
+    # A pair comes at most twice, met and as a stand-in, so one shuffle serves to merge and to rank.
     candidates = (
-        met.union(stand_ins.select(*met.columns))
-        .where("a <> b")
+        top_k(met.union(stand_ins.select(*met.columns)).where("a <> b"), ["a"], order, 2 * k)
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.max("n_shared").alias("n_shared"))
-        .withColumn("jaccard", jaccard_from_counts(F.col("n_shared"), F.col("n_a"), F.col("n_b")))
     )
-    best = top_k(candidates, ["a"], [F.desc("jaccard"), F.desc("b")], k)
+    best = top_k(candidates, ["a"], order, k).withColumn("jaccard", jaccard)
     return best.selectExpr("a AS item_id", "rank", "b AS neighbor_id", "n_shared", "jaccard")
 
 

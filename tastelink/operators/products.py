@@ -67,13 +67,14 @@ _BOTH_LISTS_IF = "explode(if({}, array(member, xxhash64(member)), array(member))
 _LISTS_OF_VISIT = _BOTH_LISTS_IF.format("meets_anchored")
 
 
-def with_anchors(sets: DataFrame, origin: Column) -> DataFrame:
+def with_anchors(sets: DataFrame, origin: Column | None = None) -> DataFrame:
     """Store the cells with their owner's `anchor` and `anchor_rating`, null if it has none.
 
-    `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
+    Any `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
     Cells that need neither an anchor nor an origin are neither joined nor stored again.
     """
-    is_plain = f"abs(rating) <= {LARGEST_PLAIN_RATING} AND 2 * rating = rint(2 * rating)"
+    is_half = f"abs(rating) <= {LARGEST_PLAIN_RATING} AND 2 * rating = rint(2 * rating)"
+    is_plain = "true" if origin is None else is_half
     members = sets.groupBy("member").agg(
         F.count("*").alias("count"), F.expr(f"bool_and({is_plain}) AS is_plain")
     )

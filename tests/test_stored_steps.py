@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tastelink import scratch
+from tastelink.operators import neighbor_lists
 from tastelink.operators.neighborhood import user_neighbors
 from tastelink.operators.ratings import user_means
 from tastelink.plans import quality, quality_sql
-from tests.support import PAIRS, assert_same_table, frame, run_sql
+from tests.support import PAIRS, assert_same_table, frame, keyed, run_sql
 
 
 @pytest.fixture
@@ -47,3 +48,17 @@ def test_raters_are_joined_with_their_means_once(spark, cells):
     neighbors = user_neighbors(frame(spark, [(0, 0)], PAIRS), train, user_means(cells))
     assert sorted(row.neighbor_id for row in neighbors.collect()) == [1, 2, 3, 4, 5]
     assert n_read.value == 118
+
+
+def test_audiences_are_joined_with_their_sizes_once(cells, monkeypatch):
+    counters, set_sizes = [], neighbor_lists.set_sizes
+
+    def watched_sizes(sets):
+        sizes, n_read = watched(set_sizes(sets))
+        counters.append(n_read)
+        return sizes
+
+    monkeypatch.setattr(neighbor_lists, "set_sizes", watched_sizes)
+    nearest = keyed(neighbor_lists.nearest_audiences(cells, k=1), "item_id", "neighbor_id")
+    assert nearest == {0: 1, 1: 0} | dict.fromkeys(range(2, 19), 19) | {19: 18}
+    assert [n_read.value for n_read in counters] == [20]
