@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tastelink.config import Settings
 from tastelink.functions.similarity import rating_origin
+from tastelink.operators.experiments import sweep_neighborhood_size
 from tastelink.operators.neighborhood import nearest_items, predict_item_cf, score_item_based
 from tastelink.operators.products import with_anchors
+from tastelink.operators.ratings import holdout
 from tests.support import PAIRS, frame, keyed, session_settings
 
 
@@ -30,3 +34,17 @@ def test_only_small_halves_go_without_an_origin(spark, least, origin):
     rows = [(1, 1, least), (1, 2, least + 4)]
     sets = frame(spark, rows, "owner long, member long, rating double")
     assert {row.origin for row in with_anchors(sets, rating_origin()).collect()} == {origin}
+
+
+def test_a_sweep_shuffles_no_row_per_request_and_size(spark, capsys):
+    cells = spark.range(120).selectExpr(
+        "id DIV 20 AS user_id", "id % 20 AS item_id", "pmod(hash(id), 10) / 2 AS rating"
+    )
+    split = holdout(cells, frame(spark, [(0, 0), (0, 1), (9, 9)], PAIRS))
+    settings = {"spark.sql.maxPlanStringLength": "100000"}
+    with session_settings(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = sweep_neighborhood_size(split, [1, 2])
+        report.explain()
+    shuffles = re.findall(r"hashpartitioning\(user_id.*", capsys.readouterr().out)
+    assert shuffles and not any(" k#" in keys for keys in shuffles)
+    assert keyed(report, "k n_requests", "mean_neighbors") == {(1, 3): 1, (2, 3): 2}
