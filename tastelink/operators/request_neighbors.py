@@ -102,21 +102,22 @@ def request_product(requests: DataFrame, train: DataFrame, axis: Axis) -> Produc
 def _untiled_neighbors(
     product: Product, train: DataFrame, axis: Axis, settings: Settings
 ) -> Iterator[DataFrame]:
+    holders = product.entries.selectExpr(
+        "owner AS neighbor_id", f"member AS {axis.member}", "rating", *product.carried
+    )
     if product.direct_visits is not None:
-        holders = train.withColumnRenamed(axis.owner, "neighbor_id")
         asked = tiled_join(axis.named(questions_of(product.direct_visits)), holders, axis.member)
         yield weigh_asked(asked, train, axis, settings)
     if product.heavy_visits is not None:
-        yield _heavy_neighbors(product, train, axis, settings)
+        yield _heavy_neighbors(product, holders, axis, settings)
 
 
 def _heavy_neighbors(
-    product: Product, train: DataFrame, axis: Axis, settings: Settings
+    product: Product, holders: DataFrame, axis: Axis, settings: Settings
 ) -> DataFrame:
     requests = axis.named(questions_of(product.heavy_visits))
-    holders = materialize(rows_with_key(train, axis.member, requests))
     lists = {
         axis.owner: materialize(weigh(product.heavy_pairs(), axis, settings)),
-        axis.member: holders.withColumnRenamed(axis.owner, "neighbor_id"),
+        axis.member: materialize(rows_with_key(holders, axis.member, requests)),
     }
     return neighbors_of_both(requests, lists["user_id"], lists["item_id"])

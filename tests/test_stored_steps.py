@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tastelink import scratch
-from tastelink.operators import neighbor_lists
+from tastelink.config import TEXTBOOK
+from tastelink.operators import neighbor_lists, products, request_neighbors
 from tastelink.operators.neighborhood import user_neighbors
+from tastelink.operators.overlap import ITEMS
 from tastelink.operators.ratings import user_means
 from tastelink.plans import quality, quality_sql
 from tests.support import PAIRS, assert_same_table, frame, keyed, run_sql
@@ -62,3 +64,13 @@ def test_audiences_are_joined_with_their_sizes_once(cells, monkeypatch):
     nearest = keyed(neighbor_lists.nearest_audiences(cells, k=1), "item_id", "neighbor_id")
     assert nearest == {0: 1, 1: 0} | dict.fromkeys(range(2, 19), 19) | {19: 18}
     assert [n_read.value for n_read in counters] == [20]
+
+
+def test_requests_for_a_blockbuster_read_the_stored_histories(spark, cells, monkeypatch):
+    monkeypatch.setattr(products, "HEAVY_OWNER", 10)
+    product = request_neighbors.request_product(frame(spark, [(0, 0)], PAIRS), cells, ITEMS)
+    train, n_read = watched(cells)
+    (found,) = request_neighbors._untiled_neighbors(product, train, ITEMS, TEXTBOOK)
+    history = keyed(cells.where("user_id = 0"), "item_id", "rating")
+    assert keyed(found, "neighbor_id", "rating") == history
+    assert n_read.value == 0
