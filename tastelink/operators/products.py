@@ -53,6 +53,8 @@ FEWEST_MEETINGS_PER_PASS = 64_000_000
 # What a joined row costs in meetings, and the fewest meetings worth avoiding by such rows.
 MEETINGS_PER_ROW = 10
 FEW_MEETINGS = 10_000
+# Up to this many meetings per entry, those of heavy owners are shuffled before they are summed up.
+SPARSE_MEETINGS = 2
 
 CELL_COLUMNS = ("owner", "member", "rating", "origin", "anchor", "anchor_rating")
 SUMS_SCHEMA = (
@@ -109,6 +111,8 @@ class Product:
     Attributes:
         visits: The visits of the owners that fit a tile, with that `tile`.
         heavy_visits: Those of the heavy owners, if any.
+        heavy_is_sparse: Whether they meet each entry only a few times. A task then sees most of its
+            pairs just once, and their partial sums would outweigh the meetings themselves.
         direct_visits: Those of the owners, if any, whose questions concern so few partners that
             comparing just these is cheaper, as for the raters of two blockbusters.
         entries: The entries, each under its `list` key, stored in the order of their pages.
@@ -121,6 +125,7 @@ class Product:
 
     visits: DataFrame
     heavy_visits: DataFrame | None
+    heavy_is_sparse: bool
     direct_visits: DataFrame | None
     entries: DataFrame
     carried: list[str]
@@ -183,13 +188,18 @@ class Product:
         visits = side(self.heavy_visits.where("NOT asks"), "a", _LISTS_OF_VISIT)
         travelling = {"anchor_rating": "same_anchor", **dict.fromkeys(self.riders, "true")}
         per_owner = [f"{name}_{end}" for name in ("origin", *travelling) for end in "ab"]
-        sums = (
+        keys = "a", "b", "same_anchor", *per_owner
+        met = (
             tiled_join(visits, side(self.entries, "b", "list"), "list")
             # Not written as an equality, which would become a join key and undo the tiling.
             .where("member_a ^ member_b = 0")
-            .groupBy("a", "b", F.expr("anchor_a = anchor_b AS same_anchor"), *per_owner)
-            .agg(*moment_sums(*centred("rating")))
+            .withColumn("same_anchor", F.expr("anchor_a = anchor_b"))
+            .select(*keys, "rating_a", "rating_b")
         )
+        if self.heavy_is_sparse:
+            # By a copy of the key, as in `lookup_join`, so that a crowded pair is still split.
+            met = clustered(met.withColumn("_partner", F.expr("b ^ 0")), "_partner")
+        sums = met.groupBy(*keys).agg(*moment_sums(*centred("rating")))
         for name, same_member in travelling.items():
             shared = F.expr(f"{same_member} AND {name}_a IS NOT NULL AND {name}_b IS NOT NULL")
             terms = moment_terms(*centred(name)) | {"n_shared": F.lit(1)}
@@ -256,10 +266,10 @@ def multiply(
     by_member = _visits(stored, questions, riders) if left is right else visits
     routes = materialize(_routes(by_member, lengths, questions is not None))
     meetings = dict(routes.groupBy("route").sum("meetings").collect())
-    n_tiled = meetings.get("tile", 0)
+    n_tiled, n_entries = meetings.get("tile", 0), stored.count()
     cores = left.sparkSession.sparkContext.defaultParallelism
     waves = max(math.ceil(n_tiled / MEETINGS_PER_TILE / cores), 1)
-    n_tiles, n_passes = cores * waves, _n_passes(n_tiled, lengths)
+    n_tiles, n_passes = cores * waves, _n_passes(n_tiled, n_entries)
     placed = materialize(lookup_join(visits, _places(routes, n_tiled, n_tiles), "owner"))
     discard(lengths, routes)
     by_route = {
@@ -268,6 +278,7 @@ def multiply(
     return Product(
         visits=by_route["tile"],
         heavy_visits=by_route.get("heavy"),
+        heavy_is_sparse=meetings.get("heavy", 0) <= SPARSE_MEETINGS * n_entries,
         direct_visits=by_route.get("direct"),
         entries=entries,
         carried=carried,
@@ -305,12 +316,9 @@ def _paged(entries: DataFrame, carried: list[str]) -> DataFrame:
     )
 
 
-def _n_passes(n_meetings: int, lengths: DataFrame) -> int:
-    if n_meetings <= FEWEST_MEETINGS_PER_PASS:
-        return 1
-    (n_entries,) = lengths.agg(F.sum("length")).first()
-    per_pass = max(COPIES_PER_PASS * (n_entries or 0), FEWEST_MEETINGS_PER_PASS)
-    return math.ceil(n_meetings / per_pass)
+def _n_passes(n_meetings: int, n_entries: int) -> int:
+    per_pass = max(COPIES_PER_PASS * n_entries, FEWEST_MEETINGS_PER_PASS)
+    return max(math.ceil(n_meetings / per_pass), 1)
 
 
 def _routes(visits: DataFrame, lengths: DataFrame, only_askers: bool) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tastelink.functions.similarity import rating_origin
 from tastelink.functions.tiles import everything
+from tastelink.operators import products
 from tastelink.operators.products import multiply, with_anchors
 from tastelink.operators.skew import lookup_join
-from tests.support import session_settings
+from tests.support import keyed, session_settings
 
 
 def test_neither_visits_nor_pages_are_broadcast(spark, capsys):
@@ -29,3 +32,18 @@ def test_a_lookup_shuffles_its_key_once(spark, capsys):
     assert re.findall(r"Exchange\s+Input \[(\d+)\]", capsys.readouterr().out) == ["2", "2"]
     assert joined.dtypes[:2] == rows.dtypes
     assert set(joined.collect()) == {(0, 5, 7), (1, 6, None), (None, 7, None)}
+
+
+@pytest.mark.parametrize(("n_heavy", "is_gathered"), [(1, True), (4, False)])
+def test_only_sparse_meetings_are_gathered_first(spark, capsys, monkeypatch, n_heavy, is_gathered):
+    monkeypatch.setattr(products, "HEAVY_OWNER", 50)
+    owners = f"explode(array_append(sequence(-{n_heavy}L, -1L), id DIV 2)) AS owner"
+    sets = with_anchors(spark.range(40).selectExpr(owners, "id AS member", "2D AS rating"))
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": "100000"}):
+        pairs = multiply(sets, sets).heavy_pairs()
+        pairs.explain()
+    plan = capsys.readouterr().out
+    assert ("REBALANCE" in plan) == is_gathered and "hashpartitioning(a#" in plan
+    heavy = range(-n_heavy, 0)
+    expected = {(a, b): 160 if b in heavy else 8 for a in heavy for b in (*heavy, *range(20))}
+    assert keyed(pairs, "a b", "sum_ab") == expected
