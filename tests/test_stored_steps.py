@@ -9,7 +9,7 @@ from tastelink.config import TEXTBOOK
 from tastelink.operators import neighbor_lists, products, request_neighbors
 from tastelink.operators.neighborhood import user_neighbors
 from tastelink.operators.overlap import ITEMS
-from tastelink.operators.ratings import user_means
+from tastelink.operators.ratings import holdout_latest, user_means
 from tastelink.plans import quality, quality_sql
 from tests.support import PAIRS, assert_same_table, frame, keyed, run_sql
 
@@ -74,3 +74,9 @@ def test_requests_for_a_blockbuster_read_the_stored_histories(spark, cells, monk
     history = keyed(cells.where("user_id = 0"), "item_id", "rating")
     assert keyed(found, "neighbor_id", "rating") == history
     assert n_read.value == 0
+
+
+def test_holding_out_the_latest_ratings_stores_one_table(cells, n_tables):
+    split = holdout_latest(cells.selectExpr("*", "timestamp_seconds(item_id % 10) AS rated_at"))
+    assert keyed(split.requests, "user_id", "item_id") == dict.fromkeys(range(6), 19)
+    assert n_tables() == 1
