@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelink.operators.skew import lookup_join
 
 # The owners of one home are split into parties, of which a place has room for at least this many.
 PARTIES_PER_PLACE = 6
+PLACES_PER_DISTRICT = 8
 
 
 def with_places(owners: DataFrame, total_work: int, n_places: int) -> DataFrame:
-    """Add a `place` to each `owner`. A `home` gets as many as its owners' `work` calls for."""
+    """Add a `place` to each `owner`. A `home` gets as many as its owners' `work` calls for.
+
+    Among many places filled by chance, the fullest would get several times its share. So chance
+    only picks a party's district, whose few places are then filled evenly, one after another.
+    """
     party_size = max(total_work // (n_places * PARTIES_PER_PLACE), 1)
     n_parties = F.expr(f"sum(work) DIV {party_size} + 1 AS n_parties")
     homes = owners.groupBy("home").agg(n_parties).where("n_parties > 1")
-    party = "pmod(xxhash64(owner), coalesce(n_parties, 1))"
-    place = f"int(pmod(hash(home) + {party}, {n_places})) AS place"
-    return lookup_join(owners, homes, "home", "left").selectExpr(*owners.columns, place)
+    n_districts = math.ceil(n_places / PLACES_PER_DISTRICT)
+    district = Window.partitionBy("district")
+    in_turn = district.orderBy(F.xxhash64("home"), "party")
+    width = f"({n_places - 1} - district) DIV {n_districts} + 1"
+    step = f"greatest(work_so_far - 1, 0) * ({width}) DIV greatest(all_work, 1)"
+    return (
+        lookup_join(owners, homes, "home", "left")
+        .withColumn("party", F.expr("pmod(xxhash64(owner), coalesce(n_parties, 1))"))
+        .withColumn("district", F.expr(f"pmod(hash(home) + party, {n_districts})"))
+        .withColumn("work_so_far", F.sum("work").over(in_turn))
+        .withColumn("all_work", F.sum("work").over(district))
+        .selectExpr(*owners.columns, f"int(district + {n_districts} * ({step})) AS place")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastelink.functions.tiles import everything
 from tastelink.operators import products
+from tastelink.operators.placement import with_places
 
 
 @pytest.fixture
@@ -34,3 +35,10 @@ def test_a_crowded_home_is_spread_over_the_tiles(product_of):
     pairs = product_of("if(id < 120, 0, id)").pairs(everything)
     loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 120 * 120 + 480 and max(loads) < sum(loads) / 4
+
+
+def test_the_fullest_of_many_places_stays_near_its_share(spark):
+    owners = spark.range(7007).selectExpr("id AS owner", "id AS home", "100L AS work")
+    loads = dict(with_places(owners, 700_700, 1001).groupBy("place").sum("work").collect())
+    assert sorted(loads) == list(range(1001))
+    assert max(loads.values()) <= 1.6 * 700
