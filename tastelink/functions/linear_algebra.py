@@ -50,14 +50,26 @@ def symmetric_matrices(triangles: np.ndarray, length: int) -> np.ndarray:
 
 
 def pack_ratings(block: pa.Table) -> pa.Table:
-    """The ratings of one block as pages of `PACKED_RATING`, in the order of their owners."""
+    """The ratings of one block as pages of `PACKED_RATING`, in the order of their owners.
+
+    A page has the first bytes of all its ratings, then the second, and so on. Most of these runs
+    hardly vary, so they shrink to almost nothing in the shuffle of each half step.
+    """
     ordered = block.sort_by([("owner", "ascending"), ("member", "ascending")])
     ratings = np.rec.fromarrays([ordered[name] for name in PACKED_RATING.names], PACKED_RATING)
     pages = np.split(ratings, range(RATINGS_PER_PAGE, len(ratings), RATINGS_PER_PAGE))
-    packed = [page.tobytes() for page in pages]
+    packed = [np.frombuffer(page, np.uint8).reshape(len(page), -1).T.tobytes() for page in pages]
     return pa.table({"block": block["block"][: len(pages)], "ratings": packed})
 
 
+def unpack_ratings(pages: pa.Table) -> np.ndarray:
+    """The ratings in some pages of `pack_ratings`, end to end."""
+    data, width = bytearray(), PACKED_RATING.itemsize
+    for page in pages["ratings"]:
+        data += np.frombuffer(page.as_py(), np.uint8).reshape(width, -1).T.tobytes()
+    return np.frombuffer(data, PACKED_RATING)
+
+
 @dataclass(frozen=True)
 class Ridge:
     """Solves (XᵀX + reg·n·I)·factors = Xᵀy for an owner's n fixed vectors X and ratings y.
@@ -74,7 +86,7 @@ class Ridge:
         """Each owner's `n`, `factors` and the `blocks` that read them; for a slice, its `sums`."""
         if not (len(pages) and len(fixed)):
             return FIT.empty_table()
-        ratings = np.frombuffer(b"".join(pages["ratings"].to_numpy()), PACKED_RATING)
+        ratings = unpack_ratings(pages)
         places = pd.Index(fixed["owner"].to_numpy()).get_indexer(ratings["member"])
         order = np.argsort(ratings["owner"], kind="stable")
         order = order[places[order] >= 0]

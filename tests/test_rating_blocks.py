@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastelink.config import AlsSettings
+from tastelink.functions import linear_algebra
 from tastelink.operators import als, circles, half_step
 
 
@@ -22,6 +24,22 @@ def cells(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def block():
+    """A block of 400 owners with 1,000 half-star ratings each."""
+    draw, rows = np.random.default_rng(1), np.arange(400_000)
+    return pa.table(
+        {
+            "block": np.zeros(len(rows), np.int32),
+            "owner": rows // 1000,
+            "member": rows % 1000 * 50 + draw.integers(50, size=len(rows)),
+            "rating": draw.integers(1, 11, len(rows)) / 2,
+            "reader": draw.integers(40, size=len(rows), dtype=np.int32),
+            "sliced": np.zeros(len(rows), bool),
+        }
+    )
+
+
 def test_a_vector_travels_to_the_block_of_its_circle_alone(cells, monkeypatch):
     monkeypatch.setattr(half_step, "FEWEST_RATINGS_FOR_CIRCLES", 0)
     placed = half_step.RatingBlocks(cells, ()).placed.toArrow().to_pandas()
@@ -42,3 +60,11 @@ def test_circles_do_not_change_the_model(cells, monkeypatch):
     factors = (np.stack(model.pop("factors")) for model in (by_circle, at_random))
     np.testing.assert_allclose(*factors, atol=1e-9)
     assert by_circle.equals(at_random)
+
+
+def test_packed_ratings_compress_to_a_few_bytes_and_come_back(block):
+    pages = linear_algebra.pack_ratings(block)
+    assert len(pa.compress(b"".join(pages["ratings"].to_pylist()), "lz4")) < 5 * len(block)
+    ratings = linear_algebra.unpack_ratings(pages)
+    for name in ratings.dtype.names:
+        np.testing.assert_array_equal(ratings[name], block[name])
