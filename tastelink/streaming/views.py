@@ -21,6 +21,7 @@ from tastelink.operators.jaccard import similarity_graph
 from tastelink.operators.overlap import ITEMS, USERS, attach_to_both
 from tastelink.operators.pair_lists import ITEM_PAIR
 from tastelink.operators.ratings import PAIR, rating_counts, user_means
+from tastelink.operators.reports import total
 from tastelink.operators.skew import lookup_join, rows_with_key, tiled_join
 from tastelink.scratch import materialize
 from tastelink.sources.versioned import UpsertTable
@@ -29,6 +30,8 @@ from tastelink.streaming.ledger import RatingLedger, Revision
 REFRESH_SETTINGS = AlsSettings(iterations=2)
 # Beyond this audience, an item's possible partners are found by their size and not by its users.
 POPULAR_ITEM = 10_000
+# From this many changes on, it is worth finding out whether a batch touches most of the ratings.
+LARGE_BATCH = 20_000
 
 
 class LedgerView(ABC):
@@ -94,6 +97,29 @@ class SimilarPairs(LedgerView):
             .join(sizes.lookup(moves), "item_id", "left")
             .selectExpr("item_id", "zeroifnull(n) - n_joined AS n_stayed")
         )
+
+        def with_moved_end(pairs: DataFrame) -> DataFrame:
+            marked = attach_to_both(ITEMS.unnamed(pairs), moved.toDF("owner", "moved"), "left")
+            return ITEMS.named(marked.where("coalesce(moved_a, moved_b) IS NOT NULL"))
+
+        if moves.count() >= LARGE_BATCH and self._hold_most_ratings(moved, sizes):
+            cells, stored = ledger.current(), self.table.read()
+        else:
+            cells, stored = self._surroundings(ledger, moves, moved)
+        return with_moved_end(self.compute(cells)), with_moved_end(stored)
+
+    @staticmethod
+    def _hold_most_ratings(moved: DataFrame, sizes: UpsertTable) -> bool:
+        """If so, singling out the moved items' partners costs more than comparing all items."""
+        (n_touched,) = moved.agg(total(F.col("n_stayed"))).first()
+        (n_ratings,) = sizes.read().agg(total(F.col("n"))).first()
+        return 2 * n_touched > n_ratings
+
+    def _surroundings(
+        self, ledger: RatingLedger, moves: DataFrame, moved: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The cells of the items that may be similar to a moved one, and their stored pairs."""
+        sizes = ledger.item_sizes()
         ordinary = moved.where(f"n_stayed <= {POPULAR_ITEM}")
         users = ledger.of_items(ordinary).select("user_id").union(moves.select("user_id"))
         histories = materialize(ledger.of_users(users))
@@ -105,13 +131,7 @@ class SimilarPairs(LedgerView):
         if least_popular:
             large = sizes.read().where(F.col("n") / least_popular >= self.threshold).drop("n")
             partners, related = partners.union(large), related.union(large)
-
-        def with_moved_end(pairs: DataFrame) -> DataFrame:
-            marked = attach_to_both(ITEMS.unnamed(pairs), moved.toDF("owner", "moved"), "left")
-            return ITEMS.named(marked.where("coalesce(moved_a, moved_b) IS NOT NULL"))
-
-        stored = self.table.lookup(related.toDF("item_a"))
-        return with_moved_end(self.compute(ledger.of_items(partners))), with_moved_end(stored)
+        return ledger.of_items(partners), self.table.lookup(related.toDF("item_a"))
 
     def _possible_partners(self, sized: DataFrame, moved: DataFrame) -> DataFrame:
         """The items with enough users who also rate a moved item that is not far too large."""

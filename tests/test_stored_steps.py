@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tastelink import scratch
@@ -10,8 +12,9 @@ from tastelink.operators import neighbor_lists, products, request_neighbors
 from tastelink.operators.neighborhood import user_neighbors
 from tastelink.operators.overlap import ITEMS
 from tastelink.operators.ratings import holdout_latest, user_means
-from tastelink.plans import quality, quality_sql
-from tests.support import PAIRS, assert_same_table, frame, keyed, run_sql
+from tastelink.plans import live, live_sql, quality, quality_sql
+from tastelink.streaming import views
+from tests.support import PAIRS, assert_same_table, frame, keyed, run_sql, write_tables
 
 
 @pytest.fixture
@@ -80,3 +83,17 @@ def test_holding_out_the_latest_ratings_stores_one_table(cells, n_tables):
     split = holdout_latest(cells.selectExpr("*", "timestamp_seconds(item_id % 10) AS rated_at"))
     assert keyed(split.requests, "user_id", "item_id") == dict.fromkeys(range(6), 19)
     assert n_tables() == 1
+
+
+def test_a_feed_that_touches_most_items_needs_no_copy_by_item(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(views, "LARGE_BATCH", 1)
+    now = datetime(2024, 1, 1, tzinfo=UTC)
+    ratings = [(item // 2 * 4 + seat, item, 3.0, None) for item in range(8) for seat in range(4)]
+    joined = [(50, 0), (51, 1), (52, 2), (52, 3), *((60 + seat, 4) for seat in range(5))]
+    events = [(number, *pair, 4.0, False, now, now) for number, pair in enumerate(joined)]
+    events.append((99, 8, 5, None, True, now, now))
+    data_dir = write_tables(tmp_path / "data", {"ratings": ratings, "rating_events": events})
+    changes = live.similar_pairs_refresh(spark, data_dir, str(tmp_path / "store")).toArrow()
+    assert keyed(changes, "item_a item_b", "change") == {(0, 1): "rescored", (4, 5): "removed"}
+    assert_same_table(changes, run_sql(live_sql.SIMILAR_PAIRS_REFRESH, data_dir))
+    assert (tmp_path / "store/ledger").exists() and not (tmp_path / "store/ledger_by_item").exists()
