@@ -13,6 +13,7 @@ import pyarrow as pa
 
 RATINGS_PER_PAGE = 2048
 OWNERS_PER_SOLVE = 4096
+RATINGS_PER_SOLVE = 32_768
 # `reader` is the block that holds the same rating for the other side.
 PACKED_RATING = np.dtype(
     [("owner", "<i8"), ("member", "<i8"), ("rating", "<f8"), ("reader", "<i4"), ("sliced", "?")]
@@ -91,9 +92,10 @@ class Ridge:
         order = np.argsort(ratings["owner"], kind="stable")
         order = order[places[order] >= 0]
         _, starts = np.unique(ratings["owner"][order], return_index=True)
-        vectors = to_matrix(fixed["factors"]).T.copy()
-        parts = np.split(order, starts[::OWNERS_PER_SOLVE])[1:]
-        fits = [self._fit_owners(ratings[part], vectors.take(places[part], 1)) for part in parts]
+        _, firsts = np.unique(starts // RATINGS_PER_SOLVE, return_index=True)
+        parts = np.split(order, np.union1d(starts[::OWNERS_PER_SOLVE], starts[firsts]))[1:]
+        vectors = to_matrix(fixed["factors"])
+        fits = [self._fit_owners(ratings[part], vectors[places[part]].T.copy()) for part in parts]
         return pa.Table.from_batches(fits, FIT)
 
     def join_slices(

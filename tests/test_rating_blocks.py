@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -68,3 +70,15 @@ def test_packed_ratings_compress_to_a_few_bytes_and_come_back(block):
     ratings = linear_algebra.unpack_ratings(pages)
     for name in ratings.dtype.names:
         np.testing.assert_array_equal(ratings[name], block[name])
+
+
+def test_a_block_is_fitted_without_holding_a_vector_per_rating(block):
+    vectors = np.random.default_rng(2).normal(size=(50_000, 10))
+    fixed = pa.table({"owner": np.arange(50_000), "factors": linear_algebra.to_lists(vectors)})
+    pages = linear_algebra.pack_ratings(block)
+    tracemalloc.start()
+    fitted = linear_algebra.Ridge(0.1, np.zeros((10, 10))).fit_block(pages, fixed)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert fitted["n"].to_pylist() == [1000] * 400
+    assert peak < vectors[0].nbytes * len(block)
