@@ -28,8 +28,9 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 
 def least_in_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace `least` of every `node` by the least among the nodes that `links` (a, b) reach."""
-    rooted = lookup_join(nodes, connected_components(links), "node", "left").withColumn(
+    roots = connected_components(links).hint("merge")
+    rooted = lookup_join(nodes, roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node")
     )
     firsts = rooted.groupBy("root").agg(F.min("least").alias("least"))
-    return lookup_join(rooted.drop("least"), firsts, "root").drop("root")
+    return lookup_join(rooted.drop("least"), firsts.hint("merge"), "root").drop("root")

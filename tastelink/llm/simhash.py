@@ -47,7 +47,9 @@ def simhash_groups(
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("least")))
     links = materialize(near_fingerprints(classes, max_distance))
     firsts = least_in_component(classes.withColumnRenamed("fingerprint", "node"), links)
-    labelled = lookup_join(prints, firsts.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    # Tables with a row per document are merged, so that none is built up in a single process.
+    firsts = firsts.withColumnRenamed("node", "fingerprint").hint("merge")
+    labelled = lookup_join(prints, firsts, "fingerprint")
     return labelled.select(
         *prints.columns,
         F.col("least.doc_id").alias("component_id"),
@@ -183,7 +185,8 @@ def _measure_buckets(members: DataFrame) -> DataFrame:
         F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying"),
         F.expr("min(side) < max(side)").alias("has_pairs"),
     )
-    return lookup_join(members, buckets.where("has_pairs").drop("has_pairs"), "bucket")
+    paired = buckets.where("has_pairs").drop("has_pairs")
+    return lookup_join(members, paired.hint("merge"), "bucket")
 
 
 def _split_buckets(members: DataFrame, n_blocks: int) -> DataFrame:

@@ -88,3 +88,16 @@ def test_variants_of_a_small_file_are_not_broadcast(spark, capsys):
         simhash._bucket_members(distinct, 2).explain()
     plan = capsys.readouterr().out
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark, capsys):
+    documents = spark.range(100).selectExpr("id AS doc_id", "string(id DIV 2) AS text")
+    members = spark.range(100).selectExpr("id DIV 2 AS bucket", "id AS side", "id AS fingerprint")
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": "100000"}):
+        groups = simhash_groups(documents)
+        groups.explain()
+        simhash._measure_buckets(materialize(members)).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    components = dict(groups.select("doc_id", "component_id").collect())
+    assert components == {doc_id: doc_id // 2 * 2 for doc_id in range(100)}
