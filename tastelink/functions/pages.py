@@ -7,12 +7,14 @@ fewest bytes per value that hold all of the page's values exactly. Missing value
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 PAGES_PER_BATCH = 2048
+ENTRIES_PER_BATCH = 50_000
 # In one byte, a value is a count of halves. A page without any value takes no bytes.
 WIDTHS = (8, 4, 2, 1)
 MISSING_HALVES = -128
@@ -60,6 +62,28 @@ def unpack(pages: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *parts])
 
 
+def unfold_pages(
+    batches: Iterator[pa.RecordBatch], listed: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """A row per entry of the `listed` columns, beside the other columns of its packed page."""
+    for batch in filter(len, batches):
+        share = batch["_size"].to_numpy().cumsum() // ENTRIES_PER_BATCH
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(share)) + 1, len(batch)]):
+            pages = pa.table(batch.slice(start, end - start))
+            page_of = np.arange(len(pages)).repeat(pages["_size"].to_numpy())
+            columns = {
+                name: _entries(pages, name) if name in listed else pages[name].take(page_of)
+                for name in pages.column_names
+            }
+            yield from pa.table(columns).to_batches()
+
+
+def _entries(pages: pa.Table, name: str) -> pa.Array | pa.ChunkedArray:
+    if pa.types.is_nested(pages[name].type):
+        return pc.list_flatten(pages[name])
+    return pa.array(unpack(pages, name), pa.int64() if name == "owner" else pa.float64())
+
+
 def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(ends), buffers)

@@ -60,14 +60,15 @@ def _find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Tile:
-    """All visits of some owners, and the pages of entries of the members that they visit."""
+    """All visits of some owners, and the pages of entries of the members that they visit.
+
+    A visit without a `member` stands for a visit by each of its owner's unanchored entries.
+    """
 
     def __init__(self, visits: pa.Table, pages: pa.Table, carried: Sequence[str]) -> None:
-        visits = visits.sort_by([("owner", "ascending"), ("member", "ascending")])
         pages = pages.sort_by([("member", "ascending"), ("anchored", "ascending")])
         self.carried = carried
         self.riders = [name for name in carried if name in visits.column_names]
-        self.visits = {name: visits[name].to_numpy() for name in visits.column_names}
         self.entries = {
             name: unpack(pages, name)
             for name in ("owner", "rating", "origin", "anchor_rating", *carried)
@@ -77,8 +78,12 @@ class Tile:
 
         # Dense codes let one integer stand for a pair, in the order of its ids.
         self.partner, partners = pd.factorize(self.entries["owner"], sort=True)
-        self.walker = pd.factorize(self.visits["owner"])[0]
         self.n_partners = len(partners)
+        if visits["member"].null_count:
+            visits = self._spelled_out(visits, pages, partners)
+        visits = visits.sort_by([("owner", "ascending"), ("member", "ascending")])
+        self.visits = {name: visits[name].to_numpy() for name in visits.column_names}
+        self.walker = pd.factorize(self.visits["owner"])[0]
 
         first, last = (
             np.searchsorted(pages["member"].to_numpy(), self.visits["member"], side)
@@ -118,6 +123,22 @@ class Tile:
                 rows["n_counted"] = counts[rows["group"]]
             yield _take(rows, select(rows))
 
+    def _spelled_out(self, visits: pa.Table, pages: pa.Table, partners: np.ndarray) -> pa.Table:
+        is_named = visits["member"].is_valid()
+        owners = visits["owner"].to_numpy()[~is_named.to_numpy()]
+        entry = np.flatnonzero(np.isin(partners, owners)[self.partner])
+        page = np.searchsorted(pages["_size"].to_numpy().cumsum(), entry, "right")
+        is_unanchored = ~pages["anchored"].to_numpy()[page]
+        entry, page = entry[is_unanchored], page[is_unanchored]
+        names = "owner", "rating", "origin", "anchor", "anchor_rating", *self.riders
+        implied = {name: _values(self.entries[name], entry) for name in names} | {
+            "member": pages["member"].to_numpy()[page],
+            "meets_anchored": np.ones(len(entry), bool),
+            "asks": np.zeros(len(entry), bool),
+        }
+        named = visits.filter(is_named).select(list(implied))
+        return pa.concat_tables([named, pa.table(implied, named.schema)])
+
     def _chunks(self) -> list[np.ndarray]:
         """Visits in runs of whole owners that are small enough to stay in the processor's cache."""
         owner_starts = _run_starts(self.walker)

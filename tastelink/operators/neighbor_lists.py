@@ -128,7 +128,7 @@ def _jaccard_array(sums: Sums) -> np.ndarray:
 def _smallest_by_anchor(cells: DataFrame, length: int) -> DataFrame:
     anchored = cells.where("member = anchor").selectExpr("owner", "member", "rating AS n")
     smallest = top_k(anchored, ["member"], [F.col("n"), F.desc("owner")], length)
-    sides = on_side(anchored, "a", "member"), on_side(smallest, "b", "member")
+    sides = on_side(anchored, "a", "member"), on_side(smallest, "b", "member").hint("merge")
     return lookup_join(*sides, "member").withColumn("n_shared", F.lit(1))
 
 

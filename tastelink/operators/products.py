@@ -13,6 +13,7 @@ which of the owner's partners hold it; that is how requests find their neighbour
 If owners were dealt out at random, nearly every visit would need its own copy of a page. Owners
 therefore share a tile with those that have the same *home*, the longest list that they visit. Pages
 travel packed, and a large product works through its tiles in *passes*, one on disk at a time.
+Where a table is multiplied by itself, a tile reads its visits from those pages too.
 
 Meeting everybody who rated a blockbuster would be quadratic, and most of those pairs share nothing
 else. An owner's most common member, if it is hot, is therefore its *anchor*. Two owners with the
@@ -29,21 +30,23 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
-from tastelink.functions.pages import cut_pages, pack_pages
+from tastelink.functions.pages import cut_pages, pack_pages, unfold_pages
 from tastelink.functions.similarity import moment_sums, moment_terms
 from tastelink.functions.tiles import Selection, Sums, Tile
 from tastelink.operators.placement import with_places
-from tastelink.operators.skew import MAX_TASKS, clustered, lookup_join, tiled_join
+from tastelink.operators.skew import MAX_TASKS, clustered, lookup_join, rows_with_key, tiled_join
 from tastelink.scratch import discard, distill, materialize
 
 HOT_MEMBER = 1024
 # Halves up to this size add up exactly, with no origin taken off.
 LARGEST_PLAIN_RATING = 10
 ENTRIES_PER_PAGE = 4096
+# A hot member's entries are shared out among tasks in parts of about this size.
+ENTRIES_PER_PART = 100_000
 HEAVY_OWNER = 1_000_000
 MEETINGS_PER_TILE = 4_000_000
 MANY_TILES = 1024
@@ -55,6 +58,8 @@ MEETINGS_PER_ROW = 10
 FEW_MEETINGS = 10_000
 # Up to this many meetings per entry, those of heavy owners are shuffled before they are summed up.
 SPARSE_MEETINGS = 2
+# Up to this many heavy owners go to the pages that they visit, and no entry is shuffled for them.
+MOST_GUESTS = 16
 
 CELL_COLUMNS = ("owner", "member", "rating", "origin", "anchor", "anchor_rating")
 SUMS_SCHEMA = (
@@ -65,15 +70,19 @@ SUMS_SCHEMA = (
 # by does not fetch them. Should that key equal another member's, a tile merely gets spare pages.
 _LIST_OF_ENTRY = "if(member <=> anchor, xxhash64(member), member) AS list"
 _PAGE_KEYS = {"member": "member", "anchored": "member <=> anchor", "anchor": "coalesce(anchor, 0)"}
+# In this order lists are counted and paged where they lie, and compress well in a join.
+_PAGE_ORDER = (*_PAGE_KEYS.values(), "owner")
+_PAGE_LISTS = ("owner", "rating", "origin", "anchor_rating")
 _BOTH_LISTS_IF = "explode(if({}, array(member, xxhash64(member)), array(member))) AS list"
 _LISTS_OF_VISIT = _BOTH_LISTS_IF.format("meets_anchored")
+_LISTS_MET_OR_ASKED = _BOTH_LISTS_IF.format("meets_anchored OR asks")
 
 
 def with_anchors(sets: DataFrame, origin: Column | None = None) -> DataFrame:
     """Store the cells with their owner's `anchor` and `anchor_rating`, null if it has none.
 
     Any `origin` is an aggregate over an owner's cells, which is taken off its ratings in all sums.
-    Cells that need neither an anchor nor an origin are neither joined nor stored again.
+    The cells lie in the order of their pages, with their member's `n_entries` unless it is hot.
     """
     is_half = f"abs(rating) <= {LARGEST_PLAIN_RATING} AND 2 * rating = rint(2 * rating)"
     is_plain = "true" if origin is None else is_half
@@ -82,7 +91,7 @@ def with_anchors(sets: DataFrame, origin: Column | None = None) -> DataFrame:
     )
     notable = materialize(members.where(f"count > {HOT_MEMBER} OR NOT is_plain"))
     if notable.isEmpty():
-        return without_anchors(sets)
+        return _store_by_list(without_anchors(sets))
     if notable.where("NOT is_plain").isEmpty():
         origin = F.lit(0.0)
     frequencies = notable.where(f"count > {HOT_MEMBER}").drop("is_plain")
@@ -94,7 +103,15 @@ def with_anchors(sets: DataFrame, origin: Column | None = None) -> DataFrame:
         .selectExpr("owner", "origin", "top.member AS anchor", "top.rating AS anchor_rating")
     )
     anchored = lookup_join(marked, owners, "owner")
-    return materialize(anchored.withColumnRenamed("count", "hot_frequency"))
+    return _store_by_list(anchored.withColumnRenamed("count", "hot_frequency"))
+
+
+def _store_by_list(cells: DataFrame) -> DataFrame:
+    part = F.expr(f"pmod(xxhash64(owner), hot_frequency DIV {ENTRIES_PER_PART} + 1)")
+    in_order = Window.partitionBy("member", part).orderBy(*map(F.expr, _PAGE_ORDER))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_entries = F.when(F.isnull("hot_frequency"), F.count("*").over(whole))
+    return materialize(cells.withColumn("n_entries", n_entries), compact=True)
 
 
 def without_anchors(sets: DataFrame) -> DataFrame:
@@ -120,7 +137,9 @@ class Product:
         riders: Those of them that hold ratings of members outside both tables, and count too.
         tiles: Those of the `n_tiles` that `pairs` and `answers` work on.
         pages: The entries in packed pages.
-        addressed: The pages with the `tiles` that need them, once stored for several passes.
+        is_square: Whether the visits are the entries themselves, apart from questions.
+        addressed: The pages with the `tiles` that need them, once stored for several readings.
+        has_guests: Whether those pages also hold the heavy visits that they get, as `guests`.
     """
 
     visits: DataFrame
@@ -134,20 +153,24 @@ class Product:
     tiles_per_pass: int
     tiles: range
     pages: DataFrame
+    is_square: bool
     addressed: DataFrame | None = None
+    has_guests: bool = False
 
     def in_passes(self, work: Callable[[Product], DataFrame]) -> DataFrame:
         """`work(self)`, for work that treats each owner `a` apart and leaves few rows to store."""
         if len(self.tiles) <= self.tiles_per_pass:
             return work(self)
-        addressed = materialize(self._pages()) if self.tiles_per_pass <= MANY_TILES else None
+        addressed = self.addressed
+        if addressed is None and self.tiles_per_pass <= MANY_TILES:
+            addressed = materialize(self._pages())
         heavy_visits, results = self.heavy_visits, []
         for first in range(0, len(self.tiles), self.tiles_per_pass):
             tiles = self.tiles[first : first + self.tiles_per_pass]
             part = replace(self, tiles=tiles, addressed=addressed, heavy_visits=heavy_visits)
             results.append(distill(self.pages.sparkSession, partial(work, part)))
             heavy_visits = None
-        if addressed is not None:
+        if addressed is not self.addressed:
             discard(addressed)
         return reduce(DataFrame.union, results)
 
@@ -177,20 +200,14 @@ class Product:
     def heavy_pairs(self) -> DataFrame:
         """The sums of all pairs whose `a` is heavy."""
 
-        def side(cells: DataFrame, name: str, lists: str) -> DataFrame:
-            columns = *CELL_COLUMNS[1:], *self.riders
-            sided = (f"{column} AS {column}_{name}" for column in columns)
-            return cells.selectExpr(f"owner AS {name}", *sided, lists)
-
         def centred(name: str) -> list[Column]:
             return [F.col(f"{name}_{end}") - F.col(f"origin_{end}") for end in "ab"]
 
-        visits = side(self.heavy_visits.where("NOT asks"), "a", _LISTS_OF_VISIT)
         travelling = {"anchor_rating": "same_anchor", **dict.fromkeys(self.riders, "true")}
         per_owner = [f"{name}_{end}" for name in ("origin", *travelling) for end in "ab"]
         keys = "a", "b", "same_anchor", *per_owner
         met = (
-            tiled_join(visits, side(self.entries, "b", "list"), "list")
+            self._heavy_meetings()
             # Not written as an equality, which would become a join key and undo the tiling.
             .where("member_a ^ member_b = 0")
             .withColumn("same_anchor", F.expr("anchor_a = anchor_b"))
@@ -198,7 +215,8 @@ class Product:
         )
         if self.heavy_is_sparse:
             # By a copy of the key, as in `lookup_join`, so that a crowded pair is still split.
-            met = clustered(met.withColumn("_partner", F.expr("b ^ 0")), "_partner")
+            met = clustered(met.selectExpr("* EXCEPT (b)", "b ^ 0 AS _partner"), "_partner")
+            met = met.withColumn("b", F.expr("_partner ^ 0"))
         sums = met.groupBy(*keys).agg(*moment_sums(*centred("rating")))
         for name, same_member in travelling.items():
             shared = F.expr(f"{same_member} AND {name}_a IS NOT NULL AND {name}_b IS NOT NULL")
@@ -209,10 +227,43 @@ class Product:
         gap = F.expr("origin_a - origin_b")
         return sums.withColumn("origin_gap", gap).drop("same_anchor", *per_owner)
 
+    def heavy_holders(self) -> DataFrame:
+        """At least the entries of the members that heavy owners ask about."""
+        if self.has_guests:
+            return self._unfolded(self.addressed.where("is_asked").select(*self.pages.columns))
+        asked = questions_of(self.heavy_visits).hint("merge")
+        return rows_with_key(self.entries, "member", asked)
+
+    def _heavy_meetings(self) -> DataFrame:
+        """Every heavy visit, as side `a`, beside each entry `b` of the lists that it visits."""
+        if self.has_guests:
+            hosts = self.addressed.select(*self.pages.columns, F.explode("guests").alias("guest"))
+            return self._unfolded(hosts).selectExpr("guest.*", *self._side("b"))
+        visits = self.heavy_visits.where("NOT asks").selectExpr(*self._side("a"), _LISTS_OF_VISIT)
+        return tiled_join(visits, self.entries.selectExpr(*self._side("b"), "list"), "list")
+
+    def _side(self, name: str) -> list[str]:
+        columns = *CELL_COLUMNS[1:], *self.riders
+        return [f"owner AS {name}", *(f"{column} AS {column}_{name}" for column in columns)]
+
+    def _unfolded(self, pages: DataFrame) -> DataFrame:
+        """The entries of some pages, each with the other columns of its page."""
+        listed = [*_PAGE_LISTS, *self.carried]
+        fields = [(self.entries if n in listed else pages).schema[n] for n in pages.columns]
+        entries = pages.mapInArrow(partial(unfold_pages, listed=listed), StructType(fields))
+        optional = "anchor_rating", *self.riders
+        return entries.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in optional})
+
     def _pages(self) -> DataFrame:
         """The visited pages, each with the `tiles` that need a copy."""
         fetched = self._in_range(self.visits).selectExpr("tile", _LISTS_OF_VISIT)
-        readers = fetched.groupBy("list").agg(F.collect_set("tile").alias("tiles"))
+        demands = ["collect_set(tile) AS tiles"]
+        if self.has_guests:
+            guest = f"if(asks, NULL, struct({', '.join(self._side('a'))})) AS guest"
+            guests = self.heavy_visits.selectExpr(guest, "asks", _LISTS_MET_OR_ASKED)
+            fetched = fetched.unionByName(guests, allowMissingColumns=True)
+            demands += ["collect_list(guest) AS guests", "bool_or(asks) AS is_asked"]
+        readers = fetched.groupBy("list").agg(*map(F.expr, demands))
         # Both sides come from files far smaller than their rows, which Spark would broadcast.
         addressed = lookup_join(self.pages, readers.hint("merge"), "list")
         # Copies of equally long pages compress far better side by side.
@@ -228,8 +279,12 @@ class Product:
             fetched = visits.selectExpr("tile", _LISTS_OF_VISIT).distinct()
             pages = tiled_join(materialize(fetched), self.pages, "list")
         else:
-            addressed = self.addressed or self._pages()
+            addressed = (self.addressed or self._pages()).drop("guests", "is_asked")
             pages = self._in_range(addressed.withColumn("tile", F.explode("tiles")))
+        if self.is_square:
+            is_implied = F.expr("NOT asks AND NOT member <=> anchor")
+            owners = visits.where(is_implied).select("tile", "owner").distinct()
+            visits = visits.where(~is_implied).unionByName(owners, allowMissingColumns=True)
         carried, names = self.carried, schema.names
 
         def sum_up(visiting: pa.Table, visited: pa.Table) -> pa.Table:
@@ -253,29 +308,34 @@ def multiply(
 
     `questions` are (`owner`, `member`) rows for `Product.answers`; with them, only their owners
     are multiplied. `riders` names the columns of both tables that `Product.riders` describes.
+    A row of `left` may bring `n_entries`, the most entries that its member has, to save a lookup.
     """
-    carried = [name for name in right.columns if name not in (*CELL_COLUMNS, "hot_frequency")]
-    # In this order lists are counted and paged where they lie, and compress well in a join.
-    order = *map(F.expr, _PAGE_KEYS.values()), "owner"
-    stored = materialize(clustered(right, "member").sortWithinPartitions(*order))
-    entries = stored.drop("hot_frequency").selectExpr("*", _LIST_OF_ENTRY)
+    measures = "hot_frequency", "n_entries"
+    carried = [name for name in right.columns if name not in (*CELL_COLUMNS, *measures)]
+    stored = right
+    if "n_entries" not in right.columns:
+        order = map(F.expr, _PAGE_ORDER)
+        stored = materialize(clustered(right, "member").sortWithinPartitions(*order))
+    entries = stored.drop(*measures).selectExpr("*", _LIST_OF_ENTRY)
     counts = "count_if(list = member) AS n_unanchored", "count_if(list <> member) AS n_anchored"
-    lengths = materialize(entries.groupBy("member").agg(*map(F.expr, counts)))
+    lengths = entries.groupBy("member").agg(*map(F.expr, counts))
 
     visits = _visits(left, questions, riders)
     by_member = _visits(stored, questions, riders) if left is right else visits
     routes = materialize(_routes(by_member, lengths, questions is not None))
-    meetings = dict(routes.groupBy("route").sum("meetings").collect())
+    loads = routes.groupBy("route").agg(F.sum("meetings"), F.count("*")).collect()
+    meetings, n_owners = ({load.route: load[field] for load in loads} for field in (1, 2))
     n_tiled, n_entries = meetings.get("tile", 0), stored.count()
     cores = left.sparkSession.sparkContext.defaultParallelism
     waves = max(math.ceil(n_tiled / MEETINGS_PER_TILE / cores), 1)
     n_tiles, n_passes = cores * waves, _n_passes(n_tiled, n_entries)
-    placed = materialize(lookup_join(visits, _places(routes, n_tiled, n_tiles), "owner"))
-    discard(lengths, routes)
+    places = _places(routes, n_tiled, n_tiles).hint("merge")
+    placed = materialize(lookup_join(visits.drop("n_entries"), places, "owner"), compact=True)
+    discard(routes)
     by_route = {
         route: placed.where(F.col("route") == route).drop("route") for route in ("tile", *meetings)
     }
-    return Product(
+    product = Product(
         visits=by_route["tile"],
         heavy_visits=by_route.get("heavy"),
         heavy_is_sparse=meetings.get("heavy", 0) <= SPARSE_MEETINGS * n_entries,
@@ -287,12 +347,18 @@ def multiply(
         tiles_per_pass=cores * math.ceil(waves / n_passes),
         tiles=range(n_tiles),
         pages=_paged(entries, carried),
+        is_square=left is right,
     )
+    if 0 < n_owners.get("heavy", 0) <= MOST_GUESTS and product.tiles_per_pass <= MANY_TILES:
+        product = replace(product, has_guests=True)
+        return replace(product, addressed=materialize(product._pages()))
+    return product
 
 
 def _visits(cells: DataFrame, questions: DataFrame | None, riders: Sequence[str]) -> DataFrame:
     meets_anchored = "hot_frequency IS NOT NULL AND member <> anchor AS meets_anchored"
-    visits = cells.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks")
+    n_entries = "n_entries" if "n_entries" in cells.columns else "bigint(NULL) AS n_entries"
+    visits = cells.selectExpr(*CELL_COLUMNS, *riders, meets_anchored, "false AS asks", n_entries)
     if questions is None:
         return visits
     asking = questions.selectExpr("owner", "member", "false AS meets_anchored", "true AS asks")
@@ -302,7 +368,7 @@ def _visits(cells: DataFrame, questions: DataFrame | None, riders: Sequence[str]
 def _paged(entries: DataFrame, carried: list[str]) -> DataFrame:
     """Each list in rows of at most `ENTRIES_PER_PAGE` entries, in the form of `pack_pages`."""
     keys, page_size = ["list", *_PAGE_KEYS], ENTRIES_PER_PAGE
-    listed = ["owner", "rating", "origin", "anchor_rating", *carried]
+    listed = [*_PAGE_LISTS, *carried]
     named_keys = (f"{value} AS {name}" for name, value in _PAGE_KEYS.items())
     rows = entries.selectExpr("list", *named_keys, *listed)
     schema = StructType([rows.schema[name] for name in keys])
@@ -323,9 +389,11 @@ def _n_passes(n_meetings: int, n_entries: int) -> int:
 
 def _routes(visits: DataFrame, lengths: DataFrame, only_askers: bool) -> DataFrame:
     """Each owner's `home`, number of `meetings` and cheapest `route`: tile, heavy or direct."""
+    measured = visits.where("n_entries IS NOT NULL").withColumn("n_unanchored", F.col("n_entries"))
     lists = (
-        lookup_join(visits, lengths, "member", "left")
-        .selectExpr("*", _BOTH_LISTS_IF.format("meets_anchored OR asks"))
+        lookup_join(visits.where("n_entries IS NULL"), lengths.hint("merge"), "member", "left")
+        .unionByName(measured, allowMissingColumns=True)
+        .selectExpr("*", _LISTS_MET_OR_ASKED)
         .withColumn("meets", F.expr("meets_anchored OR list = member"))
         .withColumn("length", F.expr("zeroifnull(if(list = member, n_unanchored, n_anchored))"))
     )

@@ -26,7 +26,7 @@ from tastelink.operators.correlation import (
 from tastelink.operators.overlap import Axis, neighbors_of_both
 from tastelink.operators.products import Product, multiply, questions_of, with_anchors
 from tastelink.operators.ratings import PAIR
-from tastelink.operators.skew import rows_with_key, tiled_join
+from tastelink.operators.skew import tiled_join
 from tastelink.scratch import materialize
 
 
@@ -102,22 +102,22 @@ def request_product(requests: DataFrame, train: DataFrame, axis: Axis) -> Produc
 def _untiled_neighbors(
     product: Product, train: DataFrame, axis: Axis, settings: Settings
 ) -> Iterator[DataFrame]:
-    holders = product.entries.selectExpr(
-        "owner AS neighbor_id", f"member AS {axis.member}", "rating", *product.carried
-    )
+    as_holder = "owner AS neighbor_id", f"member AS {axis.member}", "rating", *product.carried
     if product.direct_visits is not None:
+        holders = product.entries.selectExpr(*as_holder)
         asked = tiled_join(axis.named(questions_of(product.direct_visits)), holders, axis.member)
         yield weigh_asked(asked, train, axis, settings)
     if product.heavy_visits is not None:
+        holders = product.heavy_holders().selectExpr(*as_holder)
         yield _heavy_neighbors(product, holders, axis, settings)
 
 
 def _heavy_neighbors(
     product: Product, holders: DataFrame, axis: Axis, settings: Settings
 ) -> DataFrame:
-    requests = axis.named(questions_of(product.heavy_visits))
+    requests = materialize(axis.named(questions_of(product.heavy_visits)))
     lists = {
         axis.owner: materialize(weigh(product.heavy_pairs(), axis, settings)),
-        axis.member: materialize(rows_with_key(holders, axis.member, requests)),
+        axis.member: materialize(holders),
     }
     return neighbors_of_both(requests, lists["user_id"], lists["item_id"])
