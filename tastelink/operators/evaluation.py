@@ -116,6 +116,22 @@ def request_coverage(split: Holdout) -> DataFrame:
     )
 
 
+def _relevant_entries(lists: Mapping[str, DataFrame], relevant: DataFrame) -> DataFrame:
+    """The `method`, `user_id` and `rank` of each hit, from a join with just one row per list."""
+    entries = F.collect_list(F.struct("item_id", "rank")).alias("entries")
+    folded = {method: rows.groupBy("user_id").agg(entries) for method, rows in lists.items()}
+    listed = labelled_union("method", folded).selectExpr(
+        "method", "user_id", "entries.item_id AS items", "entries.rank AS ranks"
+    )
+    return (
+        lookup_join(relevant, listed.hint("merge"), "user_id")
+        .selectExpr("*", "posexplode(items) AS (place, listed_id)")
+        .where("listed_id = item_id")
+        .selectExpr("method", "user_id", "place", "ranks[place] AS rank")
+        .distinct()
+    )
+
+
 def ranking_quality(
     lists: Mapping[str, DataFrame], split: Holdout, n: int = LIST_LENGTH
 ) -> DataFrame:
@@ -135,8 +151,7 @@ def ranking_quality(
         return 1 / F.log2(rank + 1)
 
     hits = (
-        labelled_union("method", lists)
-        .join(relevant, PAIR, "left_semi")
+        _relevant_entries(lists, relevant)
         .groupBy("method", "user_id")
         .agg(F.count("*").alias("hits"), F.sum(gain(F.col("rank"))).alias("gain"))
     )

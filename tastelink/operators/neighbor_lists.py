@@ -22,6 +22,13 @@ from tastelink.scratch import discard, materialize
 
 def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK) -> DataFrame:
     """The `settings.k` most positively correlated partners of every user or item."""
+    return neighbors_and_sets(cells, axis, settings)[0]
+
+
+def neighbors_and_sets(
+    cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK
+) -> tuple[DataFrame, DataFrame]:
+    """`best_neighbors`, and the axis's sets from any copy that the search stored by `member`."""
     sets = axis.sets(cells, "rating")
     if riders := Riders.find(sets, rating_origin()):
         weights = (
@@ -31,10 +38,11 @@ def best_neighbors(cells: DataFrame, axis: Axis, settings: Settings = TEXTBOOK)
             .agg(F.max("weight").alias("weight"))
         )
     else:
-        anchored = with_anchors(sets, rating_origin())
-        weights = _positive_weights(multiply(anchored, anchored), axis, settings)
+        sets = with_anchors(sets, rating_origin())
+        weights = _positive_weights(multiply(sets, sets), axis, settings)
     best = top_k_neighbors(weights, [axis.owner], settings.k)
-    return best.select(axis.owner, "rank", "neighbor_id", "weight", "n_shared")
+    lists = best.select(axis.owner, "rank", "neighbor_id", "weight", "n_shared")
+    return lists, sets.select("owner", "member", "rating")
 
 
 def _positive_weights(product: Product, axis: Axis, settings: Settings) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastelink.config import LIST_LENGTH, TEXTBOOK, Settings
 from tastelink.functions.numbers import SCORE_DECIMALS, comparable
 from tastelink.functions.tiles import Sums, best_per_group
-from tastelink.operators.neighbor_lists import best_neighbors
+from tastelink.operators.neighbor_lists import best_neighbors, neighbors_and_sets
 from tastelink.operators.overlap import ITEMS, USERS
 from tastelink.operators.products import Product, multiply, without_anchors
 from tastelink.operators.ratings import PAIR, user_means
@@ -27,12 +27,12 @@ def recommend_item_cf(
     cells: DataFrame, settings: Settings = TEXTBOOK, n: int = LIST_LENGTH
 ) -> DataFrame:
     """Score the nearest neighbours of a user's items by the user's ratings of those items."""
-    lists = best_neighbors(cells, ITEMS, settings).selectExpr(
-        "neighbor_id AS owner", "item_id AS member", "weight AS rating"
-    )
-    itself = cells.selectExpr("item_id AS owner", "item_id AS member", VETO).distinct()
-    sums = _weighted_votes(USERS.sets(cells, "rating"), lists.union(itself), "sum_b", n)
-    return _ranked(sums, n)
+    neighbors, by_user = neighbors_and_sets(cells, ITEMS, settings)
+    lists = neighbors.selectExpr("neighbor_id AS owner", "item_id AS member", "weight AS rating")
+    itself = cells.select("item_id").distinct().selectExpr("item_id", "item_id", VETO)
+    # No item has more entries than its neighbours and itself, so no rating needs to look them up.
+    visits = USERS.sets(ITEMS.named(by_user), "rating", f"{settings.k + 1}L AS n_entries")
+    return _ranked(_weighted_votes(visits, lists.union(itself), "sum_b", n), n)
 
 
 def recommend_user_cf(
